@@ -27,7 +27,11 @@ class CsvArrivals(StreamJob):
     every file is bound by its own header and a large one is read in parallel. Files must appear whole.
     """
 
-    LANDING_SCHEMA = f"file_name string, {RAW_RATINGS.toDDL()}, record string, status string"
+    LANDING_SCHEMA = (
+        "file_name string, "
+        + "".join(f"{field.name} {field.dataType.simpleString()}, " for field in RAW_RATINGS)
+        + "record string, status string"
+    )
     LOG_SCHEMA = "file_name string, accepted_count long, rejected_count long, scored_count long, score_sum double"
 
     def __init__(self, spark: SparkSession, source: str, target: str) -> None:
