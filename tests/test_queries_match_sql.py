@@ -24,6 +24,7 @@ STATEMENTS = {
     ingestion.read_ratings_csv: ingestion_sql.DELIVERED_RECORDS_SQL,
     ingestion.enrich_ratings: ingestion_sql.ENRICHED_RATINGS_SQL,
     ingestion.ingest_ratings: ingestion_sql.INGESTED_SNAPSHOT_SQL,
+    ingestion.ingest_summary: ingestion_sql.INGEST_SUMMARY_SQL,
     ingestion.publish_extract: ingestion_sql.ENRICHED_RATINGS_SQL,
     ingestion.load_extract: ingestion_sql.LOADED_EXTRACT_SQL,
     ingestion.detect_extract_schema: ingestion_sql.DETECTED_SCHEMA_SQL,
@@ -46,8 +47,10 @@ STATEMENTS = {
     dashboard.dashboard_page: dashboard_sql.DASHBOARD_PANELS_SQL,
     dashboard.facet_values: dashboard_sql.FACET_VALUES_SQL,
     dashboard.dashboard_kpis: dashboard_sql.DASHBOARD_KPIS_SQL,
+    dashboard.portfolio_kpis: dashboard_sql.PORTFOLIO_KPIS_SQL,
     dashboard.dashboard_cube: dashboard_sql.DASHBOARD_CUBE_SQL,
     dashboard.risk_distribution: dashboard_sql.RISK_DISTRIBUTION_SQL,
+    dashboard.industry_means: dashboard_sql.INDUSTRY_MEANS_SQL,
     dashboard.top_industries: dashboard_sql.TOP_INDUSTRIES_SQL,
     dashboard.pillar_averages: dashboard_sql.PILLAR_AVERAGES_SQL,
     dashboard.top_companies: dashboard_sql.TOP_COMPANIES_SQL,
@@ -69,6 +72,7 @@ STATEMENTS = {
     history.rank_movers: history_sql.RANK_MOVERS_SQL,
     history.score_changes: history_sql.SCORE_CHANGES_SQL,
     history.rating_periods: history_sql.RATING_PERIODS_SQL,
+    history.ratings_when_asked: history_sql.RATINGS_WHEN_ASKED_SQL,
     history.rolling_scores: history_sql.ROLLING_SCORES_SQL,
     history.monthly_industry_trend: history_sql.MONTHLY_INDUSTRY_TREND_SQL,
     history.risk_migration: history_sql.RISK_MIGRATION_SQL,

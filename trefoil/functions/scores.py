@@ -31,7 +31,8 @@ def clean_grade(grade: ColumnOrName) -> Column:
 def grade_ordinal(grade: ColumnOrName, scale: Mapping[str, int] = GRADE_SCALE) -> Column:
     """The number of a letter grade; 0 for a missing or unknown one."""
     numbers = F.create_map(*(F.lit(item) for entry in scale.items() for item in entry))
-    return F.coalesce(F.try_element_at(numbers, clean_grade(grade)), F.lit(0))
+    # Nearly all grades are clean already, and looking one up is cheaper than cleaning it.
+    return F.coalesce(F.try_element_at(numbers, grade), F.try_element_at(numbers, clean_grade(grade)), F.lit(0))
 
 
 def risk_band(

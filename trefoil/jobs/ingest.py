@@ -49,5 +49,5 @@ def ingest(
 
 def summarize(ratings: DataFrame) -> dict[str, Any]:
     """The numbers of rows and industries, the rows in each of the five risk bands, and the top ten."""
-    overview = dashboard.overview(ratings).first().asDict(recursive=True)
+    overview = dashboard.overview(ratings).first().asDict()
     return {**overview, "top_companies": [row.asDict() for row in dashboard.best_companies(ratings).collect()]}

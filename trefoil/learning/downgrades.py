@@ -46,13 +46,19 @@ def predict_downgrades(updates: DataFrame, cutoff: datetime, folder: str) -> Pre
         .dropna(subset=["margin"])
         .withColumns({name: F.expr(signal) for name, signal in SIGNALS.items()})
         .select("update_id", "ticker", "score", "downgraded", "outcome_known", "watched", *SIGNALS)
-    ).withColumn("features", array_to_vector(F.array(*SIGNALS)))
+    )
 
-    training = examples.where("outcome_known").select("features", F.col("downgraded").cast("double").alias("label"))
+    features = array_to_vector(F.array(*SIGNALS))
     watched = examples.where("watched")
+    # The solver makes many passes, so it gets counts per rounded combination of signals, not the feed.
+    rounded = (F.round(name, 1).alias(name) for name in SIGNALS)
+    label = F.col("downgraded").cast("double").alias("label")
+    training = materialize(examples.where("outcome_known").groupBy(label, *rounded).count())
     if training.select("label").distinct().count() == 2:
-        model = stored_copy(LogisticRegression(regParam=1e-5, tol=1e-4).fit(training), folder)
-        scored = model.transform(watched).withColumn("probability", vector_to_array("probability")[1])
+        regression = LogisticRegression(weightCol="count", regParam=1e-5, tol=1e-4)
+        model = stored_copy(regression.fit(training.withColumn("features", features)), folder)
+        scored = model.transform(watched.withColumn("features", features))
+        scored = scored.withColumn("probability", vector_to_array("probability")[1])
     else:
         # With one outcome only there is nothing to fit: assume even odds on the edge, fading above it.
         scored = watched.withColumn("probability", F.col("closeness_to_edge") / 2)

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from trefoil.functions.numbers import format_score, mean_from_sum, percent_of, sum_hundredths
 from trefoil.functions.scores import PILLAR_LABELS
+from trefoil.operators.marts import band_count
 from trefoil.operators.relational import attach, filter_equals, top_rows, union_all
-from trefoil.rules import LOW_RISK, MEASURES, PILLARS
+from trefoil.rules import LOW_RISK, MEASURES, PILLARS, RISK_BANDS, UNKNOWN_RISK
 from trefoil.schemas import RISK, SCORE
 
 ALL = "All"
@@ -132,13 +133,9 @@ def pillar_averages(selected_cells: DataFrame) -> DataFrame:
 
 
 def overview(ratings: DataFrame) -> DataFrame:
-    """One row for all ratings: `row_count`, `industry_count` and the count of each band in `risk_distribution`."""
-    cells = ratings.groupBy("industry", RISK).count()
-    bands = cells.groupBy(RISK).agg(F.sum("count").alias("count"))
-    return bands.agg(
-        F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"),
-        F.map_from_entries(F.collect_list(F.struct(RISK, "count"))).alias("risk_distribution"),
-    ).withColumn("industry_count", cells.agg(F.count_distinct("industry")).scalar())
+    """One row for all ratings: `row_count`, `industry_count` and the count of each risk band."""
+    bands = map(band_count, (*RISK_BANDS, UNKNOWN_RISK))
+    return ratings.agg(F.count("*").alias("row_count"), F.count_distinct("industry").alias("industry_count"), *bands)
 
 
 def best_companies(ratings: DataFrame, k: int = TOP_K) -> DataFrame:

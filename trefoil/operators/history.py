@@ -8,7 +8,7 @@ an hour: a slice is worked on alone, and only its first and last row meet those
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from trefoil.functions.dates import utc_day, utc_month
 from trefoil.functions.numbers import rounded_mean_from_sum, rounded_mean_score, score_difference, sum_hundredths
 from trefoil.operators.ranking import raw_score_counts, with_industry_average, with_industry_rank
-from trefoil.operators.relational import last_per_key
+from trefoil.operators.relational import attach, last_per_key
 from trefoil.operators.updates import UPDATE_ORDER, distinct_updates
 from trefoil.schemas import SCORE
 from trefoil.sources.scratch import materialize
@@ -99,12 +99,42 @@ def rating_periods(updates: DataFrame) -> DataFrame:
     )
 
 
-def periods_as_of(periods: DataFrame, moment: Column) -> DataFrame:
+def periods_as_of(periods: DataFrame, moment: datetime) -> DataFrame:
     """The period of `rating_periods` that was in force for each ticker at a moment."""
     still_open = F.col("valid_to").isNull() | (F.col("valid_to") > moment)
     return periods.where((F.col("valid_from") <= moment) & still_open)
 
 
+def with_rating_in_force(events: DataFrame, moment: str, updates: DataFrame, *columns: str) -> DataFrame:
+    """An as-of join: add the id, time and `columns` of the ticker's last update up to each event's `moment`.
+
+    Events and updates are merged in time order, so no event is ever paired with several updates.
+    They meet within their slice; only each slice's last update is carried on to the later slices.
+    """
+    event = F.struct(*events.columns).alias("event")
+    rating = F.struct(*UPDATE_ORDER, *columns).alias("rating")
+    timeline = _sliced(
+        events.select("ticker", F.col(moment).alias("published_at"), event).unionByName(
+            distinct_updates(updates, *columns).select("ticker", "published_at", rating), allowMissingColumns=True
+        )
+    )
+    earlier_slices = Window.partitionBy("ticker").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        timeline.groupBy("ticker", "slice")
+        .agg(F.max("rating").alias("closing"), F.count("event").alias("events"))
+        .withColumn("carried", F.max("closing").over(earlier_slices))
+        .where(F.col("events") > 0)
+        .select("ticker", "slice", "carried")
+    )
+    in_slice = F.max("rating").over(Window.partitionBy("ticker", "slice").orderBy("published_at"))
+    return (
+        attach(timeline, carried, ["ticker", "slice"], "inner", match_nulls=True)
+        .withColumn("rating", F.coalesce(in_slice, "carried"))
+        .where(F.col("event").isNotNull())
+        .select("event.*", "rating.*")
+    )
+
+
 def rolling_scores(updates: DataFrame, days: int = 30) -> DataFrame:
     """Per ticker and day with an update: the closing score, and statistics over the trailing `days`."""
     daily = (

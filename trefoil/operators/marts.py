@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trefoil.functions.numbers import percent_of, rounded_mean_score
@@ -36,6 +36,11 @@ def company_leaderboard(staged: DataFrame) -> DataFrame:
     return ranked.select(*COMPANY_MART_COLUMNS)
 
 
+def band_count(band: str) -> Column:
+    """Aggregate: the rows in a risk band, named after it, as in `low_risk_count`."""
+    return F.count_if(F.col(RISK) == band).alias(f"{band.lower().replace(' ', '_')}_count")
+
+
 def industry_summary(staged: DataFrame) -> DataFrame:
     """The industry mart: score statistics and risk counts per industry, null included, in one shuffle."""
     score_stats = [
@@ -45,10 +50,7 @@ def industry_summary(staged: DataFrame) -> DataFrame:
         F.min(SCORE).alias("min_esg_score"),
         F.max(SCORE).alias("max_esg_score"),
     ]
-    risk_counts = [
-        *(F.count_if(F.col(RISK) == band).alias(f"{band.lower().replace(' ', '_')}_count") for band in RISK_BANDS),
-        F.count_if("above_industry_avg").alias("above_avg_count"),
-    ]
+    risk_counts = [*map(band_count, RISK_BANDS), F.count_if("above_industry_avg").alias("above_avg_count")]
     shares = {
         "pct_low_risk": percent_of("low_risk_count", "company_count"),
         "pct_above_avg": percent_of("above_avg_count", "company_count"),

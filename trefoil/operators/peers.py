@@ -9,7 +9,6 @@ nearer can lie elsewhere, so the result is exact.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,14 +33,9 @@ _FOUND = "industry string, environment double, social double, governance double,
 # Cuts run along slanted axes, because many companies share a score and no cut could part them.
 _SLANT = np.linalg.qr(np.sqrt([[2.0, 3.0, 5.0], [19.0, 7.0, 11.0], [13.0, 23.0, 17.0]]))[0]
 
-
-class Cut(NamedTuple):
-    """A plane that halves a region, and the cuts of its two halves. None is a region left whole."""
-
-    axis: int
-    offset: float
-    below: Cut | None
-    above: Cut | None
+# A plane that halves a region (its axis and offset), and the cuts of the halves below and above it.
+# None is a region left whole. Plain tuples, because executors unpickle a broadcast without this package.
+type Cut = tuple[int, float, Cut, Cut] | None
 
 
 def pillar_peers(ratings: DataFrame, k: int = 5, points_per_tile: int = POINTS_PER_TILE) -> DataFrame:
@@ -126,7 +120,7 @@ def _coordinates(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.column_stack([rows[pillar].to_numpy() for pillar in PILLARS])
 
 
-def _cut(slanted: np.ndarray, size: int, axis: int = 0) -> Cut | None:
+def _cut(slanted: np.ndarray, size: int, axis: int = 0) -> Cut:
     """Halve the points, axis after axis, until no region has more than `size`."""
     if len(slanted) <= size:
         return None
@@ -134,10 +128,10 @@ def _cut(slanted: np.ndarray, size: int, axis: int = 0) -> Cut | None:
     ordered = slanted[np.argpartition(slanted[:, axis], half)]
     # The nudge keeps the plane off the median point, whose side would otherwise hang on rounding.
     offset = ordered[half, axis] - 1e-3
-    return Cut(axis, offset, _cut(ordered[:half], size, following), _cut(ordered[half:], size, following))
+    return axis, offset, _cut(ordered[:half], size, following), _cut(ordered[half:], size, following)
 
 
-def _regions(cut: Cut | None, points: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+def _regions(cut: Cut, points: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each region's number, with the rows of the points that come within their `reach` of it."""
     slanted = points @ _SLANT
     pending = [(cut, 1, np.arange(len(points)))]
@@ -148,9 +142,10 @@ def _regions(cut: Cut | None, points: np.ndarray, reach: np.ndarray) -> Iterator
         if cut is None:
             yield number, rows
             continue
-        gap = slanted[rows, cut.axis] - cut.offset
-        pending.append((cut.below, 2 * number, rows[gap < reach[rows]]))
-        pending.append((cut.above, 2 * number + 1, rows[gap >= -reach[rows]]))
+        axis, offset, below, above = cut
+        gap = slanted[rows, axis] - offset
+        pending.append((below, 2 * number, rows[gap < reach[rows]]))
+        pending.append((above, 2 * number + 1, rows[gap >= -reach[rows]]))
 
 
 def _search_tile(seekers: pa.Table, tile: pa.Table, k: int) -> pa.Table:

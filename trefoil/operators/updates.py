@@ -17,7 +17,7 @@ from trefoil.operators.ranking import rank_table
 from trefoil.operators.relational import attach, last_per_key, union_all
 from trefoil.rules import DEFAULT_RULES, ScoringRules
 from trefoil.schemas import RATING, RISK, SCORE
-from trefoil.sources.scratch import measured
+from trefoil.sources.scratch import materialize, measured
 
 UPDATE_ORDER = ("published_at", "update_id")
 
@@ -68,7 +68,7 @@ def merge_updates(current: DataFrame, raw_updates: DataFrame) -> DataFrame:
     `action` keeps comparing with the original list: `kept`, `updated` or `inserted`.
     """
     usable = with_finite_scores(raw_updates.where(is_usable_update())).withColumn("ticker", clean_ticker("ticker"))
-    latest = measured(latest_updates(usable, *RATING.names[1:]))
+    latest = materialize(latest_updates(usable, *RATING.names[1:]))
     held = (
         current.join(latest, "ticker", "left_semi")
         .groupBy("ticker")

@@ -31,6 +31,11 @@ def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.selection_kpis(_selected_cells(spark, data_dir))
 
 
+def portfolio_kpis(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+    """The same four figures for one selection that need not be saved."""
+    return dashboard.portfolio_kpis(inputs.scored(spark, data_dir), selection)
+
+
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored headline figures for every choice of the filters."""
     return build_kpi_cube(Warehouse.temporary(spark), inputs.scored(spark, data_dir))
@@ -41,6 +46,11 @@ def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.risk_distribution(_selected_cells(spark, data_dir))
 
 
+def industry_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean score of every industry, per selection."""
+    return dashboard.industry_means(_selected_cells(spark, data_dir))
+
+
 def top_industries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten industries with the highest mean score, per selection."""
     return dashboard.top_industries(_selected_cells(spark, data_dir))

@@ -27,6 +27,12 @@ SELECT selection_id, count(kept) AS company_count, sum(cents) / (100 * count(cen
 FROM {_SELECTED} GROUP BY selection_id
 """
 
+PORTFOLIO_KPIS_SQL = f"""
+SELECT count(*) AS company_count, sum(cents) / (100 * count(cents)) AS avg_score,
+    count(*) FILTER (risk = 'Low Risk') AS low_risk_count, count(DISTINCT industry) AS industry_count
+FROM {SCORED}
+"""
+
 DASHBOARD_CUBE_SQL = f"""
 SELECT coalesce(i, 'All') AS industry, coalesce(r, 'All') AS risk, coalesce(g, 'All') AS grade,
     count(*) AS company_count, sum(cents) / (100 * count(cents)) AS avg_score,
@@ -43,10 +49,14 @@ SELECT selection_id, risk, count(*) AS company_count,
 FROM {_SELECTED} WHERE kept GROUP BY selection_id, risk
 """
 
+INDUSTRY_MEANS_SQL = f"""
+SELECT selection_id, industry, sum(cents) / (100 * count(cents)) AS avg_score
+FROM {_SELECTED} WHERE industry IS NOT NULL GROUP BY selection_id, industry
+"""
+
 TOP_INDUSTRIES_SQL = f"""
 WITH best AS (
-    SELECT selection_id, industry, sum(cents) / (100 * count(cents)) AS avg_score
-    FROM {_SELECTED} WHERE industry IS NOT NULL GROUP BY selection_id, industry
+    SELECT * FROM ({INDUSTRY_MEANS_SQL})
     QUALIFY row_number() OVER (PARTITION BY selection_id ORDER BY avg_score DESC NULLS LAST, industry) <= 10)
 SELECT *, row_number() OVER (PARTITION BY selection_id ORDER BY avg_score NULLS FIRST, industry DESC) AS position
 FROM best

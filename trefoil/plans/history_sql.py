@@ -84,6 +84,16 @@ SELECT ticker, period_no, industry, risk, min(published_at) AS valid_from,
 FROM numbered GROUP BY ticker, period_no, industry, risk
 """
 
+RATINGS_WHEN_ASKED_SQL = f"""
+WITH mentions AS (
+    SELECT DISTINCT question_id, make_timestamp(epoch_us(asked_at)) AS asked_at,
+        upper(unnest(regexp_extract_all(question, '[A-Za-z0-9]+'))) AS ticker
+    FROM chat_questions)
+SELECT question_id, asked_at, ticker, published_at, update_id, score, risk
+FROM mentions JOIN {USABLE_UPDATES} USING (ticker) WHERE published_at <= asked_at
+QUALIFY row_number() OVER (PARTITION BY question_id, ticker ORDER BY published_at DESC, update_id DESC) = 1
+"""
+
 ROLLING_SCORES_SQL = f"""
 SELECT ticker, day, score AS closing_score, count(*) OVER span AS update_count,
     min(score) OVER span AS min_score, max(score) OVER span AS max_score, {rounded_mean("cents", "OVER span")} AS avg_score

@@ -11,6 +11,7 @@ from trefoil.jobs import loads, models
 from trefoil.jobs.ingest import ingest, snapshot_root
 from trefoil.jobs.refresh import Refresh
 from trefoil.operators import updates
+from trefoil.operators.dashboard import overview
 from trefoil.operators.enrich import Run
 from trefoil.plans import inputs
 from trefoil.sources import extracts
@@ -36,6 +37,11 @@ def ingest_ratings(spark: SparkSession, data_dir: str, run: Run = inputs.RUN) ->
     return extracts.read_snapshots(spark, snapshot_root(target), day=run.as_of_date)
 
 
+def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures that an ingestion reports, for the full list: rows, industries and rows per risk band."""
+    return overview(inputs.scored(spark, data_dir))
+
+
 def publish_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current extract, as read back after a publication that replaced an earlier one."""
     enriched, location = inputs.enriched(spark, data_dir), new_folder(spark, "extract")

@@ -23,6 +23,16 @@ ENRICHED_RATINGS_SQL = f"SELECT * FROM {ENRICHED}"
 
 INGESTED_SNAPSHOT_SQL = f"SELECT * FROM {enriched_rows(DELIVERED)}"
 
+INGEST_SUMMARY_SQL = f"""
+SELECT count(*) AS row_count, count(DISTINCT industry) AS industry_count,
+    count(*) FILTER (score >= 75) AS low_risk_count,
+    count(*) FILTER (score >= 50 AND score < 75) AS medium_risk_count,
+    count(*) FILTER (score >= 25 AND score < 50) AS high_risk_count,
+    count(*) FILTER (score < 25) AS very_high_risk_count,
+    count(*) FILTER (score IS NULL) AS unknown_count
+FROM {SCORED}
+"""
+
 LOADED_EXTRACT_SQL = f"""
 SELECT {", ".join(f"{_value(key)} AS {key}" for key in IDENTITY_COLUMNS)},
     {", ".join(f"{number(_value(key))} AS {key}" for key in SCORE_COLUMNS)},

@@ -21,9 +21,9 @@ Compare = Callable[[pa.Table, pa.Table], pa.Table]
 
 @dataclass(frozen=True)
 class BlockSizes:
-    """About how many rows of each side one comparison holds: 6 MB and 30 MB of 384-value vectors."""
+    """About how many rows of each side one comparison holds: by default 30 MB of 384-value vectors."""
 
-    questions: int = 4096
+    questions: int = 20_000
     chunks: int = 20_000
 
 

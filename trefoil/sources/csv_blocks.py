@@ -1,0 +1,86 @@
+"""CSV files as blocks of bounded size, each of which is a complete CSV text with its file's header.
+
+Spark's CSV source cannot serve here: it binds all files by position under one header, cannot tell a
+short record from an overlong one, and gives a whole file to one task once fields may hold line feeds.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from trefoil.functions.text import is_blank
+from trefoil.sources.deliveries import joined_in_order, read_delivered_text
+from trefoil.sources.scratch import materialize
+
+WHOLE_FILE_BYTES = 16 * 1024**2
+
+# A prime, so that the cuts cannot all fall inside records that have a regular number of lines.
+LINES_PER_PIECE = 4999
+
+# The dialect: a quote opens only at the start of a field, and inside it a doubled quote is a quote.
+_OPEN_QUOTED = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_OPEN_QUOTED}"?)?+[^,\n]*+'
+_ENDS_IN_QUOTES = rf"\A(?:{_FIELD}[,\n])*+{_OPEN_QUOTED}\z"
+_FIRST_RECORD = rf"\A(?:\p{{IsWhite_Space}}*\n)?((?:{_FIELD},)*+{_FIELD})"
+
+
+def read_csv_blocks(
+    spark: SparkSession, folder: str, only: Sequence[str] | None = None, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
+    """The `file_name` and `text` of each block. A file of up to `whole_file_bytes` is a single block."""
+    is_small = F.col("_metadata.file_size") <= whole_file_bytes
+    small_files = read_delivered_text(spark, folder, only, whole_files=True).where(is_small)
+    blocks = small_files.select("file_name", F.col("value").alias("text"))
+    lines_of_large_files = read_delivered_text(spark, folder, only).where(~is_small)
+    if lines_of_large_files.isEmpty():
+        return blocks
+    return blocks.unionByName(_cut_between_records(lines_of_large_files))
+
+
+def _cut_between_records(lines: DataFrame) -> DataFrame:
+    """Cut files into pieces at any line end, then rejoin the pieces wherever a cut fell inside quotes."""
+    position = F.struct("_metadata.file_block_start", F.floor(F.col("line_no") / LINES_PER_PIECE).alias("piece"))
+    pieces = materialize(
+        lines.withColumn("line_no", F.monotonically_increasing_id())
+        .groupBy(F.col("_metadata.file_path").alias("path"), "file_name", position.alias("position"))
+        .agg(joined_in_order("line_no", "value").alias("text"))
+    )
+    placed = pieces.join(materialize(_block_numbers(pieces)), ["path", "position"])
+
+    def blocks(chosen: DataFrame, *kept: str) -> DataFrame:
+        text = joined_in_order("position", "text").alias("text")
+        return chosen.groupBy("path", "file_name", "block", *kept).agg(text)
+
+    first = materialize(blocks(placed.where(F.col("block") <= 1)))
+    headers = first.where(F.col("block") == 1).select("path", F.regexp_extract("text", _FIRST_RECORD, 1).alias("header"))
+    later = blocks(placed.where(F.col("block") > 1).join(materialize(headers), "path"), "header")
+    headed = later.select("file_name", F.concat_ws("\n", "header", "text").alias("text"))
+    return headed.unionByName(first.select("file_name", "text"))
+
+
+def _block_numbers(pieces: DataFrame) -> DataFrame:
+    """The `block` of each piece: a new one begins with each non-blank piece that starts outside quotes.
+
+    A task cannot know whether its piece starts inside quotes, so it works out how the piece ends in
+    both cases. The piece then keeps the state, flips it or fixes it. The state after many pieces is
+    the last fixed one, flipped as often as it was flipped since, which takes only their flags.
+    """
+    from_outside, from_inside, flipped = F.col("from_outside"), F.col("from_inside"), F.col("flipped")
+    in_file = Window.partitionBy("path").orderBy("position")
+    fixed = F.last(F.when(from_outside == from_inside, from_outside != flipped), ignorenulls=True).over(in_file)
+    return (
+        pieces.select(
+            "path",
+            "position",
+            is_blank("text").alias("blank"),
+            F.col("text").rlike(_ENDS_IN_QUOTES).alias("from_outside"),
+            F.concat(F.lit('"'), "text").rlike(_ENDS_IN_QUOTES).alias("from_inside"),
+        )
+        .withColumn("flipped", F.count_if(from_outside & ~from_inside).over(in_file) % 2 == 1)
+        .withColumn("ends_inside", F.coalesce(fixed, F.lit(False)) != flipped)
+        .withColumn("begins_block", ~F.lag("ends_inside", 1, False).over(in_file) & ~F.col("blank"))
+        .select("path", "position", F.count_if("begins_block").over(in_file).alias("block"))
+    )

@@ -11,11 +11,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from trefoil.schemas import ENRICHED_RATINGS
 from trefoil.sources import files
-from trefoil.sources.json_lines import typed_value
+from trefoil.sources.json_lines import text_fields, typed_value
 
 _WRITE_OPTIONS = {
     "ignoreNullFields": "false",
@@ -39,8 +39,7 @@ def read_ratings_json(spark: SparkSession, folder: str, schema: StructType = ENR
 
 def read_json_arrays(spark: SparkSession, path: str, schema: StructType = ENRICHED_RATINGS) -> DataFrame:
     """Read files that each hold one JSON array, as single-machine tools export them, NaN and NaT too."""
-    as_text = StructType([StructField(name, StringType()) for name in schema.names])
-    rows = spark.read.json(path, schema=as_text, multiLine=True, mode="FAILFAST")
+    rows = spark.read.json(path, schema=text_fields(schema.names), multiLine=True, mode="FAILFAST")
     values = {field.name: F.nullif(F.col(field.name), F.lit('"NaN"')) for field in schema}
     return rows.select(*(typed_value(values[field.name], field.dataType).alias(field.name) for field in schema))
 

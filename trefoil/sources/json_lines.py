@@ -6,7 +6,17 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DoubleType, StructType, TimestampType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DateType,
+    DoubleType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from trefoil.functions.dates import parse_iso_date, parse_utc_timestamp
 from trefoil.functions.numbers import parse_number
@@ -18,7 +28,6 @@ MAX_DETECTED_COLUMNS = 10_000
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _UP_TO_BARE_NAN = rf'\G((?:[^"N]++|"{_STRING_BODY}")*+)NaN'
-_ENVELOPE = "objects array<map<string,string>>, closed boolean, broken string"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -33,14 +42,20 @@ def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.where(~is_blank("line"))
 
 
-def json_object(line: Column) -> Column:
-    """A line's keys and the text of their values; null unless it is exactly one JSON object.
+def text_fields(keys: Iterable[str]) -> StructType:
+    """A schema that takes any JSON value under these keys, as its text."""
+    return StructType([StructField(key, StringType()) for key in keys])
+
+
+def json_object(line: Column, shape: StructType | MapType) -> Column:
+    """A line parsed into a struct or map of texts; null unless it is exactly one JSON object.
 
     A bare NaN counts as null. `from_json` stops reading after the first value, so the line is parsed
     inside an envelope whose last key is reached only if nothing trails the object.
     """
     line = F.when(line.contains("NaN"), F.regexp_replace(line, _UP_TO_BARE_NAN, "$1null")).otherwise(line)
-    envelope = F.from_json(F.concat(F.lit('{"objects":['), line, F.lit('],"closed":true}')), _ENVELOPE, _STRICT)
+    schema = StructType().add("objects", ArrayType(shape)).add("closed", "boolean").add("broken", "string")
+    envelope = F.from_json(F.concat(F.lit('{"objects":['), line, F.lit('],"closed":true}')), schema, _STRICT)
     whole = F.filter(
         F.array(envelope), lambda it: it["closed"] & it["broken"].isNull() & (F.size(it["objects"]) == 1)
     )
@@ -61,7 +76,7 @@ def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """
     values = F.col("values")
     rejected = values.isNull()
-    return lines.withColumn("values", json_object(F.col("line"))).select(
+    return lines.withColumn("values", json_object(F.col("line"), text_fields(schema.names))).select(
         "file_name",
         *(typed_value(values[field.name], field.dataType).alias(field.name) for field in schema),
         F.when(rejected, F.col("line")).alias("record"),
@@ -79,7 +94,8 @@ def detect_fields(lines: DataFrame) -> DataFrame:
     marked = F.regexp_replace("line", f'"({_STRING_BODY})"', '"s$1"')
     # An entry without key stands for the line itself, so that objects are counted in the same pass.
     entries = F.array_append(
-        F.map_entries(json_object(marked)), F.expr("struct(string(null) AS key, string(null) AS value)")
+        F.map_entries(json_object(marked, MapType(StringType(), StringType()))),
+        F.expr("struct(string(null) AS key, string(null) AS value)"),
     )
     value = F.col("value")
     first = F.left(value, F.lit(1))
@@ -141,15 +157,13 @@ def parse_as_detected(lines: DataFrame, fields: DataFrame) -> DataFrame:
     columns = sorted(fields.select("field", "column_type").take(MAX_DETECTED_COLUMNS + 1))
     if len(columns) > MAX_DETECTED_COLUMNS:
         raise ValueError(f"more than {MAX_DETECTED_COLUMNS} distinct keys do not make a table")
-    names = _distinct_names(["file_name", *(key for key, _ in columns)])[1:]
-    values = F.col("values")
+    keys = [key for key, _ in columns]
+    names = _distinct_names(["file_name", *keys])
     # Exploding drops the broken lines; a filter would be pushed below the parse and repeat it.
-    objects = lines.select(
-        "file_name", F.explode(F.array_compact(F.array(json_object(F.col("line"))))).alias("values")
-    )
-    return objects.select(
-        "file_name", *(values[key].try_cast(kind).alias(name) for (key, kind), name in zip(columns, names))
-    )
+    objects = F.array_compact(F.array(json_object(F.col("line"), text_fields(keys or ["unused"]))))
+    slots = [f"value_{index}" for index in range(max(1, len(keys)))]
+    texts = lines.select("file_name", F.inline(objects).alias(*slots))
+    return texts.select("file_name", *(F.col(slot).try_cast(kind) for slot, (_, kind) in zip(slots, columns))).toDF(*names)
 
 
 def _distinct_names(keys: Iterable[str]) -> list[str]:

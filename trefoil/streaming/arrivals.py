@@ -11,6 +11,7 @@ from trefoil.functions.numbers import mean_from_sum, sum_hundredths
 from trefoil.functions.scores import scale_score
 from trefoil.rules import SCORE_BOUNDS
 from trefoil.schemas import RAW_RATINGS
+from trefoil.sources.csv_blocks import read_csv_blocks
 from trefoil.sources.deliveries import ACCEPTED, REJECTED, Landing
 from trefoil.sources.files import literal_path
 from trefoil.sources.ratings_csv import parse_ratings_csv
@@ -51,7 +52,7 @@ class CsvArrivals(StreamJob):
         paths = [literal_path(unquote(address)) for (address,) in batch.collect()]
         if not paths:
             return
-        self.records.write(parse_ratings_csv(self.spark, self.source, only=paths), batch_no, "status")
+        self.records.write(parse_ratings_csv(read_csv_blocks(self.spark, self.source, only=paths)), batch_no, "status")
         score = scale_score("total_score", *SCORE_BOUNDS["total"])
         tallies = self.records.read([batch_no]).groupBy("file_name").agg(
             F.count_if(F.col("status") == ACCEPTED).alias("accepted_count"),
