@@ -50,7 +50,7 @@ def awkward_tables(seed=0):
             for number in range(40)
         ],
         "chat_questions": [
-            {"question_id": number, "asked_at": utc("2026-06-01"), "theme": draw.choice([None, "other", "best_overall"])}
+            {"question_id": number, "asked_at": _moment(draw), "theme": draw.choice([None, "other", "best_overall"])}
             | _question(draw, embeddings)
             for number in range(-10, 50)
         ],
@@ -84,16 +84,19 @@ def _rating(draw):
     return rating
 
 
+def _moment(draw):
+    """Never in August, and mostly within minutes of a month's end."""
+    return utc(f"2026-{draw.choice(['07', '07', '10', '11'])}-01") + timedelta(
+        days=draw.choice([0, 0, 0, draw.randrange(-28, 28)]),
+        minutes=draw.randrange(-20, 20),
+        microseconds=draw.choice([0, -1]),
+    )
+
+
 def _updates(draw):
-    # August has no update, and most updates crowd into the half hour around a month's end.
-    month_ends = [utc(f"2026-{month}-01") for month in ("07", "07", "10", "11")]
     updates = []
     for update_id in draw.sample(range(10_000), 700):
-        published = draw.choice(month_ends) + timedelta(
-            days=draw.choice([0, 0, 0, draw.randrange(-28, 28)]),
-            minutes=draw.randrange(-20, 20),
-            microseconds=draw.choice([0, -1]),
-        )
+        published = _moment(draw)
         rating = {name: value for name, value in _rating(draw).items() if name in RATING.names}
         if draw.random() < 0.7:
             rating |= {"industry": "Tech", "total_score": draw.choice([1100.0, 1100.0, 1100.0, 1200.0, 900.0])}

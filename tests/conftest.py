@@ -50,6 +50,11 @@ def any_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(params=["awkward_dir", "empty_dir"])
+def small_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

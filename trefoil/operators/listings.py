@@ -53,7 +53,9 @@ def connect(links: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> DataFra
     """
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_shorten_chains, rebatch(batches, links_per_block))
+        for gathered in rebatch(batches, links_per_block):
+            for start in range(0, len(gathered), links_per_block):
+                yield _shorten_chains(gathered.slice(start, links_per_block))
 
     while True:
         links = materialize(links.mapInArrow(shorten, "ticker string, parent string").distinct())
