@@ -15,7 +15,8 @@ from trefoil.rules import MEASURES, SCORE_BOUNDS
 from trefoil.schemas import RATING, RAW_RATINGS
 
 TICKERS = [None, "", " \t", "NA", "na ", "É1", "\U0001d538", "\uff21", *(f"T{number}" for number in range(70))]
-NAMES = [None, "", "Plain", ' "Quoted", Inc.\xa0', "Two\nLines", "Para\n\ngraph", "back\\slash", "株式会社", "NaN", "long " * 150]
+NAMES = [None, "", "Plain", ' "Quoted", Inc.\xa0', "Two\nLines", "Para\n\ngraph", "back\\slash", "株式会社"]
+NAMES += ["NaN", "long " * 150]
 INDUSTRIES = [None, "", " ", "All", "Tech", "Tech", "Tech", " Tech\u3000", "tech", "Oil, Gas", "Cafés"]
 EXCHANGES = [None, "", "MAIN", ' " MAIN " ', '"MAIN"']
 GRADES = [None, "", "All", "AAA", "AA", " a ", "BBB", "bbb", "BB", "B", "CCC", "NR"]
@@ -46,7 +47,8 @@ def awkward_tables(seed=0):
         ],
         "stored_chunks": [_chunk(draw, number, embeddings) for number in draw.sample(range(-50, 500), 150)],
         "standing_questions": [
-            {"question_id": number, "industry": draw.choice([None, None, "Tech", "", "Nowhere"])} | _question(draw, embeddings)
+            {"question_id": number, "industry": draw.choice([None, None, "Tech", "", "Nowhere"])}
+            | _question(draw, embeddings)
             for number in range(40)
         ],
         "chat_questions": [
@@ -62,7 +64,8 @@ def _score(draw, measure):
     low, high = SCORE_BOUNDS[measure]
     edge = low + draw.randrange(5) * (high - low) / 4
     usual = float(draw.randrange(low, high, 23))
-    return draw.choice([usual] * 6 + [edge, edge - 1, edge - 1 / 32, edge + 1 / 64, edge + 0.5, usual * 10, draw.choice(ODD_SCORES)])
+    near_edge = [edge, edge - 1, edge - 1 / 32, edge + 1 / 64, edge + 0.5]
+    return draw.choice([usual] * 6 + [*near_edge, usual * 10, draw.choice(ODD_SCORES)])
 
 
 def _rating(draw):
@@ -125,7 +128,8 @@ def _csv_lines(draw):
         yield file_name, draw.choice(["", "\ufeff"]) + header
         for _ in range(50):
             rating = _rating(draw)
-            fields = [draw.choice([rating.get(name)] * 30 + ["N/A", "None", " NA", " 700 ", "7,5", "9d"]) for name in columns]
+            odd_fields = ["N/A", "None", " NA", " 700 ", "7,5", "9d"]
+            fields = [draw.choice([rating.get(name)] * 30 + odd_fields) for name in columns]
             fields = draw.choice([fields] * 8 + [fields[:7], [*fields, ""], ["extra", *fields]])
             yield from [(file_name, _csv_line(fields, quoting))] * draw.choice([1, 1, 1, 2])
             if draw.random() < 0.1:
@@ -133,14 +137,15 @@ def _csv_lines(draw):
 
 
 def _json_lines(draw):
-    broken = ["", " ", "null", "[", "12", '[{"ticker": "A"}]', '{"ticker": "A"} x', '{"ticker": "A"}{}', "{'ticker': 'A'}", "{}"]
+    broken = ["", " ", "null", "[", "12", '[{"ticker": "A"}]', '{"ticker": "A"} x', '{"ticker": "A"}{}']
+    broken += ["{'ticker': 'A'}", "{}"]
     yield from (("broken.json", line) for line in broken)
     for _ in range(120):
         rating = {name: value for name, value in _rating(draw).items() if value not in (math.inf, -math.inf)} | {
             "name": draw.choice([*NAMES, math.nan, 'a": NaN, "b']),
             "social_score": draw.choice([300, 300.5, "412", "1e2", "withheld", "NaN", "12d", math.nan, None, True]),
             "last_processing_date": draw.choice(["2026-05-01", "NaT", "2026-5-1", "2026-02-30", None, math.nan]),
-            "ingested_at": draw.choice(["2026-05-27T06:00:27.274817", "2026-05-27T06:00:27", "2026-05-27T25:00:00", "2026-05-27T06:00:27+02:00"]),
+            "ingested_at": "2026-05-27T" + draw.choice(["06:00:27.274817", "06:00:27", "25:00:00", "06:00:27+02:00"]),
             "as_of_date": "2026-05-27",
             "Ticker": draw.choice([True, False, None]),
             "revision": draw.choice([1, -7, math.nan]),
@@ -153,13 +158,14 @@ def _json_lines(draw):
 
 
 def _numbered(lines):
-    numbered = [{"line_id": 7 * number - 100, "file_name": name, "line": line} for number, (name, line) in enumerate(lines)]
+    numbered = [{"line_id": 7 * row - 100, "file_name": name, "line": line} for row, (name, line) in enumerate(lines)]
     return numbered[::-1]
 
 
 def _embedding(draw):
     vector = [draw.randrange(-2, 3) / 4 for _ in range(5)] + [0.0] * 379
-    spoiled = [None, vector[:128], [*vector, 0.0], *([odd, *vector[1:]] for odd in (math.nan, math.inf, -math.inf, None))]
+    spoiled = [None, vector[:128], [*vector, 0.0]]
+    spoiled += [[odd, *vector[1:]] for odd in (math.nan, math.inf, -math.inf, None)]
     return draw.choice([vector] * 25 + spoiled)
 
 

@@ -33,7 +33,8 @@ def ratings(spark, *records):
 def update(update_id, ticker, published, total_score, **more):
     moment = published and utc(published)
     received = moment or utc("2026-06-01")
-    return dict(update_id=update_id, ticker=ticker, published_at=moment, received_at=received, total_score=total_score) | more
+    times = {"published_at": moment, "received_at": received}
+    return {"update_id": update_id, "ticker": ticker, "total_score": total_score, **times, **more}
 
 
 def raw_total(score):

@@ -29,7 +29,8 @@ def test_from_a_delivery_to_marts_dashboard_and_answers(run, tmp_path):
     assert sorted(stored(lake / "marts" / "companies", "overall_rank")) == [1, 2, 3]
 
     assert run("dashboard", "--extract", lake / "extract", "--target", tmp_path / "page", "--industry", "Mining") == 0
-    assert stored(tmp_path / "page" / "details", "company") == stored(tmp_path / "page" / "scatter", "name") == ["Quarry Works"]
+    assert stored(tmp_path / "page" / "details", "company") == ["Quarry Works"]
+    assert stored(tmp_path / "page" / "scatter", "name") == ["Quarry Works"]
     assert {"Energy", "Mining"} < set(stored(tmp_path / "page" / "facets", "value"))
 
     index = ("--extract", lake / "extract", "--index", tmp_path / "index")

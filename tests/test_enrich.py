@@ -110,7 +110,8 @@ def test_headline_figures_of_a_selection(enriched, selection, expected):
 def test_ranks_equal_window_ranks_when_raw_totals_all_differ(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     blank = {field.name: F.lit(None).cast(field.dataType) for field in RAW_RATINGS}
-    raw = spark.range(3000).withColumns(blank | {"industry": F.expr("string(least(id % 4, 2))"), "total_score": 900 + F.sin("id")})
+    varied = {"industry": F.expr("string(least(id % 4, 2))"), "total_score": 900 + F.sin("id")}
+    raw = spark.range(3000).withColumns(blank | varied)
     enriched = enrich_ratings(raw, RUN).select("industry", "total_score", "industry_rank")
     by_window = F.rank().over(Window.partitionBy("industry").orderBy(F.desc("total_score")))
     assert_same_rows(enriched, enriched.withColumn("industry_rank", by_window))
@@ -125,11 +126,13 @@ def test_headers_may_be_padded_and_link_columns_absent(spark):
 def test_scoring_rules_can_be_replaced(spark):
     rules = ScoringRules(SCORE_BOUNDS | {"total": (0, 1000)}, {"GOLD": 3}, (90, 60, 30), "Very High Risk")
     enriched = enrich_ratings(ratings(spark, {"total_score": 800.0, "total_grade": "gold"}, {}), RUN, rules)
-    assert set(tuples(enriched, SCORE, RISK, "total_grade_numeric")) == {(80.0, "Medium Risk", 3), (None, "Very High Risk", 0)}
+    expected = {(80.0, "Medium Risk", 3), (None, "Very High Risk", 0)}
+    assert set(tuples(enriched, SCORE, RISK, "total_grade_numeric")) == expected
 
 
 @pytest.mark.parametrize(
-    "fields", [{"bounds": {"total": (0, 1)}}, {"bounds": SCORE_BOUNDS | {"total": (5, 5)}}, {"risk_floors": (25, 50, 75)}]
+    "fields",
+    [{"bounds": {"total": (0, 1)}}, {"bounds": SCORE_BOUNDS | {"total": (5, 5)}}, {"risk_floors": (25, 50, 75)}],
 )
 def test_senseless_rules_are_refused(fields):
     with pytest.raises(ValueError):

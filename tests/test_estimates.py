@@ -15,7 +15,9 @@ from trefoil.plans.models_sql import PILLAR_ROWS
 
 
 def test_quantiles_are_scores_near_their_true_place(spark, any_dir):
-    exact = f"SELECT industry, pillar, list(cents / 100 ORDER BY cents) AS scores FROM {PILLAR_ROWS} WHERE cents NOT NULL GROUP BY ALL"
+    exact = f"""
+        SELECT industry, pillar, list(cents / 100 ORDER BY cents) AS scores
+        FROM {PILLAR_ROWS} WHERE cents IS NOT NULL GROUP BY ALL"""
     groups = {(row["industry"], row["pillar"]): row["scores"] for row in run_sql(any_dir, exact).to_pylist()}
     for row in records(insights.approx_score_quantiles(spark, any_dir)):
         scores = groups.pop((row["industry"], row["pillar"]))

@@ -41,7 +41,7 @@ def test_one_month_end_is_redone_without_touching_the_others(spark, tmp_path):
 
 def test_periods_run_across_slices_and_answer_for_any_moment(spark):
     timeline = [("10:00", 80), ("10:20", 81), ("10:40", 82), ("10:41", 60), ("10:41", 30), ("10:42", 80), ("11:30", 99)]
-    feed = [update(number, "a", f"2026-06-01 {time}", raw_total(score)) for number, (time, score) in enumerate(timeline)]
+    feed = [update(key, "a", f"2026-06-01 {time}", raw_total(score)) for key, (time, score) in enumerate(timeline)]
     periods = history.rating_periods(score_updates(frame(spark, feed, RATING_UPDATES)))
 
     def at(time):

@@ -58,7 +58,8 @@ def test_hashing_encoder_equals_counting_token_by_token(texts):
 
 def test_documents_are_chunked_whole(spark, any_dir):
     documents = read_records(any_dir, "documents")
-    expected = ((row["doc_id"], *chunk) for row in documents for chunk in enumerate(brute_force.chunks(row["text"] or "")))
+    chunks = {row["doc_id"]: brute_force.chunks(row["text"] or "") for row in documents}
+    expected = ((doc_id, *chunk) for doc_id, texts in chunks.items() for chunk in enumerate(texts))
     assert tuples(retrieval.chunk_documents(spark, any_dir)) == Counter(expected)
 
 
@@ -82,7 +83,8 @@ def test_a_profile_of_nothing_still_has_six_paragraphs(spark):
 
 
 def test_the_index_holds_every_chunk_with_its_embedding(spark, small_dir):
-    expected = ((*chunk, tuple(brute_force.embedding(chunk[2]).tolist())) for chunk in brute_force.profile_chunks(small_dir))
+    chunks = brute_force.profile_chunks(small_dir)
+    expected = ((*chunk, tuple(brute_force.embedding(chunk[2]).tolist())) for chunk in chunks)
     assert tuples(retrieval.build_index(spark, small_dir)) == Counter(expected)
 
 
@@ -91,7 +93,8 @@ def test_sync_reports_the_difference_between_two_full_builds(spark, small_dir):
         Counter((metadata[0], text) for metadata, _, text in brute_force.profile_chunks(small_dir, source))
         for source in ("ratings", f"({MERGED_RATINGS_SQL})")
     )
-    expected = ((*key, old[key], new[key], "added" if not old[key] else "kept" if new[key] else "removed") for key in old | new)
+    actions = dict.fromkeys(old, "removed") | {key: "kept" if key in old else "added" for key in new}
+    expected = ((*key, old[key], new[key], action) for key, action in actions.items())
     assert tuples(retrieval.sync_index(spark, small_dir)) == Counter(expected)
 
 

@@ -22,7 +22,8 @@ MONDAY, TUESDAY = Run.at(datetime(2026, 6, 1, 6)), Run.at(datetime(2026, 6, 2, 6
 
 @pytest.fixture(scope="module")
 def enriched(spark):
-    raw = ratings(spark, {"ticker": "a", "name": 'É "x"\ny', "industry": "", "total_score": 900.0}, {"total_score": math.nan})
+    quoted = {"ticker": "a", "name": 'É "x"\ny', "industry": "", "total_score": 900.0}
+    raw = ratings(spark, quoted, {"total_score": math.nan})
     return materialize(enrich_ratings(raw, MONDAY))
 
 
@@ -37,7 +38,8 @@ def test_an_extract_is_strict_json_with_every_key(enriched, tmp_path):
     lines = [line for file in tmp_path.glob("part-*") for line in file.read_text("utf-8").splitlines()]
     objects = [json.loads(line, parse_constant=pytest.fail) for line in lines]
     assert [list(each) for each in objects] == [ENRICHED_RATINGS.names] * 2
-    assert {(each["ingested_at"], each["as_of_date"]) for each in objects} == {("2026-06-01T06:00:00.000000", "2026-06-01")}
+    assert {each["ingested_at"] for each in objects} == {"2026-06-01T06:00:00.000000"}
+    assert {each["as_of_date"] for each in objects} == {"2026-06-01"}
 
 
 def test_publishing_leaves_nothing_of_the_earlier_extract(spark, enriched, tmp_path):
@@ -46,6 +48,14 @@ def test_publishing_leaves_nothing_of_the_earlier_extract(spark, enriched, tmp_p
     assert_same_rows(extracts.read_ratings_json(spark, str(tmp_path)), enriched)
 
 
+def test_a_path_with_other_content_is_never_overwritten(enriched, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            extracts.publish_extract(enriched, str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_a_malformed_line_fails_the_read(spark, enriched, tmp_path):
     extracts.publish_extract(enriched, str(tmp_path))
     (tmp_path / "more.json").write_text('{"ticker": "cut')
@@ -68,7 +78,8 @@ def test_a_rerun_replaces_only_its_own_snapshot(spark, enriched, tmp_path):
     (tmp_path / "as_of_date=2026-06-03" / "part-0.json").write_text('{"ticker": "UNFINISHED"}')
 
     assert set(tmp_path.glob("as_of_date=2026-06-01/*")) == monday_files
-    assert tuples(extracts.read_snapshots(spark, root), "as_of_date") == {(MONDAY.as_of_date,): 2, (TUESDAY.as_of_date,): 1}
+    rows_per_date = tuples(extracts.read_snapshots(spark, root), "as_of_date")
+    assert rows_per_date == {(MONDAY.as_of_date,): 2, (TUESDAY.as_of_date,): 1}
     with pytest.raises(IncompleteDataset):
         extracts.read_snapshots(spark, root, day=date(2026, 6, 3))
 
@@ -84,11 +95,14 @@ def test_array_files_are_read_with_their_missing_values(spark, tmp_path):
 
 def test_only_lines_that_are_no_single_object_are_rejected(spark, tmp_path):
     broken = ['{"ticker": "A"', '{"ticker": "A"},', '{"ticker": "A"}]', '{"ticker": "A"},{}', "[{}]", "null", '"text"']
-    broken += ['{"ticker": "A",}', '{"total_score": Infinity}', '{"total_score": -NaN}', '{"x": {"y": tru}}', '{"x": "\\q"}']
-    sound = ['{"ticker": "\\"NaN\\\\", "name": NaN, "total_score": [1], "TICKER": "no"}', ' {"total_score": "7.5"}\r', "{}"]
+    broken += ['{"ticker": "A",}', '{"total_score": Infinity}', '{"total_score": -NaN}']
+    broken += ['{"x": {"y": tru}}', '{"x": "\\q"}']
+    sound = ['{"ticker": "\\"NaN\\\\", "name": NaN, "total_score": [1], "TICKER": "no"}']
+    sound += [' {"total_score": "7.5"}\r', "{}"]
     load = loads.load_replace(Warehouse.temporary(spark), json_folder(tmp_path, *broken, "", " ", *sound))
     assert tuples(load.rejected) == Counter(("a.json", line) for line in broken)
-    assert tuples(load.table, "ticker", "name", "total_score") == Counter([('"NaN\\', None, None), (None, None, 7.5), (None,) * 3])
+    loaded = tuples(load.table, "ticker", "name", "total_score")
+    assert loaded == Counter([('"NaN\\', None, None), (None, None, 7.5), (None, None, None)])
 
 
 def test_a_detected_load_replaces_the_table_and_its_schema(spark, tmp_path):
@@ -113,4 +127,5 @@ def test_a_detected_load_replaces_the_table_and_its_schema(spark, tmp_path):
     }
     first, second = sorted(records(warehouse.scan_table(loads.LOADED_EXTRACT)), key=lambda row: -row["N"])
     assert (first["N"], first["n_"], first["huge"], first["flag"]) == (1000.0, 1, "123456789012345678901", True)
-    assert (first["a.b `c`"], second["_"], second["file_name"], second["file_name_"]) == ('{"k":"v"}', "x", "a.json", 1.0)
+    assert (first["a.b `c`"], second["_"]) == ('{"k":"v"}', "x")
+    assert (second["file_name"], second["file_name_"]) == ("a.json", 1.0)

@@ -114,17 +114,19 @@ def test_grades_beat_the_commonest_grade_per_hundred_and_ignore_held_out_ones(sp
     rows, report = grades.predict_total_grade(cleaned, str(tmp_path))
     found = table(rows).assign(hundred=lambda each: each["total_score"] // 100)
     assert len(found) == brute_force.scored_ratings(data_dir)["total_score"].count()
-    by_hash = [ticker is not None and hashlib.md5(ticker.encode()).hexdigest()[0] in "012" for ticker in found["ticker"]]
+    by_hash = [name is not None and hashlib.md5(name.encode()).hexdigest()[0] in "012" for name in found["ticker"]]
     assert list(found["held_out"]) == by_hash and set(found["predicted_grade"]) <= set(GRADE_SCALE)
 
     training, held_out = (part for _, part in found.dropna(subset="given_grade").groupby("held_out"))
     commonest = training.groupby("hundred")["given_grade"].agg(lambda given: given.mode()[0])
     accuracy = (held_out["predicted_grade"] == held_out["given_grade"]).mean()
     assert accuracy >= (held_out["hundred"].map(commonest) == held_out["given_grade"]).mean()
-    assert json.loads((tmp_path / "report.json").read_text()) == report == {"held_out_rows": len(held_out), "accuracy": accuracy}
+    assert report == {"held_out_rows": len(held_out), "accuracy": accuracy}
+    assert json.loads((tmp_path / "report.json").read_text()) == report
 
     spoiled = cleaned.withColumn("total_grade", F.when(is_held_out(), "AAA").otherwise(F.col("total_grade")))
-    assert_same_rows(grades.predict_total_grade(spoiled, str(tmp_path)).rows.drop("given_grade"), rows.drop("given_grade"))
+    again = grades.predict_total_grade(spoiled, str(tmp_path)).rows
+    assert_same_rows(again.drop("given_grade"), rows.drop("given_grade"))
 
 
 def test_expected_scores_beat_the_mean_and_ignore_held_out_ones(spark, data_dir, tmp_path):
@@ -135,7 +137,8 @@ def test_expected_scores_beat_the_mean_and_ignore_held_out_ones(spark, data_dir,
     assert error <= 0.85 * (held_out["environment_score"] - training["environment_score"].mean()).abs().mean()
     assert report["mean_absolute_error"] == pytest.approx(error)
 
-    spoiled = cleaned.withColumn("environment_score", F.when(is_held_out(), 700.0).otherwise(F.col("environment_score")))
+    leaked = F.when(is_held_out(), 700.0).otherwise(F.col("environment_score"))
+    spoiled = cleaned.withColumn("environment_score", leaked)
     again = environment.expected_environment_score(spoiled, str(tmp_path)).rows
     assert_same_rows(again.drop("environment_score"), rows.drop("environment_score"))
 
@@ -167,7 +170,8 @@ def test_the_watch_list_ranks_and_is_calibrated_without_looking_ahead(spark, dat
 
     known = table(rows.dropna())
     area = area_under_roc(known["downgraded"], known["probability"])
-    assert area >= area_under_roc(known["downgraded"], np.minimum(known["score"] // 25 * 25, 75) - known["score"]) - 0.03
+    edges = np.minimum(known["score"] // 25 * 25, 75)
+    assert area >= area_under_roc(known["downgraded"], edges - known["score"]) - 0.03
     assert abs(known["probability"].mean() - known["downgraded"].mean()) <= 0.05
     assert report["area_under_roc"] == pytest.approx(area, abs=1e-3)
 
@@ -192,7 +196,9 @@ def test_every_awkward_row_gets_a_prediction(spark, awkward_dir, query):
 
 
 @pytest.mark.parametrize(
-    "query", [*PREDICTIONS, learning.pillar_clusters, learning.vector_cells, learning.pillar_weights], ids=lambda query: query.__name__
+    "query",
+    [*PREDICTIONS, learning.pillar_clusters, learning.vector_cells, learning.pillar_weights],
+    ids=lambda query: query.__name__,
 )
 def test_empty_tables_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).count() == 0
@@ -204,4 +210,5 @@ def test_predictions_are_null_without_training_rows_and_constant_with_one(spark,
     for rows, grade, score in (([unlabelled], None, None), ([unlabelled, labelled], "BB", 400.0)):
         cleaned = clean_ratings(ratings(spark, *rows))
         assert set(tuples(grades.predict_total_grade(cleaned, f"{tmp_path}/a").rows, "predicted_grade")) == {(grade,)}
-        assert set(tuples(environment.expected_environment_score(cleaned, f"{tmp_path}/b").rows, "expected_score")) == {(score,)}
+        expected = environment.expected_environment_score(cleaned, f"{tmp_path}/b").rows
+        assert set(tuples(expected, "expected_score")) == {(score,)}

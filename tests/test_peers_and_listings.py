@@ -21,7 +21,8 @@ def check_peers_are_the_nearest(data_dir, peers):
     for row in sorted(records(peers), key=lambda row: row["rank"]):
         listed[row["ticker"], row["industry"]].append(row)
     for industry, members in companies.groupby("industry"):
-        points, places = members[list(PILLARS)].to_numpy(), {name: place for place, name in enumerate(members["ticker"])}
+        points = members[list(PILLARS)].to_numpy()
+        places = {ticker: place for place, ticker in enumerate(members["ticker"])}
         for ticker, place in places.items():
             distances = np.linalg.norm(points - points[place], axis=1)
             nearest, rows = np.sort(distances)[1:6], listed.pop((ticker, industry), [])
@@ -47,7 +48,8 @@ def test_peers_stay_exact_when_a_large_industry_is_cut_into_tiles(spark, tmp_pat
     ]
     data_dir = write_tables(tmp_path, ratings=companies)
     for points_per_tile in (1200, 40):
-        check_peers_are_the_nearest(data_dir, pillar_peers(inputs.scored(spark, data_dir), points_per_tile=points_per_tile))
+        peers = pillar_peers(inputs.scored(spark, data_dir), points_per_tile=points_per_tile)
+        check_peers_are_the_nearest(data_dir, peers)
 
 
 def test_long_chains_and_large_stars_are_connected_across_blocks(spark):
@@ -62,7 +64,7 @@ def test_long_chains_and_large_stars_are_connected_across_blocks(spark):
 
 def test_clipping_goes_on_until_stable_and_keeps_a_score_on_the_limit(spark):
     industries = {"On the limit": [10.01] * 9 + [90.07], "Layered": [49, 51] * 20 + [100, 1000, 10_000]}
-    rows = [{"industry": name, "total_score": raw_total(score)} for name, scores in industries.items() for score in scores]
+    rows = [{"industry": name, "total_score": raw_total(score)} for name in industries for score in industries[name]]
     assert set(tuples(clipped_industry_means(score_ratings(ratings(spark, *rows))))) == {
         ("On the limit", 10, 10, 18.02, 18.02, 0),
         ("Layered", 43, 40, 304.65, 50.0, 3),

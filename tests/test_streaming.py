@@ -70,7 +70,7 @@ def test_a_late_update_changes_withdraws_and_adds_alerts(spark, tmp_path):
 
 
 def test_folding_changes_into_a_full_copy_keeps_the_rows(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), "key string, value long", ["key"], fold_every=2)
+    table = UpsertTable(spark, str(tmp_path), "key string, value long", ["key"], batches_between_folds=2)
     batches = [{"a": 1, "b": 1, "c": 1}, {"a": 2, "b": None}, {"c": None, "d": 3}, {"b": 4}, {"a": 5}]
     expected = {}
     for batch_no, changes in enumerate(batches):
@@ -116,7 +116,8 @@ def test_a_restart_answers_no_question_again(spark, data_dir, tmp_path):
     logged_before = records(job.result())
     log = records(job.catch_up(stream))
 
-    assert Counter((row["question_id"],) for row in log) == tuples(read_table(spark, data_dir, "chat_questions"), "question_id")
+    all_questions = tuples(read_table(spark, data_dir, "chat_questions"), "question_id")
+    assert Counter((row["question_id"],) for row in log) == all_questions
     assert all(row in log for row in logged_before)
     assert {row["answer"] for row in log} == {"before", "after", None}
     assert any(row["error"] == "TimeoutError: the model did not reply" for row in log)

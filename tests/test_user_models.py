@@ -25,7 +25,9 @@ def varint(number):
 def message(*fields):
     """A protocol buffer from pairs of field number and integer or bytes."""
     return b"".join(
-        varint(number << 3) + varint(value) if isinstance(value, int) else varint(number << 3 | 2) + varint(len(value)) + value
+        varint(number << 3) + varint(value)
+        if isinstance(value, int)
+        else varint(number << 3 | 2) + varint(len(value)) + value
         for number, value in fields
     )
 

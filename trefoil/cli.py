@@ -99,7 +99,8 @@ def run_ask(spark: SparkSession, args: argparse.Namespace) -> None:
         questions = spark.read.parquet(args.questions)
     else:
         questions = spark.createDataFrame(list(enumerate(args.question, 1)), "question_id long, question string")
-    answers = answer_questions(questions, chunks, grounded(configured_generator(spark)), index.encoder, threads=args.threads)
+    generator = grounded(configured_generator(spark))
+    answers = answer_questions(questions, chunks, generator, index.encoder, threads=args.threads)
     _deliver(answers if args.output else answers.select("question", "answer", "error"), args.output)
 
 

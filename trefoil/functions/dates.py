@@ -25,7 +25,7 @@ def parse_iso_date(text: Column) -> Column:
 
 def parse_utc_timestamp(text: Column) -> Column:
     """ISO date and time without an offset, taken as UTC; otherwise null."""
-    well_formed = text.rlike(rf"\A{_ISO_DATE}[T ]\d\d:\d\d:\d\d(?:\.\d+)?\z")
+    well_formed = text.rlike(rf"\A{_ISO_DATE}T\d\d:\d\d:\d\d(?:\.\d+)?\z")
     return F.when(well_formed, F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 

@@ -79,7 +79,8 @@ def check_models(warehouse: Warehouse, outcome_path: str, checks: Sequence[Check
     """Run the checks on the built models and record the outcome. Any violation marks the run as failed."""
     report = warehouse.materialize_table(quality_report(open_models(warehouse)._asdict(), checks), CHECK_RESULTS)
     failed = [row.asDict() for row in report.where("NOT passed").collect()]
-    files.write_note(warehouse.spark, outcome_path, {"status": "failed" if failed else "passed", "failed_checks": failed})
+    outcome = {"status": "failed" if failed else "passed", "failed_checks": failed}
+    files.write_note(warehouse.spark, outcome_path, outcome)
     for check in failed:
         logger.warning("%(check_name)s on %(model)s.%(column_name)s: %(failures)d failures", check)
     return CheckOutcome(report, not failed)

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from typing import Any, NamedTuple, TypeVar
 
 from pyspark.ml import Model
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trefoil.sources import files
@@ -31,9 +31,10 @@ def is_held_out(ticker: str = "ticker") -> Column:
 
 
 def stored_copy(model: FittedModel, folder: str) -> FittedModel:
-    """Save a model under `folder` and load it again, so that predictions come from what was kept."""
-    model.write().overwrite().save(f"{folder}/model")
-    return type(model).load(f"{folder}/model")
+    """Save a model as the next version under `folder` and load it, so that predictions come from what was kept."""
+    path = VersionedTable(SparkSession.active(), f"{folder}/model").next_folder()
+    model.save(path)
+    return type(model).load(path)
 
 
 def publish_predictions(rows: DataFrame, folder: str, evaluate: Callable[[DataFrame], DataFrame]) -> Predictions:
@@ -57,7 +58,11 @@ def ranking_quality(rows: DataFrame, outcome: str, probability: str, steps: int
     bins = (
         rows.dropna(subset=[outcome])
         .groupBy(F.floor(F.sqrt(probability) * steps).alias("bin"))
-        .agg(F.count_if(outcome).alias("yes"), F.count_if(~F.col(outcome)).alias("no"), F.sum(probability).alias("mass"))
+        .agg(
+            F.count_if(outcome).alias("yes"),
+            F.count_if(~F.col(outcome)).alias("no"),
+            F.sum(probability).alias("mass"),
+        )
     )
     beaten = F.sum("no").over(Window.orderBy("bin")) - F.col("no") / 2
     return bins.withColumn("beaten", beaten).selectExpr(

@@ -61,7 +61,8 @@ def pillar_clusters(ratings: DataFrame, k: int = 5, tolerance: float = 0.09, see
     boxes = boxes.sort_by([(name, "ascending") for name in boxes.column_names[: len(PILLARS)]])
     summary, weights = to_matrix(boxes["mean"]), boxes["weight"].to_numpy()
     start = kmeans.fit_summary(summary, weights, _starts(summary, weights, k, seed), steps=100)
-    passes = kmeans.lloyd_passes(rated.select(F.array(*clamped).alias("embedding")), start, k)
+    points = rated.select(F.array(*clamped).alias("embedding"))
+    passes = kmeans.lloyd_passes(points, start[np.argsort(start.sum(axis=1))], k)
     settled = next(each for each in passes if np.abs(each.means - each.centres).max() <= tolerance)
 
     order = np.argsort(settled.centres.sum(axis=1))

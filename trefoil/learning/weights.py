@@ -21,7 +21,8 @@ def pillar_weights(cleaned: DataFrame, min_rows: int = 30, rules: ScoringRules =
     """
     in_range = " AND ".join(f"{name}_score BETWEEN {low} AND {high}" for name, (low, high) in rules.bounds.items())
     # Fitting what the plain sum leaves over keeps the numbers small, and a plain sum exact.
-    terms = [*(f"{pillar}_score" for pillar in PILLARS), "(total_score - environment_score - social_score - governance_score)"]
+    scores = [f"{pillar}_score" for pillar in PILLARS]
+    terms = [*scores, f"(total_score - {' - '.join(scores)})"]
     cells = list(combinations_with_replacement(range(len(terms)), 2))
     products = (F.expr(f"sum({terms[i]} * {terms[j]})").alias(f"m{i}{j}") for i, j in cells)
     system = (

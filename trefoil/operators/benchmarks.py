@@ -24,16 +24,22 @@ def score_quantiles(ratings: DataFrame, rank_error: float = 0.001) -> DataFrame:
 
     Each value occurs in the data, within `rank_error` of the group's size from its true place.
     """
-    scores = ratings.select("industry", *(F.col(f"{name}_score_normalized").alias(name) for name in MEASURES))
-    quantiles = F.percentile_approx("score", [percent / 100 for percent in PERCENTILES], round(1 / rank_error))
-    return (
-        scores.unpivot("industry", list(MEASURES), "pillar", "score")
-        .dropna(subset=["score"])
-        .groupBy("industry", "pillar")
-        .agg(
-            F.count("*").alias("scored_count"),
-            *(quantiles[index].alias(f"p{percent}") for index, percent in enumerate(PERCENTILES)),
+    fractions = [percent / 100 for percent in PERCENTILES]
+    sketches = (
+        F.struct(
+            F.lit(measure).alias("pillar"),
+            F.count(f"{measure}_score_normalized").alias("scored_count"),
+            F.percentile_approx(f"{measure}_score_normalized", fractions, round(1 / rank_error)).alias("values"),
         )
+        for measure in MEASURES
+    )
+    quantiles = (F.get("values", index).alias(f"p{percent}") for index, percent in enumerate(PERCENTILES))
+    return (
+        ratings.groupBy("industry")
+        .agg(F.array(*sketches).alias("pillars"))
+        .select("industry", F.inline("pillars"))
+        .where(F.col("scored_count") > 0)
+        .select("industry", "pillar", "scored_count", *quantiles)
     )
 
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from trefoil.functions.numbers import format_score, mean_from_sum, percent_of, sum_hundredths
 from trefoil.functions.scores import PILLAR_LABELS
 from trefoil.operators.marts import band_count
-from trefoil.operators.relational import attach, filter_equals, top_rows, union_all
+from trefoil.operators.relational import filter_equals, top_rows, union_all
+from trefoil.operators.sampling import stratified_sample
 from trefoil.rules import LOW_RISK, MEASURES, PILLARS, RISK_BANDS, UNKNOWN_RISK
 from trefoil.schemas import RISK, SCORE
 
@@ -193,25 +194,9 @@ def pillar_density(ratings: DataFrame, cell_width: int = 5) -> DataFrame:
 
 
 def scatter_sample(ratings: DataFrame, size: int = 200, seed: int = 0) -> DataFrame:
-    """`size` points per risk band, drawn with equal chance, each weighted by the points it stands for.
-
-    Every point gets a random waiting time and the earliest are drawn. The times come from a hash of
-    the point, so the sample does not depend on how the rows are partitioned. Equal points would get
-    equal hashes; instead they are counted, and the waits of their earliest copies are drawn in turn.
-    """
-    point = ("risk", "ticker", "environment", "governance")
-    candidates = _points(ratings, "ticker").dropna(subset=("environment", "governance"))
-    copy = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(size)))).alias("copy")
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *point, "copy"), 12) + 0.5) / 2.0**52
-    gap = -F.log(uniform) / (F.col("count") - F.col("copy") + 1)
-    waits = (
-        candidates.groupBy(*point)
-        .count()
-        .select("*", copy)
-        .select(*point, F.sum(gap).over(Window.partitionBy(*point).orderBy("copy")).alias("wait"))
-    )
-    weights = candidates.groupBy("risk").agg(F.greatest(F.count("*") / size, F.lit(1.0)).alias("weight"))
-    return attach(top_rows(waits, ["risk"], ["wait", *point], size).select(*point), weights, ["risk"])
+    """`size` points per risk band, drawn with equal chance, each with the `weight` of the points it stands for."""
+    points = _points(ratings, "ticker").select("risk", "ticker", "environment", "governance")
+    return stratified_sample(points.dropna(subset=("environment", "governance")), "risk", size, seed)
 
 
 def _best_first() -> list[Column]:

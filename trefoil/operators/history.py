@@ -173,7 +173,8 @@ def month_end_ratings(updates: DataFrame, months: Sequence[date], *columns: str)
     """
     calendar = F.lit(list(months)).cast("array<date>")
     month_no = F.array_position(calendar, utc_month("published_at")).cast("int").alias("month_no")
-    closes = last_per_key(updates.select("ticker", month_no, *UPDATE_ORDER, *columns), ["ticker", "month_no"], UPDATE_ORDER)
+    dated = updates.select("ticker", month_no, *UPDATE_ORDER, *columns)
+    closes = last_per_key(dated, ["ticker", "month_no"], UPDATE_ORDER)
     replaced_in = F.lead("month_no", default=len(months) + 1).over(Window.partitionBy("ticker").orderBy("month_no"))
     return (
         closes.withColumn("last_month_no", replaced_in - 1)

@@ -19,7 +19,7 @@ from trefoil.functions.scores import PILLAR_LABELS
 from trefoil.functions.text import ticker_mentions
 from trefoil.operators.enrich import with_pillar_extremes
 from trefoil.operators.ranking import INDUSTRY, count_ahead
-from trefoil.operators.relational import attach, top_rows
+from trefoil.operators.relational import attach, first_row, top_rows
 from trefoil.rules import LOW_RISK
 from trefoil.schemas import RISK, SCORE
 from trefoil.sources.scratch import measured
@@ -126,9 +126,11 @@ def look_up_companies(questions: DataFrame, ratings: DataFrame) -> DataFrame:
     """For each ticker that a question mentions: the name, score and risk of its best rating."""
     mentions = questions.select("question_id", F.explode(ticker_mentions("question")).alias("ticker"))
     companies = ratings.selectExpr("ticker", "name", f"{SCORE} AS score", f"{RISK} AS risk")
-    mentioned = companies.join(measured(mentions.select("ticker").distinct()), "ticker", "left_semi")
-    best = top_rows(mentioned, ["ticker"], [F.desc_nulls_last("score"), F.asc_nulls_last("name")], 1)
-    return attach(mentions, best.drop("position"), ["ticker"], "inner").select("question_id", *companies.columns)
+    best = first_row([-F.col("score"), F.col("name")], ["name", "score", "risk"]).alias("best")
+    # Spark moves this semi-join ahead of the aggregation if the mentioned words can be broadcast.
+    words = measured(mentions.select("ticker").distinct())
+    mentioned = companies.groupBy("ticker").agg(best).join(words, "ticker", "left_semi")
+    return attach(mentions, mentioned, ["ticker"], "inner").select("question_id", "ticker", "best.*")
 
 
 def _scored_in_industry(ratings: DataFrame, *extra: str) -> DataFrame:

@@ -72,7 +72,8 @@ def reconcile_models(staged: DataFrame, company_mart: DataFrame, industry_mart:
     )
     # Stacking instead of joining keeps the null industry, and one that a model has lost.
     stacked = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), sides)
-    figures = ("staged_rows", "company_mart_rows", "company_count", "avg_esg_score", "best_overall_rank", "leader_ticker")
+    counts = ("staged_rows", "company_mart_rows", "company_count")
+    figures = (*counts, "avg_esg_score", "best_overall_rank", "leader_ticker")
     return stacked.groupBy("industry").agg(*(F.max(name).alias(name) for name in figures))
 
 

@@ -28,7 +28,10 @@ SAMPLES_PER_TILE = 32
 MAX_SAMPLES = 1_000_000
 
 _POINT = ["industry", *PILLARS]
-_FOUND = "industry string, environment double, social double, governance double, tile long, nearest array<struct<squared:double,ticker:string>>"
+_FOUND = (
+    "industry string, environment double, social double, governance double, tile long, "
+    "nearest array<struct<squared:double,ticker:string>>"
+)
 
 # Cuts run along slanted axes, because many companies share a score and no cut could part them.
 _SLANT = np.linalg.qr(np.sqrt([[2.0, 3.0, 5.0], [19.0, 7.0, 11.0], [13.0, 23.0, 17.0]]))[0]
@@ -54,7 +57,11 @@ def pillar_peers(ratings: DataFrame, k: int = 5, points_per_tile: int = POINTS_P
         attach(companies, nearest, _POINT, "inner")
         .select("ticker", "industry", F.posexplode(others).alias("place", "peer"))
         .selectExpr(
-            "ticker", "place + 1L AS rank", "industry", "peer.ticker AS peer_ticker", "sqrt(peer.squared) / 100 AS distance"
+            "ticker",
+            "place + 1L AS rank",
+            "industry",
+            "peer.ticker AS peer_ticker",
+            "sqrt(peer.squared) / 100 AS distance",
         )
     )
 

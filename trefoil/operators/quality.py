@@ -7,14 +7,14 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trefoil.functions.dates import parse_processing_date
 from trefoil.functions.numbers import finite, sum_hundredths
 from trefoil.functions.scores import clean_grade
 from trefoil.functions.text import clean_ticker, has_text, is_blank
-from trefoil.operators.relational import attach, union_all
+from trefoil.operators.relational import attach, first_row, union_all
 from trefoil.rules import DEFAULT_RULES, ScoringRules
 from trefoil.schemas import GRADE_COLUMNS, SCORE
 
@@ -108,18 +108,11 @@ def dedupe_ratings(cleaned: DataFrame) -> DataFrame:
 
     Ties go to the higher total, then to the first name and industry. Rows without ticker are dropped.
     """
-    preference = _nulls_last(
-        -F.unix_date("last_processing_date"), -F.col("total_score"), F.col("name"), F.col("industry")
-    )
-    row = F.struct(*(name for name in cleaned.columns if name != "ticker")).alias("row")
+    preference = (-F.unix_date("last_processing_date"), -F.col("total_score"), F.col("name"), F.col("industry"))
+    chosen = first_row(preference, [name for name in cleaned.columns if name != "ticker"])
     return (
         cleaned.where(has_text("ticker"))
         .groupBy("ticker")
-        .agg(F.min(F.struct(*preference, row)).alias("first"), F.count("*").alias("n_records"))
-        .select("ticker", "first.row.*", "n_records")
+        .agg(chosen.alias("chosen"), F.count("*").alias("n_records"))
+        .select("ticker", "chosen.*", "n_records")
     )
-
-
-def _nulls_last(*keys: Column) -> list[Column]:
-    """Sort keys for a struct, which on its own would put nulls first."""
-    return [part for key in keys for part in (key.isNull(), key)]

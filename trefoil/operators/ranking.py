@@ -60,10 +60,10 @@ def with_industry_rank(scored: DataFrame, counts: DataFrame, peers: Sequence[str
     Raw totals can all differ, so they are ranked in two steps: the rank of the normalized score,
     plus the rows that round to the same score from a higher raw total.
     """
+    same_score = [*peers, SCORE]
     coarse = rank_table(counts, peers, SCORE, "coarse_rank")
-    fine = counts.select(*peers, "total_score", count_ahead((*peers, SCORE), "total_score").alias("ahead"))
-    ranked = attach(scored, coarse, [*peers, SCORE])
-    ranked = attach(ranked, fine.where(F.col("ahead") > 0), [*peers, "total_score"])
+    fine = counts.select(*same_score, "total_score", count_ahead(same_score, "total_score").alias("ahead"))
+    ranked = attach(attach(scored, coarse, same_score), fine.where("ahead > 0"), [*same_score, "total_score"])
     rank = F.col("coarse_rank") + F.coalesce("ahead", F.lit(0))
     return ranked.withColumn("industry_rank", rank).drop("coarse_rank", "ahead")
 

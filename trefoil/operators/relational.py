@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trefoil.functions import ColumnOrName
@@ -51,6 +51,12 @@ def top_rows(
     return kept.withColumn(numbered, F.col(numbered).cast("long"))
 
 
+def first_row(order: Sequence[Column], columns: Sequence[str]) -> Column:
+    """Aggregate: a struct of `columns` from the row that comes first in ascending `order`, nulls last."""
+    keys = (part for key in order for part in (key.isNull(), key))
+    return F.min(F.struct(*keys, F.struct(*columns).alias("row")))["row"]
+
+
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest in the `order` columns, picked before the shuffle too."""
     values = [name for name in rows.columns if name not in keys]

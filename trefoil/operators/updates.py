@@ -70,9 +70,9 @@ def merge_updates(current: DataFrame, raw_updates: DataFrame) -> DataFrame:
     usable = with_finite_scores(raw_updates.where(is_usable_update())).withColumn("ticker", clean_ticker("ticker"))
     latest = materialize(latest_updates(usable, *RATING.names[1:]))
     held = (
-        current.join(latest, "ticker", "left_semi")
-        .groupBy("ticker")
+        current.groupBy("ticker")
         .agg(F.max(F.struct(*UPDATE_ORDER)).alias("held"), F.bool_or(F.col("action") != "inserted").alias("listed"))
+        .join(latest, "ticker", "left_semi")
     )
     winners = measured(
         latest.join(held, "ticker", "left")
@@ -98,7 +98,8 @@ def delivery_diff(current: DataFrame, delivered: DataFrame) -> DataFrame:
         .when(~F.col("old_score").eqNullSafe(F.col("new_score")), "changed")
     )
     change = score_difference("new_score", "old_score").alias("score_change")
-    compared = old.join(new, "ticker", "full").select("ticker", status.alias("status"), "old_score", "new_score", change)
+    both = old.join(new, "ticker", "full")
+    compared = both.select("ticker", status.alias("status"), "old_score", "new_score", change)
     return compared.dropna(subset=["status"])
 
 

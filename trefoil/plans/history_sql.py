@@ -46,7 +46,8 @@ DELIVERY_DIFF_SQL = f"""
 WITH listed AS (SELECT ticker, max(cents) AS cents FROM {SCORED} WHERE ticker <> '' GROUP BY ticker),
 delivered AS (SELECT ticker, max(cents) AS cents FROM {scored_rows(DELIVERED)} WHERE ticker <> '' GROUP BY ticker)
 SELECT coalesce(listed.ticker, delivered.ticker) AS ticker,
-    CASE WHEN listed.ticker IS NULL THEN 'added' WHEN delivered.ticker IS NULL THEN 'missing' ELSE 'changed' END AS status,
+    CASE WHEN listed.ticker IS NULL THEN 'added' WHEN delivered.ticker IS NULL THEN 'missing'
+         ELSE 'changed' END AS status,
     listed.cents / 100 AS old_score, delivered.cents / 100 AS new_score,
     (delivered.cents - listed.cents) / 100 AS score_change
 FROM listed FULL JOIN delivered ON listed.ticker = delivered.ticker
@@ -96,7 +97,8 @@ QUALIFY row_number() OVER (PARTITION BY question_id, ticker ORDER BY published_a
 
 ROLLING_SCORES_SQL = f"""
 SELECT ticker, day, score AS closing_score, count(*) OVER span AS update_count,
-    min(score) OVER span AS min_score, max(score) OVER span AS max_score, {rounded_mean("cents", "OVER span")} AS avg_score
+    min(score) OVER span AS min_score, max(score) OVER span AS max_score,
+    {rounded_mean("cents", "OVER span")} AS avg_score
 FROM (SELECT *, published_at::DATE AS day FROM {USABLE_UPDATES} WHERE score IS NOT NULL)
 WINDOW span AS (PARTITION BY ticker ORDER BY day RANGE BETWEEN INTERVAL 29 DAY PRECEDING AND CURRENT ROW)
 QUALIFY row_number() OVER (PARTITION BY ticker, day ORDER BY published_at DESC, update_id DESC) = 1

@@ -63,7 +63,8 @@ def detect_extract_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full list and the update feed stacked into one raw archive."""
-    return updates.union_deliveries(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "rating_updates"))
+    feed = read_table(spark, data_dir, "rating_updates")
+    return updates.union_deliveries(read_table(spark, data_dir, "ratings"), feed)
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, run: Run = inputs.RUN) -> DataFrame:

@@ -1,6 +1,15 @@
 """What the queries in `ingestion` return, as DuckDB SQL."""
 
-from trefoil.plans.inputs_sql import DELIVERED, ENRICHED, RATING_COLUMNS, SCORED, enriched_rows, finite_rows, number, scored_rows
+from trefoil.plans.inputs_sql import (
+    DELIVERED,
+    ENRICHED,
+    RATING_COLUMNS,
+    SCORED,
+    enriched_rows,
+    finite_rows,
+    number,
+    scored_rows,
+)
 from trefoil.plans.models_sql import industry_mart
 from trefoil.schemas import GRADE_COLUMNS, IDENTITY_COLUMNS, LEVEL_COLUMNS, SCORE_COLUMNS
 

@@ -11,7 +11,8 @@ FROM {SCORED} WHERE industry IS NOT NULL AND score IS NOT NULL QUALIFY industry_
 WEAKEST_GOVERNANCE_SQL = f"""
 SELECT row_number() OVER (ORDER BY governance, ticker NULLS LAST, name NULLS LAST, industry NULLS LAST) AS position,
     ticker, name, industry, governance,
-    if(industry IS NULL, NULL, {rounded_mean("governance_cents", "OVER (PARTITION BY industry)")}) AS industry_governance
+    if(industry IS NULL, NULL,
+       {rounded_mean("governance_cents", "OVER (PARTITION BY industry)")}) AS industry_governance
 FROM {SCORED} WHERE governance IS NOT NULL QUALIFY position <= 10
 """
 

@@ -37,7 +37,8 @@ def predict_total_grade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expected_environment_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The environment score to expect of each company, to fill gaps and spot surprises."""
-    return environment.expected_environment_score(inputs.cleaned(spark, data_dir), new_folder(spark, "environment")).rows
+    folder = new_folder(spark, "environment")
+    return environment.expected_environment_score(inputs.cleaned(spark, data_dir), folder).rows
 
 
 def classify_questions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,7 +90,8 @@ def ratings_to_answers(
     index = SearchIndex(spark, new_folder(spark, "index"), encoder)
     chunks = index.open_or_build(lambda: to_index(read_table(spark, data_dir, "ratings"))).chunks
     answered = answers.answer_questions(read_table(spark, data_dir, "standing_questions"), chunks, generator, encoder)
-    return answered.select("question_id", "hit_count", "nearest_distance", "farthest_distance", "context", "answer", "failed")
+    distances = ("nearest_distance", "farthest_distance")
+    return answered.select("question_id", "hit_count", *distances, "context", "answer", "failed")
 
 
 def embed_with_sentence_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,10 @@ _USABLE = "len(embedding) = 384 AND len([value FOR value IN embedding IF isfinit
 # Every usable standing question beside every usable chunk, with the chunk's place in its search.
 _SEARCHED = f"""(
     SELECT question_id, question, industry, chunk_id, text, metadata,
-        list_sum([(pair[1]::DOUBLE - pair[2]::DOUBLE) ** 2 FOR pair IN list_zip(asked.embedding, stored.embedding)]) AS distance,
+        list_sum([(pair[1]::DOUBLE - pair[2]::DOUBLE) ** 2
+                  FOR pair IN list_zip(asked.embedding, stored.embedding)]) AS distance,
         row_number() OVER (PARTITION BY question_id ORDER BY distance, chunk_id) AS place
-    FROM (SELECT * FROM standing_questions WHERE {_USABLE}) asked, (SELECT * FROM stored_chunks WHERE {_USABLE}) stored)"""
+    FROM (FROM standing_questions WHERE {_USABLE}) asked, (FROM stored_chunks WHERE {_USABLE}) stored)"""
 
 NEAREST_CHUNKS_SQL = f"""
 SELECT question_id, place AS rank, chunk_id, distance, text, metadata FROM {_SEARCHED} WHERE place <= 5

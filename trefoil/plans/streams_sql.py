@@ -1,6 +1,13 @@
 """What the queries in `streams` return once all input is processed, as DuckDB SQL."""
 
-from trefoil.plans.inputs_sql import CSV_RECORDS, DISTINCT_UPDATES, LATEST_UPDATES, USABLE_UPDATES, rounded_mean, scored_rows
+from trefoil.plans.inputs_sql import (
+    CSV_RECORDS,
+    DISTINCT_UPDATES,
+    LATEST_UPDATES,
+    USABLE_UPDATES,
+    rounded_mean,
+    scored_rows,
+)
 
 SCORED_UPDATES_SQL = f"""
 SELECT update_id, make_timestamp(epoch_us(published_at)) AS published_at,

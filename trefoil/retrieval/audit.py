@@ -82,7 +82,8 @@ def index_entry_status(chunks: DataFrame, ratings: DataFrame) -> DataFrame:
 def _count_ahead(targets: pa.Table, chunks: pa.Table) -> pa.Table:
     """Per target, the chunks of this block that are nearer than it, or as near with a lower id."""
     queries, points = to_matrix(targets["embedding"]), to_matrix(chunks["embedding"])
-    limits, target_ids, ids = targets["distance"].to_numpy(), targets["chunk_id"].to_numpy(), chunks["chunk_id"].to_numpy()
+    limits, target_ids = targets["distance"].to_numpy(), targets["chunk_id"].to_numpy()
+    ids = chunks["chunk_id"].to_numpy()
     slack = rounding_slack(queries, limits)
     ahead = np.zeros(len(queries), np.int64)
     for rows, block in distance_blocks(queries, points):

@@ -77,4 +77,5 @@ def _compare_on_grid(
         return compare(question_block, chunk_block)
 
     asked = deal(questions, "question_id", "row", "column").groupBy(*square)
-    return asked.cogroup(deal(chunks, "chunk_id", "column", "row").groupBy(*square)).applyInArrow(compare_square, schema)
+    stored = deal(chunks, "chunk_id", "column", "row").groupBy(*square)
+    return asked.cogroup(stored).applyInArrow(compare_square, schema)

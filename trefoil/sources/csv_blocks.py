@@ -55,7 +55,8 @@ def _cut_between_records(lines: DataFrame) -> DataFrame:
         return chosen.groupBy("path", "file_name", "block", *kept).agg(text)
 
     first = materialize(blocks(placed.where(F.col("block") <= 1)))
-    headers = first.where(F.col("block") == 1).select("path", F.regexp_extract("text", _FIRST_RECORD, 1).alias("header"))
+    header = F.regexp_extract("text", _FIRST_RECORD, 1).alias("header")
+    headers = first.where(F.col("block") == 1).select("path", header)
     later = blocks(placed.where(F.col("block") > 1).join(materialize(headers), "path"), "header")
     headed = later.select("file_name", F.concat_ws("\n", "header", "text").alias("text"))
     return headed.unionByName(first.select("file_name", "text"))

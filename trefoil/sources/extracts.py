@@ -27,7 +27,7 @@ _READ_OPTIONS = {"mode": "FAILFAST", "timeZone": "UTC", "allowNonNumericNumbers"
 
 def publish_extract(enriched: DataFrame, folder: str) -> None:
     """Replace the extract; nothing of the earlier one remains."""
-    enriched.write.options(**_WRITE_OPTIONS).json(folder, mode="overwrite")
+    files.replacing(enriched, folder).options(**_WRITE_OPTIONS).json(folder)
 
 
 def read_ratings_json(spark: SparkSession, folder: str, schema: StructType = ENRICHED_RATINGS) -> DataFrame:

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Sequence
 from typing import Any
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+_OWN_OUTPUT = "{part-*,status=*,_SUCCESS,_temporary,.spark-staging-*,.*.crc}"
+
 
 class IncompleteDataset(FileNotFoundError):
     """A dataset is absent, or the job that was writing it did not finish."""
@@ -38,10 +41,29 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is that of a plain file."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.isFile(hadoop_path)
+
+
+def matches(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
+    """The Hadoop status of everything in a folder that matches a glob pattern."""
+    file_system, hadoop_pattern = locate(spark, f"{literal_path(folder)}/{pattern}")
+    return file_system.globStatus(hadoop_pattern) or ()
+
+
+def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that replaces an earlier dataset in `folder`. A path that holds anything else is refused."""
+    spark = rows.sparkSession
+    if is_file(spark, folder) or len(matches(spark, folder, "*")) > len(matches(spark, folder, _OWN_OUTPUT)):
+        raise FileExistsError(f"{folder} holds something other than an earlier output")
+    return rows.write.mode("overwrite")
+
+
 def partition_values(spark: SparkSession, root: str, key: str, holding: str | None = None) -> list[str]:
     """The sorted values of the `key=value` folders in `root`, or only of those `holding` a named file."""
-    file_system, pattern = locate(spark, f"{root}/{key}=*/{holding or ''}")
-    paths = (status.getPath().toString() for status in file_system.globStatus(pattern) or ())
+    paths = (status.getPath().toString() for status in matches(spark, root, f"{key}=*/{holding or ''}"))
     return sorted(path.split("/")[-2 if holding else -1].removeprefix(f"{key}=") for path in paths)
 
 

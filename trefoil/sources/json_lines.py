@@ -163,7 +163,8 @@ def parse_as_detected(lines: DataFrame, fields: DataFrame) -> DataFrame:
     objects = F.array_compact(F.array(json_object(F.col("line"), text_fields(keys or ["unused"]))))
     slots = [f"value_{index}" for index in range(max(1, len(keys)))]
     texts = lines.select("file_name", F.inline(objects).alias(*slots))
-    return texts.select("file_name", *(F.col(slot).try_cast(kind) for slot, (_, kind) in zip(slots, columns))).toDF(*names)
+    values = (F.col(slot).try_cast(kind) for slot, (_, kind) in zip(slots, columns))
+    return texts.select("file_name", *values).toDF(*names)
 
 
 def _distinct_names(keys: Iterable[str]) -> list[str]:

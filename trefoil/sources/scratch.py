@@ -65,6 +65,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's idea of a DataFrame's size, which for a scan is the size of its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def measured(rows: DataFrame) -> DataFrame:
     """Give the planner the true size of a join side that is derived from a large table.
 
@@ -73,6 +78,5 @@ def measured(rows: DataFrame) -> DataFrame:
     within `spark.sql.autoBroadcastJoinThreshold`, and otherwise plans a plain shuffle join, whose hot
     keys adaptive execution splits. A side that is already estimated within the threshold stays lazy.
     """
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows if estimate <= threshold else materialize(rows)
+    return rows if estimated_bytes(rows) <= threshold else materialize(rows)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trefoil import schemas
 from trefoil.sources import files
+from trefoil.sources.scratch import estimated_bytes
 
 TABLE_SCHEMAS = {
     "ratings": schemas.RAW_RATINGS,
@@ -33,8 +34,7 @@ def stream_table(
     """Read an input table as a stream of its files, oldest first. A batch has at least one file."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_trigger)
     path = f"{data_dir}/{name}.parquet"
-    file_system, hadoop_path = files.locate(spark, path)
-    if file_system.getFileStatus(hadoop_path).isFile():
+    if files.is_file(spark, path):
         # A file stream takes a folder or a pattern, so a table of one file is named by a pattern.
         path = f"{data_dir}/{{{name}.parquet}}"
     return reader.parquet(path)
@@ -47,7 +47,6 @@ def spread(scan: DataFrame) -> DataFrame:
     only a few cores busy, however many tasks read it.
     """
     spark = scan.sparkSession
-    size = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if size >= spark._jconf.filesMaxPartitionBytes():
+    if estimated_bytes(scan) >= spark._jconf.filesMaxPartitionBytes():
         return scan
     return scan.repartition(spark.sparkContext.defaultParallelism)

@@ -35,12 +35,16 @@ class VersionedTable:
 
     def publish(self, rows: DataFrame, **properties: Any) -> Version:
         """Write `rows`, which may be derived from the current version, as the next version."""
-        folder = self._folder(max(self._numbers(), default=0) + 1)
+        folder = self.next_folder()
         rows.write.parquet(folder)
         manifest = {"schema": rows.schema.jsonValue(), "properties": properties}
         files.write_note(self.spark, f"{folder}/{MANIFEST}", manifest)
         return self._open(folder, manifest)
 
+    def next_folder(self) -> str:
+        """A folder numbered above all present ones, finished or not."""
+        return self._folder(max(self._numbers(), default=0) + 1)
+
     def find(self) -> Version | None:
         """The current version, or None if no write has finished."""
         for number in reversed(self._numbers()):

@@ -45,8 +45,8 @@ class Warehouse:
 
         The catalog learns of the table only after all its files are committed.
         """
-        name = self._prepare(relation)
-        rows.write.saveAsTable(name, format="parquet", mode="overwrite", path=self._folder(relation))
+        name, folder = self._prepare(relation), self._folder(relation)
+        files.replacing(rows, folder).saveAsTable(name, format="parquet", path=folder)
         return self.spark.table(name)
 
     def materialize_view(self, query: str, relation: Relation) -> DataFrame:

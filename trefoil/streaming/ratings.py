@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from trefoil.functions.scores import band_floor, risk_band
 from trefoil.operators.enrich import score_ratings, with_pillar_extremes
 from trefoil.operators.history import with_neighbours
 from trefoil.operators.relational import attach, union_all
-from trefoil.operators.updates import latest_updates, score_updates
+from trefoil.operators.updates import UPDATE_ORDER, latest_updates, score_updates
 from trefoil.rules import LOW_RISK
 from trefoil.schemas import NORMALIZED_COLUMNS, RISK, SCORE
 from trefoil.streaming.job import StreamJob
@@ -54,8 +56,9 @@ class ScoredUpdates(StreamJob):
 
 
 class LatestRatings(StreamJob):
-    """Keeps each company's latest rating. The stream's state holds one row per company, not per update."""
+    """Keeps each company's latest rating. The table goes by publication order, so a late update cannot win."""
 
+    DETAILS = ("name", "industry", "total_grade", "score", "risk")
     SCHEMA = (
         "ticker string, update_id long, published_at timestamp, name string, industry string, "
         "total_grade string, score double, risk string"
@@ -63,13 +66,13 @@ class LatestRatings(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str) -> None:
         super().__init__(spark, target)
-        self.latest = UpsertTable(spark, f"{target}/latest_ratings", self.SCHEMA, ["ticker"])
+        self.latest = UpsertTable(spark, f"{target}/latest_ratings", self.SCHEMA, ["ticker"], UPDATE_ORDER)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return latest_updates(score_updates(stream), "name", "industry", "total_grade", "score", "risk")
+        return score_updates(stream).select("ticker", *UPDATE_ORDER, *self.DETAILS)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.latest.upsert(batch, batch_no)
+        self.latest.upsert(latest_updates(batch, *self.DETAILS), batch_no)
 
     def result(self) -> DataFrame:
         return self.latest.read()
@@ -164,11 +167,13 @@ class DowngradeAlerts(StreamJob):
         return scored.select("update_id", "ticker", "published_at", "score", utc_month("published_at").alias("month"))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.ledger.append(batch, batch_no)
+        months = self.ledger.append(batch, batch_no)
+        if not months:
+            return
         fell = F.coalesce(F.col("score") < band_floor("previous.score"), F.lit(False))
         to_store = F.when(F.col("batch") == batch_no, fell).otherwise(F.col("previous.batch") == batch_no)
         changes = (
-            with_neighbours(self._affected_history(batch_no), "score", "batch")
+            with_neighbours(self._affected_history(batch_no, min(months)), "score", "batch")
             .where(to_store)
             .select(
                 "update_id",
@@ -186,11 +191,12 @@ class DowngradeAlerts(StreamJob):
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _affected_history(self, batch_no: int) -> DataFrame:
+    def _affected_history(self, batch_no: int, first_month: date) -> DataFrame:
         """For each ticker of the batch: its updates from its earliest new one on, and the one before that."""
-        history = self.ledger.read().drop("month")
+        history = self.ledger.read()
         earliest = history.where(F.col("batch") == batch_no).groupBy("ticker").agg(F.min("published_at").alias("since"))
         of_tickers = attach(history, earliest, ["ticker"], "inner")
         before = F.col("published_at") < F.col("since")
         older = of_tickers.where(before & (F.col("batch") < batch_no))
-        return union_all(of_tickers.where(~before).drop("since"), latest_updates(older, "score", "batch"))
+        recent = of_tickers.where(~before & (F.col("month") >= first_month))
+        return union_all(recent.drop("since", "month"), latest_updates(older, "score", "batch"))
