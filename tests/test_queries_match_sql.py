@@ -1,5 +1,7 @@
 """Each named query against its plain SQL statement, on sample, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.helpers import assert_same_rows, run_sql
@@ -89,6 +91,23 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The queries of the selected tests, run side by side, since one alone leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+
+    def run(query, folder):
+        return query(spark, folder).toArrow(), run_sql(folder, STATEMENTS[query])
+
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (case["query"], case["tables"]): pool.submit(run, case["query"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, any_dir, query):
-    assert_same_rows(query(spark, any_dir), run_sql(any_dir, STATEMENTS[query]))
+@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir", "empty_dir"])
+def test_query_matches_its_statement(results, query, tables):
+    assert_same_rows(*results[query, tables].result())

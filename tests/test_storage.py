@@ -23,11 +23,14 @@ def test_a_scope_removes_only_what_was_made_inside_it(spark):
     shared = Path(scratch.shared_folder(spark))
     outside = scratch.materialize(spark.range(3))
     before = set(shared.iterdir())
-    with scratch.scratch_scope(spark):
+    with scratch.scratch_scope():
         scratch.materialize(spark.range(3))
+        warehouse = Warehouse.temporary(spark)
+        warehouse.materialize_table(outside, Relation("raw", "numbers"))
         assert set(shared.iterdir()) > before
     assert set(shared.iterdir()) == before
     assert outside.count() == 3
+    assert not spark.catalog.databaseExists(f"{warehouse.prefix}_raw")
 
 
 def test_only_a_side_that_seems_large_is_written_to_be_measured(spark, configure):

@@ -114,13 +114,14 @@ def run_merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run_backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write month-end snapshots from a Parquet dataset of updates."""
-    Backfill.of(spark.read.schema(schemas.RATING_UPDATES).parquet(args.updates), args.target).write(args.only)
+    updates = spark.read.schema(schemas.RATING_UPDATES).parquet(args.updates)
+    Backfill.of(updates, args.target, args.rules).write(args.only)
 
 
 def run_follow_updates(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from a folder in which Parquet files of updates arrive."""
     updates = spark.readStream.schema(schemas.RATING_UPDATES).parquet(args.source)
-    UPDATE_STREAMS[args.table](spark, args.target).start(updates, args.interval).awaitTermination()
+    UPDATE_STREAMS[args.table](spark, args.target, args.rules).start(updates, args.interval).awaitTermination()
 
 
 def run_follow_deliveries(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -159,7 +160,6 @@ def build_parser() -> argparse.ArgumentParser:
     refresh.add_argument("--retry-delay", type=float, default=300, help="seconds before a failed stage is retried")
     for options in (ingestion, refresh):
         options.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time of the run; default: now, UTC")
-        options.add_argument("--rules", type=_rules_file, default=DEFAULT_RULES, help="JSON file of scoring rules")
 
     load = command("load", run_load, "source", "target")
     load.add_argument("--table", default=loads.LOADED_EXTRACT.name)
@@ -195,6 +195,8 @@ def build_parser() -> argparse.ArgumentParser:
     follow_questions = command("follow-questions", run_follow_questions, "source", "chunks", "target")
     for options in (follow_updates, follow_deliveries, follow_questions):
         options.add_argument("--interval", help="such as '1 minute'; default: stop once caught up")
+    for options in (ingestion, refresh, backfill, follow_updates):
+        options.add_argument("--rules", type=_rules_file, default=DEFAULT_RULES, help="JSON file of scoring rules")
 
     query = command("query", run_query, "tables")
     query.add_argument("name", type=_named_query)
@@ -208,7 +210,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     spark = build_session(settings=dict(setting.split("=", 1) for setting in args.conf))
-    with scratch_scope(spark):
+    with scratch_scope():
         return args.run(spark, args) or 0
 
 

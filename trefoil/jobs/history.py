@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trefoil.operators import history
 from trefoil.operators.updates import as_current_table, is_usable_update, merge_updates, score_updates
+from trefoil.rules import DEFAULT_RULES, ScoringRules
 from trefoil.sources.extracts import read_snapshots, write_snapshots
+from trefoil.sources.scratch import scratch_scope
 from trefoil.sources.versions import VersionedTable
 from trefoil.sources.warehouse import Relation, Warehouse
 
@@ -29,6 +31,7 @@ class CurrentRatings:
         """Start afresh from a full list."""
         return self.table.publish(as_current_table(raw_ratings)).rows
 
+    @scratch_scope()
     def merge(self, raw_updates: DataFrame) -> DataFrame:
         """Upsert a batch of updates. Those without ticker or time are set aside, one version per merge."""
         current = self.table.current().rows
@@ -45,9 +48,9 @@ class Backfill:
     rows: DataFrame
 
     @classmethod
-    def of(cls, raw_updates: DataFrame, root: str) -> Backfill:
+    def of(cls, raw_updates: DataFrame, root: str, rules: ScoringRules = DEFAULT_RULES) -> Backfill:
         """Work out a snapshot for the last day of each month in which an update was published."""
-        updates = score_updates(raw_updates)
+        updates = score_updates(raw_updates, rules)
         months = history.active_months(updates)
         month_ends = [month.replace(day=calendar.monthrange(month.year, month.month)[1]) for month in months]
         return cls(root, month_ends, history.month_end_snapshots(updates, months))
@@ -64,6 +67,6 @@ class Backfill:
         return read_snapshots(self.rows.sparkSession, self.root, self.rows.schema)
 
 
-def build_rating_periods(warehouse: Warehouse, raw_updates: DataFrame) -> DataFrame:
+def build_rating_periods(warehouse: Warehouse, scored_updates: DataFrame) -> DataFrame:
     """Replace the history table of the periods in which each company had one industry and risk band."""
-    return warehouse.materialize_table(history.rating_periods(score_updates(raw_updates)), RATING_PERIODS)
+    return warehouse.materialize_table(history.rating_periods(scored_updates), RATING_PERIODS)

@@ -13,6 +13,7 @@ from trefoil.rules import DEFAULT_RULES, ScoringRules
 from trefoil.sources import files
 from trefoil.sources.extracts import write_snapshot
 from trefoil.sources.ratings_csv import read_ratings_csv
+from trefoil.sources.scratch import scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -27,6 +28,7 @@ def report_path(target: str, run: Run, name: str) -> str:
     return f"{target}/reports/{run.as_of_date}/{name}.json"
 
 
+@scratch_scope()
 def ingest(
     spark: SparkSession, source: str | DataFrame, target: str, run: Run, rules: ScoringRules = DEFAULT_RULES
 ) -> dict[str, Any]:

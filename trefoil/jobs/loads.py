@@ -13,7 +13,7 @@ from trefoil.rules import DEFAULT_RULES, ScoringRules
 from trefoil.schemas import PLAIN_EXTRACT
 from trefoil.sources.deliveries import Landing
 from trefoil.sources.json_lines import detect_fields, parse_as_detected, parse_json_lines, read_json_lines
-from trefoil.sources.scratch import materialize
+from trefoil.sources.scratch import scratch_scope
 from trefoil.sources.warehouse import Relation, Warehouse
 
 LOADED_EXTRACT = Relation("raw", "loaded_extract")
@@ -51,9 +51,10 @@ def load_detected(warehouse: Warehouse, source: str, relation: Relation = LOADED
     return DetectedLoad(warehouse.materialize_table(parse_as_detected(lines, fields), relation), fields)
 
 
+@scratch_scope()
 def screen_ratings(warehouse: Warehouse, raw: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> Load:
     """Split raw ratings into a table of accepted rows and a quarantine with `reasons`. Values stay raw."""
-    judged = materialize(with_rejection_reasons(raw, rules))
+    judged = with_rejection_reasons(raw, rules)
     faultless = F.col("reasons") == ""
     return Load(
         warehouse.materialize_table(judged.where(faultless).drop("reasons"), ACCEPTED_RATINGS),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from trefoil.operators import marts
 from trefoil.operators.quality import Check, quality_report
 from trefoil.sources import files
+from trefoil.sources.scratch import scratch_scope
 from trefoil.sources.warehouse import Relation, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -52,6 +53,7 @@ def publish_staging(warehouse: Warehouse) -> DataFrame:
     return warehouse.materialize_view(query, STAGING)
 
 
+@scratch_scope()
 def build_company_mart(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Rebuild the company mart table."""
     return warehouse.materialize_table(marts.company_leaderboard(staged), COMPANY_MART)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from trefoil.functions.scores import band_floor
 from trefoil.learning.evaluation import Predictions, publish_predictions, ranking_quality, stored_copy
 from trefoil.operators.history import scored_history, with_neighbours
-from trefoil.sources.scratch import materialize
+from trefoil.sources.scratch import materialize, scratch_scope
 
 # What is known when an update is published. Each signal is bounded, so a mistyped score has no leverage.
 SIGNALS = {
@@ -25,6 +25,7 @@ SIGNALS = {
 }
 
 
+@scratch_scope()
 def predict_downgrades(updates: DataFrame, cutoff: datetime, folder: str) -> Predictions:
     """The `probability` of a downgrade for each update from `cutoff` on that has a worse band below it.
 

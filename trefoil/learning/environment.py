@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from trefoil.learning.evaluation import Predictions, is_held_out, publish_predictions
 from trefoil.operators.relational import attach
 from trefoil.rules import PILLARS, SCORE_BOUNDS
-from trefoil.sources.scratch import materialize
+from trefoil.sources.scratch import materialize, scratch_scope
 from trefoil.sources.versions import Version, VersionedTable
 
 # An industry's own level counts half when it has this many training rows, and more with more.
 HALF_WEIGHT_ROWS = 5
 
 
+@scratch_scope()
 def expected_environment_score(cleaned: DataFrame, folder: str) -> Predictions:
     """An `expected_score` on the raw scale for each rating that has the other two pillars.
 

@@ -87,7 +87,7 @@ def with_pillar_extremes(scored: DataFrame) -> DataFrame:
 
 def with_peer_standing(scored: DataFrame) -> DataFrame:
     """Add each rating's rank in its industry, the industry's mean, and whether it lies above that."""
-    counts = raw_score_counts(scored.where("industry IS NOT NULL AND total_score IS NOT NULL"))
+    counts = raw_score_counts(scored.where(f"industry IS NOT NULL AND total_score IS NOT NULL AND {SCORE} IS NOT NULL"))
     return (
         scored.transform(with_industry_rank, counts)
         .transform(with_industry_average, counts)

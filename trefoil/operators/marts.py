@@ -41,21 +41,29 @@ def band_count(band: str) -> Column:
     return F.count_if(F.col(RISK) == band).alias(f"{band.lower().replace(' ', '_')}_count")
 
 
-def industry_summary(staged: DataFrame) -> DataFrame:
-    """The industry mart: score statistics and risk counts per industry, null included, in one shuffle."""
-    score_stats = [
+def industry_score_stats() -> list[Column]:
+    """Aggregates: the number of rows, the mean of each normalized score, and the extreme totals."""
+    return [
         F.count("*").alias("company_count"),
         rounded_mean_score(SCORE).alias("avg_esg_score"),
         *(rounded_mean_score(f"{pillar}_score_normalized").alias(f"avg_{pillar}_score") for pillar in PILLARS),
         F.min(SCORE).alias("min_esg_score"),
         F.max(SCORE).alias("max_esg_score"),
     ]
-    risk_counts = [*map(band_count, RISK_BANDS), F.count_if("above_industry_avg").alias("above_avg_count")]
+
+
+def industry_risk_counts() -> list[Column]:
+    """Aggregates: the rows in each risk band, for which unscored ones do not count, and those above average."""
+    return [*map(band_count, RISK_BANDS), F.count_if("above_industry_avg").alias("above_avg_count")]
+
+
+def industry_summary(staged: DataFrame) -> DataFrame:
+    """The industry mart: score statistics and risk counts per industry, null included, in one shuffle."""
     shares = {
         "pct_low_risk": percent_of("low_risk_count", "company_count"),
         "pct_above_avg": percent_of("above_avg_count", "company_count"),
     }
-    return staged.groupBy("industry").agg(*score_stats, *risk_counts).withColumns(shares)
+    return staged.groupBy("industry").agg(*industry_score_stats(), *industry_risk_counts()).withColumns(shares)
 
 
 def reconcile_models(staged: DataFrame, company_mart: DataFrame, industry_mart: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from trefoil.functions.text import has_text
 from trefoil.operators.relational import attach, top_rows, union_all
 from trefoil.rules import PILLARS
 from trefoil.sources.scratch import materialize
-from trefoil.vectors import Pairs, rows_by_value, shortlist
+from trefoil.vectors import Pairs, nearest_pairs, rows_by_value
 
 POINTS_PER_TILE = 50_000
 POINTS_PER_PATCH = 256
@@ -162,12 +162,8 @@ def _search_tile(seekers: pa.Table, tile: pa.Table, k: int) -> pa.Table:
     patches = dict(_regions(cut, points, np.zeros(len(points))))
 
     def search(reach: np.ndarray) -> tuple[Pairs, np.ndarray]:
-        found = []
-        for number, rows in _regions(cut, queries, reach):
-            if (members := patches.get(number)) is not None:
-                near = shortlist(queries[rows], points[members], k)
-                found.append(Pairs(rows[near.query], members[near.point], near.distance))
-        best = Pairs.concat(found).best(k)
+        scopes = ((rows, patches[number]) for number, rows in _regions(cut, queries, reach) if number in patches)
+        best = nearest_pairs(queries, points, k, scopes)
         return best, np.searchsorted(best.query, np.arange(len(queries) + 1))
 
     best, starts = search(np.zeros(len(queries)))

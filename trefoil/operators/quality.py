@@ -89,7 +89,7 @@ def with_rejection_reasons(raw: DataFrame, rules: ScoringRules = DEFAULT_RULES)
     keyed = raw.withColumn("key", clean_ticker("ticker"))
     repeated = check_unique(keyed.where(has_text("key")), "key")
     out_of_range = (~finite(f"{measure}_score").between(*bounds) for measure, bounds in rules.bounds.items())
-    unknown_grade = (~clean_grade(name).isin(list(rules.grades)) for name in GRADE_COLUMNS)
+    unknown_grade = (~F.array_contains(F.lit(list(rules.grades)), clean_grade(name)) for name in GRADE_COLUMNS)
     faults = {
         "no_ticker": ~has_text("key"),
         "repeated_ticker": F.col("n_records").isNotNull(),

@@ -52,7 +52,7 @@ def score_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored history of the periods in which each company had one industry and risk band."""
-    return build_rating_periods(Warehouse.temporary(spark), read_table(spark, data_dir, "rating_updates"))
+    return build_rating_periods(Warehouse.temporary(spark), inputs.updates(spark, data_dir))
 
 
 def ratings_when_asked(spark: SparkSession, data_dir: str) -> DataFrame:

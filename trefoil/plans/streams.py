@@ -11,7 +11,6 @@ from trefoil.sources.tables import read_table, stream_table
 from trefoil.streaming import ratings
 from trefoil.streaming.arrivals import CsvArrivals
 from trefoil.streaming.chat import ChatAnswers
-from trefoil.streaming.job import StreamJob
 
 
 def stream_score_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,5 +50,5 @@ def stream_chat_answers(spark: SparkSession, data_dir: str, generator: Generator
     return job.catch_up(stream_table(spark, data_dir, "chat_questions")).drop("error")
 
 
-def _follow_updates(job: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
+def _follow_updates(job: type[ratings.UpdateStream], spark: SparkSession, data_dir: str) -> DataFrame:
     return job(spark, new_folder(spark, "stream")).catch_up(stream_table(spark, data_dir, "rating_updates"))

@@ -20,7 +20,7 @@ from trefoil.retrieval.search import (
     nearest_chunks,
 )
 from trefoil.sources.scratch import materialize
-from trefoil.vectors import distance_blocks, rounding_slack, row_distances, to_matrix
+from trefoil.vectors import distance_blocks, rounding_slack, row_distances, squared_norms, to_matrix
 
 
 def retrieval_audit(
@@ -84,7 +84,7 @@ def _count_ahead(targets: pa.Table, chunks: pa.Table) -> pa.Table:
     queries, points = to_matrix(targets["embedding"]), to_matrix(chunks["embedding"])
     limits, target_ids = targets["distance"].to_numpy(), targets["chunk_id"].to_numpy()
     ids = chunks["chunk_id"].to_numpy()
-    slack = rounding_slack(queries, limits)
+    slack = rounding_slack(squared_norms(queries), limits)
     ahead = np.zeros(len(queries), np.int64)
     for rows, block in distance_blocks(queries, points):
         for row, distances in enumerate(block, rows.start):

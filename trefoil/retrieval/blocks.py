@@ -9,13 +9,15 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trefoil.sources.scratch import materialize
 from trefoil.vectors import rebatch
 
+MAX_TASKS = 100_000
+
 Compare = Callable[[pa.Table, pa.Table], pa.Table]
 
 
@@ -63,19 +65,22 @@ def _compare_on_grid(
     columns = chunks.groupBy("zone").agg(F.ceil(F.count("*") / sizes.chunks).alias("columns"))
     grids = materialize(rows.join(columns, "zone"))
     square = ("zone", "row", "column")
+    # The work lies in computing, not in bytes, so tasks are counted by squares and not left to be coalesced.
+    tasks = 2 * (grids.agg(F.sum(F.col("rows") * F.col("columns"))).first()[0] or 1)
 
-    def deal(side: DataFrame, key: str, own: str, other: str) -> DataFrame:
-        return side.join(grids, "zone").select(
+    def deal(side: DataFrame, key: str, own: str, other: str) -> GroupedData:
+        dealt = side.join(grids, "zone").select(
             *side.columns,
             F.pmod(F.xxhash64(key), f"{own}s").alias(own),
             F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
         )
+        return dealt.repartition(min(tasks, MAX_TASKS), *square).groupBy(*square)
 
     def compare_square(question_block: pa.Table, chunk_block: pa.Table) -> pa.Table:
         if not question_block.num_rows or not chunk_block.num_rows:
             return pa.table({})
         return compare(question_block, chunk_block)
 
-    asked = deal(questions, "question_id", "row", "column").groupBy(*square)
-    stored = deal(chunks, "chunk_id", "column", "row").groupBy(*square)
+    asked = deal(questions, "question_id", "row", "column")
+    stored = deal(chunks, "chunk_id", "column", "row")
     return asked.cogroup(stored).applyInArrow(compare_square, schema)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Sequence
+from contextlib import closing
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -67,25 +68,28 @@ def partition_values(spark: SparkSession, root: str, key: str, holding: str | No
     return sorted(path.split("/")[-2 if holding else -1].removeprefix(f"{key}=") for path in paths)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
+    file_system, hadoop_path = locate(spark, path)
+    with closing(file_system.create(hadoop_path, True)) as stream:
+        stream.write(content)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
+    file_system, hadoop_path = locate(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return stream.readAllBytes()
+
+
 def write_note(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
     """Write a small JSON file."""
-    file_system, hadoop_path = locate(spark, path)
-    stream = file_system.create(hadoop_path, True)
-    try:
-        stream.write(json.dumps(content).encode())
-    finally:
-        stream.close()
+    write_bytes(spark, path, json.dumps(content).encode())
 
 
 def read_note(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """Read a small JSON file; None if it is absent or its writer was cut off."""
-    file_system, hadoop_path = locate(spark, path)
-    if not file_system.exists(hadoop_path):
-        return None
-    stream = file_system.open(hadoop_path)
     try:
-        return json.loads(stream.readAllBytes())
+        return json.loads(read_bytes(spark, path)) if exists(spark, path) else None
     except json.JSONDecodeError:
         return None
-    finally:
-        stream.close()

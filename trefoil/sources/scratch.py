@@ -5,8 +5,8 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from trefoil.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,28 +33,32 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing else uses."""
+    """A path in the shared folder that nothing else uses. It lasts as long as the enclosing `scratch_scope`."""
     folder = f"{shared_folder(spark)}/trefoil-{label}-{uuid.uuid4().hex}"
-    if (made := _made_in_scope.get()) is not None:
-        made.append(folder)
+
+    def remove() -> None:
+        file_system, path = files.locate(spark, folder)
+        file_system.delete(path, True)
+
+    at_scope_end(remove)
     return folder
 
 
+def at_scope_end(tidy: Callable[[], None]) -> None:
+    """Call `tidy` when the enclosing `scratch_scope` ends. Outside of any, it is never called."""
+    if (scope := _scope.get()) is not None:
+        scope.callback(tidy)
+
+
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, at the end of the block, the folders that `new_folder` made inside it, and no others.
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of the block, the intermediate results that were made inside it, and no others.
 
-    Use it around work that writes its results elsewhere, such as one batch of a stream.
+    Use it, also as a decorator, around work that writes its results elsewhere, such as one batch of a stream.
     """
-    made: list[str] = []
-    token = _made_in_scope.set(made)
-    try:
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
         yield
-    finally:
-        _made_in_scope.reset(token)
-        for folder in made:
-            file_system, path = files.locate(spark, folder)
-            file_system.delete(path, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -10,11 +10,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from trefoil.sources import files
-from trefoil.sources.scratch import new_folder
+from trefoil.sources.scratch import at_scope_end, new_folder
+
+LAYERS = ("raw", "staging", "marts")
 
 
 class Relation(NamedTuple):
-    """A table or view: its layer (`raw`, `staging` or `marts`) and its name there."""
+    """A table or view: one of the `LAYERS` and its name there."""
 
     layer: str
     name: str
@@ -30,8 +32,15 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
-        """A warehouse in the shared scratch folder whose names collide with no other."""
-        return cls(spark, new_folder(spark, "warehouse"), f"esg_{uuid.uuid4().hex[:12]}")
+        """A warehouse in scratch space whose names collide with no other. A `scratch_scope` drops it at its end."""
+        warehouse = cls(spark, new_folder(spark, "warehouse"), f"esg_{uuid.uuid4().hex}")
+
+        def drop_schemas() -> None:
+            for layer in LAYERS:
+                spark.sql(f"DROP SCHEMA IF EXISTS {warehouse.prefix}_{layer} CASCADE")
+
+        at_scope_end(drop_schemas)
+        return warehouse
 
     def qualified_name(self, relation: Relation) -> str:
         """The name under which SQL finds the relation."""

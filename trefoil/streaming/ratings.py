@@ -1,4 +1,4 @@
-"""Tables that follow the stream of rating updates. Each job takes a stream of raw updates."""
+"""Tables that follow the stream of rating updates."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from trefoil.operators.enrich import score_ratings, with_pillar_extremes
 from trefoil.operators.history import with_neighbours
 from trefoil.operators.relational import attach, union_all
 from trefoil.operators.updates import UPDATE_ORDER, latest_updates, score_updates
-from trefoil.rules import LOW_RISK
+from trefoil.rules import DEFAULT_RULES, LOW_RISK, ScoringRules
 from trefoil.schemas import NORMALIZED_COLUMNS, RISK, SCORE
 from trefoil.streaming.job import StreamJob
 from trefoil.streaming.sinks import BatchLog, UpdateLedger, UpsertTable
@@ -22,7 +22,15 @@ from trefoil.streaming.sinks import BatchLog, UpdateLedger, UpsertTable
 LATE_AFTER_HOURS = 24
 
 
-class ScoredUpdates(StreamJob):
+class UpdateStream(StreamJob):
+    """A job that scores a stream of raw updates."""
+
+    def __init__(self, spark: SparkSession, target: str, rules: ScoringRules = DEFAULT_RULES) -> None:
+        super().__init__(spark, target)
+        self.rules = rules
+
+
+class ScoredUpdates(UpdateStream):
     """Cleans and scores every update, and appends it exactly once to the folder of the day it was received."""
 
     SCHEMA = (
@@ -31,12 +39,12 @@ class ScoredUpdates(StreamJob):
         + f"{RISK} string, strongest_pillar string, weakest_pillar string"
     )
 
-    def __init__(self, spark: SparkSession, target: str) -> None:
-        super().__init__(spark, target)
+    def __init__(self, spark: SparkSession, target: str, rules: ScoringRules = DEFAULT_RULES) -> None:
+        super().__init__(spark, target, rules)
         self.ledger = UpdateLedger(spark, f"{target}/scored_updates", self.SCHEMA, "received_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return with_pillar_extremes(score_ratings(stream)).select(
+        return with_pillar_extremes(score_ratings(stream, self.rules)).select(
             "update_id",
             "published_at",
             utc_day("received_at").alias("received_date"),
@@ -55,7 +63,7 @@ class ScoredUpdates(StreamJob):
         return self.ledger.read().drop("batch")
 
 
-class LatestRatings(StreamJob):
+class LatestRatings(UpdateStream):
     """Keeps each company's latest rating. The table goes by publication order, so a late update cannot win."""
 
     DETAILS = ("name", "industry", "total_grade", "score", "risk")
@@ -64,12 +72,12 @@ class LatestRatings(StreamJob):
         "total_grade string, score double, risk string"
     )
 
-    def __init__(self, spark: SparkSession, target: str) -> None:
-        super().__init__(spark, target)
+    def __init__(self, spark: SparkSession, target: str, rules: ScoringRules = DEFAULT_RULES) -> None:
+        super().__init__(spark, target, rules)
         self.latest = UpsertTable(spark, f"{target}/latest_ratings", self.SCHEMA, ["ticker"], UPDATE_ORDER)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return score_updates(stream).select("ticker", *UPDATE_ORDER, *self.DETAILS)
+        return score_updates(stream, self.rules).select("ticker", *UPDATE_ORDER, *self.DETAILS)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         self.latest.upsert(latest_updates(batch, *self.DETAILS), batch_no)
@@ -85,8 +93,8 @@ class LiveIndustrySummary(LatestRatings):
         "industry string, company_count long, avg_score double, min_score double, max_score double, low_risk_count long"
     )
 
-    def __init__(self, spark: SparkSession, target: str) -> None:
-        super().__init__(spark, target)
+    def __init__(self, spark: SparkSession, target: str, rules: ScoringRules = DEFAULT_RULES) -> None:
+        super().__init__(spark, target, rules)
         self.summaries = BatchLog(spark, f"{target}/industry_summary", self.SUMMARY_SCHEMA)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
@@ -104,20 +112,20 @@ class LiveIndustrySummary(LatestRatings):
         return self.summaries.read(self.summaries.batches()[-1:]).drop("batch")
 
 
-class DailyRiskCounts(StreamJob):
+class DailyRiskCounts(UpdateStream):
     """Counts updates by publication day and risk band. A batch recounts only the days that it adds to."""
 
     LEDGER_SCHEMA = "update_id long, day date, month date, risk string, score double, late boolean"
     SCHEMA = "day date, risk string, update_count long, late_count long, avg_score double"
 
-    def __init__(self, spark: SparkSession, target: str) -> None:
-        super().__init__(spark, target)
+    def __init__(self, spark: SparkSession, target: str, rules: ScoringRules = DEFAULT_RULES) -> None:
+        super().__init__(spark, target, rules)
         self.ledger = UpdateLedger(spark, f"{target}/counted_updates", self.LEDGER_SCHEMA, "month")
         self.counts = UpsertTable(spark, f"{target}/daily_risk_counts", self.SCHEMA, ["day", "risk"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         delay = F.unix_micros("received_at") - F.unix_micros("published_at")
-        return score_ratings(stream.dropna(subset=["published_at"])).select(
+        return score_ratings(stream.dropna(subset=["published_at"]), self.rules).select(
             "update_id",
             utc_day("published_at").alias("day"),
             utc_month("published_at").alias("month"),
@@ -144,7 +152,7 @@ class DailyRiskCounts(StreamJob):
         return self.counts.read()
 
 
-class DowngradeAlerts(StreamJob):
+class DowngradeAlerts(UpdateStream):
     """Raises an alert for each update in a worse risk band than the company's scored update before it.
 
     A late update gives the update after it a new predecessor, so that one is judged again too: its
@@ -157,20 +165,21 @@ class DowngradeAlerts(StreamJob):
         "previous_risk string, risk string"
     )
 
-    def __init__(self, spark: SparkSession, target: str) -> None:
-        super().__init__(spark, target)
+    def __init__(self, spark: SparkSession, target: str, rules: ScoringRules = DEFAULT_RULES) -> None:
+        super().__init__(spark, target, rules)
         self.ledger = UpdateLedger(spark, f"{target}/score_history", self.LEDGER_SCHEMA, "month")
         self.alerts = UpsertTable(spark, f"{target}/alerts", self.SCHEMA, ["update_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        scored = score_updates(stream).dropna(subset=["score"])
+        scored = score_updates(stream, self.rules).dropna(subset=["score"])
         return scored.select("update_id", "ticker", "published_at", "score", utc_month("published_at").alias("month"))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         months = self.ledger.append(batch, batch_no)
         if not months:
             return
-        fell = F.coalesce(F.col("score") < band_floor("previous.score"), F.lit(False))
+        floors = self.rules.risk_floors
+        fell = F.coalesce(F.col("score") < band_floor("previous.score", floors), F.lit(False))
         to_store = F.when(F.col("batch") == batch_no, fell).otherwise(F.col("previous.batch") == batch_no)
         changes = (
             with_neighbours(self._affected_history(batch_no, min(months)), "score", "batch")
@@ -181,8 +190,8 @@ class DowngradeAlerts(StreamJob):
                 "published_at",
                 F.col("previous.score").alias("previous_score"),
                 "score",
-                risk_band("previous.score").alias("previous_risk"),
-                risk_band("score").alias("risk"),
+                risk_band("previous.score", floors).alias("previous_risk"),
+                risk_band("score", floors).alias("risk"),
                 (~fell).alias("deleted"),
             )
         )

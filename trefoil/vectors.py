@@ -9,8 +9,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# The most numbers that one intermediate matrix may hold (32 MB).
-MATRIX_CELLS = 1 << 22
+# Distances are worked out in tiles of this many queries and points (4 MB), which stay in the CPU cache.
+TILE_QUERIES = 256
+TILE_POINTS = 2048
+
+# Row numbers of some queries, and of the points that they search.
+Scope = tuple[np.ndarray, np.ndarray]
 
 
 class Pairs(NamedTuple):
@@ -87,12 +91,6 @@ def occurrence_numbers(codes: np.ndarray) -> np.ndarray:
     return numbers
 
 
-def row_slices(rows: int, width: int) -> Iterator[slice]:
-    """Consecutive ranges of rows, each small enough for a matrix with `width` columns."""
-    step = max(1, MATRIX_CELLS // max(1, width))
-    return (slice(start, start + step) for start in range(0, rows, step))
-
-
 def squared_norms(matrix: np.ndarray) -> np.ndarray:
     """The squared length of each row."""
     return np.einsum("ij,ij->i", matrix, matrix)
@@ -106,40 +104,73 @@ def row_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def distance_blocks(queries: np.ndarray, points: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
     """Squared distances from ranges of queries to all points by matrix product, good to `rounding_slack`."""
     point_norms = squared_norms(points)
-    for rows in row_slices(len(queries), len(points)):
+    for rows in _ranges(len(queries), TILE_QUERIES):
         block = (queries[rows] * -2) @ points.T
         block += point_norms
         block += squared_norms(queries[rows])[:, None]
         yield rows, block
 
 
-def rounding_slack(queries: np.ndarray, distances: np.ndarray) -> np.ndarray:
-    """A bound on the rounding error of `distance_blocks` around one given distance per query."""
-    return 1e-11 * (squared_norms(queries) + np.abs(distances))
+def rounding_slack(query_norms: np.ndarray, distances: np.ndarray) -> np.ndarray:
+    """A bound on the rounding error of distances by matrix product, around one given distance per query."""
+    return 1e-11 * (query_norms + np.abs(distances))
 
 
-def shortlist(queries: np.ndarray, points: np.ndarray, k: int, groups: np.ndarray | None = None) -> Pairs:
-    """Pairs that surely include each query's `k` nearest points and all ties, with exact distances.
+def nearest_pairs(
+    queries: np.ndarray, points: np.ndarray, k: int, scopes: Iterable[Scope], groups: np.ndarray | None = None
+) -> Pairs:
+    """Exactly each query's `k` nearest points in order, among those that share a scope with it.
 
-    With a group code per point, they include the nearest point of each of the `k` nearest groups.
+    With a group code per point, a group takes only one place, that of its nearest point.
     """
-    if not len(points):
-        return Pairs.concat([])
+    pairs = _shortlist(queries, points, k, scopes, groups)
+    for rows in _ranges(len(pairs.query), TILE_QUERIES):
+        pairs.distance[rows] = row_distances(queries[pairs.query[rows]], points[pairs.point[rows]])
     if groups is not None:
-        by_group = np.argsort(groups)
-        group_starts = np.flatnonzero(occurrence_numbers(groups[by_group]) == 0)
-    found = []
-    for rows, block in distance_blocks(queries, points):
-        ranked = block if groups is None else np.minimum.reduceat(block[:, by_group], group_starts, axis=1)
-        last = min(k, ranked.shape[1]) - 1
-        limit = np.partition(ranked, last, axis=1)[:, last]
-        query, point = np.nonzero(block <= (limit + rounding_slack(queries[rows], limit))[:, None])
-        query += rows.start
-        for part in row_slices(len(query), points.shape[1]):
-            found.append(Pairs(query[part], point[part], row_distances(queries[query[part]], points[point[part]])))
-    return Pairs.concat(found)
+        pairs = pairs.best(len(points))
+        pairs = pairs.take(occurrence_numbers(pairs.query * len(points) + groups[pairs.point]) == 0)
+    return pairs.best(k)
 
 
 def nearest_rows(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
     """The row number of the point nearest to each query."""
     return np.concatenate([block.argmin(axis=1) for _, block in distance_blocks(queries, points)])
+
+
+def _shortlist(
+    queries: np.ndarray, points: np.ndarray, k: int, scopes: Iterable[Scope], groups: np.ndarray | None
+) -> Pairs:
+    """A few pairs per query that surely include its `k` best and all their ties, with rough distances.
+
+    The `k`-th distance within any one tile is a limit that no better pair can exceed.
+    """
+    query_norms, point_norms = squared_norms(queries), squared_norms(points)
+    limits = np.full(len(queries), np.inf)
+    found = []
+    for all_asking, all_members in scopes:
+        for members in (all_members[rows] for rows in _ranges(len(all_members), TILE_POINTS)):
+            doubled = (points[members] * -2).T
+            for asking in (all_asking[rows] for rows in _ranges(len(all_asking), TILE_QUERIES)):
+                tile = queries[asking] @ doubled
+                tile += point_norms[members]
+                tile += query_norms[asking, None]
+                hopeful = tile.min(axis=1) <= limits[asking]
+                asking, tile = asking[hopeful], tile[hopeful]
+                kth = _kth_smallest(tile, k, None if groups is None else groups[members])
+                limits[asking] = np.minimum(limits[asking], kth + rounding_slack(query_norms[asking], kth))
+                query, point = np.nonzero(tile <= limits[asking, None])
+                found.append(Pairs(asking[query], members[point], tile[query, point]))
+    pairs = Pairs.concat(found)
+    return pairs.take(pairs.distance <= limits[pairs.query])
+
+
+def _kth_smallest(tile: np.ndarray, k: int, groups: np.ndarray | None) -> np.ndarray:
+    """Per row, the `k`-th smallest entry, each group of columns counting once; infinite if there are fewer."""
+    if groups is not None:
+        by_group = np.argsort(groups)
+        tile = np.minimum.reduceat(tile[:, by_group], np.unique(groups[by_group], return_index=True)[1], axis=1)
+    return np.partition(tile, k - 1, axis=1)[:, k - 1] if tile.shape[1] >= k else np.full(len(tile), np.inf)
+
+
+def _ranges(rows: int, step: int) -> Iterator[slice]:
+    return (slice(start, start + step) for start in range(0, rows, step))
