@@ -56,17 +56,31 @@ def test_late_and_repeated_updates_and_a_restart_change_nothing(spark, awkward_d
     assert_same_rows(job(spark, f"{tmp_path}/out").catch_up(stream), run_sql(awkward_dir, FINAL_TABLES[job]))
 
 
+def alerts_after(job, batch_no, scores):
+    """Store a batch of one ticker's scores, keyed by `MM-DD`; return the alerts as score before and after."""
+    feed = [update(int(day.replace("-", "")), "a", f"2026-{day}", raw_total(score)) for day, score in scores.items()]
+    job.store(job.prepare(frame(job.spark, feed, RATING_UPDATES)), batch_no)
+    return set(tuples(job.result(), "previous_score", "score"))
+
+
 def test_a_late_update_changes_withdraws_and_adds_alerts(spark, tmp_path):
     job = ratings.DowngradeAlerts(spark, str(tmp_path))
+    assert alerts_after(job, 0, {"06-10": 80, "06-20": 40}) == {(80, 40)}
+    assert alerts_after(job, 1, {"06-12": 60}) == {(80, 60), (60, 40)}
+    assert alerts_after(job, 2, {"06-14": 30}) == {(80, 60), (60, 30)}
 
-    def alerts_after(batch_no, *scores_by_day):
-        feed = [update(day, "a", f"2026-06-{day}", raw_total(score)) for day, score in scores_by_day]
-        job.store(job.prepare(frame(spark, feed, RATING_UPDATES)), batch_no)
-        return set(tuples(job.result(), "update_id", "previous_score"))
 
-    assert alerts_after(0, (10, 80), (20, 40)) == {(20, 80.0)}
-    assert alerts_after(1, (12, 60)) == {(12, 80.0), (20, 60.0)}
-    assert alerts_after(2, (14, 30)) == {(12, 80.0), (14, 60.0)}
+def test_alerts_find_a_predecessor_in_months_that_are_no_longer_read(spark, tmp_path):
+    job = ratings.DowngradeAlerts(spark, str(tmp_path))
+    others = [update(month, "b", f"2026-0{month}-01", 900.0) for month in range(1, 7)]
+    job.store(job.prepare(frame(spark, others, RATING_UPDATES)), 0)
+    assert alerts_after(job, 1, {"01-15": 90}) == set()
+    assert alerts_after(job, 2, {"06-20": 10}) == {(90, 10)}
+    assert alerts_after(job, 3, {"02-15": 80}) == {(80, 10)}
+    assert alerts_after(job, 4, {"06-10": 60}) == {(80, 60), (60, 10)}
+    openings = job.openings.current().folder
+    assert alerts_after(job, 5, {"05-10": 30}) == {(80, 30), (60, 10)}
+    assert job.openings.current().folder == openings
 
 
 def test_folding_changes_into_a_full_copy_keeps_the_rows(spark, tmp_path):

@@ -7,6 +7,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 from importlib import import_module
 from pathlib import Path
 
@@ -14,15 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trefoil import schemas
 from trefoil.jobs import loads, models
+from trefoil.jobs.answering import answer_from_ratings
 from trefoil.jobs.dashboard import build_page, publish_page
 from trefoil.jobs.history import Backfill, CurrentRatings
 from trefoil.jobs.ingest import ingest
 from trefoil.jobs.refresh import STAGES, Refresh
 from trefoil.operators.dashboard import FACETS, Selection
 from trefoil.operators.enrich import Run
-from trefoil.retrieval.answers import answer_questions
 from trefoil.retrieval.encoders import configured_encoder
-from trefoil.retrieval.generators import configured_generator, grounded
+from trefoil.retrieval.generators import configured_generator
 from trefoil.retrieval.index import SearchIndex
 from trefoil.rules import DEFAULT_RULES, ScoringRules
 from trefoil.session import build_session
@@ -93,14 +94,13 @@ def run_index(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run_ask(spark: SparkSession, args: argparse.Namespace) -> None:
     """Answer questions from the search index, building it from an extract first if there is none."""
-    index = SearchIndex(spark, args.index, configured_encoder(spark))
-    chunks = index.open_or_build(lambda: read_ratings_json(spark, args.extract)).chunks
     if args.questions:
         questions = spark.read.parquet(args.questions)
     else:
         questions = spark.createDataFrame(list(enumerate(args.question, 1)), "question_id long, question string")
-    generator = grounded(configured_generator(spark))
-    answers = answer_questions(questions, chunks, generator, index.encoder, threads=args.threads)
+    ratings = partial(read_ratings_json, spark, args.extract)
+    encoder, generator = configured_encoder(spark), configured_generator(spark)
+    answers = answer_from_ratings(ratings, questions, args.index, encoder, generator, args.threads)
     _deliver(answers if args.output else answers.select("question", "answer", "error"), args.output)
 
 

@@ -15,7 +15,7 @@ from trefoil.operators.enrich import Run
 from trefoil.operators.quality import control_totals
 from trefoil.rules import DEFAULT_RULES, ScoringRules
 from trefoil.sources import files
-from trefoil.sources.extracts import publish_extract, read_ratings_json, read_snapshots
+from trefoil.sources.extracts import publish_snapshot, read_ratings_json, read_snapshots
 from trefoil.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -60,20 +60,15 @@ class Refresh:
     def execute(self, until: str = STAGES[-1]) -> None:
         """Run the stages in order, through `until`.
 
-        If the target's last run had the same run time and did not finish, this goes on from where
-        that one stopped. In every other case it starts from the first stage.
+        If the target's last run had the same run time, source folder and rules and did not finish,
+        this goes on from where that one stopped. In every other case it starts from the first stage.
         """
-        progress_path, stamp = f"{self.warehouse.root}/progress.json", self.run.ingested_at.isoformat()
-        progress = files.read_note(self.spark, progress_path) or {}
-        resume_at = progress.get("next_stage") if progress.get("run") == stamp else None
-        pending = STAGES[STAGES.index(resume_at or STAGES[0]) : STAGES.index(until) + 1]
-
-        files.write_note(self.spark, progress_path, {"run": stamp, "next_stage": resume_at or STAGES[0]})
+        first = self._resume_point()
         files.write_note(self.spark, self._outcome_path, {"status": "unfinished"})
-        following = dict(zip(STAGES, STAGES[1:]))
-        for stage in pending:
-            self._with_retries(getattr(self, stage))
-            files.write_note(self.spark, progress_path, {"run": stamp, "next_stage": following.get(stage)})
+        self._note_progress(first)
+        for number in range(first, STAGES.index(until) + 1):
+            self._with_retries(getattr(self, STAGES[number]))
+            self._note_progress(number + 1)
 
     def ingest(self) -> None:
         """Write the run date's snapshot."""
@@ -81,7 +76,7 @@ class Refresh:
 
     def publish(self) -> None:
         """Make that snapshot the current extract."""
-        publish_extract(read_snapshots(self.spark, self.snapshots, day=self.run.as_of_date), self.extract)
+        publish_snapshot(self.spark, self.snapshots, self.run.as_of_date, self.extract)
 
     def load(self) -> None:
         """Replace the source table from the extract."""
@@ -112,6 +107,23 @@ class Refresh:
     def _outcome_path(self) -> str:
         return report_path(self.warehouse.root, self.run, "outcome")
 
+    @property
+    def _progress_path(self) -> str:
+        return f"{self.warehouse.root}/progress.json"
+
+    @property
+    def _identity(self) -> list[str]:
+        folder = self.source if isinstance(self.source, str) else ""
+        return [self.run.ingested_at.isoformat(), folder, repr(self.rules)]
+
+    def _note_progress(self, finished_stages: int) -> None:
+        files.write_note(self.spark, self._progress_path, {"run": self._identity, "finished_stages": finished_stages})
+
+    def _resume_point(self) -> int:
+        progress = files.read_note(self.spark, self._progress_path)
+        unfinished = progress and progress["run"] == self._identity and progress["finished_stages"] < len(STAGES)
+        return progress["finished_stages"] if unfinished else 0
+
     def _with_retries(self, stage: Callable[[], None]) -> None:
         for _ in range(self.retries):
             try:

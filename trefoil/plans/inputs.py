@@ -11,7 +11,7 @@ from trefoil.operators.updates import score_updates
 from trefoil.sources.archive import restore_csv_files, restore_json_files
 from trefoil.sources.ratings_csv import read_ratings_csv
 from trefoil.sources.scratch import new_folder
-from trefoil.sources.tables import read_table
+from trefoil.sources.tables import read_table, spread
 
 # Named queries run at a fixed time, that of the full list, so that their results can be compared.
 RUN = Run.at(datetime(2026, 6, 1, 6))
@@ -32,6 +32,11 @@ def enriched(spark: SparkSession, data_dir: str, run: Run = RUN) -> DataFrame:
     return enrich_ratings(read_table(spark, data_dir, "ratings"), run)
 
 
+def to_index(raw_ratings: DataFrame) -> DataFrame:
+    """Raw ratings enriched for indexing, on all cores even if they come in one small file."""
+    return enrich_ratings(spread(raw_ratings), RUN)
+
+
 def updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable updates of the feed, cleaned and scored."""
     return score_updates(read_table(spark, data_dir, "rating_updates"))

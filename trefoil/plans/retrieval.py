@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trefoil.functions.text import ascii_tokens, or_empty
-from trefoil.operators.enrich import enrich_ratings
+from trefoil.jobs.answering import answer_from_ratings
 from trefoil.operators.relational import union_all
 from trefoil.operators.updates import as_current_table, merge_updates
 from trefoil.plans import inputs
+from trefoil.plans.inputs import to_index
 from trefoil.retrieval import answers, audit, chunking, profiles, search
 from trefoil.retrieval.cell_index import CellIndex
 from trefoil.retrieval.encoders import DEFAULT_ENCODER, Encoder, configured_encoder, embed_text
-from trefoil.retrieval.generators import Generator, configured_generator, quote_context
+from trefoil.retrieval.generators import Generator, configured_generator, first_line, quote_context
 from trefoil.retrieval.index import SearchIndex, index_changes
 from trefoil.sources.scratch import materialize, new_folder
 from trefoil.sources.tables import read_table, spread
@@ -84,12 +85,11 @@ def answer_questions(spark: SparkSession, data_dir: str, generator: Generator =
 
 
 def ratings_to_answers(
-    spark: SparkSession, data_dir: str, encoder: Encoder = DEFAULT_ENCODER, generator: Generator = quote_context
+    spark: SparkSession, data_dir: str, encoder: Encoder = DEFAULT_ENCODER, generator: Generator = first_line
 ) -> DataFrame:
     """The standing questions answered from an index of the ratings, with one encoder for both."""
-    index = SearchIndex(spark, new_folder(spark, "index"), encoder)
-    chunks = index.open_or_build(lambda: to_index(read_table(spark, data_dir, "ratings"))).chunks
-    answered = answers.answer_questions(read_table(spark, data_dir, "standing_questions"), chunks, generator, encoder)
+    ratings, questions = (read_table(spark, data_dir, name) for name in ("ratings", "standing_questions"))
+    answered = answer_from_ratings(lambda: to_index(ratings), questions, new_folder(spark, "index"), encoder, generator)
     distances = ("nearest_distance", "farthest_distance")
     return answered.select("question_id", "hit_count", *distances, "context", "answer", "failed")
 
@@ -123,11 +123,6 @@ def answer_with_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return answered.select("question_id", "question", "chunk_ids", "answer", "failed", "error", model)
 
 
-def to_index(raw_ratings: DataFrame) -> DataFrame:
-    """Raw ratings enriched for indexing, on all cores even if they come in one small file."""
-    return enrich_ratings(spread(raw_ratings), inputs.RUN)
-
-
 def _questions_and_chunks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "standing_questions"), read_table(spark, data_dir, "stored_chunks")
 

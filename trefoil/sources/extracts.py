@@ -46,12 +46,16 @@ def read_json_arrays(spark: SparkSession, path: str, schema: StructType = ENRICH
 
 def write_snapshot(rows: DataFrame, root: str, day: date) -> None:
     """Replace the snapshot of one date with the rows of that `as_of_date`. Other dates are untouched."""
-    of_day = rows.where(F.col("as_of_date") == day).drop("as_of_date")
-    publish_extract(of_day, _snapshot_folder(root, day))
+    publish_extract(rows.where(F.col("as_of_date") == day), _snapshot_folder(root, day))
+
+
+def publish_snapshot(spark: SparkSession, root: str, day: date, folder: str) -> None:
+    """Replace the extract with a snapshot of `write_snapshot`. Its lines are copied without being parsed."""
+    files.replacing(spark.read.text(_finished_snapshot(spark, root, day)), folder).text(folder)
 
 
 def write_snapshots(rows: DataFrame, root: str, days: Sequence[date]) -> None:
-    """Replace the snapshots of several dates, each of which must have rows, in one Spark job."""
+    """Replace the snapshots of several dates, which must all have rows, in one job. The folder holds the date."""
     writer = rows.where(F.col("as_of_date").isin(list(days))).write.partitionBy("as_of_date")
     writer.options(partitionOverwriteMode="dynamic", **_WRITE_OPTIONS).json(root, mode="overwrite")
     for day in days:
@@ -68,14 +72,22 @@ def read_snapshots(
     spark: SparkSession, root: str, schema: StructType = ENRICHED_RATINGS, day: date | None = None
 ) -> DataFrame:
     """Read all finished snapshots, or that of one `day`."""
-    if day is not None and not files.is_complete(spark, _snapshot_folder(root, day)):
-        raise files.IncompleteDataset(f"no finished snapshot of {day} at {root}")
-    folders = [_snapshot_folder(root, each) for each in ([day] if day else snapshot_dates(spark, root))]
+    if day:
+        folders = [_finished_snapshot(spark, root, day)]
+    else:
+        folders = [_snapshot_folder(root, each) for each in snapshot_dates(spark, root)]
     if not folders:
         return spark.createDataFrame([], schema)
     rows = spark.read.schema(schema).options(basePath=root, **_READ_OPTIONS).json(folders)
     return rows.select(*schema.names)
 
 
+def _finished_snapshot(spark: SparkSession, root: str, day: date) -> str:
+    folder = _snapshot_folder(root, day)
+    if not files.is_complete(spark, folder):
+        raise files.IncompleteDataset(f"no finished snapshot of {day} at {root}")
+    return folder
+
+
 def _snapshot_folder(root: str, day: date) -> str:
     return f"{root}/as_of_date={day.isoformat()}"

@@ -16,6 +16,7 @@ from trefoil.operators.relational import attach, union_all
 from trefoil.operators.updates import UPDATE_ORDER, latest_updates, score_updates
 from trefoil.rules import DEFAULT_RULES, LOW_RISK, ScoringRules
 from trefoil.schemas import NORMALIZED_COLUMNS, RISK, SCORE
+from trefoil.sources.versions import VersionedTable
 from trefoil.streaming.job import StreamJob
 from trefoil.streaming.sinks import BatchLog, UpdateLedger, UpsertTable
 
@@ -168,6 +169,7 @@ class DowngradeAlerts(UpdateStream):
     def __init__(self, spark: SparkSession, target: str, rules: ScoringRules = DEFAULT_RULES) -> None:
         super().__init__(spark, target, rules)
         self.ledger = UpdateLedger(spark, f"{target}/score_history", self.LEDGER_SCHEMA, "month")
+        self.openings = VersionedTable(spark, f"{target}/opening_scores")
         self.alerts = UpsertTable(spark, f"{target}/alerts", self.SCHEMA, ["update_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -182,7 +184,7 @@ class DowngradeAlerts(UpdateStream):
         fell = F.coalesce(F.col("score") < band_floor("previous.score", floors), F.lit(False))
         to_store = F.when(F.col("batch") == batch_no, fell).otherwise(F.col("previous.batch") == batch_no)
         changes = (
-            with_neighbours(self._affected_history(batch_no, min(months)), "score", "batch")
+            with_neighbours(_affected_by(self._recent_history(min(months)), batch_no), "score", "batch")
             .where(to_store)
             .select(
                 "update_id",
@@ -200,12 +202,28 @@ class DowngradeAlerts(UpdateStream):
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _affected_history(self, batch_no: int, first_month: date) -> DataFrame:
-        """For each ticker of the batch: its updates from its earliest new one on, and the one before that."""
-        history = self.ledger.read()
-        earliest = history.where(F.col("batch") == batch_no).groupBy("ticker").agg(F.min("published_at").alias("since"))
-        of_tickers = attach(history, earliest, ["ticker"], "inner")
-        before = F.col("published_at") < F.col("since")
-        older = of_tickers.where(before & (F.col("batch") < batch_no))
-        recent = of_tickers.where(~before & (F.col("month") >= first_month))
-        return union_all(recent.drop("since", "month"), latest_updates(older, "score", "batch"))
+    def _recent_history(self, first_month: date) -> DataFrame:
+        """The updates from about `first_month` on, and each ticker's last one before those.
+
+        The latter are stored and reused until a batch reaches further back or the months move on. So
+        an ordinary batch reads two or three months, however long the history has grown.
+        """
+        months = self.ledger.dates()
+        older = months[: max(0, months.index(first_month) - 1)]
+        stored = self.openings.find()
+        if not older and not stored:
+            return self.ledger.read().drop("month")
+        start = date.fromisoformat(stored.properties["month"]) if stored else None
+        if start not in (months[len(older)], first_month):
+            start = months[len(older)]
+            stored = self.openings.publish(latest_updates(self.ledger.read(older), "score", "batch"), month=str(start))
+        return union_all(stored.rows, self.ledger.read(months[months.index(start) :]).drop("month"))
+
+
+def _affected_by(history: DataFrame, batch_no: int) -> DataFrame:
+    """For each ticker of a batch: its updates from its earliest new one on, and the one before that."""
+    earliest = history.where(F.col("batch") == batch_no).groupBy("ticker").agg(F.min("published_at").alias("since"))
+    of_tickers = attach(history, earliest, ["ticker"], "inner")
+    before = F.col("published_at") < F.col("since")
+    predecessors = latest_updates(of_tickers.where(before & (F.col("batch") < batch_no)), "score", "batch")
+    return union_all(of_tickers.where(~before).drop("since"), predecessors)
