@@ -71,16 +71,13 @@ def _lowest_parents(links: DataFrame) -> DataFrame:
 def _skip_parents(links: DataFrame) -> DataFrame:
     """Point each link at its parent's lowest parent, if there is one."""
     grandparents = _lowest_parents(links).withColumnRenamed("ticker", "parent")
-    return attach(links, grandparents, ["parent"]).selectExpr("ticker", "coalesce(lowest, parent) AS parent").distinct()
+    return attach(links, grandparents, ["parent"]).selectExpr("ticker", "coalesce(lowest, parent) AS parent")
 
 
 def _join_parents(links: DataFrame) -> DataFrame:
     """Leave each ticker its lowest parent, and link its other parents to that one."""
-    return (
-        attach(links, _lowest_parents(links), ["ticker"])
-        .selectExpr("if(parent = lowest, ticker, parent) AS ticker", "lowest AS parent")
-        .distinct()
-    )
+    with_lowest = attach(links, _lowest_parents(links), ["ticker"])
+    return with_lowest.selectExpr("if(parent = lowest, ticker, parent) AS ticker", "lowest AS parent")
 
 
 def _only_stars(links: DataFrame) -> bool:

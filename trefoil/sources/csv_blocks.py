@@ -23,7 +23,7 @@ LINES_PER_PIECE = 4999
 # The dialect: a quote opens only at the start of a field, and inside it a doubled quote is a quote.
 _OPEN_QUOTED = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{_OPEN_QUOTED}"?)?+[^,\n]*+'
-_ENDS_IN_QUOTES = rf"\A(?:{_FIELD}[,\n])*+{_OPEN_QUOTED}\z"
+_ENDS_IN_QUOTES = rf"\A(?:{_FIELD},)*+{_OPEN_QUOTED}\z"
 _FIRST_RECORD = rf"\A(?:\p{{IsWhite_Space}}*\n)?((?:{_FIELD},)*+{_FIELD})"
 
 
@@ -40,48 +40,57 @@ def read_csv_blocks(
     return blocks.unionByName(_cut_between_records(lines_of_large_files))
 
 
-def _cut_between_records(lines: DataFrame) -> DataFrame:
-    """Cut files into pieces at any line end, then rejoin the pieces wherever a cut fell inside quotes."""
-    position = F.struct("_metadata.file_block_start", F.floor(F.col("line_no") / LINES_PER_PIECE).alias("piece"))
-    pieces = materialize(
-        lines.withColumn("line_no", F.monotonically_increasing_id())
-        .groupBy(F.col("_metadata.file_path").alias("path"), "file_name", position.alias("position"))
-        .agg(joined_in_order("line_no", "value").alias("text"))
-    )
-    placed = pieces.join(materialize(_block_numbers(pieces)), ["path", "position"])
+def _cut_between_records(text: DataFrame) -> DataFrame:
+    """Cut files into pieces at any line end, then rejoin the pieces wherever a cut fell inside quotes.
 
-    def blocks(chosen: DataFrame, *kept: str) -> DataFrame:
-        text = joined_in_order("position", "text").alias("text")
-        return chosen.groupBy("path", "file_name", "block", *kept).agg(text)
+    A task cannot know whether a line starts inside quotes, so it notes for both cases whether the line
+    ends inside them. The line then keeps the state, flips it or fixes it.
+    """
+    line = F.col("value")
+    has_quote = line.contains('"')
+    piece = F.struct("_metadata.file_block_start", F.floor(F.col("line_no") / LINES_PER_PIECE).alias("number"))
+    lines = materialize(
+        text.withColumn("line_no", F.monotonically_increasing_id()).select(
+            F.col("_metadata.file_path").alias("path"),
+            "file_name",
+            piece.alias("piece"),
+            "line_no",
+            line.alias("line"),
+            is_blank(line).alias("blank"),
+            (has_quote & line.rlike(_ENDS_IN_QUOTES)).alias("from_outside"),
+            (~has_quote | F.concat(F.lit('"'), line).rlike(_ENDS_IN_QUOTES)).alias("from_inside"),
+        )
+    )
+    placed = lines.join(materialize(_block_numbers(lines)), ["path", "piece"])
+    block_text = joined_in_order("line", "piece.file_block_start", "line_no")
 
-    first = materialize(blocks(placed.where(F.col("block") <= 1)))
-    header = F.regexp_extract("text", _FIRST_RECORD, 1).alias("header")
-    headers = first.where(F.col("block") == 1).select("path", header)
-    later = blocks(placed.where(F.col("block") > 1).join(materialize(headers), "path"), "header")
-    headed = later.select("file_name", F.concat_ws("\n", "header", "text").alias("text"))
-    return headed.unionByName(first.select("file_name", "text"))
+    header = F.regexp_extract(block_text, _FIRST_RECORD, 1).alias("header")
+    headers = materialize(placed.where(F.col("block") == 1).groupBy("path").agg(header))
+    headed = F.concat_ws("\n", F.when(F.col("block") > 1, F.col("header")), block_text).alias("text")
+    blocks = placed.join(headers, "path", "left").groupBy("path", "file_name", "block", "header")
+    return blocks.agg(headed).select("file_name", "text")
 
 
-def _block_numbers(pieces: DataFrame) -> DataFrame:
+def _block_numbers(lines: DataFrame) -> DataFrame:
     """The `block` of each piece: a new one begins with each non-blank piece that starts outside quotes.
 
-    A task cannot know whether its piece starts inside quotes, so it works out how the piece ends in
-    both cases. The piece then keeps the state, flips it or fixes it. The state after many pieces is
-    the last fixed one, flipped as often as it was flipped since, which takes only their flags.
+    The state after many lines is the last fixed one, flipped as often as it was flipped since. That
+    rule is applied to the lines of each piece, and then to the pieces of each file.
     """
-    from_outside, from_inside, flipped = F.col("from_outside"), F.col("from_inside"), F.col("flipped")
-    in_file = Window.partitionBy("path").orderBy("position")
-    fixed = F.last(F.when(from_outside == from_inside, from_outside != flipped), ignorenulls=True).over(in_file)
+    outside, inside = F.col("from_outside"), F.col("from_inside")
+    pieces = lines.groupBy("path", "piece").agg(
+        F.max(F.when(outside == inside, F.struct("line_no", outside.alias("state")))).alias("fixed"),
+        F.collect_list(F.when(outside & ~inside, F.col("line_no"))).alias("flips"),
+        F.bool_and("blank").alias("blank"),
+    )
+    in_file = Window.partitionBy("path").orderBy("piece")
+    flips_since = F.filter("flips", lambda line_no: line_no > F.coalesce("fixed.line_no", F.lit(-1)))
+    fixed_end = F.col("fixed.state") != F.col("odd_flips")
+    fixed = F.last(fixed_end != F.col("flipped"), ignorenulls=True).over(in_file)
     return (
-        pieces.select(
-            "path",
-            "position",
-            is_blank("text").alias("blank"),
-            F.col("text").rlike(_ENDS_IN_QUOTES).alias("from_outside"),
-            F.concat(F.lit('"'), "text").rlike(_ENDS_IN_QUOTES).alias("from_inside"),
-        )
-        .withColumn("flipped", F.count_if(from_outside & ~from_inside).over(in_file) % 2 == 1)
-        .withColumn("ends_inside", F.coalesce(fixed, F.lit(False)) != flipped)
+        pieces.withColumn("odd_flips", F.size(flips_since) % 2 == 1)
+        .withColumn("flipped", F.count_if("odd_flips").over(in_file) % 2 == 1)
+        .withColumn("ends_inside", F.coalesce(fixed, F.lit(False)) != F.col("flipped"))
         .withColumn("begins_block", ~F.lag("ends_inside", 1, False).over(in_file) & ~F.col("blank"))
-        .select("path", "position", F.count_if("begins_block").over(in_file).alias("block"))
+        .select("path", "piece", F.count_if("begins_block").over(in_file).alias("block"))
     )
