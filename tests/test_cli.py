@@ -1,10 +1,12 @@
-"""The command line from end to end, on three made-up companies."""
+"""The command line from end to end, on made-up companies."""
 
 import json
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
 
+from tests.helpers import update, write_tables
 from trefoil import cli
 
 DELIVERY = "ticker,name,industry,total_score\nsol,Solaris Farms,Energy,1500\nqry,Quarry Works,Mining,700\n"
@@ -49,6 +51,29 @@ def test_ingesting_under_own_rules(run, tmp_path, capsys):
     assert (tmp_path / "snapshots" / "as_of_date=2026-06-02" / "_SUCCESS").exists()
 
 
+@pytest.mark.parametrize("content, options", [("{row}", []), ("[\n{row}\n]", ["--arrays"])])
+def test_models_can_be_built_on_the_export_of_another_system(run, tmp_path, content, options):
+    row = '{"ticker": "SOL", "industry": NaN, "total_score_normalized": 96.15, "last_processing_date": "NaT"}'
+    (tmp_path / "export.json").write_text(content.format(row=row))
+    target = ("--target", tmp_path / "lake", "--prefix", "exported")
+    assert run("load", "--source", tmp_path / "export.json", "--table", "ratings", *target, *options) == 0
+    assert run("build-models", *target) == 0
+    assert stored(tmp_path / "lake" / "marts" / "industries", "avg_esg_score") == [96.15]
+
+
+def test_commands_that_follow_the_feed(run, tmp_path):
+    tables = write_tables(tmp_path / "tables", rating_updates=[update(1, "sol", "2026-06-05", 1500.0)])
+    (tmp_path / "feed").mkdir()
+    feed = shutil.copy(f"{tables}/rating_updates.parquet", tmp_path / "feed")
+
+    assert run("merge", "--updates", feed, "--target", tmp_path, "--start-from", f"{tables}/ratings.parquet") == 0
+    assert stored(tmp_path / "current_ratings" / "version=2", "action") == ["inserted"]
+    assert run("backfill", "--updates", feed, "--target", tmp_path / "month_ends") == 0
+    assert (tmp_path / "month_ends" / "as_of_date=2026-06-30" / "_SUCCESS").exists()
+    assert run("follow-updates", "latest-ratings", "--source", tmp_path / "feed", "--target", tmp_path / "live") == 0
+    assert stored(tmp_path / "live" / "latest_ratings", "ticker") == ["SOL"]
+
+
 def test_running_a_named_query(run, awkward_dir, tmp_path):
     assert run("query", "models.unique_failures", "--tables", awkward_dir, "--output", tmp_path / "out") == 0
     assert "HOT" in stored(tmp_path / "out", "ticker")

@@ -72,7 +72,7 @@ def test_cells_have_settled(spark, filled_dir):
 
 
 def test_rare_embeddings_that_the_sample_missed_get_their_own_cells(spark, monkeypatch):
-    monkeypatch.setattr("trefoil.learning.kmeans.MAX_SAMPLE_ROWS", 3)
+    monkeypatch.setattr("trefoil.operators.kmeans.MAX_SAMPLE_ROWS", 3)
     vectors = [[0.1, 0.7]] * 300 + [[0.1, 0.8], [0.9, 0.7]]
     chunks = frame(spark, [{"chunk_id": key, "embedding": vector} for key, vector in enumerate(vectors)], STORED_CHUNKS)
     members = segments.vector_cells(chunks, dimensions=2).members

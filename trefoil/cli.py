@@ -27,7 +27,7 @@ from trefoil.retrieval.generators import configured_generator
 from trefoil.retrieval.index import SearchIndex
 from trefoil.rules import DEFAULT_RULES, ScoringRules
 from trefoil.session import build_session
-from trefoil.sources.extracts import read_ratings_json
+from trefoil.sources.extracts import read_json_arrays, read_ratings_json
 from trefoil.sources.scratch import scratch_scope
 from trefoil.sources.warehouse import Relation, Warehouse
 from trefoil.streaming import ratings as rating_streams
@@ -59,9 +59,15 @@ def run_refresh(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def run_load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Replace a raw table with a folder of newline-delimited JSON from another system."""
-    load = loads.load_detected if args.detect_schema else loads.load_replace
-    load(Warehouse(spark, args.target, args.prefix), args.source, Relation("raw", args.table))
+    """Replace a raw table with a folder of JSON from another system. Load `ratings` to feed the models."""
+    warehouse, table = Warehouse(spark, args.target, args.prefix), Relation("raw", args.table)
+    schema = schemas.ENRICHED_RATINGS if table == models.SOURCE else schemas.PLAIN_EXTRACT
+    if args.detect_schema:
+        loads.load_detected(warehouse, args.source, table)
+    elif args.arrays:
+        warehouse.materialize_table(read_json_arrays(spark, args.source, schema), table)
+    else:
+        loads.load_replace(warehouse, args.source, table, schema)
 
 
 def run_build_models(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -163,7 +169,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     load = command("load", run_load, "source", "target")
     load.add_argument("--table", default=loads.LOADED_EXTRACT.name)
-    load.add_argument("--detect-schema", action="store_true")
+    layout = load.add_mutually_exclusive_group()
+    layout.add_argument("--detect-schema", action="store_true", help="take columns and types from the lines")
+    layout.add_argument("--arrays", action="store_true", help="each file is one JSON array, not one object per line")
     build = command("build-models", run_build_models, "target")
     check = command("check", run_check, "target")
     for options in (refresh, load, build, check):

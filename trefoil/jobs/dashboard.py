@@ -42,8 +42,8 @@ def build_page(spark: SparkSession, extract: str, selections: DataFrame, chosen:
 
 def publish_page(page: Page, target: str) -> Page:
     """Store each part of a page in its own table under `target`, and return the stored parts."""
-    tables = {name: VersionedTable(part.sparkSession, f"{target}/{name}") for name, part in page._asdict().items()}
-    return Page(*(table.publish(part).rows for table, part in zip(tables.values(), page)))
+    parts = page._asdict().items()
+    return Page(*(VersionedTable(part.sparkSession, f"{target}/{name}").publish(part).rows for name, part in parts))
 
 
 def build_kpi_cube(warehouse: Warehouse, ratings: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from trefoil.functions.scores import band_floor
 from trefoil.learning.evaluation import Predictions, publish_predictions, ranking_quality, stored_copy
-from trefoil.operators.history import scored_history, with_neighbours
+from trefoil.operators.history import scored_history
+from trefoil.operators.timelines import with_neighbours
 from trefoil.sources.scratch import materialize, scratch_scope
 
 # What is known when an update is published. Each signal is bounded, so a mistyped score has no leverage.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from trefoil.learning.evaluation import Predictions, is_held_out, publish_predictions
@@ -12,6 +12,8 @@ from trefoil.rules import PILLARS, SCORE_BOUNDS
 from trefoil.sources.scratch import materialize, scratch_scope
 from trefoil.sources.versions import Version, VersionedTable
 
+INPUTS = ("social", "governance")
+
 # An industry's own level counts half when it has this many training rows, and more with more.
 HALF_WEIGHT_ROWS = 5
 
@@ -39,25 +41,28 @@ def with_expected_score(rows: DataFrame, model: Version) -> DataFrame:
 
 
 def _fit(training: DataFrame, table: VersionedTable) -> None:
-    """Store the slopes that hold within industries, and each industry's level around the general line."""
-    industries = materialize(
-        training.groupBy("industry").agg(
-            F.count("*").alias("rows"),
-            *(F.avg(_clamped(pillar)).alias(pillar) for pillar in PILLARS),
-            *(F.covar_pop(_clamped(a), _clamped(b)).alias(f"{a}_{b}") for a in PILLARS[1:] for b in PILLARS),
-        )
-    )
-    pooled = industries.selectExpr(*(f"sum({name} * rows) / sum(rows)" for name in industries.columns[2:])).first()
-    line = dict.fromkeys(("intercept", "social", "governance"))
-    if pooled[0] is not None:
-        means, covariances = np.array(pooled[:3]), np.reshape(pooled[3:], (2, 3))
-        slopes = np.linalg.lstsq(covariances[:, 1:], covariances[:, 0], rcond=1e-9)[0]
-        line = dict(zip(line, map(float, (means[0] - slopes @ means[1:], *slopes))))
+    """Store the general line, and each industry's level around it."""
+    moments = {pillar: F.avg(_clamped(pillar)) for pillar in PILLARS}
+    moments |= {f"{a}_{b}": F.covar_pop(_clamped(a), _clamped(b)) for a in INPUTS for b in PILLARS}
+    named = (moment.alias(name) for name, moment in moments.items())
+    industries = materialize(training.groupBy("industry").agg(F.count("*").alias("rows"), *named))
+    line = _general_line(industries.selectExpr(*(f"sum({name} * rows) / sum(rows) {name}" for name in moments)).first())
+
     residual = F.col("environment") - _linear(line, F.col("social"), F.col("governance"))
     level = residual * F.col("rows") / (F.col("rows") + HALF_WEIGHT_ROWS)
     table.publish(industries.select("industry", level.alias("level")), **line)
 
 
+def _general_line(pooled: Row) -> dict[str, float | None]:
+    """The line through the overall means with the slopes that hold within industries; None without rows."""
+    if pooled["environment"] is None:
+        return dict.fromkeys(("intercept", *INPUTS))
+    between_inputs = [[pooled[f"{a}_{b}"] for b in INPUTS] for a in INPUTS]
+    with_target = [pooled[f"{a}_environment"] for a in INPUTS]
+    slopes = dict(zip(INPUTS, np.linalg.lstsq(between_inputs, with_target, rcond=1e-9)[0].tolist()))
+    return {"intercept": pooled["environment"] - sum(slopes[name] * pooled[name] for name in INPUTS), **slopes}
+
+
 def _clamped(pillar: str) -> Column:
     low, high = SCORE_BOUNDS[pillar]
     return F.expr(f"least(greatest({pillar}_score, {low}), {high})")

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trefoil.learning import kmeans
+from trefoil.operators import kmeans
 from trefoil.retrieval.encoders import DIMENSIONS
 from trefoil.retrieval.search import has_usable_embedding
 from trefoil.rules import PILLARS

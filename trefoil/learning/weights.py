@@ -17,7 +17,9 @@ def pillar_weights(cleaned: DataFrame, min_rows: int = 30, rules: ScoringRules =
     """Least-squares weights, without intercept, and the `rmse`; all null where the fit is not unique.
 
     Only rows with all four raw scores in range are used. One aggregation gives each industry's sums
-    of products, and Gaussian elimination on those columns solves its three normal equations.
+    of products, and Gaussian elimination on those columns solves its three normal equations. Column
+    `m<i><j>` is the sum of term i times term j; terms 0 to 2 are the pillars and term 3 is the target.
+    What is left of `m33` after the elimination is the sum of squared errors.
     """
     in_range = " AND ".join(f"{name}_score BETWEEN {low} AND {high}" for name, (low, high) in rules.bounds.items())
     # Fitting what the plain sum leaves over keeps the numbers small, and a plain sum exact.

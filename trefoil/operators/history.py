@@ -1,8 +1,7 @@
 """Each company's ratings over time. Every function takes the rows of `score_updates`.
 
-One ticker may hold much of the feed, so no window here spans all updates of a ticker. Either the
-updates are first reduced to one row per day or month, or they are cut into *slices* of a quarter of
-an hour: a slice is worked on alone, and only its first and last row meet those of the other slices.
+No window here spans all updates of a ticker, which may hold much of the feed. Either the updates are
+first reduced to one row per day or month, or the work is done in slices by `timelines`.
 """
 
 from __future__ import annotations
@@ -10,37 +9,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trefoil.functions.dates import utc_day, utc_month
 from trefoil.functions.numbers import rounded_mean_from_sum, rounded_mean_score, score_difference, sum_hundredths
+from trefoil.functions.text import ticker_mentions
 from trefoil.operators.ranking import raw_score_counts, with_industry_average, with_industry_rank
 from trefoil.operators.relational import attach, last_per_key
+from trefoil.operators.timelines import periods_of, with_neighbours, with_update_in_force
 from trefoil.operators.updates import UPDATE_ORDER, distinct_updates
 from trefoil.schemas import SCORE
 from trefoil.sources.scratch import materialize
 
-SLICE_SECONDS = 900
-
-
-def with_neighbours(updates: DataFrame, *columns: str) -> DataFrame:
-    """Add the structs `previous` and `next` with `columns` of the ticker's adjacent updates, or null."""
-    this = F.struct(*columns)
-    in_slice = Window.partitionBy("ticker", "slice").orderBy(*UPDATE_ORDER)
-    across = _among_edges(F.col("previous").isNull() | F.col("next").isNull()).orderBy(*UPDATE_ORDER)
-    return (
-        _sliced(updates)
-        .withColumns({"previous": F.lag(this).over(in_slice), "next": F.lead(this).over(in_slice)})
-        .withColumns(
-            {
-                "previous": F.coalesce("previous", F.lag(this).over(across)),
-                "next": F.coalesce("next", F.lead(this).over(across)),
-            }
-        )
-        .drop("slice")
-    )
-
 
 def scored_history(updates: DataFrame) -> DataFrame:
     """Each scored update once: `update_id`, `ticker`, `published_at` and `score`."""
@@ -66,37 +47,7 @@ def score_changes(updates: DataFrame) -> DataFrame:
 
 def rating_periods(updates: DataFrame) -> DataFrame:
     """The longest runs of a ticker's updates with one industry and risk band, numbered and dated."""
-    runs = _runs_in_slices(distinct_updates(updates, "industry", "risk"))
-
-    # Only a slice's first run can continue an earlier period, and only its last can be continued.
-    first, run_no = F.col("run_no") == 1, F.col("run_no")
-    edges = Window.partitionBy("ticker", "lane").orderBy("slice", "run_no")
-    periods_begun = F.when(first, (~F.col("continues")).cast("int")).otherwise(run_no - 1)
-    pieces = Window.partitionBy("ticker", "lane", "period_no")
-    stitched = (
-        runs.withColumn("lane", F.when(~first & F.col("valid_to").isNotNull(), F.col("slice")))
-        .withColumns(
-            {
-                "continues": first & F.col("state").eqNullSafe(F.lag("state").over(edges)),
-                "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(edges)),
-            }
-        )
-        .withColumn("period_no", F.sum(periods_begun).over(edges))
-        .withColumns(
-            {
-                "update_count": F.sum("update_count").over(pieces),
-                "valid_to": F.max_by("valid_to", "slice").over(pieces),
-            }
-        )
-    )
-
-    # The inner runs of a slice count on from its first run.
-    period_no = F.max(F.when(first, F.col("period_no"))).over(Window.partitionBy("ticker", "slice")) + run_no - 1
-    return (
-        stitched.withColumn("period_no", period_no)
-        .where(~F.col("continues"))
-        .select("ticker", "period_no", "state.*", "valid_from", "valid_to", "update_count")
-    )
+    return periods_of(distinct_updates(updates, "industry", "risk"), "industry", "risk")
 
 
 def periods_as_of(periods: DataFrame, moment: datetime) -> DataFrame:
@@ -105,34 +56,13 @@ def periods_as_of(periods: DataFrame, moment: datetime) -> DataFrame:
     return periods.where((F.col("valid_from") <= moment) & still_open)
 
 
-def with_rating_in_force(events: DataFrame, moment: str, updates: DataFrame, *columns: str) -> DataFrame:
-    """An as-of join: add the id, time and `columns` of the ticker's last update up to each event's `moment`.
-
-    Events and updates are merged in time order, so no event is ever paired with several updates.
-    They meet within their slice; only each slice's last update is carried on to the later slices.
-    """
-    event = F.struct(*events.columns).alias("event")
-    rating = F.struct(*UPDATE_ORDER, *columns).alias("rating")
-    timeline = _sliced(
-        events.select("ticker", F.col(moment).alias("published_at"), event).unionByName(
-            distinct_updates(updates, *columns).select("ticker", "published_at", rating), allowMissingColumns=True
-        )
-    )
-    earlier_slices = Window.partitionBy("ticker").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        timeline.groupBy("ticker", "slice")
-        .agg(F.max("rating").alias("closing"), F.count("event").alias("events"))
-        .withColumn("carried", F.max("closing").over(earlier_slices))
-        .where(F.col("events") > 0)
-        .select("ticker", "slice", "carried")
-    )
-    in_slice = F.max("rating").over(Window.partitionBy("ticker", "slice").orderBy("published_at"))
-    return (
-        attach(timeline, carried, ["ticker", "slice"], "inner", match_nulls=True)
-        .withColumn("rating", F.coalesce(in_slice, "carried"))
-        .where(F.col("event").isNotNull())
-        .select("event.*", "rating.*")
-    )
+def ratings_when_asked(questions: DataFrame, updates: DataFrame) -> DataFrame:
+    """For each ticker that a question mentions: the update in force at its `asked_at`, if there was one."""
+    mentions = questions.select("question_id", "asked_at", F.explode(ticker_mentions("question")).alias("ticker"))
+    of_mentioned = attach(updates, mentions.select("ticker").distinct(), ["ticker"], "left_semi")
+    history = materialize(distinct_updates(of_mentioned, "score", "risk"))
+    of_rated = attach(mentions, history.select("ticker").distinct(), ["ticker"], "left_semi").select(*mentions.columns)
+    return with_update_in_force(of_rated, "asked_at", history, "score", "risk").dropna(subset=["update_id"])
 
 
 def rolling_scores(updates: DataFrame, days: int = 30) -> DataFrame:
@@ -221,27 +151,3 @@ def risk_migration(updates: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("moves"))
     )
     return moves.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_risk")))
-
-
-def _sliced(updates: DataFrame) -> DataFrame:
-    return updates.withColumn("slice", F.floor(F.unix_seconds("published_at") / SLICE_SECONDS))
-
-
-def _among_edges(is_edge: Column) -> WindowSpec:
-    """A window that gathers a ticker's edge rows, at most two per slice, and leaves the rest in their slices."""
-    return Window.partitionBy("ticker", F.when(~is_edge, F.col("slice")))
-
-
-def _runs_in_slices(updates: DataFrame) -> DataFrame:
-    """Runs of one `state` within each slice, numbered from 1. The last run has no `valid_to` yet."""
-    in_slice = Window.partitionBy("ticker", "slice")
-    in_order = in_slice.orderBy(*UPDATE_ORDER)
-    return (
-        _sliced(updates)
-        .withColumn("state", F.struct("industry", "risk"))
-        .withColumn("starts_run", ~F.col("state").eqNullSafe(F.lag("state").over(in_order)))
-        .withColumn("run_no", F.count_if("starts_run").over(in_order))
-        .groupBy("ticker", "slice", "run_no", "state")
-        .agg(F.min("published_at").alias("valid_from"), F.count("*").alias("update_count"))
-        .withColumn("valid_to", F.lead("valid_from").over(in_slice.orderBy("run_no")))
-    )

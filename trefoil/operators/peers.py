@@ -33,8 +33,8 @@ _FOUND = (
     "nearest array<struct<squared:double,ticker:string>>"
 )
 
-# Cuts run along slanted axes, because many companies share a score and no cut could part them.
-_SLANT = np.linalg.qr(np.sqrt([[2.0, 3.0, 5.0], [19.0, 7.0, 11.0], [13.0, 23.0, 17.0]]))[0]
+# An arbitrary rotation. Cuts run along its axes, since none along a pillar could part equal scores.
+_SLANT = np.linalg.qr(np.sqrt([[2.0, 3.0, 5.0], [19.0, 7.0, 11.0], [13.0, 23.0, 17.0]])).Q
 
 # A plane that halves a region (its axis and offset), and the cuts of the halves below and above it.
 # None is a region left whole. Plain tuples, because executors unpickle a broadcast without this package.

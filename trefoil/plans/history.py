@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from trefoil.functions.text import ticker_mentions
 from trefoil.jobs.history import Backfill, CurrentRatings, build_rating_periods
 from trefoil.operators import history, updates
 from trefoil.operators.enrich import score_ratings
@@ -57,10 +55,7 @@ def rating_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratings_when_asked(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each ticker of the feed that a chat question mentions: the rating in force when it was asked."""
-    questions = read_table(spark, data_dir, "chat_questions")
-    mentions = questions.select("question_id", "asked_at", F.explode(ticker_mentions("question")).alias("ticker"))
-    in_force = history.with_rating_in_force(mentions, "asked_at", inputs.updates(spark, data_dir), "score", "risk")
-    return in_force.dropna(subset=["update_id"])
+    return history.ratings_when_asked(read_table(spark, data_dir, "chat_questions"), inputs.updates(spark, data_dir))
 
 
 def rolling_scores(spark: SparkSession, data_dir: str) -> DataFrame:

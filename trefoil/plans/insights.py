@@ -57,7 +57,7 @@ def clipped_industry_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_pillar_peers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's five most similar peers within its industry. The search happens to be exact."""
+    """Each company's five most similar peers within its industry, found exactly without comparing all pairs."""
     return pillar_peers(inputs.scored(spark, data_dir))
 
 

@@ -56,10 +56,13 @@ def json_object(line: Column, shape: StructType | MapType) -> Column:
     line = F.when(line.contains("NaN"), F.regexp_replace(line, _UP_TO_BARE_NAN, "$1null")).otherwise(line)
     schema = StructType().add("objects", ArrayType(shape)).add("closed", "boolean").add("broken", "string")
     envelope = F.from_json(F.concat(F.lit('{"objects":['), line, F.lit('],"closed":true}')), schema, _STRICT)
-    whole = F.filter(
-        F.array(envelope), lambda it: it["closed"] & it["broken"].isNull() & (F.size(it["objects"]) == 1)
-    )
-    return F.get(F.get(whole, 0)["objects"], 0)
+
+    def sole_object(parsed: Column) -> Column:
+        whole = parsed["closed"] & parsed["broken"].isNull() & (F.size(parsed["objects"]) == 1)
+        return F.when(whole, F.get(parsed["objects"], 0))
+
+    # Passing the envelope through a one-element array names it, so the line is parsed only once.
+    return F.get(F.transform(F.array(envelope), sole_object), 0)
 
 
 def typed_value(text: Column, kind: DataType) -> Column:

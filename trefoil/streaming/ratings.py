@@ -11,8 +11,8 @@ from trefoil.functions.dates import utc_day, utc_month
 from trefoil.functions.numbers import mean_score, rounded_mean_score
 from trefoil.functions.scores import band_floor, risk_band
 from trefoil.operators.enrich import score_ratings, with_pillar_extremes
-from trefoil.operators.history import with_neighbours
 from trefoil.operators.relational import attach, union_all
+from trefoil.operators.timelines import with_neighbours
 from trefoil.operators.updates import UPDATE_ORDER, latest_updates, score_updates
 from trefoil.rules import DEFAULT_RULES, LOW_RISK, ScoringRules
 from trefoil.schemas import NORMALIZED_COLUMNS, RISK, SCORE
