@@ -43,11 +43,12 @@ def test_from_a_delivery_to_marts_dashboard_and_answers(run, tmp_path):
 
 
 def test_ingesting_under_own_rules(run, tmp_path, capsys):
-    (tmp_path / "ratings.csv").write_text(DELIVERY)
+    (tmp_path / "ratings.csv").write_text(DELIVERY + "too,many,fields,900,here\n")
     (tmp_path / "rules.json").write_text('{"risk_floors": [10, 5, 1]}')
     options = ("--run-time", "2026-06-02T06:00", "--rules", tmp_path / "rules.json")
     assert run("ingest", "--source", tmp_path / "ratings.csv", "--target", tmp_path, *options) == 0
-    assert json.loads(capsys.readouterr().out)["low_risk_count"] == 2
+    summary = json.loads(capsys.readouterr().out)
+    assert (summary["row_count"], summary["low_risk_count"], summary["rejected_count"]) == (2, 2, 1)
     assert (tmp_path / "snapshots" / "as_of_date=2026-06-02" / "_SUCCESS").exists()
 
 

@@ -79,6 +79,12 @@ def test_rare_embeddings_that_the_sample_missed_get_their_own_cells(spark, monke
     assert tuples(members, "cell", "distance") == {(1, 0.0): 300, (2, 0.0): 1, (3, 0.0): 1}
 
 
+def test_embeddings_that_differ_by_rounding_only_share_a_cell(spark):
+    vectors = [[1.0, 1e-12], [1.0, 2e-12]]
+    chunks = frame(spark, [{"chunk_id": key, "embedding": vector} for key, vector in enumerate(vectors)], STORED_CHUNKS)
+    assert tuples(segments.vector_cells(chunks, dimensions=2).members, "cell") == {(1,): 2}
+
+
 def test_weights_equal_least_squares(spark, filled_dir):
     rated = brute_force.scored_ratings(filled_dir)
     for measure, bounds in SCORE_BOUNDS.items():

@@ -48,6 +48,7 @@ STATEMENTS = {
     models.rating_freshness: models_sql.RATING_FRESHNESS_SQL,
     dashboard.dashboard_page: dashboard_sql.DASHBOARD_PANELS_SQL,
     dashboard.facet_values: dashboard_sql.FACET_VALUES_SQL,
+    dashboard.filter_ratings: dashboard_sql.LOW_RISK_RATINGS_SQL,
     dashboard.dashboard_kpis: dashboard_sql.DASHBOARD_KPIS_SQL,
     dashboard.portfolio_kpis: dashboard_sql.PORTFOLIO_KPIS_SQL,
     dashboard.dashboard_cube: dashboard_sql.DASHBOARD_CUBE_SQL,

@@ -38,12 +38,13 @@ def ingest(
     which is also logged and stored under `reports/`.
     """
     if isinstance(source, DataFrame):
-        raw = normalize_headers(source)
+        raw, rejected_count = normalize_headers(source), 0
     else:
-        raw = read_ratings_csv(spark, source, f"{target}/landing/{run.as_of_date}").accepted
+        landing = read_ratings_csv(spark, source, f"{target}/landing/{run.as_of_date}")
+        raw, rejected_count = landing.accepted, landing.rejected.count()
     write_snapshot(enrich_ratings(raw, run, rules), snapshot_root(target), run.as_of_date)
 
-    summary = summarize(score_ratings(raw, rules))
+    summary = {"rejected_count": rejected_count, **summarize(score_ratings(raw, rules))}
     files.write_note(spark, report_path(target, run, "ingest"), summary)
     logger.info("ingested %s: %s", run.as_of_date, summary)
     return summary

@@ -8,11 +8,14 @@ from trefoil.jobs.dashboard import build_kpi_cube, build_page, publish_page
 from trefoil.operators import dashboard
 from trefoil.operators.dashboard import EVERYTHING, Selection
 from trefoil.plans import inputs
+from trefoil.rules import LOW_RISK
 from trefoil.sources.extracts import publish_extract
 from trefoil.sources.scratch import new_folder
 from trefoil.sources.tables import read_table
 from trefoil.sources.warehouse import Warehouse
 
+LOW_RISK_SCREEN = Selection(risk=LOW_RISK)
+
 
 def dashboard_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every summary panel of every saved selection, computed from one published extract."""
@@ -26,6 +29,11 @@ def facet_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.facet_values(inputs.scored(spark, data_dir))
 
 
+def filter_ratings(spark: SparkSession, data_dir: str, selection: Selection = LOW_RISK_SCREEN) -> DataFrame:
+    """The enriched ratings that pass a selection, by default the low-risk screen. Ranks stay those among all."""
+    return dashboard.filter_ratings(inputs.enriched(spark, data_dir), selection)
+
+
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies, mean score, low-risk companies and industries covered, per selection."""
     return dashboard.selection_kpis(_selected_cells(spark, data_dir))

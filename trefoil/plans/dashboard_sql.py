@@ -1,6 +1,6 @@
 """What the queries in `dashboard` return, as DuckDB SQL."""
 
-from trefoil.plans.inputs_sql import SCORED, percent
+from trefoil.plans.inputs_sql import ENRICHED, SCORED, percent
 
 # Each selection beside the ratings that it keeps, or beside one row of nulls (`kept` too) if none.
 _SELECTED = f"""(
@@ -20,6 +20,8 @@ SELECT facet, value,
 FROM present WHERE value IS NOT NULL
 """
 
+LOW_RISK_RATINGS_SQL = f"SELECT * FROM {ENRICHED} WHERE total_score_normalized >= 75"
+
 DASHBOARD_KPIS_SQL = f"""
 SELECT selection_id, count(kept) AS company_count, sum(cents) / (100 * count(cents)) AS avg_score,
     printf('%.1f/100', round(sum(cents) / (10 * count(cents)))::BIGINT / 10) AS avg_score_text,

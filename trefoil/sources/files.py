@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
-_OWN_OUTPUT = "{part-*,status=*,_SUCCESS,_temporary,.spark-staging-*,.*.crc}"
+_OWN_OUTPUT = "{part-*,status=*,_*,.spark-staging-*,.*.crc}"
 
 
 class IncompleteDataset(FileNotFoundError):
