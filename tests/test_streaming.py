@@ -1,6 +1,7 @@
 """Streams in several batches, with stops and replays, must end where one batch over all input ends."""
 
 import os
+import shutil
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -9,13 +10,14 @@ from pyspark.errors import StreamingQueryException
 
 from tests.helpers import assert_same_rows, frame, raw_total, records, run_sql, tuples, update
 from trefoil.plans import streams_sql
+from trefoil.rules import ScoringRules
 from trefoil.schemas import RATING_UPDATES
 from trefoil.sources.scratch import shared_folder
 from trefoil.sources.tables import read_table, stream_table
 from trefoil.streaming import ratings
 from trefoil.streaming.arrivals import CsvArrivals
 from trefoil.streaming.chat import ChatAnswers
-from trefoil.streaming.sinks import UpsertTable
+from trefoil.streaming.sinks import BatchLog, UpsertTable
 
 FINAL_TABLES = {
     ratings.ScoredUpdates: streams_sql.SCORED_UPDATES_SQL,
@@ -96,6 +98,31 @@ def test_folding_changes_into_a_full_copy_keeps_the_rows(spark, tmp_path):
     assert len(table.superseded()) == 5
 
 
+def test_a_half_written_batch_is_not_read(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), "id long")
+    for batch_no in (9, 10):
+        log.write(spark.range(1), batch_no)
+    (tmp_path / "batch=11").mkdir()
+    shutil.copy(max(tmp_path.glob("batch=10/part-*")), tmp_path / "batch=11")
+    assert set(tuples(log.read())) == {(0, 9), (0, 10)}
+
+
+def test_a_running_stream_picks_up_later_files(spark, tmp_path):
+    (tmp_path / "feed").mkdir()
+    job = ratings.LatestRatings(spark, f"{tmp_path}/out", ScoringRules(risk_floors=(90, 50, 25)))
+    query = job.start(spark.readStream.schema(RATING_UPDATES).parquet(f"{tmp_path}/feed"), interval="1 second")
+    try:
+        for number, (score, risk) in enumerate([(80, "Medium Risk"), (95, "Low Risk")], 1):
+            arrival = frame(spark, [update(number, "a", f"2026-06-0{number}", raw_total(score))], RATING_UPDATES)
+            arrival.write.parquet(f"{tmp_path}/feed", mode="append")
+            # Twice, since a look for new files that began before the write may end the first wait.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert set(tuples(job.result(), "update_id", "risk")) == {(number, risk)}
+    finally:
+        query.stop()
+
+
 def test_each_arriving_file_is_loaded_once(spark, tmp_path):
     source = tmp_path / "in"
     source.mkdir()

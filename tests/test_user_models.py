@@ -2,6 +2,7 @@
 
 import io
 import json
+import time
 import urllib.request
 
 import numpy as np
@@ -12,6 +13,7 @@ from tests import brute_force
 from tests.helpers import read_records, records
 from trefoil.plans import retrieval
 from trefoil.retrieval import generators
+from trefoil.retrieval.answers import generate_answers
 from trefoil.retrieval.encoders import ENCODER_SETTING, SentenceEncoder
 
 VOCABULARY = ["[UNK]", "[CLS]", "[SEP]", "low", "risk", "Tech"]
@@ -89,6 +91,19 @@ def test_a_chat_model_is_asked_at_temperature_zero(monkeypatch):
     assert [(json.loads(call.data), call.get_header("Authorization")) for call in calls] == [(sent, "Bearer made-up")]
 
 
+def test_answers_stay_with_their_questions_when_calls_overlap(spark):
+    def echo(request):
+        number = int(request.question)
+        time.sleep(number % 3 / 100)
+        return None if number == 7 else request.question
+
+    numbers = spark.range(0, 20, numPartitions=1)
+    prompts = numbers.selectExpr("string(id) AS question", "'' AS context", "'' AS prompt", "1 AS hit_count")
+    rows = records(generate_answers(prompts, echo, threads=4))
+    assert [row["answer"] for row in rows] == [None if number == 7 else str(number) for number in range(20)]
+    assert [row["error"].split(":")[0] for row in rows if row["failed"]] == ["TypeError"]
+
+
 def test_an_unreachable_model_fails_each_question_and_not_the_job(spark, awkward_dir, configure):
     configure({generators.ENDPOINT_SETTING: "nowhere://model", generators.MODEL_SETTING: "small"})
     rows = records(retrieval.answer_with_language_model(spark, awkward_dir))
