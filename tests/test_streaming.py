@@ -98,6 +98,15 @@ def test_folding_changes_into_a_full_copy_keeps_the_rows(spark, tmp_path):
     assert len(table.superseded()) == 5
 
 
+def test_an_older_row_that_arrives_after_a_fold_does_not_win(spark, tmp_path):
+    schema = "key string, revision long"
+    table = UpsertTable(spark, str(tmp_path), schema, ["key"], newest_by=["revision"], batches_between_folds=2)
+    for batch_no, rows in enumerate([[("a", 5)], [("b", 1)], [("a", 2), ("b", 3)]]):
+        table.upsert(spark.createDataFrame(rows, schema), batch_no)
+    assert (tmp_path / "copies" / "batch=1").is_dir()
+    assert tuples(table.read()) == Counter([("a", 5), ("b", 3)])
+
+
 def test_a_half_written_batch_is_not_read(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), "id long")
     for batch_no in (9, 10):
