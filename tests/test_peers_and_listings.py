@@ -6,8 +6,8 @@ import numpy as np
 from tests import brute_force
 from tests.helpers import ratings, raw_total, records, tuples, write_tables
 from trefoil.operators.benchmarks import clipped_industry_means
+from trefoil.operators.components import connect
 from trefoil.operators.enrich import score_ratings
-from trefoil.operators.listings import connect
 from trefoil.operators.peers import pillar_peers
 from trefoil.plans import inputs, insights
 from trefoil.rules import PILLARS

@@ -2,21 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trefoil.functions.text import clean_ticker, has_text, is_blank, strip_text
+from trefoil.operators.components import connect
 from trefoil.operators.relational import attach
-from trefoil.sources.scratch import materialize
-from trefoil.vectors import rebatch
 
 IDENTIFIERS = ("cik", "weburl")
-LINKS_PER_BLOCK = 1_000_000
 
 
 def link_listings(raw_ratings: DataFrame) -> DataFrame:
@@ -42,60 +35,3 @@ def link_listings(raw_ratings: DataFrame) -> DataFrame:
     tickers = attach(rows.select("ticker").distinct(), members, ["ticker"])
     named = tickers.withColumn("issuer", F.coalesce("issuer", "ticker"))
     return attach(named, sizes, ["issuer"]).selectExpr("ticker", "issuer", "coalesce(listings, 1) AS listing_count")
-
-
-def connect(links: DataFrame, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:
-    """Rewire links from a `ticker` to a smaller `parent` until each leads to the smallest connected ticker.
-
-    This alternates the two star steps of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014), which about halve every chain in a pass. Between passes, each task also shortens
-    the chains that lie within one block of its own links.
-    """
-
-    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for gathered in rebatch(batches, links_per_block):
-            for start in range(0, len(gathered), links_per_block):
-                yield _shorten_chains(gathered.slice(start, links_per_block))
-
-    while True:
-        links = materialize(links.mapInArrow(shorten, "ticker string, parent string").distinct())
-        if _only_stars(links):
-            return links
-        links = _join_parents(materialize(_skip_parents(links)))
-
-
-def _lowest_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("ticker").agg(F.min("parent").alias("lowest"))
-
-
-def _skip_parents(links: DataFrame) -> DataFrame:
-    """Point each link at its parent's lowest parent, if there is one."""
-    grandparents = _lowest_parents(links).withColumnRenamed("ticker", "parent")
-    return attach(links, grandparents, ["parent"]).selectExpr("ticker", "coalesce(lowest, parent) AS parent")
-
-
-def _join_parents(links: DataFrame) -> DataFrame:
-    """Leave each ticker its lowest parent, and link its other parents to that one."""
-    with_lowest = attach(links, _lowest_parents(links), ["ticker"])
-    return with_lowest.selectExpr("if(parent = lowest, ticker, parent) AS ticker", "lowest AS parent")
-
-
-def _only_stars(links: DataFrame) -> bool:
-    """Whether every ticker with a parent takes part in that one link only."""
-    ends = links.select(F.posexplode(F.array("ticker", "parent")).alias("side", "node"))
-    nodes = ends.groupBy("node").agg(F.min("side").alias("side"), F.count("*").alias("links"))
-    return nodes.where((F.col("side") == 0) & (F.col("links") > 1)).isEmpty()
-
-
-def _shorten_chains(links: pa.Table) -> pa.RecordBatch:
-    """Equivalent links in which each ticker points at the smallest one it reaches within this block."""
-    ends = pa.chunked_array(links["ticker"].chunks + links["parent"].chunks)
-    names = pc.unique(ends).sort()
-    pairs = pc.index_in(ends, names).to_numpy().reshape(2, -1)
-    roots = np.arange(len(names))
-    while (roots[pairs[0]] != roots[pairs[1]]).any():
-        np.minimum.at(roots, roots[pairs].max(axis=0), roots[pairs].min(axis=0))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    linked = np.flatnonzero(roots != np.arange(len(names)))
-    return pa.record_batch({"ticker": names.take(linked), "parent": names.take(roots[linked])})
