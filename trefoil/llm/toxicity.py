@@ -4,6 +4,9 @@
 `tagger_from_labels` first marks the words that set the toxic documents apart. A word's features are itself,
 its pair with the word before, its first three to eight bytes and its last four, so the tagger needs no word
 list and no language, and recognises inflections that it has not seen.
+
+A document's marginals give the chances that none, one, two or more of its words are toxic. Its score weighs
+these by how often such documents were labelled toxic, since one stray word need not make a text so.
 """
 
 from __future__ import annotations
@@ -34,6 +37,7 @@ from trefoil.llm.words import (
 from trefoil.operators.relational import top_rows, union_all
 from trefoil.sources.scratch import materialize
 from trefoil.sources.tables import spread
+from trefoil.vectors import occurrence_numbers
 
 THRESHOLD = 0.7
 # The bounds of training: labelled documents of each class, features, and distinct pieces of text that are fitted.
@@ -42,14 +46,19 @@ MAX_FEATURES = 100_000
 MAX_PIECES = 100_000
 PIECE_WORDS = 8
 PENALTY = 0.01
+# A feature gets a weight if at least this share of the words that have it are toxic.
+MIN_TOXIC_SHARE = 0.05
 
 # A cue occurs in this many toxic documents, and this many times as often in toxic text as in clean text.
 MIN_CUE_DOCUMENTS = 2
 MIN_CUE_LIFT = 20
 # One document adds at most this many occurrences to the evidence for a cue.
 MAX_VOTES = 3
-# Marginals under this do not add up, or any text would be toxic if only it were long enough.
-NOISE_FLOOR = 0.2
+# Only a text's most suspect words count, or any text would be toxic if only it were long enough.
+SUSPECT_WORDS = 10
+MIN_SUSPICION = 1e-3
+# The chance that a text is toxic with no, one, two and more toxic words, as long as no labels say otherwise.
+ANY_WORD = (0.0, 1.0, 1.0, 1.0)
 
 _PREFIX_BYTES = range(3, 9)
 _SUFFIX_BYTES = 4
@@ -59,18 +68,18 @@ _SPANS = "array<struct<start: long, end: long, probability: double>>"
 
 
 class Tagger(NamedTuple):
-    """A fitted field, and the hashed `features` that its weights stand for."""
+    """A fitted field, the hashed `features` that its weights stand for, and the `severity` of each count of words."""
 
     features: np.ndarray
     chain: Chain
+    severity: tuple[float, ...] = ANY_WORD
 
 
 def toxicity(text: ColumnOrName, tagger: Tagger) -> Column:
     """A struct of a whole text's `score` from 0 to 1 and its offending `spans`.
 
     A span is a run of words whose marginals exceed one half, in code points from 0 and without its end, with
-    its highest marginal. The score is the chance that at least one of the suspect words is toxic, or the highest
-    marginal if there is none above `NOISE_FLOOR`. A null text, or one without words, has score 0 and no spans.
+    its highest marginal. A null text, or one without words, has no spans and the lowest score there is.
     """
 
     def tag(texts: pa.Array) -> pa.Array:
@@ -79,7 +88,7 @@ def toxicity(text: ColumnOrName, tagger: Tagger) -> Column:
         for block in block_ranges(texts):
             words = _words(texts[block])
             marginals = tagger.chain.marginals(_numbered(words, known), _first_words(words))
-            columns = [_scores(words, marginals), _spans(words, marginals)]
+            columns = [(_count_chances(words, marginals) @ tagger.severity).round(12), _spans(words, marginals)]
             tagged.append(pa.StructArray.from_arrays(columns, ["score", "spans"]))
         return pa.concat_arrays(tagged)
 
@@ -105,47 +114,20 @@ def tagger_from_labels(documents: DataFrame, labels: DataFrame, max_documents: i
     At most `max_documents` whole documents of each class are used, chosen by a hash of their id. Labels that are
     null, contradict each other or have no document are ignored. Without a toxic and a clean one, all scores are 0.
     """
-    return train_tagger(mark_cues(_without_near_copies(_sample(documents, labels, max_documents))))
-
-
-def mark_cues(labelled: DataFrame) -> DataFrame:
-    """Turn documents (`text`, boolean `toxic`) into examples (`text`, `spans`) by marking cue words in toxic ones.
-
-    A cue is a feature that is far commoner in toxic documents, by more than chance allows among so many features.
-    Toxic documents without a cue are left out, since they would teach that their offence is harmless.
-    """
-    labelled = spread(materialize(labelled.select("text", "toxic")))
-    cues = _cues(labelled)
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pd.Index(cues)
-        for block in text_blocks(batches):
-            words = _words(block["text"])
-            marked = (_numbered(words, known) != ABSENT).any(axis=0) & np.array(block["toxic"])[words.owners]
-            yield block.append_column("spans", _spans(words, marked.astype(np.float64)))
-
-    marked = labelled.mapInArrow(mark, f"text string, toxic boolean, spans {_SPANS}")
-    return marked.where("NOT toxic OR size(spans) > 0").drop("toxic")
+    labelled = spread(materialize(_without_near_copies(_sample(documents, labels, max_documents))))
+    tagger = train_tagger(_mark_cues(labelled))
+    return tagger._replace(severity=_severity(labelled, tagger)) if len(tagger.features) else tagger
 
 
 def train_tagger(examples: DataFrame, max_features: int = MAX_FEATURES, max_pieces: int = MAX_PIECES) -> Tagger:
     """Fit the field to `examples`: a `text` and its toxic `spans` (`start`, `end`) in code points; null is none.
 
-    A word is toxic if it starts within a span. The features are the `max_features` commonest ones that toxic
-    words have twice. Spark cuts the texts into pieces of a few words and counts the equal ones, which nearly
-    all clean ones are, and the field is fitted to the `max_pieces` commonest.
+    A word is toxic if it starts within a span. Of the `max_features` commonest features of toxic words, those get
+    a weight that are not nearly always harmless. Spark cuts the texts into pieces of a few words and counts the
+    equal ones, which nearly all clean ones are, and the field is fitted to the `max_pieces` commonest.
     """
     examples = spread(materialize(examples.select("text", "spans")))
-
-    def toxic_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            words = _words(block["text"])
-            features = _features(words)[:, _tags(words, block["spans"])]
-            yield pa.record_batch({"feature": features[features != _NO_FEATURE]})
-
-    counts = examples.where("size(spans) > 0").mapInArrow(toxic_features, "feature long").groupBy("feature").count()
-    features = counts.where("count > 1").orderBy(F.desc("count"), "feature").limit(max_features)
-    features = features.toArrow()["feature"].to_numpy()
+    features = _telling_features(examples, max_features)
     if not len(features):
         return Tagger(features, Chain(np.zeros(0), -math.inf, 0.0))
 
@@ -165,6 +147,27 @@ def train_tagger(examples: DataFrame, max_features: int = MAX_FEATURES, max_piec
     return Tagger(features, chain)
 
 
+def _telling_features(examples: DataFrame, max_features: int) -> np.ndarray:
+    def of_toxic_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            words = _words(block["text"])
+            features = _features(words)[:, _tags(words, block["spans"])]
+            yield pa.record_batch({"feature": features[features != _NO_FEATURE]})
+
+    counts = examples.where("size(spans) > 0").mapInArrow(of_toxic_words, "feature long").groupBy("feature").count()
+    commonest = counts.where("count > 1").orderBy(F.desc("count"), "feature").limit(max_features).toArrow()
+    candidates, in_toxic_words = (column.to_numpy() for column in commonest.columns)
+
+    def of_all_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = pd.Index(candidates)
+        for block in text_blocks(batches):
+            numbers = _numbered(_words(block["text"]), known)
+            yield pa.record_batch(list(np.unique_counts(numbers[numbers != ABSENT])), ["number", "n"])
+
+    totals = examples.select("text").mapInArrow(of_all_words, "number long, n long").groupBy("number").sum("n")
+    return candidates[in_toxic_words >= MIN_TOXIC_SHARE * totals.toArrow().sort_by("number")[1].to_numpy()]
+
+
 def _sample(documents: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
     """The `text` and `toxic` of a bounded sample of labelled documents."""
     label = F.col("toxic").cast("int")
@@ -199,7 +202,43 @@ def _without_near_copies(labelled: DataFrame, rounds: int = 3) -> DataFrame:
     return labelled.join(F.broadcast(kept), ["toxic", "digest"], "semi").dropDuplicates(["toxic", "digest"])
 
 
+def _mark_cues(labelled: DataFrame) -> DataFrame:
+    """Turn documents (`text`, boolean `toxic`) into examples (`text`, `spans`) by marking cue words in toxic ones.
+
+    Toxic documents without a cue are left out, since they would teach that their offence is harmless.
+    """
+    cues = _cues(labelled)
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = pd.Index(cues)
+        for block in text_blocks(batches):
+            words = _words(block["text"])
+            marked = (_numbered(words, known) != ABSENT).any(axis=0)
+            yield pa.record_batch({"text": block["text"], "spans": _spans(words, marked.astype(np.float64))})
+
+    marked = labelled.where("toxic").mapInArrow(mark, f"text string, spans {_SPANS}").where("size(spans) > 0")
+    return marked.unionByName(labelled.where("NOT toxic").select("text"), allowMissingColumns=True)
+
+
+def _severity(labelled: DataFrame, tagger: Tagger) -> tuple[float, ...]:
+    """The share of toxic documents for each count of toxic words, with `ANY_WORD` as one more document of each."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = pd.Index(tagger.features)
+        for block in text_blocks(batches):
+            words = _words(block["text"])
+            chances = _count_chances(words, tagger.chain.marginals(_numbered(words, known), _first_words(words)))
+            toxic, total = np.array(block["toxic"]) @ chances, chances.sum(axis=0)
+            yield pa.record_batch({"words": np.arange(len(ANY_WORD)), "toxic": toxic, "all": total})
+
+    sums = labelled.mapInArrow(tally, "words long, toxic double, all double").groupBy("words").sum("toxic", "all")
+    shares = [(toxic + ANY_WORD[words]) / (total + 1) for words, toxic, total in sorted(sums.collect())]
+    return tuple(np.maximum.accumulate(shares).round(6).tolist())
+
+
 def _cues(labelled: DataFrame) -> np.ndarray:
+    """The features that are far commoner in toxic documents, by more than chance allows among so many features."""
+
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             words = _words(block["text"])
@@ -283,12 +322,17 @@ def _pieces(words: Words, columns: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(kind, len(first), [None, pa.py_buffer(pieces.tobytes())]).cast(pa.binary())
 
 
-def _scores(words: Words, marginals: np.ndarray) -> np.ndarray:
-    peaks, harmless = np.zeros(len(words.counts)), np.ones(len(words.counts))
-    np.maximum.at(peaks, words.owners, marginals)
-    suspect = marginals >= NOISE_FLOOR
-    np.multiply.at(harmless, words.owners[suspect], 1 - marginals[suspect])
-    return np.maximum(peaks, 1 - harmless).round(12)
+def _count_chances(words: Words, marginals: np.ndarray) -> np.ndarray:
+    """For each text, the chances that no, one, two and more of its most suspect words are toxic."""
+    suspects = np.flatnonzero(marginals >= MIN_SUSPICION)
+    suspects = suspects[np.argsort(-marginals[suspects])]
+    ranks = occurrence_numbers(words.owners[suspects])
+    chances = np.tile(np.eye(len(ANY_WORD))[0], (len(words.counts), 1))
+    for word in (suspects[ranks == rank] for rank in range(SUSPECT_WORDS)):
+        one_more = chances[words.owners[word], :-1] * marginals[word, None]
+        chances[words.owners[word], :-1] -= one_more
+        chances[words.owners[word], 1:] += one_more
+    return chances
 
 
 def _spans(words: Words, marginals: np.ndarray) -> pa.ListArray:
