@@ -27,6 +27,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -55,6 +57,16 @@ def small_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def explain(capsys):
+    def plan_text(rows, mode="formatted"):
+        capsys.readouterr()
+        rows.explain(mode)
+        return capsys.readouterr().out
+
+    return plan_text
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

@@ -1,12 +1,15 @@
+from collections import Counter
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, frame, raw_total, run_sql, tuples, update, utc
+from tests.test_queries_match_sql import STATEMENTS
 from trefoil.jobs.history import Backfill, CurrentRatings
-from trefoil.operators import history
+from trefoil.operators import history, timelines
 from trefoil.operators.updates import score_updates
+from trefoil.plans import history as queries
 from trefoil.plans.history_sql import MERGED_RATINGS_SQL
 from trefoil.schemas import RATING_UPDATES
 from trefoil.sources.tables import read_table
@@ -39,7 +42,26 @@ def test_one_month_end_is_redone_without_touching_the_others(spark, tmp_path):
         corrected.write(only=[date(2026, 7, 31)])
 
 
-def test_periods_run_across_slices_and_answer_for_any_moment(spark):
+@pytest.mark.parametrize("rows_per_slice", [1, 5])
+@pytest.mark.parametrize("query", [queries.score_changes, queries.rating_periods, queries.ratings_when_asked])
+def test_cutting_timelines_into_slices_changes_no_result(spark, awkward_dir, monkeypatch, query, rows_per_slice):
+    monkeypatch.setattr(timelines, "ROWS_PER_SLICE", rows_per_slice)
+    assert_same_rows(query(spark, awkward_dir), run_sql(awkward_dir, STATEMENTS[query]))
+
+
+def test_a_third_of_the_feed_for_one_ticker_at_one_instant_is_spread_over_tasks(spark, monkeypatch, configure):
+    monkeypatch.setattr(timelines, "ROWS_PER_SLICE", 200)
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    columns = ("id AS update_id", "if(id % 3 = 0, 'HOT', string(id)) AS ticker", "timestamp_seconds(0) AS published_at")
+    linked = timelines.with_neighbours(spark.range(30_000).selectExpr(*columns), "update_id")
+    hot = [row for row in linked.withColumn("task", F.spark_partition_id()).collect() if row.ticker == "HOT"]
+    assert max(Counter(row.task for row in hot).values()) < len(hot) / 3
+    assert all(row.previous.update_id == row.update_id - 3 for row in hot if row.update_id)
+
+
+@pytest.mark.parametrize("rows_per_slice", [2, timelines.ROWS_PER_SLICE])
+def test_periods_run_across_slices_and_answer_for_any_moment(spark, monkeypatch, rows_per_slice):
+    monkeypatch.setattr(timelines, "ROWS_PER_SLICE", rows_per_slice)
     timeline = [("10:00", 80), ("10:20", 81), ("10:40", 82), ("10:41", 60), ("10:41", 30), ("10:42", 80), ("11:30", 99)]
     feed = [update(key, "a", f"2026-06-01 {time}", raw_total(score)) for key, (time, score) in enumerate(timeline)]
     periods = history.rating_periods(score_updates(frame(spark, feed, RATING_UPDATES)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trefoil.functions.numbers import hundredths
 from trefoil.functions.scores import grade_ordinal
-from trefoil.operators.ranking import raw_score_counts, with_industry_rank, with_industry_rank_recalc
+from trefoil.operators.ranking import with_standing
 from trefoil.rules import DEFAULT_RULES, MEASURES, ScoringRules
 from trefoil.schemas import SCORE
 
@@ -74,10 +74,9 @@ def grade_score_ranges(ratings: DataFrame, rules: ScoringRules = DEFAULT_RULES)
 def rank_reconciliation(ratings: DataFrame) -> DataFrame:
     """The rows whose rank by raw total is missing or differs from the company mart's, and the reason."""
     rows = ratings.select("ticker", "industry", "total_score", SCORE)
-    counts = raw_score_counts(rows)
     reason = F.when(F.col("industry").isNull(), "no_industry").when(F.col(SCORE).isNull(), "no_score")
     return (
-        with_industry_rank_recalc(with_industry_rank(rows, counts), counts)
+        with_standing(rows, "industry_rank", "industry_rank_recalc")
         .where(~F.col("industry_rank").eqNullSafe(F.col("industry_rank_recalc")))
         .select(
             "ticker",

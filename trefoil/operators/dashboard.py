@@ -8,6 +8,7 @@ ratings serves them all. Every function takes scored or enriched ratings.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -19,7 +20,7 @@ from trefoil.functions.scores import PILLAR_LABELS
 from trefoil.operators.marts import band_count
 from trefoil.operators.relational import filter_equals, top_rows, union_all
 from trefoil.operators.sampling import stratified_sample
-from trefoil.rules import LOW_RISK, MEASURES, PILLARS, RISK_BANDS, UNKNOWN_RISK
+from trefoil.rules import DEFAULT_RULES, LOW_RISK, MEASURES, PILLARS, RISK_BANDS, UNKNOWN_RISK, ScoringRules
 from trefoil.schemas import RISK, SCORE
 
 ALL = "All"
@@ -56,6 +57,22 @@ def filter_ratings(ratings: DataFrame, selection: Selection) -> DataFrame:
     return ratings
 
 
+def narrow_raw_ratings(raw: DataFrame, selection: Selection, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
+    """Raw ratings without most of those that cannot match a selection once they are scored.
+
+    A scan cannot test a stripped industry or a derived risk band. It can test whether the raw industry contains
+    the chosen one, and whether the raw total lies in the band's range, widened by what rounding may move.
+    """
+    if selection.industry not in (None, ALL):
+        raw = raw.where(F.col("industry").contains(selection.industry))
+    if selection.risk in RISK_BANDS and selection.risk != rules.missing_label:
+        (low, high), band = rules.bounds["total"], RISK_BANDS.index(selection.risk)
+        top, floor = (math.inf, *rules.risk_floors, -math.inf)[band : band + 2]
+        limits = (low + score * (high - low) / 100 for score in (floor - 0.01, top + 0.01))
+        raw = raw.where(F.col("total_score").between(*limits))
+    return raw
+
+
 def facet_values(ratings: DataFrame) -> DataFrame:
     """The values to offer in each filter, numbered in display order: as text, grades in reverse."""
     pairs = F.create_map(*(part for facet, name in FACETS.items() for part in (F.lit(facet), F.col(name))))
@@ -87,7 +104,7 @@ def selection_kpis(selected_cells: DataFrame) -> DataFrame:
 
 
 def portfolio_kpis(ratings: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
-    """One row with the four headline figures of a single selection, whose filters reach the scan."""
+    """One row with the four headline figures of a single selection."""
     return summarize_cells(filter_ratings(ratings, selection)).agg(*_kpis())
 
 

@@ -12,7 +12,7 @@ from trefoil.functions import scores
 from trefoil.functions.dates import parse_processing_date
 from trefoil.functions.numbers import finite
 from trefoil.functions.text import clean_exchange, clean_ticker, strip_text
-from trefoil.operators.ranking import raw_score_counts, with_industry_average, with_industry_rank
+from trefoil.operators.ranking import PEER_STANDING, with_standing
 from trefoil.rules import DEFAULT_RULES, MEASURES, PILLARS, ScoringRules
 from trefoil.schemas import ENRICHED_RATINGS, LINK_COLUMNS, RISK, SCORE, SCORE_COLUMNS
 
@@ -85,14 +85,9 @@ def with_pillar_extremes(scored: DataFrame) -> DataFrame:
     )
 
 
-def with_peer_standing(scored: DataFrame) -> DataFrame:
-    """Add each rating's rank in its industry, the industry's mean, and whether it lies above that."""
-    counts = raw_score_counts(scored.where(f"industry IS NOT NULL AND total_score IS NOT NULL AND {SCORE} IS NOT NULL"))
-    return (
-        scored.transform(with_industry_rank, counts)
-        .transform(with_industry_average, counts)
-        .withColumn("above_industry_avg", scores.above_peer_average(SCORE, "industry_avg_score"))
-    )
+def with_above_average(rows: DataFrame) -> DataFrame:
+    """Add whether each rating lies above its `industry_avg_score`."""
+    return rows.withColumn("above_industry_avg", scores.above_peer_average(SCORE, "industry_avg_score"))
 
 
 def stamp_run(rows: DataFrame, run: Run) -> DataFrame:
@@ -100,15 +95,19 @@ def stamp_run(rows: DataFrame, run: Run) -> DataFrame:
     return rows.withColumns({"ingested_at": F.lit(run.ingested_at), "as_of_date": F.lit(run.as_of_date)})
 
 
-def enrich_ratings(raw: DataFrame, run: Run, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
-    """The enriched form of each raw rating, with the columns of `ENRICHED_RATINGS`."""
+def describe_ratings(raw: DataFrame, run: Run, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
+    """The enriched columns that each raw rating determines alone: all but its standing among peers."""
     return (
         raw.transform(normalize_headers)
         .transform(drop_unused)
         .transform(score_ratings, rules)
-        .transform(with_peer_standing)
         .transform(with_grade_numbers, rules)
         .transform(with_pillar_extremes)
         .transform(stamp_run, run)
-        .select(*ENRICHED_RATINGS.names)
     )
+
+
+def enrich_ratings(raw: DataFrame, run: Run, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
+    """The enriched form of each raw rating, with the columns of `ENRICHED_RATINGS`."""
+    standing = with_standing(describe_ratings(raw, run, rules), *PEER_STANDING)
+    return with_above_average(standing).select(*ENRICHED_RATINGS.names)

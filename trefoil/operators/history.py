@@ -15,17 +15,17 @@ from pyspark.sql import functions as F
 from trefoil.functions.dates import utc_day, utc_month
 from trefoil.functions.numbers import rounded_mean_from_sum, rounded_mean_score, score_difference, sum_hundredths
 from trefoil.functions.text import ticker_mentions
-from trefoil.operators.ranking import raw_score_counts, with_industry_average, with_industry_rank
+from trefoil.operators.ranking import PEER_STANDING, with_standing
 from trefoil.operators.relational import attach, last_per_key
 from trefoil.operators.timelines import periods_of, with_neighbours, with_update_in_force
-from trefoil.operators.updates import UPDATE_ORDER, distinct_updates
+from trefoil.operators.updates import UPDATE_ORDER
 from trefoil.schemas import SCORE
 from trefoil.sources.scratch import materialize
 
 
 def scored_history(updates: DataFrame) -> DataFrame:
-    """Each scored update once: `update_id`, `ticker`, `published_at` and `score`."""
-    return distinct_updates(updates.dropna(subset=["score"]), "score")
+    """The `update_id`, `ticker`, `published_at` and `score` of the scored updates. Redeliveries are equal rows."""
+    return updates.select("update_id", "ticker", "published_at", "score").dropna(subset=["score"])
 
 
 def score_changes(updates: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def score_changes(updates: DataFrame) -> DataFrame:
 
 def rating_periods(updates: DataFrame) -> DataFrame:
     """The longest runs of a ticker's updates with one industry and risk band, numbered and dated."""
-    return periods_of(distinct_updates(updates, "industry", "risk"), "industry", "risk")
+    return periods_of(updates, "industry", "risk")
 
 
 def periods_as_of(periods: DataFrame, moment: datetime) -> DataFrame:
@@ -60,7 +60,7 @@ def ratings_when_asked(questions: DataFrame, updates: DataFrame) -> DataFrame:
     """For each ticker that a question mentions: the update in force at its `asked_at`, if there was one."""
     mentions = questions.select("question_id", "asked_at", F.explode(ticker_mentions("question")).alias("ticker"))
     of_mentioned = attach(updates, mentions.select("ticker").distinct(), ["ticker"], "left_semi")
-    history = materialize(distinct_updates(of_mentioned, "score", "risk"))
+    history = materialize(of_mentioned.select("ticker", *UPDATE_ORDER, "score", "risk"))
     of_rated = attach(mentions, history.select("ticker").distinct(), ["ticker"], "left_semi").select(*mentions.columns)
     return with_update_in_force(of_rated, "asked_at", history, "score", "risk").dropna(subset=["update_id"])
 
@@ -69,6 +69,7 @@ def rolling_scores(updates: DataFrame, days: int = 30) -> DataFrame:
     """Per ticker and day with an update: the closing score, and statistics over the trailing `days`."""
     daily = (
         scored_history(updates)
+        .distinct()
         .groupBy("ticker", utc_day("published_at").alias("day"))
         .agg(
             F.max_by("score", F.struct(*UPDATE_ORDER)).alias("closing_score"),
@@ -121,9 +122,7 @@ def month_end_snapshots(updates: DataFrame, months: Sequence[date]) -> DataFrame
             "last_day(month) AS as_of_date", "ticker", "update_id", "industry", "total_score", f"score AS {SCORE}"
         )
     )
-    peers = ("as_of_date", "industry")
-    counts = raw_score_counts(rows, peers)
-    return with_industry_average(with_industry_rank(rows, counts, peers), counts, peers).selectExpr(
+    return with_standing(rows, *PEER_STANDING, peers=("as_of_date", "industry")).selectExpr(
         "as_of_date", "ticker", "update_id", "industry", f"{SCORE} AS score", "industry_rank", "industry_avg_score"
     )
 

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trefoil.functions.numbers import percent_of, rounded_mean_score
-from trefoil.operators.ranking import score_counts, with_industry_rank_recalc, with_overall_rank
+from trefoil.operators.enrich import with_above_average
+from trefoil.operators.ranking import STANDING, with_industry_average, with_standing
 from trefoil.rules import PILLARS, RISK_BANDS
 from trefoil.schemas import ENRICHED_RATINGS, RISK, SCORE
 
@@ -31,9 +32,13 @@ def stage_scores(enriched: DataFrame) -> DataFrame:
 
 def company_leaderboard(staged: DataFrame) -> DataFrame:
     """The company mart: every rating with its rank overall and within its industry."""
-    counts = score_counts(staged)
-    ranked = with_industry_rank_recalc(with_overall_rank(staged, counts), counts)
-    return ranked.select(*COMPANY_MART_COLUMNS)
+    return with_standing(staged, "overall_rank", "industry_rank_recalc").select(*COMPANY_MART_COLUMNS)
+
+
+def leaderboard_without_staging(described: DataFrame) -> DataFrame:
+    """The company mart straight from `describe_ratings`, with all ranks and the mean from one lookup."""
+    ranked = with_above_average(with_standing(described, *STANDING))
+    return ranked.withColumnRenamed("name", "company_name").select(*COMPANY_MART_COLUMNS)
 
 
 def band_count(band: str) -> Column:
@@ -66,6 +71,11 @@ def industry_summary(staged: DataFrame) -> DataFrame:
     return staged.groupBy("industry").agg(*industry_score_stats(), *industry_risk_counts()).withColumns(shares)
 
 
+def summary_without_staging(scored: DataFrame) -> DataFrame:
+    """The industry mart straight from scored ratings, which need their industry's mean for it and no rank."""
+    return industry_summary(with_above_average(with_industry_average(scored)))
+
+
 def reconcile_models(staged: DataFrame, company_mart: DataFrame, industry_mart: DataFrame) -> DataFrame:
     """Per industry: its row count in each of the three models, its mean score and its leading company."""
     leader = F.when(F.col("industry_rank_recalc") == 1, F.col("ticker"))

@@ -19,16 +19,8 @@ from trefoil.schemas import SCORE
 from trefoil.sources.scratch import measured
 
 INDUSTRY = ("industry",)
-
-
-def score_counts(scored: DataFrame, peers: Sequence[str] = INDUSTRY) -> DataFrame:
-    """Rows per peer group and normalized total: the `counts` that the functions below share."""
-    return measured(scored.groupBy(*peers, SCORE).count())
-
-
-def raw_score_counts(scored: DataFrame, peers: Sequence[str] = INDUSTRY) -> DataFrame:
-    """`score_counts` split further by raw total, as `with_industry_rank` needs. It serves the others too."""
-    return score_counts(scored, (*peers, "total_score"))
+PEER_STANDING = ("industry_rank", "industry_avg_score")
+STANDING = (*PEER_STANDING, "overall_rank", "industry_rank_recalc")
 
 
 def count_ahead(by: Sequence[str], value: str) -> Column:
@@ -43,33 +35,54 @@ def rank_table(counts: DataFrame, by: Sequence[str], value: str, name: str) -> D
     return per_value.select(*by, value, (count_ahead(by, value) + 1).alias(name))
 
 
-def with_overall_rank(scored: DataFrame, counts: DataFrame) -> DataFrame:
+def with_standing(scored: DataFrame, *names: str, peers: Sequence[str] = INDUSTRY) -> DataFrame:
+    """Add any of the `STANDING` columns, which the functions below describe, from one histogram in one lookup.
+
+    Raw totals can all differ, so `industry_rank` takes a second, sparse lookup: to the rank of the normalized
+    score it adds the rows that round to the same score from a higher raw total.
+    """
+    same_score = [*peers, SCORE]
+    grain = [*same_score, "total_score"] if "industry_rank" in names else same_score
+    counts = measured(scored.groupBy(*grain).count()).repartition(*peers)
+
+    has_peers, has_score = ~F.array_contains(F.array(*map(F.isnull, peers)), True), F.col(SCORE).isNotNull()
+    group, rank = Window.partitionBy(*peers), count_ahead(peers, SCORE) + 1
+    mean = F.sum(hundredths(SCORE) * F.col("count")).over(group) / F.sum(F.when(has_score, F.col("count"))).over(group)
+    lookup = counts.groupBy(*same_score).agg(F.sum("count").alias("count")).select(
+        *same_score,
+        F.when(has_peers & has_score, rank).alias("industry_rank"),
+        F.when(has_peers, from_hundredths(mean)).alias("industry_avg_score"),
+        rank.alias("industry_rank_recalc"),
+    )
+    if "overall_rank" in names:
+        lookup = attach(lookup, rank_table(counts, (), SCORE, "overall_rank"), [SCORE], match_nulls=True)
+    scored = attach(scored, lookup.select(*same_score, *names), same_score, match_nulls=True)
+    if "industry_rank" not in names:
+        return scored
+    ahead = counts.select(*grain, count_ahead(same_score, "total_score").alias("ahead")).where("ahead > 0")
+    corrected = F.col("industry_rank") + F.coalesce("ahead", F.lit(0))
+    return attach(scored, ahead, grain, match_nulls=True).withColumn("industry_rank", corrected).drop("ahead")
+
+
+def with_overall_rank(scored: DataFrame) -> DataFrame:
     """Add `overall_rank` by normalized total. Unscored rows tie last."""
-    return attach(scored, rank_table(counts, (), SCORE, "overall_rank"), [SCORE], match_nulls=True)
+    return with_standing(scored, "overall_rank")
 
 
-def with_industry_rank_recalc(scored: DataFrame, counts: DataFrame) -> DataFrame:
+def with_industry_rank_recalc(scored: DataFrame) -> DataFrame:
     """Add `industry_rank_recalc` by normalized total. Null is an industry, and unscored rows tie last."""
-    ranks = rank_table(counts, INDUSTRY, SCORE, "industry_rank_recalc")
-    return attach(scored, ranks, [*INDUSTRY, SCORE], match_nulls=True)
+    return with_standing(scored, "industry_rank_recalc")
+
 
+def with_industry_rank(scored: DataFrame) -> DataFrame:
+    """Add `industry_rank` by raw total; null without an industry or a score."""
+    return with_standing(scored, "industry_rank")
 
-def with_industry_rank(scored: DataFrame, counts: DataFrame, peers: Sequence[str] = INDUSTRY) -> DataFrame:
-    """Add `industry_rank` by raw total; null without an industry or a score.
 
-    Raw totals can all differ, so they are ranked in two steps: the rank of the normalized score,
-    plus the rows that round to the same score from a higher raw total.
+def with_industry_average(scored: DataFrame) -> DataFrame:
+    """Add `industry_avg_score`, the mean normalized total with halves to even; null without an industry.
+
+    On its own it needs no histogram, only a row per industry.
     """
-    same_score = [*peers, SCORE]
-    coarse = rank_table(counts, peers, SCORE, "coarse_rank")
-    fine = counts.select(*same_score, "total_score", count_ahead(same_score, "total_score").alias("ahead"))
-    ranked = attach(attach(scored, coarse, same_score), fine.where("ahead > 0"), [*same_score, "total_score"])
-    rank = F.col("coarse_rank") + F.coalesce("ahead", F.lit(0))
-    return ranked.withColumn("industry_rank", rank).drop("coarse_rank", "ahead")
-
-
-def with_industry_average(scored: DataFrame, counts: DataFrame, peers: Sequence[str] = INDUSTRY) -> DataFrame:
-    """Add `industry_avg_score`, the mean normalized total with halves to even; null without an industry."""
-    mean = from_hundredths(F.sum(hundredths(SCORE) * F.col("count")) / F.sum("count"))
-    means = counts.where(F.col(SCORE).isNotNull()).groupBy(*peers).agg(mean.alias("industry_avg_score"))
-    return attach(scored, means, peers)
+    mean = from_hundredths(F.avg(hundredths(SCORE))).alias("industry_avg_score")
+    return attach(scored, scored.groupBy(*INDUSTRY).agg(mean), INDUSTRY)

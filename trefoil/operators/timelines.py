@@ -1,39 +1,78 @@
-"""Order-dependent work on each ticker's updates, without ever gathering one ticker in one task.
+"""Order-dependent work on each ticker's updates, in one shuffle and without gathering a busy ticker in one task.
 
-One ticker may hold much of the feed, so its timeline is cut into *slices* of a quarter of an hour.
-A slice is first worked on alone. What it needs from outside concerns only its *edges*, its first and
-last row, so only those are then brought together with the edges of the ticker's other slices.
+About one update in `ROWS_PER_SLICE`, chosen by its hash, is a *cut* of its ticker's timeline. So a busy ticker
+falls into *slices* of about that many rows, even if all were published at one instant, and most tickers stay
+whole. Each slice is sorted alone. What it needs from the others concerns only their first and last rows, which
+form a small table.
 
-Every function takes distinct updates with `ticker`, `published_at` and `update_id`.
+Every function takes updates with `ticker`, `published_at` and `update_id`. Equal rows count once.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trefoil.operators.relational import attach
 from trefoil.operators.updates import UPDATE_ORDER
+from trefoil.sources.scratch import materialize, measured
+
+ROWS_PER_SLICE = 1_000_000
+
+_SLICE = ["ticker", "slice"]
+
+
+class Sliced(NamedTuple):
+    """Rows, and the `keys` of their slices. Only if there are any cuts do the rows have `slice` and `is_cut`."""
+
+    rows: DataFrame
+    keys: list[str]
 
-SLICE_SECONDS = 900
+    @property
+    def has_cuts(self) -> bool:
+        """Whether any ticker has more than one slice."""
+        return self.keys == _SLICE
+
+    def gathered(self) -> DataFrame:
+        """The distinct rows, each slice in one task."""
+        return self.rows.repartition(*self.keys).distinct()
+
+
+def slice_timelines(rows: DataFrame, order: Column) -> Sliced:
+    """Number the slices of each ticker along `order`, a struct that is equal only for equal rows."""
+    is_cut = F.pmod(F.xxhash64(order), F.lit(ROWS_PER_SLICE)) == 0
+    cuts = measured(rows.where(is_cut).groupBy("ticker").agg(F.sort_array(F.collect_set(order)).alias("cuts")))
+    most_cuts = cuts.agg(F.max(F.size("cuts"))).first()[0]
+    if not most_cuts:
+        return Sliced(rows, ["ticker"])
+    rows = attach(rows, cuts, ["ticker"]).withColumns({"is_cut": F.isnotnull("cuts"), "slice": F.lit(0)})
+    # A binary search, spelled out so that it is compiled along with the join and no row copies the list.
+    for power in reversed(range(most_cuts.bit_length())):
+        further = F.col("slice") + 2**power
+        rows = rows.withColumn("slice", F.when(F.get("cuts", further - 1) <= order, further).otherwise(F.col("slice")))
+    return Sliced(rows.drop("cuts"), _SLICE)
 
 
 def with_neighbours(updates: DataFrame, *columns: str) -> DataFrame:
     """Add the structs `previous` and `next` with `columns` of the ticker's adjacent updates, or null."""
-    this = F.struct(*columns)
-    in_slice = Window.partitionBy("ticker", "slice").orderBy(*UPDATE_ORDER)
-    in_lane = Window.partitionBy("ticker", "lane").orderBy(*UPDATE_ORDER)
-    return (
-        _sliced(updates)
-        .withColumns({"previous": F.lag(this).over(in_slice), "next": F.lead(this).over(in_slice)})
-        .withColumn("lane", _lane(is_edge=F.col("previous").isNull() | F.col("next").isNull()))
-        .withColumns(
-            {
-                "previous": F.coalesce("previous", F.lag(this).over(in_lane)),
-                "next": F.coalesce("next", F.lead(this).over(in_lane)),
-            }
-        )
-        .drop("slice", "lane")
+    this, order = F.struct(*columns), F.struct(*UPDATE_ORDER)
+    sliced = slice_timelines(updates, order)
+    in_slice = Window.partitionBy(*sliced.keys).orderBy(*UPDATE_ORDER)
+    rows = sliced.gathered().withColumns({"previous": F.lag(this).over(in_slice), "next": F.lead(this).over(in_slice)})
+    if not sliced.has_cuts:
+        return rows
+
+    in_ticker = Window.partitionBy("ticker").orderBy("slice")
+    beyond = (
+        sliced.rows.where("is_cut")
+        .groupBy(*_SLICE)
+        .agg(F.min_by(this, order).alias("first"), F.max_by(this, order).alias("last"))
+        .select(*_SLICE, F.lag("last").over(in_ticker).alias("before"), F.lead("first").over(in_ticker).alias("after"))
+    )
+    return attach(rows, beyond, _SLICE, match_nulls=True).select(
+        *updates.columns, F.coalesce("previous", "before").alias("previous"), F.coalesce("next", "after").alias("next")
     )
 
 
@@ -42,14 +81,20 @@ def periods_of(updates: DataFrame, *columns: str) -> DataFrame:
 
     Each has its `period_no` from 1, `valid_from`, `valid_to` (null for the last) and `update_count`.
     """
-    runs = _join_edge_runs(_runs_in_slices(_sliced(updates).withColumn("state", F.struct(*columns))))
-    # Every run counts on from the period in which its slice begins.
-    opening = F.max(F.when(F.col("run_no") == 1, F.col("period_no"))).over(Window.partitionBy("ticker", "slice"))
-    return (
-        runs.withColumn("period_no", opening + F.col("run_no") - 1)
-        .where(~F.col("continues"))
-        .select("ticker", "period_no", "state.*", "valid_from", "valid_to", "update_count")
+    sliced = slice_timelines(updates.select("ticker", *UPDATE_ORDER, *columns), F.struct(*UPDATE_ORDER))
+    in_slice = Window.partitionBy(*sliced.keys)
+    in_order = in_slice.orderBy(*UPDATE_ORDER)
+    runs = (
+        sliced.gathered()
+        .withColumn("state", F.struct(*columns))
+        .withColumn("starts_run", ~F.col("state").eqNullSafe(F.lag("state").over(in_order)))
+        .withColumn("period_no", F.count_if("starts_run").over(in_order))
+        .groupBy(*sliced.rows.drop(*UPDATE_ORDER, *columns).columns, "period_no", "state")
+        .agg(F.min("published_at").alias("valid_from"), F.count("*").alias("update_count"))
+        .withColumn("valid_to", F.lead("valid_from").over(in_slice.orderBy("period_no")))
     )
+    periods = _joined_across_slices(materialize(runs)) if sliced.has_cuts else runs
+    return periods.select("ticker", "period_no", "state.*", "valid_from", "valid_to", "update_count")
 
 
 def with_update_in_force(events: DataFrame, moment: str, updates: DataFrame, *columns: str) -> DataFrame:
@@ -59,73 +104,53 @@ def with_update_in_force(events: DataFrame, moment: str, updates: DataFrame, *co
     """
     event = F.struct(*events.columns).alias("event")
     update = F.struct(*UPDATE_ORDER, *columns).alias("update")
-    timeline = _sliced(
-        events.select("ticker", F.col(moment).alias("published_at"), event).unionByName(
-            updates.select("ticker", "published_at", update), allowMissingColumns=True
-        )
+    timeline = events.select("ticker", F.col(moment).alias("published_at"), event).unionByName(
+        updates.select("ticker", "published_at", update), allowMissingColumns=True
     )
-    earlier_slices = Window.partitionBy("ticker").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        timeline.groupBy("ticker", "slice")
-        .agg(F.max("update").alias("closing"), F.count("event").alias("events"))
-        .withColumn("carried", F.max("closing").over(earlier_slices))
-        .where(F.col("events") > 0)
-        .select("ticker", "slice", "carried")
-    )
-    in_slice = F.max("update").over(Window.partitionBy("ticker", "slice").orderBy("published_at"))
-    return (
-        attach(timeline, carried, ["ticker", "slice"], "inner", match_nulls=True)
-        .withColumn("update", F.coalesce(in_slice, "carried"))
-        .where(F.col("event").isNotNull())
-        .select("event.*", "update.*")
-    )
-
-
-def _sliced(updates: DataFrame) -> DataFrame:
-    return updates.withColumn("slice", F.floor(F.unix_seconds("published_at") / SLICE_SECONDS))
-
-
-def _lane(is_edge: Column) -> Column:
-    """A key that is null for all edges, which gathers them, and leaves the other rows with their slice."""
-    return F.when(~is_edge, F.col("slice"))
-
-
-def _runs_in_slices(updates: DataFrame) -> DataFrame:
-    """Runs of one `state` within each slice, numbered from 1. A slice's last run has no `valid_to` yet."""
-    in_slice = Window.partitionBy("ticker", "slice")
-    in_order = in_slice.orderBy(*UPDATE_ORDER)
-    return (
-        updates.withColumn("starts_run", ~F.col("state").eqNullSafe(F.lag("state").over(in_order)))
-        .withColumn("run_no", F.count_if("starts_run").over(in_order))
-        .groupBy("ticker", "slice", "run_no", "state")
-        .agg(F.min("published_at").alias("valid_from"), F.count("*").alias("update_count"))
-        .withColumn("valid_to", F.lead("valid_from").over(in_slice.orderBy("run_no")))
-    )
-
-
-def _join_edge_runs(runs: DataFrame) -> DataFrame:
-    """Give the first and last run of each slice the number, count and end of the whole period they are in.
-
-    A first run `continues` a period if it has the state of the edge before it. A last run lies as
-    many periods after the first one of its slice as it lies runs after it.
+    order = F.struct("published_at", F.isnotnull("event"), F.coalesce("update.update_id", F.xxhash64("event")))
+    sliced = slice_timelines(timeline, order)
+    in_slice = Window.partitionBy(*sliced.keys).orderBy("published_at")
+    found = sliced.rows.withColumn("update", F.max("update").over(in_slice)).where(F.col("event").isNotNull())
+    if sliced.has_cuts:
+        earlier_slices = Window.partitionBy("ticker").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+        closings = sliced.rows.where("is_cut").groupBy(*_SLICE).agg(F.max("update").alias("closing"))
+        carried = closings.select(*_SLICE, F.max("closing").over(earlier_slices).alias("carried"))
+        found = attach(found, carried, _SLICE, match_nulls=True).withColumn("update", F.coalesce("update", "carried"))
+    return found.select("event.*", "update.*")
+
+
+def _joined_across_slices(runs: DataFrame) -> DataFrame:
+    """Periods from runs that are numbered within their slices, and of which each slice's last has no end yet.
+
+    A slice's first run `continues` a period if it has the state of the run before it. Its last run lies as many
+    periods after the first as it lies runs after it.
     """
-    is_first, is_last = F.col("run_no") == 1, F.col("valid_to").isNull()
-    in_lane = Window.partitionBy("ticker", "lane").orderBy("slice", "run_no")
-    periods_begun = F.when(is_first, (~F.col("continues")).cast("int")).otherwise(F.col("run_no") - 1)
-    whole_period = Window.partitionBy("ticker", "lane", "period_no")
-    return (
-        runs.withColumn("lane", _lane(is_edge=is_first | is_last))
-        .withColumns(
-            {
-                "continues": is_first & F.col("state").eqNullSafe(F.lag("state").over(in_lane)),
-                "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(in_lane)),
-            }
+    run_no = F.col("period_no")
+    in_ticker = Window.partitionBy("ticker").orderBy("slice", "period_no")
+    periods_begun = F.when(run_no == 1, (~F.col("continues")).cast("int")).otherwise(run_no - 1)
+    whole_period = Window.partitionBy("ticker", "number")
+    edges = (
+        runs.where("is_cut AND (period_no = 1 OR valid_to IS NULL)")
+        .withColumn("continues", (run_no == 1) & F.col("state").eqNullSafe(F.lag("state").over(in_ticker)))
+        .withColumn("valid_to", F.coalesce("valid_to", F.lead("valid_from").over(in_ticker)))
+        .withColumn("number", F.sum(periods_begun).over(in_ticker))
+        .withColumn("update_count", F.sum("update_count").over(whole_period))
+        .withColumn("valid_to", F.max_by("valid_to", "slice").over(whole_period))
+        .groupBy(*_SLICE)
+        .agg(
+            F.min_by(F.struct("number", "continues"), run_no).alias("opening"),
+            F.max_by(F.struct("valid_to", "update_count"), run_no).alias("closing"),
         )
-        .withColumn("period_no", F.sum(periods_begun).over(in_lane))
+    )
+    closing = F.when(F.col("valid_to").isNull(), F.col("closing"))
+    return (
+        attach(runs, edges, _SLICE)
+        .where("period_no > 1 OR opening.continues IS NOT TRUE")
         .withColumns(
             {
-                "update_count": F.sum("update_count").over(whole_period),
-                "valid_to": F.max_by("valid_to", "slice").over(whole_period),
+                "period_no": run_no + F.coalesce("opening.number", F.lit(1)) - 1,
+                "valid_to": F.coalesce("valid_to", closing["valid_to"]),
+                "update_count": F.coalesce(closing["update_count"], "update_count"),
             }
         )
     )

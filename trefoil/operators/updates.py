@@ -36,11 +36,6 @@ def score_updates(raw_updates: DataFrame, rules: ScoringRules = DEFAULT_RULES) -
     return scored.withColumnsRenamed({SCORE: "score", RISK: "risk"})
 
 
-def distinct_updates(updates: DataFrame, *columns: str) -> DataFrame:
-    """Each update once, with its id, ticker, time and `columns`. Redeliveries are equal in every column."""
-    return updates.select("update_id", "ticker", "published_at", *columns).distinct()
-
-
 def latest_updates(updates: DataFrame, *columns: str) -> DataFrame:
     """Each ticker's last update, with its id, time and `columns`."""
     return last_per_key(updates.select("ticker", "update_id", "published_at", *columns), ["ticker"], UPDATE_ORDER)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trefoil.jobs.dashboard import build_kpi_cube, build_page, publish_page
 from trefoil.operators import dashboard
 from trefoil.operators.dashboard import EVERYTHING, Selection
+from trefoil.operators.enrich import score_ratings
 from trefoil.plans import inputs
 from trefoil.rules import LOW_RISK
 from trefoil.sources.extracts import publish_extract
@@ -40,8 +41,9 @@ def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def portfolio_kpis(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
-    """The same four figures for one selection that need not be saved."""
-    return dashboard.portfolio_kpis(inputs.scored(spark, data_dir), selection)
+    """The same four figures for one selection that need not be saved. All its filters reach the scan."""
+    candidates = dashboard.narrow_raw_ratings(read_table(spark, data_dir, "ratings"), selection)
+    return dashboard.portfolio_kpis(score_ratings(candidates), selection)
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:

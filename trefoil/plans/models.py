@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trefoil.jobs import loads, models
 from trefoil.operators import audits, marts, quality
-from trefoil.operators.enrich import clean_ratings
+from trefoil.operators.enrich import clean_ratings, describe_ratings
 from trefoil.operators.relational import union_all
 from trefoil.plans import inputs
 from trefoil.sources.tables import read_table
@@ -25,14 +25,14 @@ def staging_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rebuilt company mart, in order of overall rank."""
-    staged = marts.stage_scores(inputs.enriched(spark, data_dir))
-    return marts.list_companies(models.build_company_mart(Warehouse.temporary(spark), staged))
+    rows = marts.leaderboard_without_staging(describe_ratings(read_table(spark, data_dir, "ratings"), inputs.RUN))
+    return marts.list_companies(Warehouse.temporary(spark).materialize_table(rows, models.COMPANY_MART))
 
 
 def industry_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which industries score best, and how risk is spread within each: the rebuilt industry mart."""
-    staged = marts.stage_scores(inputs.enriched(spark, data_dir))
-    return marts.list_industries(models.build_industry_mart(Warehouse.temporary(spark), staged))
+    rows = marts.summary_without_staging(inputs.scored(spark, data_dir))
+    return marts.list_industries(Warehouse.temporary(spark).materialize_table(rows, models.INDUSTRY_MART))
 
 
 def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
