@@ -72,17 +72,17 @@ def test_cells_have_settled(spark, filled_dir):
 
 
 def test_rare_embeddings_that_the_sample_missed_get_their_own_cells(spark, monkeypatch):
-    monkeypatch.setattr("trefoil.operators.kmeans.MAX_SAMPLE_ROWS", 3)
+    monkeypatch.setattr("trefoil.operators.kmeans.sample_vectors", lambda *_: np.array([[0.1, 0.7]]))
     vectors = [[0.1, 0.7]] * 300 + [[0.1, 0.8], [0.9, 0.7]]
     chunks = frame(spark, [{"chunk_id": key, "embedding": vector} for key, vector in enumerate(vectors)], STORED_CHUNKS)
     members = segments.vector_cells(chunks, dimensions=2).members
     assert tuples(members, "cell", "distance") == {(1, 0.0): 300, (2, 0.0): 1, (3, 0.0): 1}
 
 
-def test_embeddings_that_differ_by_rounding_only_share_a_cell(spark):
+def test_embeddings_that_hardly_differ_still_get_their_own_cells(spark):
     vectors = [[1.0, 1e-12], [1.0, 2e-12]]
     chunks = frame(spark, [{"chunk_id": key, "embedding": vector} for key, vector in enumerate(vectors)], STORED_CHUNKS)
-    assert tuples(segments.vector_cells(chunks, dimensions=2).members, "cell") == {(1,): 2}
+    assert tuples(segments.vector_cells(chunks, dimensions=2).members, "cell") == {(1,): 1, (2,): 1}
 
 
 def test_weights_equal_least_squares(spark, filled_dir):

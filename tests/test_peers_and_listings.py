@@ -5,6 +5,7 @@ import numpy as np
 
 from tests import brute_force
 from tests.helpers import ratings, raw_total, records, tuples, write_tables
+from trefoil.operators import peers as tiling
 from trefoil.operators.benchmarks import clipped_industry_means
 from trefoil.operators.components import connect
 from trefoil.operators.enrich import score_ratings
@@ -52,6 +53,14 @@ def test_peers_stay_exact_when_a_large_industry_is_cut_into_tiles(spark, tmp_pat
         check_peers_are_the_nearest(data_dir, peers)
 
 
+def test_no_tile_outgrows_its_size_when_the_samples_are_tiny(spark, monkeypatch):
+    monkeypatch.setattr(tiling, "MAX_SAMPLES", 12)
+    scores = (f"double(pmod(hash(id, '{pillar}'), 9000)) AS {pillar}" for pillar in PILLARS)
+    points = spark.range(3000).selectExpr("'Tech' AS industry", *scores, "0D AS reach")
+    sizes = tuples(tiling._router(spark, tiling._plan_tiles(points, 60))(points), "tile")
+    assert max(sizes.values()) <= 120 and sizes.total() == 3000
+
+
 def test_long_chains_and_large_stars_are_connected_across_blocks(spark):
     names = [f"T{number:04}" for number in range(700)]
     random.Random(0).shuffle(names)

@@ -48,11 +48,12 @@ def pillar_clusters(ratings: DataFrame, k: int = 5, tolerance: float = 0.09, see
     centre lies within `tolerance` points of the mean of its companies.
     """
     scores = [f"{pillar}_score_normalized" for pillar in PILLARS]
-    clamped = [F.least(F.greatest(score, F.lit(0.0)), F.lit(100.0)) for score in scores]
-    rated = ratings.dropna(subset=scores)
+    clamped = [F.least(F.greatest(score, F.lit(0.0)), F.lit(100.0)).alias(score) for score in scores]
+    distinct = materialize(ratings.dropna(subset=scores).groupBy(*clamped).agg(F.count("*").alias("weight")))
+    means = (F.sum(F.col(score) * F.col("weight")) / F.sum("weight") for score in scores)
     boxes = (
-        rated.groupBy(*(F.floor(score / BOX_WIDTH) for score in clamped))
-        .agg(F.array(*map(F.avg, clamped)).alias("mean"), F.count("*").alias("weight"))
+        distinct.groupBy(*(F.floor(F.col(score) / BOX_WIDTH) for score in scores))
+        .agg(F.array(*means).alias("mean"), F.sum("weight").alias("weight"))
         .toArrow()
     )
     if not boxes.num_rows:
@@ -61,8 +62,8 @@ def pillar_clusters(ratings: DataFrame, k: int = 5, tolerance: float = 0.09, see
     boxes = boxes.sort_by([(name, "ascending") for name in boxes.column_names[: len(PILLARS)]])
     summary, weights = to_matrix(boxes["mean"]), boxes["weight"].to_numpy()
     start = kmeans.fit_summary(summary, weights, _starts(summary, weights, k, seed), steps=100)
-    points = rated.select(F.array(*clamped).alias("embedding"))
-    passes = kmeans.lloyd_passes(points, start[np.argsort(start.sum(axis=1))], k)
+    points = distinct.select(F.array(*scores).alias("embedding"), "weight")
+    passes = kmeans.lloyd_passes(points, start[np.argsort(start.sum(axis=1))], k, kmeans.column_tally)
     settled = next(each for each in passes if np.abs(each.means - each.centres).max() <= tolerance)
 
     order = np.argsort(settled.centres.sum(axis=1))
@@ -86,7 +87,7 @@ def vector_cells(
 
     sample = kmeans.sample_vectors(usable, "chunk_id", total, k * SAMPLES_PER_CELL, seed)
     start = kmeans.fit_summary(sample, np.ones(len(sample)), [kmeans.distinct_rows(sample, k)], steps=20)
-    passes = pairwise(kmeans.lloyd_passes(usable, start, k))
+    passes = pairwise(kmeans.lloyd_passes(usable, start, k, kmeans.matrix_tally))
     settled = next(this for this, following in passes if following.moved <= unsettled_share)
 
     placed = kmeans.assignment(spark, settled.centres, settled.means).alias("placed")

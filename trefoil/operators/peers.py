@@ -8,11 +8,12 @@ nearer can lie elsewhere, so the result is exact.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trefoil.functions.numbers import hundredths
@@ -25,6 +26,7 @@ from trefoil.vectors import Pairs, nearest_pairs, rows_by_value
 POINTS_PER_TILE = 50_000
 POINTS_PER_PATCH = 256
 SAMPLES_PER_TILE = 32
+# A task places the cuts of one region by a sample of about this many points at most.
 MAX_SAMPLES = 1_000_000
 
 _POINT = ["industry", *PILLARS]
@@ -36,9 +38,9 @@ _FOUND = (
 # An arbitrary rotation. Cuts run along its axes, since none along a pillar could part equal scores.
 _SLANT = np.linalg.qr(np.sqrt([[2.0, 3.0, 5.0], [19.0, 7.0, 11.0], [13.0, 23.0, 17.0]])).Q
 
-# A plane that halves a region (its axis and offset), and the cuts of the halves below and above it.
-# None is a region left whole. Plain tuples, because executors unpickle a broadcast without this package.
-type Cut = tuple[int, float, Cut, Cut] | None
+# The plane (axis and offset) that halves each region that is not left whole. Region 1 is all of space, and the
+# halves of region n are 2n below the plane and 2n + 1 above it.
+Cuts = dict[int, tuple[int, float]]
 
 
 def pillar_peers(ratings: DataFrame, k: int = 5, points_per_tile: int = POINTS_PER_TILE) -> DataFrame:
@@ -68,21 +70,8 @@ def pillar_peers(ratings: DataFrame, k: int = 5, points_per_tile: int = POINTS_P
 
 def _nearest_to_each_point(candidates: DataFrame, k: int, points_per_tile: int) -> DataFrame:
     """Each distinct point with the list of its `k` `nearest` candidates, its own among them."""
-    cuts = _plan_tiles(candidates, points_per_tile)
-    shared_cuts = candidates.sparkSession.sparkContext.broadcast(cuts)
-
-    def to_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            points, reach = _coordinates(batch), batch["reach"].to_numpy()
-            rows, tiles = [], []
-            for industry, members in rows_by_value(batch["industry"]).items():
-                for tile, reached in _regions(shared_cuts.value.get(industry), points[members], reach[members]):
-                    rows.append(members[reached])
-                    tiles.append(np.full(len(reached), tile))
-            yield batch.take(np.concatenate(rows)).append_column("tile", pa.array(np.concatenate(tiles)))
-
-    def route(points: DataFrame) -> DataFrame:
-        return points.mapInArrow(to_tiles, points.withColumn("tile", F.lit(0).cast("long")).schema)
+    cuts = _plan_tiles(candidates.where("copy = 1"), points_per_tile)
+    route = _router(candidates.sparkSession, cuts)
 
     def search_home(tile: pa.Table) -> pa.Table:
         return _search_tile(tile.filter(tile["copy"].to_numpy() == 1), tile, k)
@@ -109,50 +98,79 @@ def _nearest_to_each_point(candidates: DataFrame, k: int, points_per_tile: int)
     return union_all(at_home, away).groupBy(*_POINT).agg(merged.alias("nearest"))
 
 
-def _plan_tiles(candidates: DataFrame, points_per_tile: int) -> dict[str, Cut]:
-    """The cuts of each industry that needs any, placed by a sample of at most `MAX_SAMPLES` points."""
-    total = candidates.count()
-    if total <= points_per_tile:
-        return {}
-    fraction = min(1.0, SAMPLES_PER_TILE / points_per_tile, MAX_SAMPLES / total)
-    sample = candidates.select(*_POINT).sample(fraction, seed=0).toArrow().to_pandas()
-    return {
-        industry: _cut(points[list(PILLARS)].to_numpy() @ _SLANT, SAMPLES_PER_TILE)
-        for industry, points in sample.groupby("industry")
-        if len(points) > SAMPLES_PER_TILE
-    }
+def _router(spark: SparkSession, cuts: dict[str, Cuts]) -> Callable[[DataFrame], DataFrame]:
+    """A step that repeats each point for every `tile` of its industry within its `reach`."""
+    shared = spark.sparkContext.broadcast(cuts)
+
+    def to_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points, reach = _coordinates(batch), batch["reach"].to_numpy()
+            rows, tiles = [], []
+            for industry, members in rows_by_value(batch["industry"]).items():
+                for tile, reached in _regions(shared.value.get(industry, {}), points[members], reach[members]):
+                    rows.append(members[reached])
+                    tiles.append(np.full(len(reached), tile))
+            yield batch.take(np.concatenate(rows)).append_column("tile", pa.array(np.concatenate(tiles)))
+
+    return lambda points: points.mapInArrow(to_tiles, points.withColumn("tile", F.lit(0).cast("long")).schema)
+
+
+def _plan_tiles(points: DataFrame, points_per_tile: int) -> dict[str, Cuts]:
+    """The cuts of each industry that needs any. Tiles are cut again until none has twice `points_per_tile`."""
+
+    def place_cuts(sample: pa.Table) -> pa.Table:
+        size = max(len(sample) * points_per_tile // sample["count"][0].as_py(), 1)
+        planes = _cut(_coordinates(sample) @ _SLANT, size, sample["tile"][0].as_py())
+        industry = sample["industry"][0].as_py()
+        rows = [(industry, region, *plane) for region, plane in planes.items()]
+        return pa.table(list(map(list, zip(*rows))), ["industry", "region", "axis", "offset"]) if rows else pa.table({})
+
+    cuts: dict[str, Cuts] = {}
+    points = points.select(*_POINT, F.lit(0.0).alias("reach"))
+    tiled = points.withColumn("tile", F.lit(1).cast("long"))
+    for seed in count():
+        crowded = materialize(tiled.groupBy("industry", "tile").count().where(F.col("count") > 2 * points_per_tile))
+        if crowded.isEmpty():
+            return cuts
+        wanted = F.least(F.col("count") * SAMPLES_PER_TILE / points_per_tile, F.lit(MAX_SAMPLES))
+        drawn = F.pmod(F.xxhash64(F.lit(seed), *_POINT), "count") < wanted
+        samples = tiled.join(crowded, ["industry", "tile"]).where(drawn).groupBy("industry", "tile")
+        planes = samples.applyInArrow(place_cuts, "industry string, region long, axis long, offset double")
+        for industry, region, axis, offset in planes.collect():
+            cuts.setdefault(industry, {})[region] = axis, offset
+        tiled = _router(points.sparkSession, cuts)(points)
 
 
 def _coordinates(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.column_stack([rows[pillar].to_numpy() for pillar in PILLARS])
 
 
-def _cut(slanted: np.ndarray, size: int, axis: int = 0) -> Cut:
-    """Halve the points, axis after axis, until no region has more than `size`."""
+def _cut(slanted: np.ndarray, size: int, region: int = 1) -> Cuts:
+    """Halve the points of a region, axis after axis, until no part has more than `size`."""
     if len(slanted) <= size:
-        return None
-    half, following = len(slanted) // 2, (axis + 1) % len(PILLARS)
+        return {}
+    half, axis = len(slanted) // 2, region.bit_length() % len(PILLARS)
     ordered = slanted[np.argpartition(slanted[:, axis], half)]
-    # The nudge keeps the plane off the median point, whose side would otherwise hang on rounding.
-    offset = ordered[half, axis] - 1e-3
-    return axis, offset, _cut(ordered[:half], size, following), _cut(ordered[half:], size, following)
+    # Midway between two points, the plane passes through neither, whose side would then hang on rounding.
+    plane = axis, float(ordered[:half, axis].max() + ordered[half, axis]) / 2
+    return {region: plane} | _cut(ordered[:half], size, 2 * region) | _cut(ordered[half:], size, 2 * region + 1)
 
 
-def _regions(cut: Cut, points: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each region's number, with the rows of the points that come within their `reach` of it."""
+def _regions(cuts: Cuts, points: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each whole region's number, with the rows of the points that come within their `reach` of it."""
     slanted = points @ _SLANT
-    pending = [(cut, 1, np.arange(len(points)))]
+    pending = [(1, np.arange(len(points)))]
     while pending:
-        cut, number, rows = pending.pop()
+        region, rows = pending.pop()
         if not len(rows):
             continue
-        if cut is None:
-            yield number, rows
+        if region not in cuts:
+            yield region, rows
             continue
-        axis, offset, below, above = cut
+        axis, offset = cuts[region]
         gap = slanted[rows, axis] - offset
-        pending.append((below, 2 * number, rows[gap < reach[rows]]))
-        pending.append((above, 2 * number + 1, rows[gap >= -reach[rows]]))
+        pending.append((2 * region, rows[gap < reach[rows]]))
+        pending.append((2 * region + 1, rows[gap >= -reach[rows]]))
 
 
 def _search_tile(seekers: pa.Table, tile: pa.Table, k: int) -> pa.Table:
@@ -167,7 +185,7 @@ def _search_tile(seekers: pa.Table, tile: pa.Table, k: int) -> pa.Table:
         return best, np.searchsorted(best.query, np.arange(len(queries) + 1))
 
     best, starts = search(np.zeros(len(queries)))
-    if cut is not None:
+    if cut:
         reach, filled = np.full(len(queries), np.inf), np.diff(starts) == k
         reach[filled] = np.sqrt(best.distance[starts[1:][filled] - 1])
         best, starts = search(reach)

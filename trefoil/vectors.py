@@ -133,8 +133,15 @@ def nearest_pairs(
 
 
 def nearest_rows(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """The row number of the point nearest to each query."""
-    return np.concatenate([block.argmin(axis=1) for _, block in distance_blocks(queries, points)])
+    """The row number of the point nearest to each query. Exact distances settle what is close to a tie."""
+    nearest, norms = np.empty(len(queries), np.int64), squared_norms(queries)
+    for rows, block in distance_blocks(queries, points):
+        nearest[rows], least = block.argmin(axis=1), block.min(axis=1)
+        close = block <= (least + rounding_slack(norms[rows], least))[:, None]
+        for row in np.flatnonzero(close.sum(axis=1) > 1):
+            rivals = np.flatnonzero(close[row])
+            nearest[rows.start + row] = rivals[row_distances(queries[rows.start + row], points[rivals]).argmin()]
+    return nearest
 
 
 def _shortlist(
