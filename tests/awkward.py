@@ -57,6 +57,7 @@ def awkward_tables(seed=0):
             for number in range(-10, 50)
         ],
         "documents": [{"doc_id": number, "text": text} for number, text in enumerate([*NAMES, " \n ", "x" * 1200])],
+        "snapshot_lines": _numbered(_snapshot_lines(draw)),
     }
 
 
@@ -157,6 +158,26 @@ def _json_lines(draw):
         yield f"part {draw.randrange(3)}.json", line[: draw.choice([None] * 9 + [draw.randrange(1, len(line))])]
 
 
+def _snapshot_lines(draw):
+    choices = {
+        "ticker": [None, math.nan, "NaN", " a", "HOT"],
+        "name": [*NAMES, '"true" -Infinity }]'],
+        "industry": INDUSTRIES,
+        "total_score_normalized": [None, math.nan, math.inf, -math.inf, 50, 7.25, 1e-7, True, [1]],
+        "industry_rank": [3, 3.0, 3.5, 1e30, 2**63 - 1, 2**63, "<NA>", False],
+        "total_grade_numeric": [7, -1.0, 2**31, 1e-30],
+        "above_industry_avg": [True, False, "true", "False", 1, None],
+        "last_processing_date": ["2026-05-01", "2026-02-30", "NaT", 20260501],
+        "ingested_at": ["2026-05-01T06:00:00", "2026-05-01T06:00:00.25", "2026-05-01T06:00:00Z", "2026-05-01"],
+        "Ticker": [{"ticker": "inner", "depth": [math.nan]}],
+    }
+    files = ((18, 1, 9, None), (19, 1, 60, None), (19, 2, 40, None), (20, 1, 5, -9), (21, 1, 0, None))
+    for day, part, count, cut in files:
+        rows = [{key: draw.choice(choices[key]) for key in draw.sample(list(choices), 9)} for _ in range(count)]
+        text = json.dumps(rows, indent=part, ensure_ascii=part == 1)[:cut]
+        yield from ((f"snapshot_2026-05-{day} +{part}%.json", line) for line in text.split("\n"))
+
+
 def _numbered(lines):
     numbered = [{"line_id": 7 * row - 100, "file_name": name, "line": line} for row, (name, line) in enumerate(lines)]
     return numbered[::-1]

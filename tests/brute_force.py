@@ -1,15 +1,20 @@
 """The slow, obvious way to compute what has no SQL statement."""
 
 import hashlib
+import json
 import math
 import re
+from contextlib import suppress
+from datetime import date
+from itertools import groupby
 
 import numpy as np
 
-from tests.helpers import read_records, run_sql
+from tests.helpers import read_records, run_sql, utc
 from trefoil.functions.text import WHITE_SPACE
 from trefoil.plans.inputs_sql import SCORED, enriched_rows
 from trefoil.retrieval.profiles import PROFILE_TEMPLATE
+from trefoil.schemas import ENRICHED_RATINGS
 
 
 def scored_ratings(data_dir):
@@ -74,3 +79,36 @@ def ranked_chunks(question, stored):
     if not stored:
         return []
     return sorted(zip(np.square(np.array(list(stored.values())) - question).sum(axis=1).tolist(), stored))
+
+
+def snapshot_files(data_dir):
+    """The typed rows of each archived snapshot file, or None if it is not one array of objects."""
+    lines = sorted((row["file_name"], row["line_id"], row["line"]) for row in read_records(data_dir, "snapshot_lines"))
+    files = {}
+    for name, own in groupby(lines, lambda line: line[0]):
+        files[name] = None
+        with suppress(json.JSONDecodeError):
+            found = json.loads("\n".join(line for _, _, line in own))
+            if isinstance(found, list) and all(isinstance(row, dict) for row in found):
+                kinds = {field.name: field.dataType.typeName() for field in ENRICHED_RATINGS}
+                files[name] = [{key: typed(row.get(key), kind) for key, kind in kinds.items()} for row in found]
+    return files
+
+
+def typed(value, kind):
+    is_number = type(value) in (int, float) and math.isfinite(value)
+    with suppress(ValueError):
+        match kind, value:
+            case "string", str() if value != "NaN":
+                return value
+            case "boolean", bool():
+                return value
+            case "double", _ if is_number:
+                return float(value)
+            case "integer" | "long", _ if is_number and value % 1 == 0:
+                return int(value) if abs(value) < 2 ** (31 if kind == "integer" else 63) else None
+            case "date", str() if len(value) == 10:
+                return date.fromisoformat(value)
+            case "timestamp", str() if re.fullmatch(r"[\d-]{10}T[\d:]{8}(\.\d+)?", value):
+                return utc(value)
+    return None

@@ -63,6 +63,12 @@ def tuples(rows, *columns):
     return _multiset((rows.select(*columns) if columns else rows).toArrow())
 
 
+def failing(rows):
+    """The rows, and after them a task that fails."""
+    spoiler = rows.sparkSession.range(0, 1, numPartitions=1).where("assert_true(id < 0, 'made to fail') IS NULL")
+    return rows.union(spoiler.selectExpr(*(f"CAST(NULL AS {kind})" for _, kind in rows.dtypes)))
+
+
 def run_sql(data_dir, statement):
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:

@@ -8,12 +8,13 @@ from datetime import date, datetime
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.helpers import assert_same_rows, ratings, records, tuples
+from tests.helpers import assert_same_rows, failing, ratings, records, tuples
 from trefoil.jobs import loads
 from trefoil.operators.enrich import Run, enrich_ratings, stamp_run
 from trefoil.schemas import ENRICHED_RATINGS
-from trefoil.sources import extracts
+from trefoil.sources import extracts, files
 from trefoil.sources.files import IncompleteDataset
+from trefoil.sources.json_arrays import read_json_arrays
 from trefoil.sources.scratch import materialize
 from trefoil.sources.warehouse import Warehouse
 
@@ -84,12 +85,40 @@ def test_a_rerun_replaces_only_its_own_snapshot(spark, enriched, tmp_path):
         extracts.read_snapshots(spark, root, day=date(2026, 6, 3))
 
 
+def test_a_failed_rerun_keeps_the_finished_snapshot_and_extract(spark, enriched, tmp_path):
+    root, extract, day = f"{tmp_path}/snapshots", f"{tmp_path}/extract", MONDAY.as_of_date
+    extracts.write_snapshot(enriched, root, day)
+    extracts.publish_extract(enriched, extract)
+    with pytest.raises(Exception, match="made to fail"):
+        extracts.write_snapshot(stamp_run(failing(enriched.limit(1)), MONDAY), root, day)
+    with pytest.raises(Exception, match="made to fail"):
+        extracts.publish_extract(failing(enriched.limit(1)), extract)
+    assert_same_rows(extracts.read_snapshots(spark, root), enriched)
+    assert_same_rows(extracts.read_ratings_json(spark, extract), enriched)
+
+
+def test_a_stop_between_the_two_renames_is_made_good_by_the_next_reader(spark, enriched, tmp_path, monkeypatch):
+    extracts.write_snapshot(enriched, str(tmp_path), MONDAY.as_of_date)
+    rename = files._rename
+
+    def rename_and_stop(*arguments):
+        rename(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "_rename", rename_and_stop)
+        extracts.write_snapshot(enriched.limit(1), str(tmp_path), MONDAY.as_of_date)
+    assert extracts.read_snapshots(spark, str(tmp_path)).count() == 1
+    (earlier,) = files.replaced_copies(spark, f"{tmp_path}/as_of_date=2026-06-01")
+    assert extracts.read_ratings_json(spark, earlier).count() == 2
+
+
 def test_array_files_are_read_with_their_missing_values(spark, tmp_path):
     exported = [
         {"ticker": "A", "total_score": 900, "industry_rank": 3, "above_industry_avg": True, "as_of_date": "2026-06-01"},
         {"ticker": math.nan, "total_score": math.nan, "industry_rank": "<NA>", "as_of_date": "NaT"},
     ]
-    rows = extracts.read_json_arrays(spark, json_folder(tmp_path, json.dumps(exported, indent=2)))
+    rows = read_json_arrays(spark, json_folder(tmp_path, json.dumps(exported, indent=2)), ENRICHED_RATINGS).rows
     assert set(tuples(rows, *exported[0])) == {("A", 900.0, 3, True, date(2026, 6, 1)), (None,) * 5}
 
 
@@ -97,6 +126,8 @@ def test_only_lines_that_are_no_single_object_are_rejected(spark, tmp_path):
     broken = ['{"ticker": "A"', '{"ticker": "A"},', '{"ticker": "A"}]', '{"ticker": "A"},{}', "[{}]", "null", '"text"']
     broken += ['{"ticker": "A",}', '{"total_score": Infinity}', '{"total_score": -NaN}']
     broken += ['{"x": {"y": tru}}', '{"x": "\\q"}']
+    broken += ['{"ticker":"B"}],"x":[1', '{"ticker":"A"}],"closed":true}']
+    broken += ['{}],"objects":[{},{}', '{},{"ticker":"0"}]}']
     sound = ['{"ticker": "\\"NaN\\\\", "name": NaN, "total_score": [1], "TICKER": "no"}']
     sound += [' {"total_score": "7.5"}\r', "{}"]
     load = loads.load_replace(Warehouse.temporary(spark), json_folder(tmp_path, *broken, "", " ", *sound))
@@ -105,6 +136,25 @@ def test_only_lines_that_are_no_single_object_are_rejected(spark, tmp_path):
     assert loaded == Counter([('"NaN\\', None, None), (None, None, 7.5), (None, None, None)])
 
 
+def test_an_endless_number_costs_its_value_and_not_its_line(spark, tmp_path):
+    sevens, zeros = "7" * 1200, "0" * 1200
+    line = f'{{"ticker": "{sevens}", "x": [-1e5, true], "total_score": {sevens}, "social_score": 1.{zeros}}}'
+    folder, warehouse = json_folder(tmp_path, line), Warehouse.temporary(spark)
+    loaded = loads.load_replace(warehouse, folder).table
+    assert tuples(loaded, "ticker", "total_score", "social_score") == {(sevens, None, 1.0): 1}
+    types = dict(tuples(loads.load_detected(warehouse, folder).fields, "field", "detected_type").keys())
+    assert types == {"ticker": "string", "x": "nested", "total_score": "integer", "social_score": "float"}
+
+
+def test_any_number_of_keys_is_reported_and_loaded(spark, tmp_path):
+    wide = {f"key{number}": number for number in range(10_001)}
+    load = loads.load_detected(Warehouse.temporary(spark), json_folder(tmp_path, json.dumps(wide), '{"key9999": 1}'))
+    assert load.fields.count() == len(wide)
+    (row,) = records(load.table.where("key9999 > 1"))
+    others = {key: int(text) for key, text in row.pop("other_fields")}
+    assert row | others == {"file_name": "a.json"} | wide
+
+
 def test_a_detected_load_replaces_the_table_and_its_schema(spark, tmp_path):
     warehouse = Warehouse.temporary(spark)
     loads.load_replace(warehouse, json_folder(tmp_path, '{"ticker": "OLD"}'))

@@ -6,9 +6,10 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.helpers import frame, ratings, tuples
+from tests.helpers import failing, frame, ratings, tuples
 from trefoil.jobs import models
 from trefoil.jobs.refresh import STAGES, Refresh
+from trefoil.operators import marts
 from trefoil.operators.enrich import Run
 from trefoil.operators.quality import Check, quality_report
 from trefoil.operators.relational import filter_equals, union_all
@@ -57,6 +58,8 @@ def test_a_stopped_run_goes_on_from_the_stage_that_failed(spark, stages, broken)
         refresh.execute()
     assert calls == [*STAGES[: STAGES.index(broken)], broken, broken, broken]
     assert not refresh.passed
+    outcome = json.loads(Path(refresh.warehouse.root, "reports/2026-06-01/outcome.json").read_text())
+    assert outcome == {"status": "failed", "failed_stage": broken}
     calls.clear()
     refresh.execute()
     assert calls == list(STAGES[STAGES.index(broken) :])
@@ -73,6 +76,38 @@ def test_a_finished_or_overtaken_run_starts_from_the_beginning(spark, stages):
     assert calls == list(STAGES) * 2
 
 
+def test_a_restart_with_another_source_ingests_it(spark, stages, tmp_path):
+    calls, _ = stages
+    warehouse = Warehouse.temporary(spark)
+    for rows in (5, 400):
+        Refresh(spark.range(rows), warehouse, MONDAY).execute(until="ingest")
+        (tmp_path / "ratings.csv").write_text("ticker\n" * rows)
+        for _ in range(2):
+            Refresh(str(tmp_path), warehouse, MONDAY).execute(until="ingest")
+    (tmp_path / "ratings.csv").write_text("ticker\n")
+    Refresh(str(tmp_path), warehouse, MONDAY).execute(until="ingest")
+    for rows in (5, 400):
+        Refresh(spark.range(rows), warehouse, MONDAY).execute(until="ingest")
+    assert calls == ["ingest"] * 7
+
+
+def test_a_failed_load_or_build_keeps_the_source_the_view_and_both_marts(spark, monkeypatch):
+    warehouse = Warehouse.temporary(spark)
+    old, new = (frame(spark, [{"industry": name}], ENRICHED_RATINGS) for name in ("Old", "New"))
+    warehouse.materialize_table(old, models.SOURCE)
+    models.build_models(warehouse)
+    with pytest.raises(Exception, match="made to fail"):
+        warehouse.materialize_table(failing(new), models.SOURCE)
+    assert [model.first().industry for model in models.open_models(warehouse)] == ["Old"] * 3
+
+    warehouse.materialize_table(new, models.SOURCE)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="made to fail"):
+        patch.setattr(marts, "industry_summary", failing)
+        models.build_models(warehouse)
+    assert [model.first().industry for model in models.open_models(warehouse)] == ["New", "Old", "Old"]
+    assert [model.first().industry for model in models.build_models(warehouse)] == ["New"] * 3
+
+
 def test_a_restart_in_a_new_catalog_replaces_half_written_output(spark, tmp_path):
     raw = ratings(spark, {"ticker": "a", "total_score": 1536.0}, {"ticker": "b", "total_score": 1068.0})
     Refresh(raw, Warehouse(spark, str(tmp_path), "before_the_stop"), MONDAY).execute(until="load")

@@ -28,6 +28,11 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_PATTERN), finite(text.try_cast("double")))
 
 
+def parse_whole_number(text: Column) -> Column:
+    """A number without fraction, however it is written (`3`, `3.0`, `3e0`), as an exact decimal; otherwise null."""
+    return F.when(parse_number(text) % 1 == 0, text.try_cast("decimal(20, 0)"))
+
+
 def hundredths(score: ColumnOrName) -> Column:
     """A two-decimal score as a whole number of hundredths."""
     return F.rint(as_column(score) * 100)

@@ -12,6 +12,7 @@ from trefoil.operators.quality import with_rejection_reasons
 from trefoil.rules import DEFAULT_RULES, ScoringRules
 from trefoil.schemas import PLAIN_EXTRACT
 from trefoil.sources.deliveries import Landing
+from trefoil.sources.json_arrays import read_json_arrays
 from trefoil.sources.json_lines import detect_fields, parse_as_detected, parse_json_lines, read_json_lines
 from trefoil.sources.scratch import scratch_scope
 from trefoil.sources.warehouse import Relation, Warehouse
@@ -44,6 +45,16 @@ def load_replace(
     return Load(warehouse.materialize_table(landing.accepted.drop("file_name"), relation), landing.rejected)
 
 
+@scratch_scope()
+def load_arrays(
+    warehouse: Warehouse, source: str, relation: Relation = LOADED_EXTRACT, schema: StructType = PLAIN_EXTRACT
+) -> Load:
+    """Replace a table with the JSON arrays in a folder, and another with the names of the files that are broken."""
+    read = read_json_arrays(warehouse.spark, source, schema)
+    rejected = relation._replace(name=f"{relation.name}_rejected_files")
+    return Load(*warehouse.materialize_tables({relation: read.rows.drop("file_name"), rejected: read.rejected}))
+
+
 def load_detected(warehouse: Warehouse, source: str, relation: Relation = LOADED_EXTRACT) -> DetectedLoad:
     """Replace a table with the JSON objects in a folder, under a schema detected from all of them."""
     lines = read_json_lines(warehouse.spark, source)

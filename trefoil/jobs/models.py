@@ -54,20 +54,11 @@ def publish_staging(warehouse: Warehouse) -> DataFrame:
 
 
 @scratch_scope()
-def build_company_mart(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    """Rebuild the company mart table."""
-    return warehouse.materialize_table(marts.company_leaderboard(staged), COMPANY_MART)
-
-
-def build_industry_mart(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    """Rebuild the industry mart table."""
-    return warehouse.materialize_table(marts.industry_summary(staged), INDUSTRY_MART)
-
-
 def build_models(warehouse: Warehouse) -> Models:
-    """Build the view, then both marts from it, over the source table as it stands."""
+    """Build the view over the source table as it stands, then both marts from it. If either fails, both stay."""
     staged = publish_staging(warehouse)
-    return Models(staged, build_company_mart(warehouse, staged), build_industry_mart(warehouse, staged))
+    built = {COMPANY_MART: marts.company_leaderboard(staged), INDUSTRY_MART: marts.industry_summary(staged)}
+    return Models(staged, *warehouse.materialize_tables(built))
 
 
 def open_models(warehouse: Warehouse) -> Models:

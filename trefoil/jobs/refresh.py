@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import logging
 import time
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trefoil.jobs import models
 from trefoil.jobs.ingest import ingest, report_path, snapshot_root
@@ -23,12 +26,26 @@ logger = logging.getLogger(__name__)
 STAGES = ("ingest", "publish", "load", "build", "check")
 
 
+def extract_folder(warehouse: Warehouse) -> str:
+    """The fixed location of a target's current extract."""
+    return f"{warehouse.root}/extract"
+
+
+def forget_progress(warehouse: Warehouse) -> None:
+    """Make the next refresh start from its first stage, because something else replaces what a stopped one left."""
+    files.write_note(warehouse.spark, _progress_path(warehouse), {})
+
+
+def _progress_path(warehouse: Warehouse) -> str:
+    return f"{warehouse.root}/progress.json"
+
+
 @dataclass(frozen=True)
 class Refresh:
     """One run from a `source` (a CSV folder or raw ratings) into a warehouse and the folder it lies in.
 
-    Each stage reads only what the one before has stored, and replaces its own output as a whole.
-    So any stage can be repeated, and a stopped run needs no clean-up before it is started again.
+    Each stage reads only what the one before has stored, and replaces its own output wholly or not
+    at all. So any stage can be repeated, and a stopped run needs no clean-up before it is started again.
     """
 
     source: str | DataFrame
@@ -50,7 +67,7 @@ class Refresh:
     @property
     def extract(self) -> str:
         """The fixed location of the current extract."""
-        return f"{self.warehouse.root}/extract"
+        return extract_folder(self.warehouse)
 
     @property
     def passed(self) -> bool:
@@ -60,15 +77,21 @@ class Refresh:
     def execute(self, until: str = STAGES[-1]) -> None:
         """Run the stages in order, through `until`.
 
-        If the target's last run had the same run time, source folder and rules and did not finish,
-        this goes on from where that one stopped. In every other case it starts from the first stage.
+        If the target's last run had the same run time, source files and rules and did not finish, this
+        goes on from where that one stopped. In every other case it starts from the first stage, and so it
+        does for a DataFrame, of which it cannot know that. A stage that fails for good marks the run as failed.
         """
-        first = self._resume_point()
+        identity = [self.run.ingested_at.isoformat(), self._source_identity(), repr(self.rules)]
+        first = self._resume_point(identity)
         files.write_note(self.spark, self._outcome_path, {"status": "unfinished"})
-        self._note_progress(first)
+        self._note_progress(identity, first)
         for number in range(first, STAGES.index(until) + 1):
-            self._with_retries(getattr(self, STAGES[number]))
-            self._note_progress(number + 1)
+            try:
+                self._with_retries(getattr(self, STAGES[number]))
+            except Exception:
+                files.write_note(self.spark, self._outcome_path, {"status": "failed", "failed_stage": STAGES[number]})
+                raise
+            self._note_progress(identity, number + 1)
 
     def ingest(self) -> None:
         """Write the run date's snapshot."""
@@ -107,21 +130,23 @@ class Refresh:
     def _outcome_path(self) -> str:
         return report_path(self.warehouse.root, self.run, "outcome")
 
-    @property
-    def _progress_path(self) -> str:
-        return f"{self.warehouse.root}/progress.json"
-
-    @property
-    def _identity(self) -> list[str]:
-        folder = self.source if isinstance(self.source, str) else ""
-        return [self.run.ingested_at.isoformat(), folder, repr(self.rules)]
-
-    def _note_progress(self, finished_stages: int) -> None:
-        files.write_note(self.spark, self._progress_path, {"run": self._identity, "finished_stages": finished_stages})
-
-    def _resume_point(self) -> int:
-        progress = files.read_note(self.spark, self._progress_path)
-        unfinished = progress and progress["run"] == self._identity and progress["finished_stages"] < len(STAGES)
+    def _source_identity(self) -> str:
+        """A digest of the names, sizes and times of the source's files, from their listing alone."""
+        if isinstance(self.source, DataFrame):
+            return uuid.uuid4().hex
+        try:
+            listing = self.spark.read.load(self.source, "binaryFile", recursiveFileLookup=True)
+        except AnalysisException:
+            return f"nothing at {self.source}"
+        return str(listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+    def _note_progress(self, identity: list[str], finished_stages: int) -> None:
+        progress = {"run": identity, "finished_stages": finished_stages}
+        files.write_note(self.spark, _progress_path(self.warehouse), progress)
+
+    def _resume_point(self, identity: list[str]) -> int:
+        progress = files.read_note(self.spark, _progress_path(self.warehouse))
+        unfinished = progress and progress["run"] == identity and progress["finished_stages"] < len(STAGES)
         return progress["finished_stages"] if unfinished else 0
 
     def _with_retries(self, stage: Callable[[], None]) -> None:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from trefoil.functions import ColumnOrName
 from trefoil.sources.scratch import measured
 
+LISTED_KEYS = 1000
+
 
 def union_all(*parts: DataFrame) -> DataFrame:
     """Stack rows by column name, keeping repeats and nulls."""
@@ -38,6 +40,12 @@ def attach(
     return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def with_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` occurs in `wanted`. Few keys become a filter, by which the scan skips files and pages."""
+    few = [value for (value,) in wanted.select(key).distinct().take(LISTED_KEYS + 1)]
+    return rows.where(F.col(key).isin(few)) if len(few) <= LISTED_KEYS else rows.join(wanted, key, "semi")
+
+
 def top_rows(
     rows: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], k: int, numbered: str = "position"
 ) -> DataFrame:

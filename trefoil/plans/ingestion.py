@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from trefoil.jobs import loads, models
 from trefoil.jobs.ingest import ingest, snapshot_root
 from trefoil.jobs.refresh import Refresh
-from trefoil.operators import updates
+from trefoil.jobs.restore import restore
+from trefoil.operators import marts, updates
 from trefoil.operators.dashboard import overview
 from trefoil.operators.enrich import Run
 from trefoil.plans import inputs
+from trefoil.schemas import ENRICHED_RATINGS
 from trefoil.sources import extracts
+from trefoil.sources.json_arrays import read_json_arrays
 from trefoil.sources.scratch import new_folder
 from trefoil.sources.tables import read_table
 from trefoil.sources.warehouse import Warehouse
@@ -44,7 +47,7 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current extract, as read back after a publication that replaced an earlier one."""
-    enriched, location = inputs.enriched(spark, data_dir), new_folder(spark, "extract")
+    enriched, location = inputs.enriched(spark, data_dir), f"{new_folder(spark, 'lake')}/extract"
     for _ in range(2):
         extracts.publish_extract(enriched, location)
     return extracts.read_ratings_json(spark, location)
@@ -83,3 +86,16 @@ def refresh_restart(spark: SparkSession, data_dir: str, run: Run = inputs.RUN) -
     next_day.execute(until="publish")
     next_day.execute()
     return next_day.control_totals()
+
+
+def read_snapshot_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ratings of the archived snapshots that are each one sound JSON array, as stored, with their file names."""
+    return read_json_arrays(spark, inputs.snapshot_folder(spark, data_dir), ENRICHED_RATINGS).rows
+
+
+def restore_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The company mart after a restore from the newest intact archived snapshot; no rows if there is none."""
+    warehouse = Warehouse.temporary(spark)
+    if restore(inputs.snapshot_folder(spark, data_dir), warehouse).day is None:
+        return marts.company_leaderboard(marts.stage_scores(spark.createDataFrame([], ENRICHED_RATINGS).limit(0)))
+    return warehouse.scan_table(models.COMPANY_MART)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trefoil.operators.enrich import Run, clean_ratings, enrich_ratings, score_ratings
 from trefoil.operators.updates import score_updates
-from trefoil.sources.archive import restore_csv_files, restore_json_files
+from trefoil.sources.archive import restore_csv_files, restore_json_files, restore_ordered_files
 from trefoil.sources.ratings_csv import read_ratings_csv
 from trefoil.sources.scratch import new_folder
 from trefoil.sources.tables import read_table, spread
@@ -34,7 +34,7 @@ def enriched(spark: SparkSession, data_dir: str, run: Run = RUN) -> DataFrame:
 
 def to_index(raw_ratings: DataFrame) -> DataFrame:
     """Raw ratings enriched for indexing, on all cores even if they come in one small file."""
-    return enrich_ratings(spread(raw_ratings), RUN)
+    return spread(enrich_ratings(raw_ratings, RUN), raw_ratings)
 
 
 def updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +55,8 @@ def delivered(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_folder(spark: SparkSession, data_dir: str) -> str:
     """The archived JSON extracts, restored to files."""
     return restore_json_files(read_table(spark, data_dir, "extract_lines"), new_folder(spark, "extracts"))
+
+
+def snapshot_folder(spark: SparkSession, data_dir: str) -> str:
+    """The archived JSON array snapshots, restored to files."""
+    return restore_ordered_files(read_table(spark, data_dir, "snapshot_lines"), new_folder(spark, "snapshots"))

@@ -1,7 +1,8 @@
 """The library's own JSON datasets: the current extract and the dated snapshots.
 
 Both are newline-delimited UTF-8 JSON. Every line has all keys, a missing value is null, and dates
-and times are ISO text in UTC. A folder counts only once its success marker is there.
+and times are ISO text in UTC. A folder counts only once its success marker is there, and a write that
+fails leaves the earlier data whole.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from pyspark.sql.types import StructType
 
 from trefoil.schemas import ENRICHED_RATINGS
 from trefoil.sources import files
-from trefoil.sources.json_lines import text_fields, typed_value
 
 _WRITE_OPTIONS = {
     "ignoreNullFields": "false",
@@ -26,8 +26,8 @@ _READ_OPTIONS = {"mode": "FAILFAST", "timeZone": "UTC", "allowNonNumericNumbers"
 
 
 def publish_extract(enriched: DataFrame, folder: str) -> None:
-    """Replace the extract; nothing of the earlier one remains."""
-    files.replacing(enriched, folder).options(**_WRITE_OPTIONS).json(folder)
+    """Replace the extract; nothing of the earlier one remains in its folder."""
+    files.replace(enriched, folder, format="json", **_WRITE_OPTIONS)
 
 
 def read_ratings_json(spark: SparkSession, folder: str, schema: StructType = ENRICHED_RATINGS) -> DataFrame:
@@ -37,13 +37,6 @@ def read_ratings_json(spark: SparkSession, folder: str, schema: StructType = ENR
     return spark.read.schema(schema).options(**_READ_OPTIONS).json(folder)
 
 
-def read_json_arrays(spark: SparkSession, path: str, schema: StructType = ENRICHED_RATINGS) -> DataFrame:
-    """Read files that each hold one JSON array, as single-machine tools export them, NaN and NaT too."""
-    rows = spark.read.json(path, schema=text_fields(schema.names), multiLine=True, mode="FAILFAST")
-    values = {field.name: F.nullif(F.col(field.name), F.lit('"NaN"')) for field in schema}
-    return rows.select(*(typed_value(values[field.name], field.dataType).alias(field.name) for field in schema))
-
-
 def write_snapshot(rows: DataFrame, root: str, day: date) -> None:
     """Replace the snapshot of one date with the rows of that `as_of_date`. Other dates are untouched."""
     publish_extract(rows.where(F.col("as_of_date") == day), _snapshot_folder(root, day))
@@ -51,7 +44,7 @@ def write_snapshot(rows: DataFrame, root: str, day: date) -> None:
 
 def publish_snapshot(spark: SparkSession, root: str, day: date, folder: str) -> None:
     """Replace the extract with a snapshot of `write_snapshot`. Its lines are copied without being parsed."""
-    files.replacing(spark.read.text(_finished_snapshot(spark, root, day)), folder).text(folder)
+    files.replace(spark.read.text(_finished_snapshot(spark, root, day)), folder, format="text")
 
 
 def write_snapshots(rows: DataFrame, root: str, days: Sequence[date]) -> None:
@@ -64,8 +57,11 @@ def write_snapshots(rows: DataFrame, root: str, days: Sequence[date]) -> None:
 
 def snapshot_dates(spark: SparkSession, root: str) -> list[date]:
     """The dates with a finished snapshot, oldest first."""
-    finished = files.partition_values(spark, root, "as_of_date", holding=files.SUCCESS_MARKER)
-    return [date.fromisoformat(value) for value in finished]
+    # A date whose replacement was cut off may have nothing but the copies beside its folder.
+    listed = {*files.partition_values(spark, root, "as_of_date")}
+    listed.update(files.partition_values(spark, f"{root}/{files.REPLACED}", "as_of_date"))
+    days = sorted(map(date.fromisoformat, listed))
+    return [day for day in days if files.is_complete(spark, _snapshot_folder(root, day))]
 
 
 def read_snapshots(

@@ -1,17 +1,19 @@
-"""Listings and small marker files on any file system that Spark can reach."""
+"""Listings, small marker files and the replacement of datasets, on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Sequence
-from contextlib import closing
+import time
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 from typing import Any
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+REPLACED = "_replaced"
 
 _OWN_OUTPUT = "{part-*,status=*,_*,.spark-staging-*,.*.crc}"
 
@@ -38,8 +40,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether the Spark job that wrote this folder committed."""
-    return exists(spark, f"{folder}/{SUCCESS_MARKER}")
+    """Whether the Spark job that wrote this folder committed. A replacement that was cut off is finished first."""
+    marker = f"{folder}/{SUCCESS_MARKER}"
+    if exists(spark, marker):
+        return True
+    if (retired := replaced_copies(spark, folder)) and not exists(spark, folder):
+        _rename(spark, f"{retired[-1].removesuffix('/old')}/new", folder)
+    return exists(spark, marker)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -54,18 +61,65 @@ def matches(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObje
     return file_system.globStatus(hadoop_pattern) or ()
 
 
-def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
-    """A writer that replaces an earlier dataset in `folder`. A path that holds anything else is refused."""
+@contextmanager
+def staged(rows: DataFrame, folder: str, **how: str) -> Iterator[None]:
+    """Write `rows` aside, and when the block ends well, put them in place of an earlier dataset in `folder`.
+
+    `how` is passed to Spark's `save`; the default format is Parquet. Until the two renames at the end, the earlier
+    dataset stays as it is, and afterwards it is among the `replaced_copies`. A path that holds anything but an
+    earlier output is refused. One writer at a time is assumed.
+    """
     spark = rows.sparkSession
     if is_file(spark, folder) or len(matches(spark, folder, "*")) > len(matches(spark, folder, _OWN_OUTPUT)):
         raise FileExistsError(f"{folder} holds something other than an earlier output")
-    return rows.write.mode("overwrite")
+    writer = rows.write.format("parquet")
+    if not is_complete(spark, folder) and not matches(spark, folder, "*"):
+        writer.save(folder, mode="append", **how)
+        yield
+        return
+
+    attempt = f"{_attempts_folder(spark, folder)}/{time.time_ns()}"
+    try:
+        writer.save(f"{attempt}/new", **how)
+        yield
+    except Exception:
+        file_system, unused = locate(spark, attempt)
+        file_system.delete(unused, True)
+        raise
+    _rename(spark, folder, f"{attempt}/old")
+    _rename(spark, f"{attempt}/new", folder)
+    if exists(spark, f"{attempt}/new"):
+        raise OSError(f"could not put {attempt}/new in place of {folder}")
+
+
+def replace(rows: DataFrame, folder: str, **how: str) -> None:
+    """Replace a dataset as `staged` does, so that a write that fails leaves the earlier one whole."""
+    with staged(rows, folder, **how):
+        pass
+
+
+def replaced_copies(spark: SparkSession, folder: str) -> list[str]:
+    """The folders of the datasets that were replaced here, oldest first, which a retention policy may expire."""
+    return sorted(status.getPath().toString() for status in matches(spark, _attempts_folder(spark, folder), "*/old"))
+
+
+def _attempts_folder(spark: SparkSession, folder: str) -> str:
+    """A place beside the folder, under a name that readers of their parent skip."""
+    file_system, path = locate(spark, folder)
+    path = file_system.makeQualified(path)
+    return f"{path.getParent().toString().rstrip('/')}/{REPLACED}/{path.getName()}"
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder, unless that has happened already. Hadoop would move it into a target that exists."""
+    if exists(spark, source) and not exists(spark, target):
+        file_system, path = locate(spark, source)
+        file_system.rename(path, locate(spark, target)[1])
 
 
-def partition_values(spark: SparkSession, root: str, key: str, holding: str | None = None) -> list[str]:
-    """The sorted values of the `key=value` folders in `root`, or only of those `holding` a named file."""
-    paths = (status.getPath().toString() for status in matches(spark, root, f"{key}=*/{holding or ''}"))
-    return sorted(path.split("/")[-2 if holding else -1].removeprefix(f"{key}=") for path in paths)
+def partition_values(spark: SparkSession, root: str, key: str) -> list[str]:
+    """The sorted values of the `key=value` folders in `root`."""
+    return sorted(status.getPath().getName().removeprefix(f"{key}=") for status in matches(spark, root, f"{key}=*"))
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
+    IntegralType,
     MapType,
     StringType,
     StructField,
@@ -19,15 +22,24 @@ from pyspark.sql.types import (
 )
 
 from trefoil.functions.dates import parse_iso_date, parse_utc_timestamp
-from trefoil.functions.numbers import parse_number
+from trefoil.functions.numbers import parse_number, parse_whole_number
 from trefoil.functions.text import is_blank
 from trefoil.sources.deliveries import ACCEPTED, REJECTED, read_delivered_text
 from trefoil.sources.scratch import materialize
 
-MAX_DETECTED_COLUMNS = 10_000
+# A detected table has a column for each of this many keys, and a map of all further ones.
+DETECTED_COLUMNS = 1000
+OTHER_FIELDS = "other_fields"
 
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _UP_TO_BARE_NAN = rf'\G((?:[^"N]++|"{_STRING_BODY}")*+)NaN'
+_UP_TO_BARE_INFINITY = rf'\G((?:[^"I-]++|-(?!I)|"{_STRING_BODY}")*+)-?Infinity'
+# The parser refuses numbers of a thousand characters, so any that come near are put in quotes.
+_LONG_NUMBER = 900
+_UP_TO_LONG_NUMBER = (
+    rf'\G((?:[^"\d-]++|"{_STRING_BODY}"|[-+.\deE]{{1,{_LONG_NUMBER}}}+(?![-+.\deE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*[,\]}])"
+)
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -50,26 +62,57 @@ def text_fields(keys: Iterable[str]) -> StructType:
 def json_object(line: Column, shape: StructType | MapType) -> Column:
     """A line parsed into a struct or map of texts; null unless it is exactly one JSON object.
 
-    A bare NaN counts as null. `from_json` stops reading after the first value, so the line is parsed
-    inside an envelope whose last key is reached only if nothing trails the object.
+    A bare NaN counts as null. `from_json` stops reading after the first value, so the line is parsed in an
+    array between two seals, which are its neighbours only if it neither closes that array nor leaves anything
+    open. A seal holds the hash of the line, which the line cannot state itself.
     """
-    line = F.when(line.contains("NaN"), F.regexp_replace(line, _UP_TO_BARE_NAN, "$1null")).otherwise(line)
-    schema = StructType().add("objects", ArrayType(shape)).add("closed", "boolean").add("broken", "string")
-    envelope = F.from_json(F.concat(F.lit('{"objects":['), line, F.lit('],"closed":true}')), schema, _STRICT)
+    is_struct = isinstance(shape, StructType)
+    key = _distinct_names([*shape.names, "seal"])[-1] if is_struct else "seal"
+    shape = text_fields([*shape.names, key]) if is_struct else shape
+    digest = F.xxhash64(line).cast("string")
+    seal = F.concat(F.lit(f'{{{json.dumps(key)}:"'), digest, F.lit('"}'))
+    without_nan = _replaced(line, line.contains("NaN"), _UP_TO_BARE_NAN, "$1null")
+    line = _replaced(without_nan, F.octet_length(line) > _LONG_NUMBER, _UP_TO_LONG_NUMBER, '$1"$2"')
+    sealed = F.concat(F.lit('{"objects":['), seal, F.lit(","), line, F.lit(","), seal, F.lit("]}"))
+    envelope = F.from_json(sealed, StructType().add("objects", ArrayType(shape)).add("broken", "string"), _STRICT)
 
     def sole_object(parsed: Column) -> Column:
-        whole = parsed["closed"] & parsed["broken"].isNull() & (F.size(parsed["objects"]) == 1)
-        return F.when(whole, F.get(parsed["objects"], 0))
+        before, found, after = (F.get(parsed["objects"], place) for place in range(3))
+        between_seals = (F.size(parsed["objects"]) == 3) & (before[key] == digest) & (after[key] == before[key])
+        return F.when(parsed["broken"].isNull() & between_seals, found.dropFields(key) if is_struct else found)
 
     # Passing the envelope through a one-element array names it, so the line is parsed only once.
     return F.get(F.transform(F.array(envelope), sole_object), 0)
 
 
-def typed_value(text: Column, kind: DataType) -> Column:
-    """Convert the text of a JSON value. `NaN`, `NaT` and whatever does not fit the type become null."""
+def with_typed_fields(rows: DataFrame, text: Column, schema: StructType, infinities: bool = False) -> DataFrame:
+    """Add whether a JSON text `is_object`, and as the struct `fields` the values under the schema's exact names.
+
+    `NaN`, `NaT` and whatever does not fit its type become null, and so do bare `infinities` if they are allowed.
+    """
+    if infinities:
+        text = _replaced(text, text.contains("Infinity"), _UP_TO_BARE_INFINITY, "$1null")
+    parsed = rows.withColumn("json", text).withColumn("values", json_object(F.col("json"), text_fields(schema.names)))
+    fields = F.struct(*(_typed(field.name, field.dataType).alias(field.name) for field in schema))
+    return parsed.select(*rows.columns, F.isnotnull("values").alias("is_object"), fields.alias("fields"))
+
+
+def _replaced(text: Column, likely: Column, pattern: str, replacement: str) -> Column:
+    return F.when(likely, F.regexp_replace(text, pattern, replacement)).otherwise(text)
+
+
+def _typed(key: str, kind: DataType) -> Column:
+    value = F.col("values")[key]
     if kind in _PARSERS:
-        return _PARSERS[kind](text)
-    return F.nullif(text, F.lit("NaN")).try_cast(kind)
+        return _PARSERS[kind](value)
+    if isinstance(kind, IntegralType):
+        return parse_whole_number(value).try_cast(kind)
+    if kind == BooleanType():
+        # As text, true and "true" are alike, so the rare object that has the latter anywhere is parsed again.
+        in_doubt = F.col("json").contains(F.concat(F.lit('"'), value, F.lit('"')))
+        strictly = F.from_json("json", StructType().add(key, kind))[key]
+        return F.when(value.isin("true", "false"), F.when(in_doubt, strictly).otherwise(value == "true"))
+    return F.nullif(value, F.lit("NaN")).try_cast(kind)
 
 
 def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -77,13 +120,11 @@ def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
     Only a line that is no JSON object is rejected; a bad value costs that value alone.
     """
-    values = F.col("values")
-    rejected = values.isNull()
-    return lines.withColumn("values", json_object(F.col("line"), text_fields(schema.names))).select(
+    return with_typed_fields(lines, F.col("line"), schema).select(
         "file_name",
-        *(typed_value(values[field.name], field.dataType).alias(field.name) for field in schema),
-        F.when(rejected, F.col("line")).alias("record"),
-        F.when(rejected, REJECTED).otherwise(ACCEPTED).alias("status"),
+        "fields.*",
+        F.when(~F.col("is_object"), F.col("line")).alias("record"),
+        F.when(F.col("is_object"), ACCEPTED).otherwise(REJECTED).alias("status"),
     )
 
 
@@ -152,22 +193,25 @@ def _describe_fields(tallies: DataFrame) -> DataFrame:
     )
 
 
-def parse_as_detected(lines: DataFrame, fields: DataFrame) -> DataFrame:
+def parse_as_detected(lines: DataFrame, fields: DataFrame, max_columns: int = DETECTED_COLUMNS) -> DataFrame:
     """One row per JSON object: its `file_name` and a typed column for each of `detect_fields`.
 
-    Nested values, and integers too large for 64 bits, are kept as their JSON text.
+    Nested values, and integers too large for 64 bits, are kept as their JSON text. If there are more than
+    `max_columns` keys, those with the most values get the columns, and `other_fields` maps the rest to their texts.
     """
-    columns = sorted(fields.select("field", "column_type").take(MAX_DETECTED_COLUMNS + 1))
-    if len(columns) > MAX_DETECTED_COLUMNS:
-        raise ValueError(f"more than {MAX_DETECTED_COLUMNS} distinct keys do not make a table")
+    fullest = fields.orderBy(F.desc("value_count"), "field").select("field", "column_type").take(max_columns + 1)
+    columns = sorted(fullest[:max_columns])
     keys = [key for key, _ in columns]
-    names = _distinct_names(["file_name", *keys])
+    leading = {"file_name": F.col("file_name")}
+    if len(fullest) > max_columns:
+        every_field = json_object(F.col("line"), MapType(StringType(), StringType()))
+        leading[OTHER_FIELDS] = F.map_filter(every_field, lambda key, _: ~key.isin(keys))
     # Exploding drops the broken lines; a filter would be pushed below the parse and repeat it.
     objects = F.array_compact(F.array(json_object(F.col("line"), text_fields(keys or ["unused"]))))
     slots = [f"value_{index}" for index in range(max(1, len(keys)))]
-    texts = lines.select("file_name", F.inline(objects).alias(*slots))
+    texts = lines.select("file_name", "line", F.inline(objects).alias(*slots))
     values = (F.col(slot).try_cast(kind) for slot, (_, kind) in zip(slots, columns))
-    return texts.select("file_name", *values).toDF(*names)
+    return texts.select(*leading.values(), *values).toDF(*_distinct_names([*leading, *keys]))
 
 
 def _distinct_names(keys: Iterable[str]) -> list[str]:

@@ -6,7 +6,7 @@ import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager, suppress
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,19 +35,23 @@ def shared_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses. It lasts as long as the enclosing `scratch_scope`."""
     folder = f"{shared_folder(spark)}/trefoil-{label}-{uuid.uuid4().hex}"
-
-    def remove() -> None:
-        file_system, path = files.locate(spark, folder)
-        file_system.delete(path, True)
-
-    at_scope_end(remove)
+    file_system, path = files.locate(spark, folder)
+    at_scope_end(lambda: file_system.delete(path, True))
     return folder
 
 
-def at_scope_end(tidy: Callable[[], None]) -> None:
-    """Call `tidy` when the enclosing `scratch_scope` ends. Outside of any, it is never called."""
+def at_scope_end(tidy: Callable[[], object]) -> None:
+    """Call `tidy` when the enclosing `scratch_scope` ends, or outside of any when the program does."""
     if (scope := _scope.get()) is not None:
         scope.callback(tidy)
+    else:
+        atexit.register(_if_still_possible, tidy)
+
+
+def _if_still_possible(tidy: Callable[[], object]) -> None:
+    """By the end of the program the session may have been stopped, and its catalog has then gone with it."""
+    with suppress(Exception):
+        tidy()
 
 
 @contextmanager

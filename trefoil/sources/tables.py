@@ -13,6 +13,7 @@ TABLE_SCHEMAS = {
     "rating_updates": schemas.RATING_UPDATES,
     "rating_csv_lines": schemas.ARCHIVED_LINES,
     "extract_lines": schemas.ARCHIVED_LINES,
+    "snapshot_lines": schemas.ARCHIVED_LINES,
     "filter_selections": schemas.FILTER_SELECTIONS,
     "stored_chunks": schemas.STORED_CHUNKS,
     "standing_questions": schemas.STANDING_QUESTIONS,
@@ -40,13 +41,13 @@ def stream_table(
     return reader.parquet(path)
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Deal a small input out to all cores ahead of costly work per row. Large inputs are left alone.
 
     Parquet cannot be split below a row group, so an input of less than one full split would keep
-    only a few cores busy, however many tasks read it.
+    only a few cores busy, however many tasks read it. Derived `rows` go by the size of their `scan`.
     """
-    spark = scan.sparkSession
-    if estimated_bytes(scan) >= spark._jconf.filesMaxPartitionBytes():
-        return scan
-    return scan.repartition(spark.sparkContext.defaultParallelism)
+    spark = rows.sparkSession
+    if estimated_bytes(rows if scan is None else scan) >= spark._jconf.filesMaxPartitionBytes():
+        return rows
+    return rows.repartition(spark.sparkContext.defaultParallelism)

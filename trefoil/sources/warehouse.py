@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
+from collections.abc import Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from trefoil.sources import files
 from trefoil.sources.scratch import at_scope_end, new_folder
@@ -32,7 +36,7 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
-        """A warehouse in scratch space whose names collide with no other. A `scratch_scope` drops it at its end."""
+        """A warehouse in scratch space whose names collide with no other. It is dropped along with that space."""
         warehouse = cls(spark, new_folder(spark, "warehouse"), f"esg_{uuid.uuid4().hex}")
 
         def drop_schemas() -> None:
@@ -50,13 +54,16 @@ class Warehouse:
         return name
 
     def materialize_table(self, rows: DataFrame, relation: Relation) -> DataFrame:
-        """Replace a table, schema included, and return it as read by name.
+        """Replace a table, schema included, and return it as read by name. A failed write leaves it as it was."""
+        return self.materialize_tables({relation: rows})[0]
 
-        The catalog learns of the table only after all its files are committed.
-        """
-        name, folder = self._prepare(relation), self._folder(relation)
-        files.replacing(rows, folder).saveAsTable(name, format="parquet", path=folder)
-        return self.spark.table(name)
+    def materialize_tables(self, tables: Mapping[Relation, DataFrame]) -> list[DataFrame]:
+        """Replace several tables, none of them before all are written."""
+        with ExitStack() as writes:
+            for relation, rows in tables.items():
+                self._prepare(relation)
+                writes.enter_context(files.staged(rows, self._folder(relation)))
+        return [self._register(relation, rows.schema.toNullable()) for relation, rows in tables.items()]
 
     def materialize_view(self, query: str, relation: Relation) -> DataFrame:
         """Create or replace a view, and return it as read by name."""
@@ -71,12 +78,24 @@ class Warehouse:
         session is registered again from its folder.
         """
         name = self._prepare(relation)
+        finished = files.is_complete(self.spark, self._folder(relation))
         if not self.spark.catalog.tableExists(name):
-            if not files.is_complete(self.spark, self._folder(relation)):
+            if not finished:
                 raise files.IncompleteDataset(f"{name} has not been built")
             self.spark.catalog.createTable(name, path=self._folder(relation), source="parquet")
         return self.spark.table(name)
 
+    def _register(self, relation: Relation, schema: StructType) -> DataFrame:
+        """Point the catalog at a table's new files. Its entry stays, unless the schema or the folder differs."""
+        name, folder, catalog = self.qualified_name(relation), self._folder(relation), self.spark.catalog
+        if catalog.tableExists(name):
+            entry = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
+            if entry.get("location", "").replace(":///", ":/") == folder and self.spark.table(name).schema == schema:
+                catalog.refreshTable(name)
+                return self.spark.table(name)
+            self.spark.sql(f"DROP TABLE {name}")
+        return catalog.createTable(name, path=folder, source="parquet", schema=schema)
+
     def _folder(self, relation: Relation) -> str:
         return f"{self._layer_folder(relation)}/{relation.name}"
 
