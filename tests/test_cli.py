@@ -3,6 +3,7 @@
 import json
 import shutil
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -41,6 +42,13 @@ def test_from_a_delivery_to_marts_dashboard_and_answers(run, tmp_path):
     assert run("index", *index) == 0
     assert [path.name for path in (tmp_path / "index").iterdir()] == ["version=1"]
 
+    (tmp_path / "inbox").mkdir()
+    pq.write_table(pa.table({"question_id": [1], "question": ["Quarry Works?"]}), tmp_path / "inbox" / "a.parquet")
+    assert run("follow-questions", "--source", tmp_path / "inbox", *index[2:], "--target", tmp_path / "chat") == 0
+    assert run("ask", *index, "--questions", tmp_path / "inbox", "--approximate", "--output", tmp_path / "many") == 0
+    assert stored(tmp_path / "chat" / "answers", "answer") == stored(tmp_path / "answers", "answer")
+    assert stored(tmp_path / "many", "answer") == stored(tmp_path / "answers", "answer")
+
 
 def test_ingesting_under_own_rules(run, tmp_path, capsys):
     (tmp_path / "ratings.csv").write_text(DELIVERY + "too,many,fields,900,here\n")
@@ -62,6 +70,15 @@ def test_models_can_be_built_on_the_export_of_another_system(run, tmp_path, cont
     assert stored(tmp_path / "lake" / "marts" / "industries", "avg_esg_score") == [96.15]
 
 
+def test_restoring_reports_its_date(run, tmp_path, capsys):
+    (tmp_path / "snapshots").mkdir()
+    command = ("restore", "--snapshots", tmp_path / "snapshots", "--target", tmp_path / "lake", "--prefix", "restored")
+    assert run(*command) == 1
+    (tmp_path / "snapshots" / "2026-05-19.json").write_text('[{"ticker": "SOL"}]')
+    assert run(*command) == 0
+    assert json.loads(capsys.readouterr().out.splitlines()[-1]) == {"day": "2026-05-19", "passed_over": []}
+
+
 def test_commands_that_follow_the_feed(run, tmp_path):
     tables = write_tables(tmp_path / "tables", rating_updates=[update(1, "sol", "2026-06-05", 1500.0)])
     (tmp_path / "feed").mkdir()

@@ -9,14 +9,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.helpers import assert_same_rows, frame, raw_total, records, run_sql, tuples, update
+from trefoil.operators.enrich import enrich_ratings
 from trefoil.plans import streams_sql
+from trefoil.plans.inputs import RUN
+from trefoil.retrieval.encoders import HashingEncoder
+from trefoil.retrieval.index import SearchIndex
 from trefoil.rules import ScoringRules
-from trefoil.schemas import RATING_UPDATES
+from trefoil.schemas import CHAT_QUESTIONS, RATING_UPDATES, RAW_RATINGS
 from trefoil.sources.scratch import shared_folder
 from trefoil.sources.tables import read_table, stream_table
 from trefoil.streaming import ratings
 from trefoil.streaming.arrivals import CsvArrivals
-from trefoil.streaming.chat import ChatAnswers
+from trefoil.streaming.chat import ChatAnswers, LiveChat
 from trefoil.streaming.sinks import BatchLog, UpsertTable
 
 FINAL_TABLES = {
@@ -85,6 +89,51 @@ def test_alerts_find_a_predecessor_in_months_that_are_no_longer_read(spark, tmp_
     assert job.openings.current().folder == openings
 
 
+@pytest.mark.parametrize("job", [ratings.DailyRiskCounts, ratings.DowngradeAlerts], ids=lambda job: job.__name__)
+def test_late_and_new_batches_after_a_long_history_do_not_read_its_old_months(spark, tmp_path, job):
+    feed = [update(month, "a", f"2026-{month:02}-15", raw_total(100 - 9 * month)) for month in range(1, 12)]
+    batches = [feed[:8], feed[8:9], [update(99, "a", "2026-09-01", raw_total(90))], feed[9:10], feed[10:]]
+    whole, stepwise = job(spark, f"{tmp_path}/whole"), job(spark, f"{tmp_path}/stepwise")
+    whole.store(whole.prepare(frame(spark, sum(batches, []), RATING_UPDATES)), 0)
+    for batch_no, batch in enumerate(batches):
+        stepwise.store(stepwise.prepare(frame(spark, batch, RATING_UPDATES)), batch_no)
+        # From the second batch on, the old months are corrupted on purpose, so that reading one would fail.
+        for file in tmp_path.glob("stepwise/*/month=2026-0[1-7]-01/*/*.parquet") if batch_no else ():
+            file.write_text("not to be read")
+    assert_same_rows(stepwise.result(), whole.result())
+
+
+def test_a_company_that_moves_takes_its_extremes_and_its_last_industry_along(spark, tmp_path):
+    job = ratings.LiveIndustrySummary(spark, str(tmp_path))
+    first = [update(1, "a", "2026-06-02", raw_total(80), industry="Old"), update(2, "b", "2026-06-02", raw_total(10))]
+    second = [update(3, "a", "2026-06-03", raw_total(30)), update(4, "b", "2026-06-01", raw_total(99))]
+    for batch_no, batch in ((0, first), (1, second), (1, second)):
+        job.store(job.prepare(frame(spark, batch, RATING_UPDATES)), batch_no)
+    assert tuples(job.result()) == {(None, 2, 20.0, 10.0, 30.0, 0): 1}
+
+
+def test_the_live_chat_embeds_text_and_takes_up_only_a_finished_rebuild(spark, tmp_path):
+    def listed(name):
+        return enrich_ratings(frame(spark, [{"ticker": "x", "name": name}], RAW_RATINGS), RUN)
+
+    def ask(question_id, text):
+        frame(spark, [{"question_id": question_id, "question": text}], CHAT_QUESTIONS).write.parquet(inbox, "append")
+        return spark.readStream.schema(CHAT_QUESTIONS).parquet(inbox)
+
+    inbox, index = f"{tmp_path}/inbox", SearchIndex(spark, f"{tmp_path}/index", HashingEncoder(64))
+    index.build(listed("Quarry Works"))
+    spark.range(1).write.parquet(index.table.next_folder())
+    ask(1, "?!")
+    stop_after_storing(LiveChat(index, f"{tmp_path}/out"), ask(2, "Company: Quarry"), last_batch=0)
+    index.build(listed("Quarry Holdings"))
+    log = LiveChat(index, f"{tmp_path}/out").catch_up(ask(3, "Company: Quarry"))
+    assert sorted(tuples(log, "question_id", "index_no", "answer", "failed").elements()) == [
+        (1, 1, None, True),
+        (2, 1, "Company: Quarry Works (Ticker: X)", False),
+        (3, 2, "Company: Quarry Holdings (Ticker: X)", False),
+    ]
+
+
 def test_folding_changes_into_a_full_copy_keeps_the_rows(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), "key string, value long", ["key"], batches_between_folds=2)
     batches = [{"a": 1, "b": 1, "c": 1}, {"a": 2, "b": None}, {"c": None, "d": 3}, {"b": 4}, {"a": 5}]

@@ -2,11 +2,14 @@
 
 import io
 import json
+import shutil
 import time
 import urllib.request
+from urllib.error import HTTPError
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from tokenizers import Tokenizer, models, pre_tokenizers, processors
 
 from tests import brute_force
@@ -14,7 +17,7 @@ from tests.helpers import read_records, records
 from trefoil.plans import retrieval
 from trefoil.retrieval import generators
 from trefoil.retrieval.answers import generate_answers
-from trefoil.retrieval.encoders import ENCODER_SETTING, SentenceEncoder
+from trefoil.retrieval.encoders import ENCODER_SETTING, SentenceEncoder, configured_encoder
 
 VOCABULARY = ["[UNK]", "[CLS]", "[SEP]", "low", "risk", "Tech"]
 TOKEN_VECTORS = np.random.default_rng(0).normal(size=(len(VOCABULARY), 384)).astype(np.float32)
@@ -76,6 +79,42 @@ def test_the_configured_sentence_model_embeds_all_chunks_and_questions(spark, aw
     assert np.allclose([row["embedding"] for row in with_text], expected, atol=1e-6)
 
 
+def test_a_sentence_model_is_known_by_its_content_and_not_by_its_folder(model_folder, tmp_path):
+    same, other = (shutil.copytree(model_folder, tmp_path / parent / "model") for parent in "ab")
+    (other / "model.onnx").write_bytes(lookup_model().replace(b"lookup", b"second"))
+    assert SentenceEncoder(model_folder).name == SentenceEncoder(str(same)).name != SentenceEncoder(str(other)).name
+
+
+def test_each_fallback_warns(spark, caplog):
+    configured_encoder(spark)
+    generators.configured_generator(spark)
+    assert ENCODER_SETTING in caplog.text and generators.ENDPOINT_SETTING in caplog.text
+
+
+@pytest.mark.parametrize(("status", "calls_made"), [(429, 4), (503, 4), (401, 1)])
+def test_a_chat_model_is_asked_again_only_if_the_failure_may_pass(monkeypatch, status, calls_made):
+    calls = []
+
+    def refuse(call, timeout):
+        calls.append(call)
+        raise HTTPError(call.full_url, status, "refused", None, None)
+
+    monkeypatch.setattr(urllib.request, "urlopen", refuse)
+    with pytest.raises(HTTPError):
+        generators.ChatModel("https://model.example", "small", pause_seconds=0)(generators.Request("q", "c", "p", 1))
+    assert len(calls) == calls_made
+
+
+def test_model_calls_are_spread_over_tasks_and_made_once(spark, data_dir, monkeypatch):
+    def task_of_the_call(request):
+        return str(TaskContext.get().taskAttemptId())
+
+    monkeypatch.setattr(retrieval, "configured_generator", lambda spark: task_of_the_call)
+    answers = retrieval.answer_with_language_model(spark, data_dir, threads=1).where("NOT failed")
+    tasks = {row["answer"] for row in records(answers)}
+    assert len(tasks) >= 3 and tasks == {row["answer"] for row in records(answers)}
+
+
 def test_a_chat_model_is_asked_at_temperature_zero(monkeypatch):
     calls = []
 

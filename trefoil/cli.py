@@ -12,6 +12,7 @@ from importlib import import_module
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from trefoil import schemas
 from trefoil.jobs import loads, models
@@ -20,6 +21,7 @@ from trefoil.jobs.dashboard import build_page, publish_page
 from trefoil.jobs.history import Backfill, CurrentRatings
 from trefoil.jobs.ingest import ingest
 from trefoil.jobs.refresh import STAGES, Refresh
+from trefoil.jobs.restore import restore
 from trefoil.operators.dashboard import FACETS, Selection
 from trefoil.operators.enrich import Run
 from trefoil.retrieval.encoders import configured_encoder
@@ -27,12 +29,13 @@ from trefoil.retrieval.generators import configured_generator
 from trefoil.retrieval.index import SearchIndex
 from trefoil.rules import DEFAULT_RULES, ScoringRules
 from trefoil.session import build_session
-from trefoil.sources.extracts import read_json_arrays, read_ratings_json
+from trefoil.sources.extracts import read_ratings_json
 from trefoil.sources.scratch import scratch_scope
+from trefoil.sources.tables import BYTES_PER_TRIGGER
 from trefoil.sources.warehouse import Relation, Warehouse
 from trefoil.streaming import ratings as rating_streams
 from trefoil.streaming.arrivals import CsvArrivals
-from trefoil.streaming.chat import ChatAnswers
+from trefoil.streaming.chat import ChatAnswers, LiveChat
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
@@ -58,6 +61,13 @@ def run_refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     return int(args.until == STAGES[-1] and not refresh.passed)
 
 
+def run_restore(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Bring the extract, source table and marts back from the newest intact dated JSON array snapshot."""
+    restored = restore(args.snapshots, Warehouse(spark, args.target, args.prefix))
+    print(json.dumps(restored._asdict(), default=str))
+    return int(restored.day is None)
+
+
 def run_load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace a raw table with a folder of JSON from another system. Load `ratings` to feed the models."""
     warehouse, table = Warehouse(spark, args.target, args.prefix), Relation("raw", args.table)
@@ -65,7 +75,7 @@ def run_load(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.detect_schema:
         loads.load_detected(warehouse, args.source, table)
     elif args.arrays:
-        warehouse.materialize_table(read_json_arrays(spark, args.source, schema), table)
+        loads.load_arrays(warehouse, args.source, table, schema)
     else:
         loads.load_replace(warehouse, args.source, table, schema)
 
@@ -106,7 +116,7 @@ def run_ask(spark: SparkSession, args: argparse.Namespace) -> None:
         questions = spark.createDataFrame(list(enumerate(args.question, 1)), "question_id long, question string")
     ratings = partial(read_ratings_json, spark, args.extract)
     encoder, generator = configured_encoder(spark), configured_generator(spark)
-    answers = answer_from_ratings(ratings, questions, args.index, encoder, generator, args.threads)
+    answers = answer_from_ratings(ratings, questions, args.index, encoder, generator, args.threads, args.approximate)
     _deliver(answers if args.output else answers.select("question", "answer", "error"), args.output)
 
 
@@ -126,7 +136,7 @@ def run_backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run_follow_updates(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from a folder in which Parquet files of updates arrive."""
-    updates = spark.readStream.schema(schemas.RATING_UPDATES).parquet(args.source)
+    updates = _arrivals(spark, args, schemas.RATING_UPDATES)
     UPDATE_STREAMS[args.table](spark, args.target, args.rules).start(updates, args.interval).awaitTermination()
 
 
@@ -137,9 +147,16 @@ def run_follow_deliveries(spark: SparkSession, args: argparse.Namespace) -> None
 
 
 def run_follow_questions(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Answer the embedded questions that arrive in a folder of Parquet files from a Parquet dataset of chunks."""
-    job = ChatAnswers(spark, args.target, spark.read.parquet(args.chunks), configured_generator(spark))
-    job.start(spark.readStream.schema(schemas.CHAT_QUESTIONS).parquet(args.source), args.interval).awaitTermination()
+    """Answer the questions that arrive in a folder of Parquet files, and log the answers under the target."""
+    generator = configured_generator(spark)
+    if args.index:
+        job = LiveChat(SearchIndex(spark, args.index, configured_encoder(spark)), args.target, generator, args.threads)
+    else:
+        chunks = spark.read.parquet(args.chunks)
+        if "version" in chunks.columns:
+            raise ValueError(f"{args.chunks} holds the versions of a search index; pass it as --index")
+        job = ChatAnswers(spark, args.target, chunks, generator, args.threads)
+    job.start(_arrivals(spark, args, schemas.CHAT_QUESTIONS), args.interval).awaitTermination()
 
 
 def run_query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -174,7 +191,8 @@ def build_parser() -> argparse.ArgumentParser:
     layout.add_argument("--arrays", action="store_true", help="each file is one JSON array, not one object per line")
     build = command("build-models", run_build_models, "target")
     check = command("check", run_check, "target")
-    for options in (refresh, load, build, check):
+    restoration = command("restore", run_restore, "snapshots", "target")
+    for options in (refresh, load, build, check, restoration):
         options.add_argument("--prefix", default=Warehouse.prefix, help="start of the catalog's schema names")
 
     dashboard = command("dashboard", run_dashboard, "extract", "target")
@@ -187,7 +205,7 @@ def build_parser() -> argparse.ArgumentParser:
     index.add_argument("--sync", action="store_true", help="update the index, embedding only new texts")
 
     ask = command("ask", run_ask, "extract", "index")
-    ask.add_argument("--threads", type=int, default=1, help="model calls under way per task")
+    ask.add_argument("--approximate", action="store_true", help="search by cells; for large tables of questions")
     questions = ask.add_mutually_exclusive_group(required=True)
     questions.add_argument("--question", action="append")
     questions.add_argument("--questions", metavar="PATH", help="Parquet dataset with question_id and question")
@@ -200,7 +218,14 @@ def build_parser() -> argparse.ArgumentParser:
     follow_updates = command("follow-updates", run_follow_updates, "source", "target")
     follow_updates.add_argument("table", choices=UPDATE_STREAMS)
     follow_deliveries = command("follow-deliveries", run_follow_deliveries, "source", "target")
-    follow_questions = command("follow-questions", run_follow_questions, "source", "chunks", "target")
+    follow_questions = command("follow-questions", run_follow_questions, "source", "target")
+    collection = follow_questions.add_mutually_exclusive_group(required=True)
+    collection.add_argument("--index", metavar="PATH", help="a search index, whose encoder embeds the typed questions")
+    collection.add_argument("--chunks", metavar="PATH", help="Parquet dataset of chunks, for embedded questions")
+    for options in (ask, follow_questions):
+        options.add_argument("--threads", type=int, default=1, help="model calls under way per task")
+    for options in (follow_updates, follow_questions):
+        options.add_argument("--batch-bytes", type=int, default=BYTES_PER_TRIGGER, help="most input of one batch")
     for options in (follow_updates, follow_deliveries, follow_questions):
         options.add_argument("--interval", help="such as '1 minute'; default: stop once caught up")
     for options in (ingestion, refresh, backfill, follow_updates):
@@ -237,6 +262,10 @@ def _named_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
         raise argparse.ArgumentTypeError(f"no query {name!r}; write it as in models.industry_summary") from error
 
 
+def _arrivals(spark: SparkSession, args: argparse.Namespace, schema: StructType) -> DataFrame:
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", args.batch_bytes).parquet(args.source)
+
+
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from trefoil.retrieval.answers import answer_questions
+from trefoil.retrieval.answers import answer_from_index, answer_questions
 from trefoil.retrieval.encoders import DEFAULT_ENCODER, Encoder
 from trefoil.retrieval.generators import Generator, first_line, grounded
 from trefoil.retrieval.index import SearchIndex
@@ -19,11 +19,16 @@ def answer_from_ratings(
     encoder: Encoder = DEFAULT_ENCODER,
     generator: Generator = first_line,
     threads: int = 1,
+    approximate: bool = False,
 ) -> DataFrame:
     """Answer questions from the index at a location, with one encoder for its chunks and the questions.
 
     `ratings` is asked for the enriched ratings only if no finished index is there. A blank question,
-    one without hits and one on which the generator raises each fail alone.
+    one without hits and one on which the generator raises each fail alone. Exact search costs
+    questions times chunks; for a large table of questions, choose `approximate`.
     """
-    chunks = SearchIndex(questions.sparkSession, index_location, encoder).open_or_build(ratings).chunks
+    index = SearchIndex(questions.sparkSession, index_location, encoder)
+    chunks = index.open_or_build(ratings).chunks
+    if approximate:
+        return answer_from_index(questions, index.open_cells()[1], generator, encoder, threads=threads)
     return answer_questions(questions, chunks, grounded(generator), encoder, threads=threads)

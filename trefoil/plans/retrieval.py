@@ -110,17 +110,19 @@ def embed_with_sentence_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return embed_text(texts, "text", encoder).withColumn("encoder", F.lit(encoder.name))
 
 
-def answer_with_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_with_language_model(spark: SparkSession, data_dir: str, threads: int = 4) -> DataFrame:
     """Every chat question answered from five retrieved chunks by the session's language model.
 
     Where `spark.trefoil.generator.endpoint` names no model, the nearest chunk is quoted instead; the
-    `model` column is then null.
+    `model` column is then null. Each task has `threads` calls under way, and the answers are stored,
+    so that reading them again asks nothing again.
     """
     generator = configured_generator(spark)
     index = _cell_index(spark, data_dir, "text")
-    answered = answers.answer_from_index(read_table(spark, data_dir, "chat_questions"), index, generator)
+    questions = read_table(spark, data_dir, "chat_questions")
+    answered = answers.answer_from_index(questions, index, generator, threads=threads)
     model = F.lit(getattr(generator, "model", None)).cast("string").alias("model")
-    return answered.select("question_id", "question", "chunk_ids", "answer", "failed", "error", model)
+    return materialize(answered.select("question_id", "question", "chunk_ids", "answer", "failed", "error", model))
 
 
 def _questions_and_chunks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

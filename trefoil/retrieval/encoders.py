@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from pathlib import Path
+from functools import cached_property
 from typing import Protocol
 
 import numpy as np
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from trefoil.schemas import EMBEDDING
 from trefoil.vectors import squared_norms, to_lists
 
+logger = logging.getLogger(__name__)
+
 DIMENSIONS = 384
 ENCODER_SETTING = "spark.trefoil.encoder.folder"
 
@@ -67,7 +70,7 @@ class HashingEncoder:
 
 @dataclass(frozen=True)
 class SentenceEncoder:
-    """A pretrained sentence model, from a folder with `model.onnx` and `tokenizer.json` on every executor.
+    """A pretrained sentence model, from a folder with `model.onnx` and `tokenizer.json` on every machine.
 
     The vector is the mean of the token vectors, scaled to length 1. A text longer than the model's
     window is read window by window, so all of it counts. Needs `onnxruntime` and `tokenizers`.
@@ -78,9 +81,14 @@ class SentenceEncoder:
     window: int = 256
     batch_size: int = 32
 
-    @property
+    @cached_property
     def name(self) -> str:
-        return f"sentence-{Path(self.folder).name}-{self.dimensions}"
+        """A digest of both files and the settings that shape a vector, whatever the folder is called."""
+        digest = hashlib.sha256()
+        for part in ("model.onnx", "tokenizer.json"):
+            with open(f"{self.folder}/{part}", "rb") as file:
+                digest.update(hashlib.file_digest(file, "sha256").digest())
+        return f"sentence-{digest.hexdigest()[:16]}-{self.window}-{self.dimensions}"
 
     def load(self) -> Encode:
         try:
@@ -129,9 +137,12 @@ DEFAULT_ENCODER = HashingEncoder()
 
 
 def configured_encoder(spark: SparkSession) -> Encoder:
-    """The sentence model that `spark.trefoil.encoder.folder` names, or else the hashing encoder."""
+    """The sentence model that `spark.trefoil.encoder.folder` names, or else, with a warning, the hashing encoder."""
     folder = spark.conf.get(ENCODER_SETTING, None)
-    return SentenceEncoder(folder) if folder else DEFAULT_ENCODER
+    if folder:
+        return SentenceEncoder(folder)
+    logger.warning("%s is not set: texts are embedded by their words, not by their meaning", ENCODER_SETTING)
+    return DEFAULT_ENCODER
 
 
 def embed_text(rows: DataFrame, column: str, encoder: Encoder = DEFAULT_ENCODER) -> DataFrame:

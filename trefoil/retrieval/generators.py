@@ -6,16 +6,22 @@ A generator raises to report that it cannot answer; that fails the one question
 from __future__ import annotations
 
 import json
+import logging
 import os
+import time
 import urllib.request
 from collections.abc import Callable
 from dataclasses import dataclass
+from http import HTTPStatus
 from typing import NamedTuple
+from urllib.error import HTTPError
 
 from pyspark.sql import SparkSession
 
 from trefoil.functions.text import WHITE_SPACE
 
+logger = logging.getLogger(__name__)
+
 ENDPOINT_SETTING = "spark.trefoil.generator.endpoint"
 MODEL_SETTING = "spark.trefoil.generator.model"
 
@@ -61,15 +67,28 @@ def grounded(generator: Generator) -> Generator:
 class ChatModel:
     """A language model behind a chat-completions URL that the executors can reach, at temperature 0.
 
-    `token_variable` names an environment variable of the executors that holds a bearer token.
+    `token_variable` names an environment variable of the executors that holds a bearer token. A call that times
+    out, loses its connection or finds the server busy is tried again after a pause that doubles each time.
     """
 
     endpoint: str
     model: str
     timeout_seconds: float = 120
     token_variable: str | None = None
+    retries: int = 3
+    pause_seconds: float = 1
 
     def __call__(self, request: Request) -> str:
+        for attempt in range(self.retries):
+            try:
+                return self._ask(request)
+            except OSError as error:
+                if not _may_pass(error):
+                    raise
+                time.sleep(self.pause_seconds * 2**attempt)
+        return self._ask(request)
+
+    def _ask(self, request: Request) -> str:
         body = {"model": self.model, "temperature": 0, "messages": [{"role": "user", "content": request.prompt}]}
         headers = {"Content-Type": "application/json"}
         if self.token_variable:
@@ -80,9 +99,18 @@ class ChatModel:
 
 
 def configured_generator(spark: SparkSession) -> Generator:
-    """The model that `spark.trefoil.generator.endpoint` and `.model` name, or else `first_line`."""
+    """The model that `spark.trefoil.generator.endpoint` and `.model` name, or else, with a warning, `first_line`."""
     endpoint = spark.conf.get(ENDPOINT_SETTING, None)
-    return ChatModel(endpoint, spark.conf.get(MODEL_SETTING)) if endpoint else first_line
+    if endpoint:
+        return ChatModel(endpoint, spark.conf.get(MODEL_SETTING))
+    logger.warning("%s is not set: each answer only quotes the nearest chunk", ENDPOINT_SETTING)
+    return first_line
+
+
+def _may_pass(error: OSError) -> bool:
+    if isinstance(error, HTTPError):
+        return error.code == HTTPStatus.TOO_MANY_REQUESTS or error.code >= HTTPStatus.INTERNAL_SERVER_ERROR
+    return isinstance(getattr(error, "reason", error), (TimeoutError, ConnectionError))
 
 
 def _require_question(request: Request) -> None:

@@ -8,17 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trefoil.functions.dates import utc_day, utc_month
-from trefoil.functions.numbers import mean_score, rounded_mean_score
+from trefoil.functions.numbers import hundredths, mean_from_sum, rounded_mean_from_sum
 from trefoil.functions.scores import band_floor, risk_band
 from trefoil.operators.enrich import score_ratings, with_pillar_extremes
-from trefoil.operators.relational import attach, union_all
+from trefoil.operators.relational import attach, union_all, with_keys
 from trefoil.operators.timelines import with_neighbours
 from trefoil.operators.updates import UPDATE_ORDER, latest_updates, score_updates
 from trefoil.rules import DEFAULT_RULES, LOW_RISK, ScoringRules
 from trefoil.schemas import NORMALIZED_COLUMNS, RISK, SCORE
+from trefoil.sources.scratch import materialize
 from trefoil.sources.versions import VersionedTable
 from trefoil.streaming.job import StreamJob
 from trefoil.streaming.sinks import BatchLog, UpdateLedger, UpsertTable
+from trefoil.streaming.totals import RunningTotals
 
 LATE_AFTER_HOURS = 24
 
@@ -88,8 +90,12 @@ class LatestRatings(UpdateStream):
 
 
 class LiveIndustrySummary(LatestRatings):
-    """Keeps the latest ratings, and after each batch their figures per industry."""
+    """Keeps the latest ratings, and after each batch their figures per industry.
 
+    The figures come from counts per industry and score, in which a batch moves only the companies that it names.
+    """
+
+    COUNTS_SCHEMA = "industry string, score double, risk string, count long"
     SUMMARY_SCHEMA = (
         "industry string, company_count long, avg_score double, min_score double, max_score double, low_risk_count long"
     )
@@ -97,15 +103,24 @@ class LiveIndustrySummary(LatestRatings):
     def __init__(self, spark: SparkSession, target: str, rules: ScoringRules = DEFAULT_RULES) -> None:
         super().__init__(spark, target, rules)
         self.summaries = BatchLog(spark, f"{target}/industry_summary", self.SUMMARY_SCHEMA)
+        self.counts = RunningTotals(spark, f"{target}/score_counts", self.COUNTS_SCHEMA, ["industry", "score", "risk"])
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        super().store(batch, batch_no)
-        summary = self.latest.read().groupBy("industry").agg(
-            F.count("*").alias("company_count"),
-            rounded_mean_score("score").alias("avg_score"),
+        offered = materialize(latest_updates(batch, *self.DETAILS))
+        old = materialize(with_keys(self.latest.read(before=batch_no), offered, "ticker"))
+        new = latest_updates(union_all(old, offered), *self.DETAILS)
+        self.latest.upsert(offered, batch_no)
+        moves = (rows.select("industry", "score", "risk", F.lit(n).alias("count")) for rows, n in ((old, -1), (new, 1)))
+        self.counts.add(union_all(*moves), batch_no)
+
+        count = F.col("count")
+        scored = F.sum(F.when(F.col("score").isNotNull(), count))
+        summary = self.counts.read().groupBy("industry").agg(
+            F.sum(count).alias("company_count"),
+            rounded_mean_from_sum(F.sum(hundredths("score") * count), scored).alias("avg_score"),
             F.min("score").alias("min_score"),
             F.max("score").alias("max_score"),
-            F.count_if(F.col("risk") == LOW_RISK).alias("low_risk_count"),
+            F.sum(F.when(F.col("risk") == LOW_RISK, count).otherwise(0)).alias("low_risk_count"),
         )
         self.summaries.write(summary, batch_no)
 
@@ -114,15 +129,15 @@ class LiveIndustrySummary(LatestRatings):
 
 
 class DailyRiskCounts(UpdateStream):
-    """Counts updates by publication day and risk band. A batch recounts only the days that it adds to."""
+    """Counts updates by publication day and risk band. A batch adds its new updates to the stored sums."""
 
     LEDGER_SCHEMA = "update_id long, day date, month date, risk string, score double, late boolean"
-    SCHEMA = "day date, risk string, update_count long, late_count long, avg_score double"
+    SCHEMA = "day date, risk string, count long, late_count long, scored_count long, score_sum double"
 
     def __init__(self, spark: SparkSession, target: str, rules: ScoringRules = DEFAULT_RULES) -> None:
         super().__init__(spark, target, rules)
         self.ledger = UpdateLedger(spark, f"{target}/counted_updates", self.LEDGER_SCHEMA, "month")
-        self.counts = UpsertTable(spark, f"{target}/daily_risk_counts", self.SCHEMA, ["day", "risk"])
+        self.counts = RunningTotals(spark, f"{target}/daily_risk_counts", self.SCHEMA, ["day", "risk"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         delay = F.unix_micros("received_at") - F.unix_micros("published_at")
@@ -136,21 +151,18 @@ class DailyRiskCounts(UpdateStream):
         )
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        of_touched_months = self.ledger.read(self.ledger.append(batch, batch_no))
-        touched_days = of_touched_months.where(F.col("batch") == batch_no).select("day").distinct()
-        counts = (
-            attach(of_touched_months, touched_days, ["day"], "left_semi")
-            .groupBy("day", "risk")
-            .agg(
-                F.count("*").alias("update_count"),
-                F.count_if("late").alias("late_count"),
-                mean_score("score").alias("avg_score"),
-            )
+        fresh = self.ledger.read(self.ledger.append(batch, batch_no)).where(F.col("batch") == batch_no)
+        sums = fresh.groupBy("day", "risk").agg(
+            F.count("*").alias("count"),
+            F.count_if("late").alias("late_count"),
+            F.count("score").alias("scored_count"),
+            F.sum(hundredths("score")).alias("score_sum"),
         )
-        self.counts.upsert(counts, batch_no)
+        self.counts.add(sums, batch_no)
 
     def result(self) -> DataFrame:
-        return self.counts.read()
+        mean = mean_from_sum("score_sum", "scored_count").alias("avg_score")
+        return self.counts.read().select("day", "risk", F.col("count").alias("update_count"), "late_count", mean)
 
 
 class DowngradeAlerts(UpdateStream):
@@ -168,7 +180,7 @@ class DowngradeAlerts(UpdateStream):
 
     def __init__(self, spark: SparkSession, target: str, rules: ScoringRules = DEFAULT_RULES) -> None:
         super().__init__(spark, target, rules)
-        self.ledger = UpdateLedger(spark, f"{target}/score_history", self.LEDGER_SCHEMA, "month")
+        self.ledger = UpdateLedger(spark, f"{target}/score_history", self.LEDGER_SCHEMA, "month", "ticker")
         self.openings = VersionedTable(spark, f"{target}/opening_scores")
         self.alerts = UpsertTable(spark, f"{target}/alerts", self.SCHEMA, ["update_id"])
 
@@ -183,8 +195,9 @@ class DowngradeAlerts(UpdateStream):
         floors = self.rules.risk_floors
         fell = F.coalesce(F.col("score") < band_floor("previous.score", floors), F.lit(False))
         to_store = F.when(F.col("batch") == batch_no, fell).otherwise(F.col("previous.batch") == batch_no)
+        history = with_keys(self._recent_history(min(months)), batch, "ticker")
         changes = (
-            with_neighbours(_affected_by(self._recent_history(min(months)), batch_no), "score", "batch")
+            with_neighbours(materialize(_affected_by(history, batch_no)), "score", "batch")
             .where(to_store)
             .select(
                 "update_id",
@@ -205,8 +218,9 @@ class DowngradeAlerts(UpdateStream):
     def _recent_history(self, first_month: date) -> DataFrame:
         """The updates from about `first_month` on, and each ticker's last one before those.
 
-        The latter are stored and reused until a batch reaches further back or the months move on. So
-        an ordinary batch reads two or three months, however long the history has grown.
+        The latter are stored, and rolled forward as the months move on. So an ordinary batch looks its
+        tickers up in two or three months, however long the history has grown. Only a batch that reaches
+        further back than those has them worked out anew.
         """
         months = self.ledger.dates()
         older = months[: max(0, months.index(first_month) - 1)]
@@ -215,8 +229,11 @@ class DowngradeAlerts(UpdateStream):
             return self.ledger.read().drop("month")
         start = date.fromisoformat(stored.properties["month"]) if stored else None
         if start not in (months[len(older)], first_month):
+            rolls_forward = start in older
+            passed = self.ledger.read(older[older.index(start) :] if rolls_forward else older).drop("month")
+            openings = latest_updates(union_all(passed, stored.rows) if rolls_forward else passed, "score", "batch")
             start = months[len(older)]
-            stored = self.openings.publish(latest_updates(self.ledger.read(older), "score", "batch"), month=str(start))
+            stored = self.openings.publish(openings, month=str(start))
         return union_all(stored.rows, self.ledger.read(months[months.index(start) :]).drop("month"))
 
 
