@@ -28,6 +28,11 @@ LAYOUTS = {
     f"</div><div class=sidebar>{REMARK}</div><div id='comments'><div><p>{REMARK}</p></div></div>",
     "no hints": f"<div>Welcome</div><div>{LINKS}</div><div>{STORY}</div><div>Buy now</div><div>{KEYWORDS}</div>"
     f"<div>{LINKS}</div><div>&copy; 2031 by the owners of this site, and of all that is to be found on it</div>",
+    "meaningless names": f"<div class=a><p>{REMARK}</p></div><div class=b>{STORY}</div><div class=c>"
+    + f"<div class=d><b>A reader</b><p>{REMARK}</p></div>" * 5
+    + "</div>",
+    "story in parts": f"<div><div><h1>Flood</h1></div><div class=part><p>{FIRST}<p>Short one.</div>"
+    f"<div class=part><h2>Later</h2><p>{SECOND}<p>The end.</div></div>",
     "flat": f"{LINKS}{STORY}{LINKS}<div>Imprint</div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>Advert</table>",
     "comments in the article": f"<article>{STORY}<section><h3>2 Comments</h3><p>{REMARK}</p></section></article>",
@@ -73,7 +78,9 @@ def test_markup_and_references(markup, text):
     assert page_text(markup) == text
 
 
-@pytest.mark.parametrize("piece", ["<div>", "<!--", "<a b='", "<script ", "</b>x", "<", "<h2>Comments", "<aside>x", "&#1"])
+@pytest.mark.parametrize(
+    "piece", ["<div>", "<!--", "<a b='", "<script ", "</b>x", "<", "<h2>Comments", "<aside>x", "&#1"]
+)
 def test_hostile_markup_takes_linear_time(piece):
     start = time.process_time()
     page_text(piece * 50_000 + "1" * 50_000)
@@ -92,7 +99,7 @@ def test_the_query_returns_exactly_the_article_of_every_page(spark, data_dir):
     for page in read_records(data_dir, "pages"):
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
-        assert found[page["page_id"]] == {"page_id": page["page_id"], "url": page["url"], "text": text, "n_chars": len(text)}
+        assert list(found[page["page_id"]].values()) == [page["page_id"], page["url"], text, len(text)]
 
 
 def test_null_long_and_repeated_pages_with_a_text_column_of_their_own(spark):

@@ -60,6 +60,7 @@ class Element:
     """An element, which holds the blocks from `first` up to `end`."""
 
     tag: str
+    attributes: str
     role: str | None
     parent: Element | None
     first: int
@@ -86,7 +87,7 @@ class Page:
     def __init__(self, html: str) -> None:
         self.blocks: list[Block] = []
         self.elements: list[Element] = []
-        self._current = Element("", None, None, 0)
+        self._current = Element("", "", None, None, 0)
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._linked = 0
@@ -126,7 +127,7 @@ class Page:
         elif attributes.endswith("/") or not (role == FURNITURE or self._open_tags[tag]):
             return
         self._end_block()
-        self._current = Element(tag, role, self._current, len(self.blocks))
+        self._current = Element(tag, attributes, role, self._current, len(self.blocks))
         self._open_tags[tag] += 1
         if role:
             self.elements.append(self._current)

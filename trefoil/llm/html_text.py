@@ -5,7 +5,8 @@ made of links, and long ones without grammar, are bad. The second pass gives eac
 tell the label of its nearest decided neighbours.
 
 Reader comments and cookie notices are prose too, so the markup is heard as well: what it marks as furniture is
-bad, and where it marks out an article, the rules are milder inside it and the rest of the page is bad.
+bad, and where it marks out an article, the rules are milder inside it and the rest of the page is bad. Where
+it says nothing, a lone paragraph that stands apart from the runs of paragraphs is bad.
 """
 
 from __future__ import annotations
@@ -87,6 +88,9 @@ def page_text(html: str, rules: BlockRules = BlockRules()) -> str:
         BAD if inside and not within else (INSET if within else BAD) if marked else classify(block, within, rules)
         for block, marked, within in zip(page.blocks, furniture, article)
     ]
+    if not inside:
+        for number in _strays(page.blocks, labels):
+            labels[number] = BAD
     return " ".join(block.text for block, kept in zip(page.blocks, inherit(page.blocks, labels, article)) if kept)
 
 
@@ -106,8 +110,8 @@ def classify(block: Block, in_article: bool, rules: BlockRules = BlockRules()) -
         return GOOD if length >= rules.long_length else LIKELY
     if density >= rules.low_stop_density:
         return LIKELY
-    # Tables and code have no grammar, and yet belong to an article that holds them.
-    return BAD if length >= rules.long_length and not in_article else SHORT
+    # Tables, code and other languages have none of these words, and yet belong to the text around them.
+    return BAD if length >= rules.long_length and not in_article and block.element.tag != "p" else SHORT
 
 
 def inherit(blocks: Sequence[Block], labels: Sequence[str], article: Sequence[bool]) -> list[bool]:
@@ -141,6 +145,34 @@ def inherit(blocks: Sequence[Block], labels: Sequence[str], article: Sequence[bo
     return [follows_good(n) if label in (SHORT, LIKELY) else label == GOOD for n, label in enumerate(labels)]
 
 
+def _strays(blocks: Sequence[Block], labels: Sequence[str]) -> list[int]:
+    """Prose that is alone in its container, as notices and comments are, on a page whose story has its own.
+
+    The story's containers have several blocks of prose or the first after a headline, or are built like those.
+    """
+    containers, groups, headed, after_headline = {}, {}, set(), False
+    for number, block in enumerate(blocks):
+        if block.element.tag == "h1":
+            after_headline = True
+        elif labels[number] in (GOOD, LIKELY):
+            container = block.element.parent or block.element
+            containers[id(container)] = container
+            groups.setdefault(id(container), []).append(number)
+            if after_headline:
+                headed.add(id(container))
+            after_headline = False
+
+    def build(container: Element) -> tuple[str, str, int]:
+        return container.tag, container.attributes, id(container.parent)
+
+    builds = {build(containers[key]) for key, numbers in groups.items() if len(numbers) > 1 or key in headed}
+    story = _covered((element.blocks for element in containers.values() if build(element) in builds), len(blocks))
+    prose = [number for numbers in groups.values() for number in numbers]
+    strays = [number for number in prose if not story[number]]
+    outweighs = 2 * sum(len(blocks[n].text) for n in strays) < sum(len(blocks[n].text) for n in prose)
+    return strays if outweighs or any(len(groups[key]) > 1 for key in headed) else []
+
+
 def _regions(page: Page) -> tuple[list[bool], list[bool]]:
     """For each block, whether the markup marks it as furniture, and whether as part of the article."""
     blocks = page.blocks
