@@ -54,7 +54,7 @@ def test_a_hot_source_is_balanced_across_blocks_whatever_the_partitioning(spark)
         own = [row for row in plan if row["source"] == source]
         assert abs(taken - own[0]["target"]) <= max(row["size"] for row in own) / 2
         expected_copies = len(own) * own[0]["target"] / own[0]["source_size"]
-        assert abs(sum(row["copies"] for row in own) - expected_copies) < LANDING_SIZE
+        assert abs(sum(row["copies"] for row in own) - expected_copies) < LANDING_SIZE / 2
     assert taken_by_source(plan)["unwanted"] == 0
 
 

@@ -28,6 +28,8 @@ MAX_REPEATS = 3
 DOCUMENTS_PER_BLOCK = 4096
 # A flight ends with at most this many undecided documents.
 LANDING_SIZE = 12
+# In landing, missing the number of documents by one weighs as much as missing the words by this share of one.
+DOCUMENT_WEIGHT = 0.05
 
 # Weights by source, in which sources not named weigh nothing, or a function from the source column to a weight.
 Weights = Mapping[str | None, float] | Callable[[Column], Column]
@@ -105,11 +107,12 @@ def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) ->
 
 
 def land(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Decide the last chances: nearest to their sum of sizes, then nearest to their sum, then by lot."""
+    """Decide the last chances so as to come nearest to their sum of sizes and their sum. A lot breaks ties."""
     undecided = np.flatnonzero((chances > 0) & (chances < 1))
     choices = random.permutation(1 << len(undecided))[:, None] >> np.arange(len(undecided)) & 1
     excess = choices - chances[undecided]
-    best = np.lexsort((np.abs(excess.sum(axis=1)).round(6), np.abs(excess @ sizes[undecided]).round(6)))[0]
+    mean_size = (sizes[undecided].sum() + 1) / max(len(undecided), 1)
+    best = np.argmin(np.abs(excess @ sizes[undecided]) + DOCUMENT_WEIGHT * mean_size * np.abs(excess.sum(axis=1)))
     landed = chances.copy()
     landed[undecided] = choices[best]
     return landed
