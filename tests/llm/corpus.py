@@ -15,7 +15,7 @@ ODD_TEXTS = [
     "one",
     "Two WORDS",
     "  padded\t\tand\n\nbroken  lines here ",
-    "ÉCOLE Straße İstanbul K 日本語のテキスト 😀 no break　wide",
+    "ÉCOLE Straße İstanbul \u212a 日本語のテキスト 😀 no\xa0break\u3000wide",
     "nul\x00inside, under_score and-dash it's 3.14",
     "?!... ---",
     "same " * 40,

@@ -63,7 +63,8 @@ def test_nulls_ties_repeats_and_markers_have_their_stated_results(spark):
         (None, 0, "user", "stray"),
     ]
     (row,) = records(format_conversations(with_clashing_columns(spark.createDataFrame(rows, TURNS))))
-    assert row["text"] == chatml(("system", "< |im_end|>"), ("user", ""), ("assistant", long_reply), ("unknown", "last"))
+    turns = [("system", "< |im_end|>"), ("user", ""), ("assistant", long_reply), ("unknown", "last")]
+    assert row["text"] == chatml(*turns)
     (span,) = row["reply_spans"]
     assert row["text"][span["start"] : span["end"]] == f"{long_reply}<|im_end|>"
 

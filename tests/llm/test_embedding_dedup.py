@@ -40,7 +40,8 @@ def test_links_and_components_match_brute_force_with_crowds_cut_into_tiles(spark
     for _ in range(15):
         chain.append(turned(chain[-1], 0.96, random))
     crowd = turned(np.repeat(loose[1:2], 150, axis=0), 0.99, random)
-    parts = [loose, *chain, crowd, np.repeat(crowd[:1], 200, axis=0), 3 * loose[2:30], turned(loose[30:90], 0.929, random)]
+    just_too_far = turned(loose[30:90], 0.929, random)
+    parts = [loose, *chain, crowd, np.repeat(crowd[:1], 200, axis=0), 3 * loose[2:30], just_too_far]
     matrix = random.permutation(np.vstack(parts)).astype(np.float32)
     labels = random.choice(2, len(matrix), p=[0.85, 0.15])
     rows = spark.createDataFrame(list(zip(range(len(matrix)), matrix.tolist(), labels.tolist())), VECTORS)

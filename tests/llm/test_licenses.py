@@ -34,7 +34,8 @@ def test_every_block_that_meets_the_threshold_is_found(spark, threshold):
 
 
 def test_wrapped_notices_get_their_own_label_and_scattered_words_none(spark):
-    texts = [f"{prose(n, n)}\n# " + notice.text.replace(" ", "\n# ", 3) + f" {prose(n, 70)}" for n, notice in enumerate(NOTICES)]
+    wrapped = (notice.text.replace(" ", "\n# ", 3) for notice in NOTICES)
+    texts = [f"{prose(n, n)}\n# {notice} {prose(n, 70)}" for n, notice in enumerate(wrapped)]
     texts += [edited(NOTICES[0].text, 0, 3), f" {prose(0, 40)} ".join(NOTICES[0].text.split())]
     found = by_id(scan_licenses(documents(spark, texts)))
     assert [found[n]["labels"] for n in range(len(texts))] == [*([notice.label] for notice in NOTICES), ["mit"], []]
@@ -49,15 +50,17 @@ def test_the_query_counts_every_place_of_a_phrase(spark, data_dir, tmp_path):
 
     found = by_id(queries.license_mentions(spark, str(tmp_path)))
     for doc_id, words in enumerate(map(words_of, texts)):
-        places = [(n, BASE[run]) for size in (3, 4) for n in range(len(words) - size + 1) if (run := " ".join(words[n : n + size])) in BASE]
+        runs = ((n, " ".join(words[n : n + size])) for size in (3, 4) for n in range(len(words) - size + 1))
+        places = [(n, BASE[run]) for n, run in runs if run in BASE]
         starts, labels = [n for n, _ in places], sorted({label for _, label in places})
-        expected = [doc_id, len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(labels)]
-        assert list(found[doc_id].values())[:6] == expected
+        extremes = min(starts, default=None), max(starts, default=None)
+        assert list(found[doc_id].values())[:6] == [doc_id, len(words), len(places), *extremes, ",".join(labels)]
         assert set(labels) <= set(found[doc_id]["labels"].split(","))
 
 
 def test_null_ids_repeated_rows_and_no_rows(spark):
-    corpus = with_clashing_columns(documents(spark, ["CC BY-NC", "CC BY-NC", "free", "CC BY-NC", None], [1, 1, 1, None, None]))
+    texts = ["CC BY-NC", "CC BY-NC", "free", "CC BY-NC", None]
+    corpus = with_clashing_columns(documents(spark, texts, [1, 1, 1, None, None]))
     found = scan_licenses(corpus).selectExpr("doc_id", "size(places)", "score")
     assert tuples(found) == {(1, 1, 1.0): 2, (1, 0, 0.0): 1, (None, 1, 1.0): 1, (None, 0, 0.0): 1}
     assert scan_licenses(corpus.limit(0)).collect() == []

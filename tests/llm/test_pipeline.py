@@ -39,7 +39,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     words = Counter()
     for row in records(outputs[3]):
         words[row["source"]] += len((row["text"] or "").split())
-    assert [8 * words[source] / words.total() for source in ("big", "small", None)] == pytest.approx([5, 2, 1], rel=0.03)
+    eighths = [8 * words[source] / words.total() for source in ("big", "small", None)]
+    assert eighths == pytest.approx([5, 2, 1], rel=0.03)
     assert ids[5] == ids[4]
     assert read_token_shards(spark, f"{tmp_path}/out/tokens").count() == listing.count() == ids[4].total()
 

@@ -26,7 +26,7 @@ def salvaged(content, max_bytes=1 << 20):
     return list(salvage(FileBytes(pa.BufferReader(content), window_bytes=100), max_bytes))
 
 
-@given(level=st.sampled_from([None, 6]), victim=st.integers(0, 4), cut=st.tuples(st.floats(0, 1), st.floats(0, 1)), junk=st.binary())
+@given(st.sampled_from([None, 6]), st.integers(0, 4), st.tuples(st.floats(0, 1), st.floats(0, 1)), st.binary())
 @settings(deadline=None, max_examples=400)
 def test_damage_to_one_record_costs_no_other_and_every_byte_is_accounted_for(level, victim, cut, junk):
     parts = [resource(number, level) for number in range(5)]
@@ -61,7 +61,8 @@ def test_each_failed_check_is_named_and_the_next_record_recovered(damaged, probl
 
 
 def test_foreign_layouts_are_read():
-    folded = b"WARC/1.0\r\nwarc-type: warcinfo\r\nWARC-Record-ID:\r\n <urn:a>\r\nWARC-Date: 2030\r\ncontent-length: 2\r\n\r\nhi\r\n\r\n"
+    folded = b"WARC/1.0\r\nwarc-type: warcinfo\r\nWARC-Record-ID:\r\n <urn:a>\r\nWARC-Date: 2030\r\n"
+    folded += b"content-length: 2\r\n\r\nhi\r\n\r\n"
     nested = resource(0, None, resource(1, None))
     assert [entry.payload for entry in salvaged(gzip.compress(folded + nested))] == [b"hi", resource(1, None)]
     assert salvaged(b"") == []

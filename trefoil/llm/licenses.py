@@ -144,8 +144,8 @@ def _blocks(texts: DataFrame, rarest_first: Sequence[str], wanted: dict[int, lis
 def _postings(sets: DataFrame, name: str) -> DataFrame:
     """The distinct tokens of each `wording`, rarest first. They only meet tokens of the same stride."""
     ranks = sets.withColumn("ranks", F.sort_array(F.array_distinct(F.array_remove("wording", OTHER_WORD))))
-    listed = ranks.select(name, "stride", F.size("ranks").alias("size"), F.posexplode("ranks").alias("position", "rank"))
-    return listed.select(name, "size", "position", F.struct("stride", "rank").alias("token"))
+    listed = ranks.select("*", F.posexplode("ranks").alias("position", "rank"))
+    return listed.select(name, F.size("ranks").alias("size"), "position", F.struct("stride", "rank").alias("token"))
 
 
 def _matching_blocks(texts: DataFrame, probes: DataFrame, rarest_first: Sequence[str], threshold: float) -> DataFrame:

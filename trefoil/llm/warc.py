@@ -87,7 +87,7 @@ def write_warc(
     planned = attach(pages, revisits.where("page != original").distinct(), ["page", "digest"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for at in range(0, len(batch), 256) for row in batch.slice(at, 256).to_pylist())
+        rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
         if first := next(rows, None):
             name = f"part-{TaskContext.get().partitionId():07}.warc{'' if gzip_level is None else '.gz'}"
             with store.writing(f"{folder}/{name}") as archive:

@@ -72,7 +72,7 @@ def sha1_base32(content: bytes) -> str:
 
 
 def encode_record(headers: Mapping[str, object], block: bytes, gzip_level: int | None) -> bytes:
-    """A record with its length and block digest added, as a gzip member if a level is given. None values are left out."""
+    """A record with the headers that have a value, its length and its digest; a gzip member if a level is given."""
     fields = {**headers, "WARC-Block-Digest": f"sha1:{sha1_base32(block)}", "Content-Length": len(block)}
     lines = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
     record = b"".join([f"WARC/1.1\r\n{lines}\r\n".encode(), block, _BREAK])
