@@ -93,6 +93,8 @@ class Warehouse:
             if entry.get("location", "").replace(":///", ":/") == folder and self.spark.table(name).schema == schema:
                 catalog.refreshTable(name)
                 return self.spark.table(name)
+            if entry["type"] != "EXTERNAL":
+                raise FileExistsError(f"{name} was not made by a warehouse, and dropping it could remove its files")
             self.spark.sql(f"DROP TABLE {name}")
         return catalog.createTable(name, path=folder, source="parquet", schema=schema)
 
