@@ -11,9 +11,12 @@ text. No rows give no rows.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trefoil.llm import decontamination, mixing, queries, simhash, toxicity
+from trefoil.session import build_session
 from trefoil.sources import files
 from trefoil.sources.scratch import new_folder, scratch_scope
 from trefoil.sources.tables import spread
@@ -21,7 +24,7 @@ from trefoil.sources.tables import spread
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the tagger, trained on the folder's labelled documents, scores at 0.7 or more."""
-    return toxicity.drop_toxic(spread(docs), queries.trained_tagger(spark, sf_dir))
+    return toxicity.drop_toxic(spread(docs), queries.toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Write every row to token shards, by default in a new shared folder, and return its place and checksum."""
+    """Write every row to token shards, by default in scratch space, and return its place and checksum."""
     return queries.store_tokens(docs, folder or new_folder(spark, "tokens"))
 
 
@@ -56,8 +59,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
     """Apply the stages to the folder's `documents`, and return what the last one does.
 
-    Each stage's result is written as Parquet under `target`, by default a new shared folder, and the next one
-    reads it from there. The shards go to `target/tokens`. A stage's other intermediate results end with it.
+    Each stage's result is written as Parquet under the new folder `target`, by default in scratch space, and the
+    next one reads it from there. The shards go to `target/tokens`. A stage's other intermediate results end with it.
     """
     target = target or new_folder(spark, "corpus")
     docs = queries.read_table(spark, sf_dir, "documents")
@@ -67,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
             stage(spark, docs, sf_dir, **output).write.parquet(f"{target}/{name}")
         docs = spark.read.parquet(files.literal_path(f"{target}/{name}"))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("target", help="shared folder for the result of each stage and the token shards")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables, arguments.target).selectExpr("count(*)", "sum(n_tokens)").show()

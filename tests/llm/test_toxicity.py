@@ -11,7 +11,8 @@ from tests.helpers import read_records, records, tuples
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, with_clashing_columns
 from trefoil.llm import queries
 from trefoil.llm.crf import ABSENT, Chain, fit_chain
-from trefoil.llm.toxicity import drop_toxic, score_toxicity, tagger_from_labels, train_tagger
+from trefoil.llm.tagger import train_tagger
+from trefoil.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity
 
 LABELS = "doc_id long, toxic int"
 
@@ -31,11 +32,12 @@ def labellings(chain, features):
 
 
 @pytest.fixture(scope="module")
-def tagger(spark):
+def model(spark):
     copied = insulting(999) + " rare harmless words"
-    texts = [insulting(n) if n % 8 == 0 else prose(n, 60) for n in range(400)] + [edited(copied, n, 1) for n in range(60)]
+    texts = [insulting(n) if n % 8 == 0 else prose(n, 60) for n in range(400)]
+    texts += [edited(copied, n, 1) for n in range(60)]
     labels = [(n, int(n % 8 == 0 or n >= 400)) for n in range(460)] + [(1, None), (None, 1), (2, 1), (9999, 1), (3, 0)]
-    return tagger_from_labels(with_clashing_columns(documents(spark, texts)), spark.createDataFrame(labels, LABELS))
+    return train_toxicity(with_clashing_columns(documents(spark, texts)), spark.createDataFrame(labels, LABELS))
 
 
 @pytest.mark.parametrize("stay", [-3.0, 0.0, 6.0])
@@ -61,42 +63,61 @@ def test_marked_spans_teach_phrases_whose_words_are_harmless_alone(spark):
     for n in range(100):
         before = f"é {prose(n, n % 7)} "
         examples.append((f"{before}you soggy turnip {prose(-n, 9)}", [(len(before), len(before) + 16)]))
-    tagger = train_tagger(spark.createDataFrame(examples, "text string, spans array<struct<start: int, end: int>>"))
-    found = by_id(score_toxicity(documents(spark, ["😀 So: You soggy turnip!", "a soggy day for a turnip"]), tagger))
+    marked = spark.createDataFrame(examples, "text string, spans array<struct<start: int, end: int>>")
+    model = ToxicityModel(train_tagger(marked))
+    found = by_id(score_toxicity(documents(spark, ["😀 So: You soggy turnip!", "a soggy day for a turnip"]), model))
     assert [(span["start"], span["end"]) for span in found[0]["spans"]] == [(6, 22)]
     assert found[0]["score"] > 0.9 > 0.3 > found[1]["score"]
 
 
-def test_document_labels_teach_words_and_their_offsets_but_not_the_rest_of_a_copied_text(spark, tagger):
-    texts = ["Ça «BLÄRG» w1 w2 zorkheads.", "w3 rare harmless words w4", prose(1, 300_000), f"{prose(2, 300_000)} zorkish"]
-    found = by_id(score_toxicity(documents(spark, texts), tagger))
+def test_document_labels_teach_words_and_their_offsets_but_not_the_rest_of_a_copied_text(spark, model):
+    texts = ["Ça «BLÄRG» w1 w2 zorkheads.", "w3 rare harmless words w4"]
+    texts += [prose(1, 300_000), f"{prose(2, 300_000)} zorkish"]
+    found = by_id(score_toxicity(documents(spark, texts), model))
     assert [texts[0][span["start"] : span["end"]] for span in found[0]["spans"]] == ["BLÄRG", "zorkheads"]
     assert [found[n]["score"] >= 0.7 for n in range(4)] == [True, False, False, True]
 
 
-def test_odd_and_repeated_rows_are_scored_and_kept(spark, tagger):
+def test_odd_and_repeated_rows_are_scored_and_kept(spark, model):
     texts = [*ODD_TEXTS, "fine", "fine", insulting(5)]
     corpus = with_clashing_columns(documents(spark, texts, [*range(len(ODD_TEXTS)), None, None, None]))
-    scores = records(score_toxicity(corpus, tagger))
+    scores = records(score_toxicity(corpus, model))
     assert len({row["score"] for row in scores[:3]}) == 1
     assert all(0 <= scores[0]["score"] <= row["score"] <= 1 for row in scores)
-    assert tuples(drop_toxic(corpus, tagger)) == tuples(corpus.limit(len(texts) - 1))
-    assert score_toxicity(corpus.limit(0), tagger).collect() == []
+    assert tuples(drop_toxic(corpus, model)) == tuples(corpus.limit(len(texts) - 1))
+    assert score_toxicity(corpus.limit(0), model).collect() == []
 
 
 def test_one_stray_word_is_no_offence_where_the_labels_say_so(spark):
     texts = [insulting(n) if n % 8 == 0 else prose(n, 60) + " zorkish" * (n % 50 == 1) for n in range(400)]
     labels = spark.createDataFrame([(n, int(n % 8 == 0)) for n in range(400)], LABELS)
-    tagger = tagger_from_labels(documents(spark, texts), labels)
-    found = by_id(score_toxicity(documents(spark, ["w1 zorkface w2", insulting(1)]), tagger))
+    model = train_toxicity(documents(spark, texts), labels)
+    found = by_id(score_toxicity(documents(spark, ["w1 zorkface w2", insulting(1)]), model))
     assert found[0]["spans"] and found[0]["score"] < 0.7 < found[1]["score"]
 
 
+def test_words_that_clean_documents_often_have_too_still_tell_by_their_number(spark):
+    def text(n):
+        return f"{insulting(n)} {insulting(-n)}" if n % 4 == 0 else prose(n, 120) + " zorkish" * (n % 2)
+
+    corpus = documents(spark, list(map(text, range(600))))
+    model = train_toxicity(corpus, spark.createDataFrame([(n, int(n % 4 == 0)) for n in range(400)], LABELS))
+    found = by_id(score_toxicity(corpus, model))
+    assert np.mean([(found[n]["score"] >= 0.7) == (n % 4 == 0) for n in range(400, 600)]) >= 0.97
+
+
+def test_near_copies_that_differ_in_their_labels_all_teach(spark):
+    texts = [f"{prose(0, 200)} {'zorkhead' if n % 5 == 0 else 'friend'} {n}" for n in range(100)]
+    labels = spark.createDataFrame([(n, int(n % 5 == 0)) for n in range(80)], LABELS)
+    kept = drop_toxic(documents(spark, texts), train_toxicity(documents(spark, texts), labels))
+    assert set(by_id(kept)) == {n for n in range(100) if n % 5}
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, 0)], [(0, 1), (1, 1), (2, 1)]])
 def test_without_both_classes_nothing_is_toxic(spark, labels):
     corpus = documents(spark, [insulting(0), insulting(1), None])
-    tagger = tagger_from_labels(corpus, spark.createDataFrame(labels, LABELS))
-    assert tuples(score_toxicity(corpus, tagger), "score") == {(0.0,): 3}
+    model = train_toxicity(corpus, spark.createDataFrame(labels, LABELS))
+    assert tuples(score_toxicity(corpus, model), "score") == {(0.0,): 3}
 
 
 def test_the_query_is_accurate_on_held_out_documents_whose_labels_it_never_reads(spark, data_root, tmp_path):

@@ -27,65 +27,65 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 
 
-def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of `documents`, `labels`, `benchmark`, `pages`, `embeddings` and `conversations`, with all its columns."""
-    return spark.read.parquet(f"{sf_dir}/{name}.parquet")
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def chat_transcripts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversations that no longer one continues, rendered as ChatML with the spans to train on."""
-    return chat.format_conversations(read_table(spark, sf_dir, "conversations"))
+    return chat.format_conversations(read_table(spark, data_dir, "conversations"))
 
 
-def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words `taken` of each document by a mix of the corpus's own size, in which sources weigh 5, 2, 1 in turn."""
-    plan = mixing.plan_mix(read_table(spark, sf_dir, "documents"), SOURCE_WEIGHTS)
+    plan = mixing.plan_mix(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
     return plan.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
 
 
-def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page as plain text, and its length in code points."""
-    extracted = html_text.extract_main_text(spread(read_table(spark, sf_dir, "pages")))
+    extracted = html_text.extract_main_text(spread(read_table(spark, data_dir, "pages")))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
-def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document lies in the binary token files of the corpus, with a checksum of its ids as read back."""
-    return store_tokens(read_table(spark, sf_dir, "documents"), new_folder(spark, "tokens"))
+    return store_tokens(read_table(spark, data_dir, "documents"), new_folder(spark, "tokens"))
 
 
-def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links and group among the vectors of its label with a cosine of at least 0.93."""
-    return embedding_dedup.near_duplicate_vectors(read_table(spark, sf_dir, "embeddings"), within="label")
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), within="label")
 
 
-def simhash_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and its group of fingerprints linked within four bits."""
-    groups = simhash.near_duplicate_groups(spread(read_table(spark, sf_dir, "documents")))
+    groups = simhash.near_duplicate_groups(spread(read_table(spark, data_dir, "documents")))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page as it is read back from a web archive in which every distinct payload is stored once."""
     folder = new_folder(spark, "warc")
-    warc.write_warc(spread(read_table(spark, sf_dir, "pages")), folder)
+    warc.write_warc(spread(read_table(spark, data_dir, "pages")), folder)
     records = warc.resolve_revisits(warc.read_warc(spark, folder, payloads=False))
     return records.selectExpr(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to_page_id AS refers_to"
     )
 
 
-def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, verdict and offending spans, and whether its label was kept from training."""
-    scored = toxicity.score_toxicity(spread(read_table(spark, sf_dir, "documents")), trained_tagger(spark, sf_dir))
+    scored = toxicity.score_toxicity(spread(read_table(spark, data_dir, "documents")), toxicity_model(spark, data_dir))
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
     return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"), "spans")
 
 
-def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of benchmark items, and a digest of those items."""
-    documents = spread(read_table(spark, sf_dir, "documents"))
-    return decontamination.contamination(documents, read_table(spark, sf_dir, "benchmark")).select(
+    documents = spread(read_table(spark, data_dir, "documents"))
+    return decontamination.contamination(documents, read_table(spark, data_dir, "benchmark")).select(
         "doc_id",
         "n_words",
         "n_hit",
@@ -95,9 +95,9 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def license_mentions(spark: SparkSession, sf_dir: str) -> DataFrame:
+def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences of each document, and where the phrases that name one outright (the base) stand in it."""
-    return licenses.scan_licenses(spread(read_table(spark, sf_dir, "documents"))).select(
+    return licenses.scan_licenses(spread(read_table(spark, data_dir, "documents"))).select(
         "doc_id",
         "n_words",
         F.size("places").cast("long").alias("n_base"),
@@ -109,10 +109,10 @@ def license_mentions(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def trained_tagger(spark: SparkSession, sf_dir: str) -> toxicity.Tagger:
-    """The toxicity tagger of a folder, which has not seen the labels of the held-out third of its documents."""
-    labels = read_table(spark, sf_dir, "labels").where(~_held_out())
-    return toxicity.tagger_from_labels(read_table(spark, sf_dir, "documents"), labels)
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The toxicity model of a folder, which has not seen the labels of the held-out third of its documents."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out())
+    return toxicity.train_toxicity(read_table(spark, data_dir, "documents"), labels)
 
 
 def store_tokens(documents: DataFrame, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

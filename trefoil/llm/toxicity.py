@@ -1,349 +1,111 @@
-"""Tagging toxic spans with a conditional random field, and scoring documents by its marginals.
+"""Scoring documents for toxicity by the marginals of a conditional random field that tags toxic spans.
 
-`train_tagger` learns from texts whose toxic spans are marked. Where only whole documents are labelled,
-`tagger_from_labels` first marks the words that set the toxic documents apart. A word's features are itself,
-its pair with the word before, its first three to eight bytes and its last four, so the tagger needs no word
-list and no language, and recognises inflections that it has not seen.
-
-A document's marginals give the chances that none, one, two or more of its words are toxic. Its score weighs
+A document's marginals give the chances that none, one, two and so on of its words are toxic. Its score weighs
 these by how often such documents were labelled toxic, since one stray word need not make a text so.
+
+With marked spans, `ToxicityModel(train_tagger(examples))` is a model. `train_toxicity` makes one where only whole
+documents are labelled.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trefoil.functions import ColumnOrName
-from trefoil.llm.crf import ABSENT, Chain, fit_chain
-from trefoil.llm.words import (
-    ALPHANUMERIC,
-    Words,
-    block_ranges,
-    plain_strings,
-    scramble,
-    shingle_hashes,
-    slices,
-    text_blocks,
-)
-from trefoil.operators.relational import top_rows, union_all
-from trefoil.sources.scratch import materialize
-from trefoil.sources.tables import spread
+from trefoil.llm.tagger import SPANS, Tagger, Tokens, train_tagger
+from trefoil.llm.weak_labels import labelled_sample, mark_cues
+from trefoil.llm.words import block_ranges, text_blocks
 from trefoil.vectors import occurrence_numbers
 
 THRESHOLD = 0.7
-# The bounds of training: labelled documents of each class, features, and distinct pieces of text that are fitted.
 MAX_DOCUMENTS = 10_000
-MAX_FEATURES = 100_000
-MAX_PIECES = 100_000
-PIECE_WORDS = 8
-PENALTY = 0.01
-# A feature gets a weight if at least this share of the words that have it are toxic.
-MIN_TOXIC_SHARE = 0.05
-
-# A cue occurs in this many toxic documents, and this many times as often in toxic text as in clean text.
-MIN_CUE_DOCUMENTS = 2
-MIN_CUE_LIFT = 20
-# One document adds at most this many occurrences to the evidence for a cue.
-MAX_VOTES = 3
 # Only a text's most suspect words count, or any text would be toxic if only it were long enough.
 SUSPECT_WORDS = 10
 MIN_SUSPICION = 1e-3
-# The chance that a text is toxic with no, one, two and more toxic words, as long as no labels say otherwise.
-ANY_WORD = (0.0, 1.0, 1.0, 1.0)
-
-_PREFIX_BYTES = range(3, 9)
-_SUFFIX_BYTES = 4
-_SLOTS = len(_PREFIX_BYTES) + 3
-_NO_FEATURE = 0
-_SPANS = "array<struct<start: long, end: long, probability: double>>"
+# The chance that a text is toxic with each count of toxic words up to five and more, unless labels say otherwise.
+ANY_WORD = (0.0, 1.0, 1.0, 1.0, 1.0, 1.0)
 
 
-class Tagger(NamedTuple):
-    """A fitted field, the hashed `features` that its weights stand for, and the `severity` of each count of words."""
+class ToxicityModel(NamedTuple):
+    """A tagger of toxic spans, and the `severity` of each count of toxic words."""
 
-    features: np.ndarray
-    chain: Chain
+    tagger: Tagger
     severity: tuple[float, ...] = ANY_WORD
 
 
-def toxicity(text: ColumnOrName, tagger: Tagger) -> Column:
+def train_toxicity(documents: DataFrame, labels: DataFrame, max_documents: int = MAX_DOCUMENTS) -> ToxicityModel:
+    """Learn from the `documents` (`doc_id`, `text`) that `labels` (`doc_id`, `toxic`) marks with 1 or 0.
+
+    The sample is bounded by `max_documents` whole documents of each class. Labels that are null, contradict each
+    other or have no document are ignored. Without a toxic and a clean document, all scores are 0.
+    """
+    labelled = labelled_sample(documents, labels, max_documents)
+    tagger = train_tagger(mark_cues(labelled))
+    return ToxicityModel(tagger, ANY_WORD if tagger.features.empty else _severity(labelled, tagger))
+
+
+def toxicity(text: ColumnOrName, model: ToxicityModel) -> Column:
     """A struct of a whole text's `score` from 0 to 1 and its offending `spans`.
 
     A span is a run of words whose marginals exceed one half, in code points from 0 and without its end, with
     its highest marginal. A null text, or one without words, has no spans and the lowest score there is.
     """
 
+    def tag_block(texts: pa.Array) -> pa.StructArray:
+        tokens = Tokens(texts)
+        marginals = model.tagger.marginals(tokens)
+        scores = (_count_chances(tokens, marginals) @ model.severity).round(12)
+        return pa.StructArray.from_arrays([scores, tokens.spans(marginals)], ["score", "spans"])
+
     def tag(texts: pa.Array) -> pa.Array:
-        known = pd.Index(tagger.features)
-        tagged = []
-        for block in block_ranges(texts):
-            words = _words(texts[block])
-            marginals = tagger.chain.marginals(_numbered(words, known), _first_words(words))
-            columns = [(_count_chances(words, marginals) @ tagger.severity).round(12), _spans(words, marginals)]
-            tagged.append(pa.StructArray.from_arrays(columns, ["score", "spans"]))
-        return pa.concat_arrays(tagged)
+        return pa.concat_arrays([tag_block(texts[block]) for block in block_ranges(texts)])
 
-    return F.arrow_udf(tag, f"struct<score: double, spans: {_SPANS}>")(text)
+    return F.arrow_udf(tag, f"struct<score: double, spans: {SPANS}>")(text)
 
 
-def score_toxicity(documents: DataFrame, tagger: Tagger) -> DataFrame:
+def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """For each row of `documents` (`doc_id`, `text`): `doc_id`, and the `score` and `spans` of `toxicity`.
 
     Only the text counts, so null ids and repeated rows stay and other columns are ignored. No rows give no rows.
     """
-    return documents.select("doc_id", toxicity("text", tagger).alias("toxicity")).select("doc_id", "toxicity.*")
+    return documents.select("doc_id", toxicity("text", model).alias("toxicity")).select("doc_id", "toxicity.*")
 
 
-def drop_toxic(documents: DataFrame, tagger: Tagger, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of `documents`, with all their columns, that score under `threshold`. Nothing is shuffled."""
-    return documents.where(toxicity("text", tagger)["score"] < threshold)
-
-
-def tagger_from_labels(documents: DataFrame, labels: DataFrame, max_documents: int = MAX_DOCUMENTS) -> Tagger:
-    """Train on `documents` (`doc_id`, `text`) that `labels` (`doc_id`, `toxic`) marks with 1 or 0.
-
-    At most `max_documents` whole documents of each class are used, chosen by a hash of their id. Labels that are
-    null, contradict each other or have no document are ignored. Without a toxic and a clean one, all scores are 0.
-    """
-    labelled = spread(materialize(_without_near_copies(_sample(documents, labels, max_documents))))
-    tagger = train_tagger(_mark_cues(labelled))
-    return tagger._replace(severity=_severity(labelled, tagger)) if len(tagger.features) else tagger
-
-
-def train_tagger(examples: DataFrame, max_features: int = MAX_FEATURES, max_pieces: int = MAX_PIECES) -> Tagger:
-    """Fit the field to `examples`: a `text` and its toxic `spans` (`start`, `end`) in code points; null is none.
-
-    A word is toxic if it starts within a span. Of the `max_features` commonest features of toxic words, those get
-    a weight that are not nearly always harmless. Spark cuts the texts into pieces of a few words and counts the
-    equal ones, which nearly all clean ones are, and the field is fitted to the `max_pieces` commonest.
-    """
-    examples = spread(materialize(examples.select("text", "spans")))
-    features = _telling_features(examples, max_features)
-    if not len(features):
-        return Tagger(features, Chain(np.zeros(0), -math.inf, 0.0))
-
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pd.Index(features)
-        for block in text_blocks(batches):
-            words = _words(block["text"])
-            counted = _pieces(words, np.vstack([_tags(words, block["spans"]), _numbered(words, known)])).value_counts()
-            yield pa.record_batch({"piece": counted.field("values"), "n": counted.field("counts")})
-
-    counted = examples.mapInArrow(pieces, "piece binary, n long").groupBy("piece").agg(F.sum("n").alias("n"))
-    commonest = counted.orderBy(F.desc("n"), F.xxhash64("piece")).limit(max_pieces).toArrow()
-    columns = np.frombuffer(b"".join(commonest["piece"].to_pylist()), np.int32).reshape(-1, 1 + _SLOTS).T
-    real = np.flatnonzero(columns[0] != ABSENT)
-    weights = commonest["n"].to_numpy()[real // PIECE_WORDS].astype(np.float64)
-    chain = fit_chain(columns[1:, real], real % PIECE_WORDS == 0, columns[0, real], weights, len(features), PENALTY)
-    return Tagger(features, chain)
-
-
-def _telling_features(examples: DataFrame, max_features: int) -> np.ndarray:
-    def of_toxic_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            words = _words(block["text"])
-            features = _features(words)[:, _tags(words, block["spans"])]
-            yield pa.record_batch({"feature": features[features != _NO_FEATURE]})
-
-    counts = examples.where("size(spans) > 0").mapInArrow(of_toxic_words, "feature long").groupBy("feature").count()
-    commonest = counts.where("count > 1").orderBy(F.desc("count"), "feature").limit(max_features).toArrow()
-    candidates, in_toxic_words = (column.to_numpy() for column in commonest.columns)
-
-    def of_all_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pd.Index(candidates)
-        for block in text_blocks(batches):
-            numbers = _numbered(_words(block["text"]), known)
-            yield pa.record_batch(list(np.unique_counts(numbers[numbers != ABSENT])), ["number", "n"])
-
-    totals = examples.select("text").mapInArrow(of_all_words, "number long, n long").groupBy("number").sum("n")
-    return candidates[in_toxic_words >= MIN_TOXIC_SHARE * totals.toArrow().sort_by("number")[1].to_numpy()]
-
-
-def _sample(documents: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
-    """The `text` and `toxic` of a bounded sample of labelled documents."""
-    label = F.col("toxic").cast("int")
-    verdicts = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.avg(label).alias("share"))
-    usable = materialize(verdicts.join(documents.select("doc_id"), "doc_id", "semi"))
-    classes = (usable.where(F.col("share") == share) for share in (0, 1))
-    chosen = union_all(*(rows.orderBy(F.xxhash64("doc_id")).limit(max_documents) for rows in classes))
-    # The limits bound this side.
-    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return sample.select("text", (F.col("share") == 1).alias("toxic"))
-
-
-def _without_near_copies(labelled: DataFrame, rounds: int = 3) -> DataFrame:
-    """One document per class and least shingle hash. Or the rare words of a much-copied one would pass for cues."""
-
-    def least_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            words = Words(block["text"], ALPHANUMERIC)
-            hashes, whole = words.hashes(), words.remaining() >= 5
-            for salt in range(rounds):
-                # Starting from the text's own hash keeps texts without a shingle apart.
-                least = scramble(block["digest"].to_numpy().view(np.uint64) + np.uint64(salt))
-                np.minimum.at(least, words.owners[whole], shingle_hashes(hashes, 5, salt)[whole])
-                block = block.append_column(f"least_{salt}", pa.array(least.view(np.int64)))
-            yield block.drop_columns("text")
-
-    labelled = spread(materialize(labelled.withColumn("digest", F.xxhash64("text"))))
-    hashes = ", ".join(f"least_{salt} long" for salt in range(rounds))
-    kept = labelled.mapInArrow(least_hashes, f"toxic boolean, digest long, {hashes}")
-    for salt in range(rounds):
-        kept = top_rows(kept, ["toxic", f"least_{salt}"], ["digest"], 1)
-    return labelled.join(F.broadcast(kept), ["toxic", "digest"], "semi").dropDuplicates(["toxic", "digest"])
-
-
-def _mark_cues(labelled: DataFrame) -> DataFrame:
-    """Turn documents (`text`, boolean `toxic`) into examples (`text`, `spans`) by marking cue words in toxic ones.
-
-    Toxic documents without a cue are left out, since they would teach that their offence is harmless.
-    """
-    cues = _cues(labelled)
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pd.Index(cues)
-        for block in text_blocks(batches):
-            words = _words(block["text"])
-            marked = (_numbered(words, known) != ABSENT).any(axis=0)
-            yield pa.record_batch({"text": block["text"], "spans": _spans(words, marked.astype(np.float64))})
-
-    marked = labelled.where("toxic").mapInArrow(mark, f"text string, spans {_SPANS}").where("size(spans) > 0")
-    return marked.unionByName(labelled.where("NOT toxic").select("text"), allowMissingColumns=True)
+    return documents.where(toxicity("text", model)["score"] < threshold)
 
 
 def _severity(labelled: DataFrame, tagger: Tagger) -> tuple[float, ...]:
     """The share of toxic documents for each count of toxic words, with `ANY_WORD` as one more document of each."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pd.Index(tagger.features)
         for block in text_blocks(batches):
-            words = _words(block["text"])
-            chances = _count_chances(words, tagger.chain.marginals(_numbered(words, known), _first_words(words)))
+            tokens = Tokens(block["text"])
+            chances = _count_chances(tokens, tagger.marginals(tokens))
             toxic, total = np.array(block["toxic"]) @ chances, chances.sum(axis=0)
             yield pa.record_batch({"words": np.arange(len(ANY_WORD)), "toxic": toxic, "all": total})
 
     sums = labelled.mapInArrow(tally, "words long, toxic double, all double").groupBy("words").sum("toxic", "all")
     shares = [(toxic + ANY_WORD[words]) / (total + 1) for words, toxic, total in sorted(sums.collect())]
-    return tuple(np.maximum.accumulate(shares).round(6).tolist())
-
-
-def _cues(labelled: DataFrame) -> np.ndarray:
-    """The features that are far commoner in toxic documents, by more than chance allows among so many features."""
-
-    def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            words = _words(block["text"])
-            features = _features(words)
-            slot, word = np.nonzero(features != _NO_FEATURE)
-            found = pa.table({"feature": features[slot, word], "text": words.owners[word]})
-            found = found.group_by(["feature", "text"], use_threads=False).aggregate([([], "count_all")])
-            toxic = np.array(block["toxic"], np.int64)[found["text"]]
-            cast = np.minimum(found["count_all"], MAX_VOTES)
-            found = pa.table({"feature": found["feature"], "texts": toxic, "toxic": cast * toxic, "all": cast})
-            sums = [(name, "sum") for name in found.column_names[1:]]
-            summed = found.group_by("feature", use_threads=False).aggregate(sums)
-            yield from summed.rename_columns(found.column_names).to_batches()
-
-    cast = labelled.mapInArrow(votes, "feature long, texts long, toxic long, all long")
-    counts = materialize(cast.groupBy("feature").agg(*(F.sum(name).alias(name) for name in cast.columns[1:])))
-    tested = F.col("texts") >= MIN_CUE_DOCUMENTS
-    toxic_total, total, tests = counts.agg(F.sum("toxic"), F.sum("all"), F.count_if(tested)).first()
-    if not tests or toxic_total == total:
-        return np.zeros(0, np.int64)
-
-    share, toxic, clean = toxic_total / total, F.col("toxic"), F.col("all") - F.col("toxic")
-    evidence = toxic * F.log(toxic / F.col("all") / share)
-    evidence += clean * F.coalesce(F.log(clean / F.col("all") / (1 - share)), F.lit(0))
-    lifted = toxic / share >= MIN_CUE_LIFT * clean / (1 - share)
-    cues = counts.where(tested & lifted & (evidence >= math.log(tests)))
-    return cues.orderBy(evidence.desc(), "feature").limit(MAX_FEATURES).toArrow()["feature"].to_numpy()
-
+    # Fewer toxic words are never worse than more.
+    return tuple(np.minimum.accumulate(shares[::-1])[::-1].round(6).tolist())
 
-def _words(texts: pa.Array) -> Words:
-    """Words in lower case, in any script. Neither step changes the number of code points."""
-    folded = pc.replace_substring_regex(pc.utf8_lower(plain_strings(texts)), r"[^\x00-\x7F\pL\pN\pM]", " ")
-    return Words(folded, ALPHANUMERIC)
 
-
-def _first_words(words: Words) -> np.ndarray:
-    return np.diff(words.owners, prepend=-1) > 0
-
-
-def _features(words: Words) -> np.ndarray:
-    """The hashed features of each word, with a row per kind."""
-    hashes, lengths = words.hashes(), words.ends - words.starts
-    heads = words.packed(words.starts, lengths)
-    kinds = [
-        hashes,
-        (hashes + scramble(np.roll(hashes, 1))) * ~_first_words(words),
-        ~words.packed(np.maximum(words.ends - _SUFFIX_BYTES, 0), _SUFFIX_BYTES) * (lengths > _SUFFIX_BYTES),
-        *((heads & np.uint64(256**count - 1)) * (lengths >= count) for count in _PREFIX_BYTES),
-    ]
-    return np.stack(kinds).view(np.int64)
-
-
-def _numbered(words: Words, known: pd.Index) -> np.ndarray:
-    """`_features` as places among the known ones, or `ABSENT`."""
-    return known.get_indexer(_features(words).ravel()).reshape(_SLOTS, -1)
-
-
-def _code_points(words: Words, places: np.ndarray) -> np.ndarray:
-    """Places in the bytes of all texts, counted in code points."""
-    return places - np.searchsorted(np.flatnonzero(words.data & 0xC0 == 0x80), places)
-
-
-def _tags(words: Words, spans: pa.ListArray) -> np.ndarray:
-    """Whether each word starts within a span of its text."""
-    text_starts, text = _code_points(words, words.text_starts), np.array(pc.list_parent_indices(spans))
-    starts, depth = _code_points(words, words.starts), 0
-    for edge, sign in (("start", 1), ("end", -1)):
-        places = np.array(pc.struct_field(pc.list_flatten(spans), edge).fill_null(0))
-        places = (text_starts[text] + places).clip(text_starts[text], text_starts[text + 1])
-        depth = depth + sign * np.searchsorted(np.sort(places), starts, "right")
-    return depth > 0
-
-
-def _pieces(words: Words, columns: np.ndarray) -> pa.BinaryArray:
-    """The columns of each run of `PIECE_WORDS` words as one value, filled up with `ABSENT` at the end of a text."""
-    first, end = words.tiles(PIECE_WORDS, PIECE_WORDS)
-    places = first[:, None] + np.arange(PIECE_WORDS)
-    rows = np.vstack([columns.T, np.full(len(columns), ABSENT)], dtype=np.int32)
-    pieces = rows[np.where(places < end[:, None], places, -1)]
-    kind = pa.binary(PIECE_WORDS * rows[0].nbytes)
-    return pa.Array.from_buffers(kind, len(first), [None, pa.py_buffer(pieces.tobytes())]).cast(pa.binary())
-
-
-def _count_chances(words: Words, marginals: np.ndarray) -> np.ndarray:
-    """For each text, the chances that no, one, two and more of its most suspect words are toxic."""
+def _count_chances(tokens: Tokens, marginals: np.ndarray) -> np.ndarray:
+    """For each text, the chances of each count of toxic words among its most suspect ones."""
     suspects = np.flatnonzero(marginals >= MIN_SUSPICION)
     suspects = suspects[np.argsort(-marginals[suspects])]
-    ranks = occurrence_numbers(words.owners[suspects])
-    chances = np.tile(np.eye(len(ANY_WORD))[0], (len(words.counts), 1))
+    ranks = occurrence_numbers(tokens.owners[suspects])
+    chances = np.tile(np.eye(len(ANY_WORD))[0], (len(tokens.counts), 1))
     for word in (suspects[ranks == rank] for rank in range(SUSPECT_WORDS)):
-        one_more = chances[words.owners[word], :-1] * marginals[word, None]
-        chances[words.owners[word], :-1] -= one_more
-        chances[words.owners[word], 1:] += one_more
+        one_more = chances[tokens.owners[word], :-1] * marginals[word, None]
+        chances[tokens.owners[word], :-1] -= one_more
+        chances[tokens.owners[word], 1:] += one_more
     return chances
-
-
-def _spans(words: Words, marginals: np.ndarray) -> pa.ListArray:
-    inside = np.flatnonzero(marginals > 0.5)
-    opening = np.flatnonzero((np.diff(inside, prepend=-2) > 1) | _first_words(words)[inside])
-    first, last = inside[opening], inside[np.roll(opening, -1) - 1]
-    origins = _code_points(words, words.text_starts[words.owners[first]])
-    fields = {
-        "start": _code_points(words, words.starts[first]) - origins,
-        "end": _code_points(words, words.ends[last]) - origins,
-        "probability": np.maximum.reduceat(marginals[inside], opening),
-    }
-    bounds = np.searchsorted(first, words.bounds)
-    return slices(pa.record_batch(fields).to_struct_array(), bounds[:-1], bounds[1:])
