@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trefoil.llm.crf import ABSENT, Chain, fit_chain
-from trefoil.llm.words import ALPHANUMERIC, Words, plain_strings, scramble, slices, text_blocks
+from trefoil.llm.words import ALPHANUMERIC, Words, expand, offsets_of, plain_strings, scramble, slices, text_blocks
 from trefoil.sources.scratch import materialize
 from trefoil.sources.tables import spread
 
@@ -117,20 +117,15 @@ def train_tagger(examples: DataFrame, max_features: int = MAX_FEATURES, max_piec
     if features.empty:
         return Tagger(features, Chain(np.zeros(0), -math.inf, 0.0))
 
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            tokens = Tokens(block["text"])
-            columns = np.vstack([tokens.within(block["spans"]), tokens.numbered(features)])
-            counted = _pieces(tokens, columns).value_counts()
-            yield pa.record_batch({"piece": counted.field("values"), "n": counted.field("counts")})
-
-    counted = examples.mapInArrow(pieces, "piece binary, n long").groupBy("piece").agg(F.sum("n").alias("n"))
-    commonest = counted.orderBy(F.desc("n"), F.xxhash64("piece")).limit(max_pieces).toArrow()
-    columns = np.frombuffer(b"".join(commonest["piece"].to_pylist()), np.int32).reshape(-1, 1 + _KINDS).T
-    real = np.flatnonzero(columns[0] != ABSENT)
-    weights = commonest["n"].to_numpy()[real // PIECE_WORDS].astype(np.float64)
-    chain = fit_chain(columns[1:, real], real % PIECE_WORDS == 0, columns[0, real], weights, len(features), PENALTY)
-    return Tagger(features, chain)
+    counted = _pieces(examples, features).groupBy("length", "cells", "values").count()
+    pieces = counted.orderBy(F.desc("count"), F.xxhash64("length", "cells", "values")).limit(max_pieces).toArrow()
+    lengths, counts = pieces["length"].to_numpy(), pieces["count"].to_numpy().astype(np.float64)
+    piece, place = expand(lengths)
+    word, row = np.divmod(np.array(pc.list_flatten(pieces["cells"])), 1 + _KINDS)
+    table = np.full((1 + _KINDS, len(piece)), ABSENT)
+    table[row, offsets_of(lengths)[pc.list_parent_indices(pieces["cells"])] + word] = pc.list_flatten(pieces["values"])
+    tags = (table[0] != ABSENT).astype(np.float64)
+    return Tagger(features, fit_chain(table[1:], place == 0, tags, counts[piece], len(features), PENALTY))
 
 
 def _telling_features(examples: DataFrame, max_features: int) -> pd.Index:
@@ -155,11 +150,19 @@ def _telling_features(examples: DataFrame, max_features: int) -> pd.Index:
     return candidates[marked >= MIN_MARKED_SHARE * totals.toArrow().sort_by("number")[1].to_numpy()]
 
 
-def _pieces(words: Words, columns: np.ndarray) -> pa.BinaryArray:
-    """The columns of each run of `PIECE_WORDS` words as one value, filled up with `ABSENT` at the end of a text."""
-    first, end = words.tiles(PIECE_WORDS, PIECE_WORDS)
-    places = first[:, None] + np.arange(PIECE_WORDS)
-    rows = np.vstack([columns.T, np.full(len(columns), ABSENT)], dtype=np.int32)
-    pieces = rows[np.where(places < end[:, None], places, -1)]
-    kind = pa.binary(PIECE_WORDS * rows[0].nbytes)
-    return pa.Array.from_buffers(kind, len(first), [None, pa.py_buffer(pieces.tobytes())]).cast(pa.binary())
+def _pieces(examples: DataFrame, features: pd.Index) -> DataFrame:
+    """Each piece as a table with a row per word, of its tag and its features: the filled `cells` and their `values`."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            tokens = Tokens(block["text"])
+            table = np.vstack([np.where(tokens.within(block["spans"]), 1, ABSENT), tokens.numbered(features)]).T
+            word, column = np.nonzero(table != ABSENT)
+            cells = (word - tokens.bounds[tokens.owners[word]]) % PIECE_WORDS * (1 + _KINDS) + column
+            first, end = tokens.tiles(PIECE_WORDS, PIECE_WORDS)
+            own = np.searchsorted(word, first), np.searchsorted(word, end)
+            yield pa.record_batch(
+                {"length": end - first, "cells": slices(cells, *own), "values": slices(table[word, column], *own)}
+            )
+
+    return examples.mapInArrow(cut, "length long, cells array<long>, values array<long>")
