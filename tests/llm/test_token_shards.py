@@ -16,7 +16,7 @@ from trefoil.llm.token_encoder import BlockEncoder
 from trefoil.llm.token_shards import read_token_shards, write_token_shards
 from trefoil.sources.files import IncompleteDataset
 
-PIECES = [" ", " ", "\n", "\t", " ", "　", "\x85", "\x1c", "the", "'s", "'", "É", "7", ".", "<", "<|endoftext|>", "😀"]
+PIECES = [*"  \n\t\xa0\u3000\x85\x1c'É7.,<😀", "the", "'s", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -31,10 +31,11 @@ def plain_ids(tokenizer_file):
 
 
 @pytest.mark.parametrize(
-    ("name", "specials_as_text"), [("byte_bpe_50k.json", False), ("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)]
+    ("name", "specials_as_text"),
+    [("byte_bpe_50k.json", False), ("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)],
 )
 def test_encoding_by_pieces_gives_the_tokenizers_own_ids(name, specials_as_text, monkeypatch):
-    monkeypatch.setattr(token_encoder, "REMEMBERED_PIECES", 30)
+    monkeypatch.setattr(token_encoder, "REMEMBERED_BYTES", 200)
     definition = Path(os.environ["TOKENIZER_DIR"], name).read_text()
     encoder, tokenizer = BlockEncoder(definition, specials_as_text), Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = specials_as_text

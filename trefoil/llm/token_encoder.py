@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
+import string
 from collections.abc import Sequence
-from itertools import batched, chain, islice
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -12,21 +13,23 @@ from tokenizers import Tokenizer
 
 from trefoil.llm.words import SPACE, flat_bytes, from_flat_bytes, offsets_of, plain_strings
 
-# A worker remembers the ids of this many pieces of up to this many characters, in about 80 MB.
-REMEMBERED_PIECES = 600_000
-LONGEST_REMEMBERED = 24
+# A worker remembers the ids of this much text in distinct pieces, which is about a million words.
+REMEMBERED_BYTES = 10 << 20
 
 # The first UTF-8 bytes of all characters that a pattern may take for white space.
 _WHITE_SPACE_LEADS = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+# Characters that often follow a word, and would make it a new piece each.
+_WORD_ENDS = b".,;:!?\n"
 _PIECES_PER_CALL = 256
 
 
 class BlockEncoder:
     """Gives exactly the ids of `Tokenizer.encode(text, add_special_tokens=False)`, never truncated or padded.
 
-    A plain byte-level tokenizer always starts a new token at a space that a visible character follows. Texts are
-    cut there into pieces, of which most have been seen before. Any other tokenizer gets the texts whole.
-    With `specials_as_text`, the spelling of a special token in a text is encoded like any other characters.
+    A plain byte-level tokenizer always starts a new token at a space that a visible character follows, and at
+    punctuation after a letter. Texts are cut there into pieces, of which most have been seen before. Any other
+    tokenizer gets the texts whole. With `specials_as_text`, the spelling of a special token is ordinary text.
     """
 
     def __init__(self, definition: str, specials_as_text: bool = False) -> None:
@@ -36,7 +39,7 @@ class BlockEncoder:
         self._tokenizer.encode_special_tokens = specials_as_text
         vocabulary = self._tokenizer.get_vocab()
         self.id_limit = max(vocabulary.values()) + 1
-        self._known: dict[str, bytes] = {}
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
         settings = json.loads(definition)
         self._by_pieces = _starts_tokens_at_spaces(settings)
@@ -56,36 +59,33 @@ class BlockEncoder:
         data, text_starts = flat_bytes(texts)
         cuts = np.zeros(len(data) + 1, bool)
         cuts[:-2] = (data[:-1] == SPACE) & self._opens_piece[data[1:]]
+        marks = np.flatnonzero(np.isin(np.arange(256), list(_WORD_ENDS))[data])
+        cuts[marks[_IS_LETTER[data[marks - 1]]]] = True
         # A space at the end of a text is not followed by the first character of the next one.
         cuts[text_starts - 1] = False
         cuts[text_starts] = True
         piece_starts = np.flatnonzero(cuts)
-        pieces = from_flat_bytes(data, piece_starts).dictionary_encode()
-        packed, offsets = flat_bytes(self._look_up(pieces.dictionary).take(pieces.indices))
+        packed, offsets = flat_bytes(self._look_up(from_flat_bytes(data, piece_starts)))
         return packed.view("<u4"), offsets[np.searchsorted(piece_starts, text_starts)] // 4
 
-    def _look_up(self, distinct: pa.StringArray) -> pa.BinaryArray:
-        pieces = distinct.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, pieces))
-        missing = [number for number, ids in enumerate(packed) if ids is None]
-        for number, ids in zip(missing, self._encode_pieces(distinct.take(pa.array(missing, pa.int64())))):
-            packed[number] = ids
-            if len(pieces[number]) <= LONGEST_REMEMBERED:
-                self._known[pieces[number]] = ids
+    def _look_up(self, pieces: pa.StringArray) -> pa.BinaryArray:
+        known = len(self._known)
+        coded = pa.concat_arrays([self._known, pieces]).dictionary_encode()
+        ids = pa.concat_arrays([self._known_ids, self._encode_pieces(coded.dictionary[known:])])
         # Common words come early, so it is the latest that make room.
-        if len(self._known) > REMEMBERED_PIECES:
-            self._known = dict(islice(self._known.items(), REMEMBERED_PIECES * 2 // 3))
-        return pa.array(packed, pa.binary())
+        sizes = flat_bytes(coded.dictionary)[1][1:]
+        kept = len(sizes) if (sizes <= REMEMBERED_BYTES).all() else np.searchsorted(sizes, REMEMBERED_BYTES * 3 // 4)
+        self._known, self._known_ids = coded.dictionary[:kept], ids[:kept]
+        return ids.take(coded.indices[known:])
 
-    def _encode_pieces(self, pieces: pa.StringArray) -> list[bytes]:
+    def _encode_pieces(self, pieces: pa.StringArray) -> pa.BinaryArray:
         """The packed ids of each piece. Those that surely start a token share a call with the ones before."""
         data, starts = flat_bytes(pieces)
         first, second = starts[:-1], np.minimum(starts[:-1] + 1, starts[1:] - 1)
         joins = (data[first] == SPACE) & self._opens_piece[data[second]]
         joins[::_PIECES_PER_CALL] = False
         ids, _ = self._encode_each(from_flat_bytes(data, np.append(first[~joins], len(data))).to_pylist())
-        bounds = (4 * np.searchsorted(offsets_of(self._token_bytes[ids]), starts)).tolist()
-        return list(map(ids.tobytes().__getitem__, map(slice, bounds, bounds[1:])))
+        return from_flat_bytes(ids, 4 * np.searchsorted(offsets_of(self._token_bytes[ids]), starts)).view(pa.binary())
 
     def _encode_each(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         calls = (self._tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in batched(texts, 64))
@@ -105,7 +105,8 @@ def _starts_tokens_at_spaces(settings: dict) -> bool:
         and not any(model.get(key) for key in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and sum(len(token) == 1 for token in model["vocab"]) >= 256
         and not any(
-            " " in token["content"] or token["lstrip"] or token["rstrip"] or token["single_word"]
+            set(token["content"].encode()) & {SPACE, *_WORD_ENDS}
+            or any(token[option] for option in ("lstrip", "rstrip", "single_word"))
             for token in settings["added_tokens"]
         )
     )

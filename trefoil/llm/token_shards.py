@@ -25,6 +25,9 @@ from trefoil.llm.token_encoder import BlockEncoder
 from trefoil.llm.words import from_flat_bytes, text_blocks
 from trefoil.sources import files
 
+# Each block is looked up among all remembered words, so these blocks are larger than others.
+BLOCK_BYTES = 4 << 20
+
 _DOCUMENT_IDS = pa.schema({"doc_id": pa.int64()})
 _SHARDS = "shard long, token_bytes long, n_documents long, n_tokens long"
 
@@ -56,7 +59,7 @@ def write_token_shards(
     shared = spark.sparkContext.broadcast({"definition": definition})
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = text_blocks(batches)
+        blocks = text_blocks(batches, BLOCK_BYTES)
         if (first := next(blocks, None)) is not None:
             if "encoder" not in shared.value:
                 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
