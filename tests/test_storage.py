@@ -33,6 +33,16 @@ def test_a_scope_removes_only_what_was_made_inside_it(spark):
     assert not spark.catalog.databaseExists(f"{warehouse.prefix}_raw")
 
 
+def test_what_is_made_outside_any_scope_goes_when_the_program_ends(spark, monkeypatch):
+    at_exit = []
+    monkeypatch.setattr(scratch.atexit, "register", lambda *call: at_exit.append(call))
+    warehouse = Warehouse.temporary(spark)
+    warehouse.materialize_table(spark.range(3), Relation("raw", "numbers"))
+    for function, *arguments in reversed(at_exit):
+        function(*arguments)
+    assert not Path(warehouse.root).exists() and not spark.catalog.databaseExists(f"{warehouse.prefix}_raw")
+
+
 def test_only_a_side_that_seems_large_is_written_to_be_measured(spark, configure):
     counts = spark.range(100_000).groupBy((F.col("id") % 3).alias("key")).count()
     assert scratch.measured(counts) is counts
