@@ -5,8 +5,9 @@ import pytest
 
 from tests.helpers import tuples
 from tests.llm.corpus import by_id, components, with_clashing_columns
-from trefoil.llm import queries
-from trefoil.llm.embedding_dedup import StableHashing, near_duplicate_vectors
+from trefoil.llm import embedding_dedup, queries
+from trefoil.llm.embedding_dedup import near_duplicate_vectors
+from trefoil.llm.stable_hashing import StableHashing
 
 VECTORS = "vec_id long, embedding array<float>, label int"
 
@@ -41,7 +42,8 @@ def test_links_and_components_match_brute_force_with_crowds_cut_into_tiles(spark
         chain.append(turned(chain[-1], 0.96, random))
     crowd = turned(np.repeat(loose[1:2], 150, axis=0), 0.99, random)
     just_too_far = turned(loose[30:90], 0.929, random)
-    parts = [loose, *chain, crowd, np.repeat(crowd[:1], 200, axis=0), 3 * loose[2:30], just_too_far]
+    fringe = turned(np.repeat(loose[1:2], 60, axis=0), 0.98, random)
+    parts = [loose, *chain, crowd, fringe, np.repeat(crowd[:1], 200, axis=0), 3 * loose[2:30], just_too_far]
     matrix = random.permutation(np.vstack(parts)).astype(np.float32)
     labels = random.choice(2, len(matrix), p=[0.85, 0.15])
     rows = spark.createDataFrame(list(zip(range(len(matrix)), matrix.tolist(), labels.tolist())), VECTORS)
@@ -57,6 +59,23 @@ def test_links_and_components_match_brute_force_with_crowds_cut_into_tiles(spark
     assert by_id(queries.embedding_duplicates(spark, str(tmp_path)), "vec_id") == expected
 
 
+def test_a_crowd_of_near_copies_is_counted_without_being_compared(spark, monkeypatch):
+    random = np.random.default_rng(2)
+    loose = units(random.standard_normal((200, 32)))
+    matrix = np.vstack([loose, turned(np.repeat(loose[:1], 5000, axis=0), 0.99, random)])
+    vectors = spark.createDataFrame([(n, vector, 0) for n, vector in enumerate(matrix.tolist())], VECTORS)
+    compare, sent = embedding_dedup._compare, []
+
+    def count_and_compare(entries, hashing, threshold):
+        sent.append(entries.count() / hashing.tables)
+        return compare(entries, hashing, threshold)
+
+    monkeypatch.setattr(embedding_dedup, "_compare", count_and_compare)
+    found = near_duplicate_vectors(vectors, tile_size=100).where("n_links > 0")
+    assert tuples(found, "n_links", "component_id") == {(5000, 0): 5001}
+    assert sent[0] < 1.5 * len(matrix)
+
+
 def test_unusable_vectors_null_labels_and_repeated_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [-math.inf, 1.0]] * 2
     rows = [(100 + n, vector, 1) for n, vector in enumerate(unusable)]

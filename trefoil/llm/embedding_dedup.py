@@ -1,25 +1,25 @@
-"""Near-duplicate vectors by p-stable hashing (Datar et al., 2004) and exact cosine checks.
+"""Near-duplicate vectors: those that share a bucket of p-stable hashing are checked by their exact cosines.
 
-Between unit vectors a cosine is a Euclidean distance, which Gaussian projections preserve. Each of several
-tables cuts a few projections into intervals, and the vectors in one bucket are compared by a matrix product.
+A pair counts only in the first table that brings it together, so a task can give out a count per vector and a
+spanning forest, and no list of pairs is ever shuffled. Crowds cost about as much as other rows:
 
-Equal vectors enter once, with their number. A crowded bucket is cut into tiles, whose pairs go to different
-tasks. A pair counts only in the first table that brings it together, so a task can give out a count per vector
-and a spanning forest, and no list of pairs is ever shuffled.
+- Equal vectors enter once, with their number.
+- The vectors within half the threshold's angle of a crowded bucket's centre form a *clique*. By the triangle
+  inequality they all link with each other, so they are counted and not compared.
+- A crowded bucket is cut into tiles, whose pairs go to different tasks.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trefoil.llm.words import scramble
+from trefoil.llm.stable_hashing import StableHashing
 from trefoil.operators.components import connect, merge_roots
 from trefoil.operators.relational import attach
 from trefoil.sources.scratch import materialize
@@ -28,41 +28,13 @@ from trefoil.vectors import rows_by_value, to_lists, to_matrix, value_codes
 THRESHOLD = 0.93
 RECALL = 0.999
 TILE_SIZE = 1024
-# Unrelated vectors per bucket at which comparing them costs about as much as shuffling them.
-BUCKET_SIZE = 256
+# So many of the most crowded buckets get a clique. Any others are compared tile by tile, with the same result.
+MAX_CLIQUES = 256
+SAMPLES_PER_CROWD = 512
 # Small buckets travel to Python together, in groups of about this many vectors.
 VECTORS_PER_GROUP = 2048
 
-
-@dataclass(frozen=True)
-class StableHashing:
-    """`tables` hash functions, each of which cuts `projections` random directions into intervals of `width`."""
-
-    tables: int
-    projections: int
-    width: float
-    seed: int = 0
-
-    @classmethod
-    def tuned(cls, threshold: float, recall: float, vectors: int, seed: int = 0) -> StableHashing:
-        """Enough projections to thin out this many unrelated vectors, and then enough tables to reach `recall`."""
-        near = max(math.sqrt(2 - 2 * threshold), 1e-2)
-        width = 4 * near
-        thinning = math.log(max(vectors, 1) / BUCKET_SIZE) / -math.log(_collision_chance(math.sqrt(2), width))
-        projections = max(math.ceil(thinning), 4)
-        tables = math.ceil(math.log1p(-recall) / math.log1p(-(_collision_chance(near, width) ** projections)))
-        return cls(tables, projections, width, seed)
-
-    def buckets(self, units: np.ndarray) -> np.ndarray:
-        """The bucket of each unit vector in each table."""
-        random = np.random.default_rng([self.seed, units.shape[1]])
-        count = self.tables * self.projections
-        # Whole numbers make the product exact, so that every machine finds the same bucket.
-        directions = (random.standard_normal((units.shape[1], count)) * 2**16).round()
-        projected = (units * 2**20).round() @ directions / 2**36
-        intervals = np.floor(projected / self.width + random.random(count)).astype(np.int64)
-        salted = scramble(intervals.view(np.uint64) + random.integers(2**64, size=count, dtype=np.uint64))
-        return salted.reshape(-1, self.tables, self.projections).sum(axis=2).view(np.int64)
+_NO_CLIQUE = -1
 
 
 def near_duplicate_vectors(
@@ -99,28 +71,33 @@ def near_duplicate_vectors(
 
     largest_scope = nodes.groupBy("scope").count().agg(F.max("count")).first()[0]
     hashing = StableHashing.tuned(threshold, recall, largest_scope or 0, seed)
-    found = materialize(_compare(_tiles(nodes.drop("first_id"), hashing, tile_size), hashing, threshold))
-    stars = connect(found.where("node != parent").select("node", "parent").distinct())
+    nodes = materialize(_hashed(nodes.withColumn("dimension", F.size("embedding")), hashing))
+    nodes = _with_cliques(nodes, threshold, tile_size)
+    found = materialize(_compare(_tiles(nodes, hashing.tables, tile_size), hashing, threshold))
 
-    partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
-    linked = attach(attach(nodes.select("node", "copies", "first_id"), partners, ["node"]), stars, ["node"])
-    linked = linked.withColumn("root", F.coalesce("parent", "node")).where("copies > 1 OR partners > 0")
-    linked = attach(linked, linked.groupBy("root").agg(F.min("first_id").alias("component_id")), ["root"])
     # Unusable vectors have no node, and would all meet in one task of the join.
-    named = attach(members.where("node IS NOT NULL"), linked, ["node"])
+    named = attach(members.where("node IS NOT NULL"), _linked_nodes(nodes, found), ["node"])
     named = named.unionByName(members.where("node IS NULL"), allowMissingColumns=True)
-    result = named.selectExpr(
-        "vec_id",
-        "coalesce(copies - 1, 0) + coalesce(partners, 0) AS n_links",
-        "coalesce(component_id, vec_id) AS component_id",
-    )
+    result = named.selectExpr("vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(first_id, vec_id) AS component_id")
     return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def _collision_chance(distance: float, width: float) -> float:
-    """How often two points this far apart fall into one interval of a Gaussian projection."""
-    ratio = width / distance
-    return math.erf(ratio / math.sqrt(2)) + math.sqrt(2 / math.pi) * math.expm1(-ratio * ratio / 2) / ratio
+def _linked_nodes(nodes: DataFrame, found: DataFrame) -> DataFrame:
+    """Each `node` whose rows have links, with their `n_links` and the `first_id` of their component."""
+    in_cliques = nodes.where(F.col("clique") != _NO_CLIQUE).groupBy("scope", "clique")
+    cliques = in_cliques.agg(F.min("node").alias("hub"), F.sum("copies").alias("clique_rows"))
+    nodes = attach(nodes, cliques, ["scope", "clique"])
+    links = found.select("node", "parent").union(nodes.select("node", "hub"))
+    stars = connect(links.where("node != parent").distinct())
+    partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
+    linked = attach(attach(nodes, partners, ["node"]), stars, ["node"]).selectExpr(
+        "node",
+        "first_id",
+        "coalesce(parent, node) AS root",
+        "coalesce(clique_rows, copies) - 1 + coalesce(partners, 0) AS n_links",
+    )
+    linked = linked.where("n_links > 0")
+    return attach(linked.drop("first_id"), linked.groupBy("root").agg(F.min("first_id").alias("first_id")), ["root"])
 
 
 def _units(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -130,29 +107,84 @@ def _units(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.sqrt(np.square(matrix).sum(axis=1, keepdims=True))
 
 
-def _tiles(nodes: DataFrame, hashing: StableHashing, tile_size: int) -> DataFrame:
-    """Each node once per table, and in a crowded bucket once per `other` tile that its own `tile` must meet."""
+def _hashed(nodes: DataFrame, hashing: StableHashing) -> DataFrame:
+    """Add each node's `buckets`, one per table, which no other scope shares."""
 
     def hash_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), VECTORS_PER_GROUP):
-                block = batch.slice(start, VECTORS_PER_GROUP)
-                for alike in map(block.take, rows_by_value(block["dimension"]).values()):
-                    yield alike.append_column("buckets", to_lists(hashing.buckets(_units(alike["embedding"]))))
-
-    nodes = nodes.withColumn("dimension", F.size("embedding"))
-    hashed = materialize(nodes.mapInArrow(hash_all, f"{nodes.schema.toDDL()}, buckets array<long>"))
-    entries = hashed.select(*nodes.columns, F.posexplode("buckets").alias("table", "bucket"))
-    entries = entries.withColumn("bucket", F.xxhash64("scope", "bucket"))
-
-    crowded = entries.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("tiles")).where("tiles > 1")
-    entries = attach(entries, crowded, ["bucket"]).fillna({"tiles": 1})
-    entries = entries.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
-    entries = entries.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        for block in _blocks(batches):
+            yield block.append_column("buckets", to_lists(hashing.buckets(_units(block["embedding"]))))
+
+    hashed = nodes.mapInArrow(hash_all, f"{nodes.schema.toDDL()}, buckets array<long>")
+    return hashed.withColumn("buckets", F.transform("buckets", lambda bucket: F.xxhash64("scope", bucket)))
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows in small blocks of one `dimension`."""
+    for batch in batches:
+        for start in range(0, len(batch), VECTORS_PER_GROUP):
+            block = batch.slice(start, VECTORS_PER_GROUP)
+            yield from map(block.take, rows_by_value(block["dimension"]).values())
+
+
+def _with_cliques(nodes: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+    """Add as `clique` the number of the first crowd centre within half the threshold's angle of each node."""
+    centres = _crowd_centres(nodes.withColumn("bucket", F.col("buckets")[0]), tile_size)
+    if not centres:
+        return nodes.withColumn("clique", F.lit(_NO_CLIQUE))
+    least_cosine = math.cos(math.acos(threshold) / 2) + 1e-9
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches):
+            units, cliques = _units(block["embedding"]), np.full(len(block), _NO_CLIQUE)
+            for number, centre in reversed(list(enumerate(centres))):
+                if len(centre) == units.shape[1]:
+                    cliques[units @ centre > least_cosine * np.linalg.norm(centre)] = number
+            yield block.append_column("clique", pa.array(cliques))
+
+    return materialize(nodes.mapInArrow(assign, f"{nodes.schema.toDDL()}, clique long"))
+
+
+def _crowd_centres(nodes: DataFrame, tile_size: int) -> list[np.ndarray]:
+    """The centres of the fullest buckets, as medians of a few hundred members, which unrelated ones hardly move."""
+
+    def centre(sample: pa.Table) -> pa.Table:
+        median = np.median(_units(sample["embedding"]), axis=0, keepdims=True)
+        return sample.select(["count", "bucket"])[:1].append_column("centre", to_lists(median))
+
+    crowded = nodes.groupBy("bucket").count().where(F.col("count") > tile_size)
+    crowded = materialize(crowded.orderBy(F.desc("count"), "bucket").limit(MAX_CLIQUES))
+    if crowded.isEmpty():
+        return []
+    samples = nodes.join(crowded, "bucket").where(F.pmod(F.xxhash64("node"), "count") < SAMPLES_PER_CROWD)
+    found = samples.groupBy("dimension", "bucket").applyInArrow(centre, "count long, bucket long, centre array<double>")
+    return [np.array(row["centre"]) for row in sorted(found.collect(), reverse=True)]
+
+
+def _tiles(nodes: DataFrame, tables: int, tile_size: int) -> DataFrame:
+    """Each node once per table, and in a crowded bucket once per `other` tile that its own `tile` must meet.
+
+    A crowded bucket's largest clique is its core. The core's tiles come last, and do not meet each other.
+    """
+    entries = nodes.select("*", F.posexplode("buckets").alias("table", "bucket")).drop("buckets", "first_id")
+    core = F.max(F.when(F.col("clique") != _NO_CLIQUE, F.struct("count", "clique")))
+    core_size = F.coalesce(core["count"], F.lit(0))
+    buckets = entries.groupBy("bucket", "clique").count().groupBy("bucket")
+    buckets = buckets.agg(
+        core["clique"].alias("core"),
+        F.ceil(core_size / tile_size).alias("core_tiles"),
+        F.ceil((F.sum("count") - core_size) / tile_size).alias("tiles"),
+    )
+    entries = attach(entries, buckets.where("tiles > 1 OR core_tiles > 0"), ["bucket"])
+    entries = entries.fillna({"tiles": 1, "core_tiles": 0}).selectExpr(
+        *entries.drop("core", "tiles", "core_tiles").columns,
+        "if(clique = core, tiles + pmod(xxhash64(node), core_tiles), pmod(xxhash64(node), tiles)) AS tile",
+        "if(clique = core, tiles, tiles + core_tiles) AS others",
+    )
+    entries = entries.where("others > 0").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("others") - 1)))
     cell = F.xxhash64("bucket", F.least("tile", "other"), F.greatest("tile", "other"))
-    groups = hashed.count() * hashing.tables // VECTORS_PER_GROUP + 1
-    group = F.when(F.col("tiles") > 1, cell).otherwise(F.pmod(cell, F.lit(groups)))
-    return entries.withColumns({"cell": cell, "group": group}).drop("bucket", "tiles")
+    groups = nodes.count() * tables // VECTORS_PER_GROUP + 1
+    group = F.when(F.expr("tile = 0 AND other = 0"), F.pmod(cell, F.lit(groups))).otherwise(cell)
+    return entries.withColumns({"cell": cell, "group": group}).drop("bucket", "others")
 
 
 def _compare(entries: DataFrame, hashing: StableHashing, threshold: float) -> DataFrame:
@@ -171,8 +203,10 @@ def _compare(entries: DataFrame, hashing: StableHashing, threshold: float) -> Da
                 a, b = np.nonzero(np.triu(close, 1) if tile[rows[0]] == other[rows[0]] else close)
                 near.append(np.stack([left[a], right[b]]))
 
-        pairs, scopes = np.hstack(near), value_codes(group["scope"])
-        pairs = _first_meetings(pairs[:, scopes[pairs[0]] == scopes[pairs[1]]], units, table, hashing)
+        pairs = np.hstack(near)
+        scopes, cliques = value_codes(group["scope"])[pairs], group["clique"].to_numpy()[pairs]
+        uncounted = (cliques[0] != cliques[1]) | (cliques[0] == _NO_CLIQUE)
+        pairs = _first_meetings(pairs[:, (scopes[0] == scopes[1]) & uncounted], units, table, hashing)
         partners = np.bincount(pairs.ravel(), copies[pairs[::-1].ravel()], len(group)).astype(np.int64)
         roots = np.arange(len(group))
         merge_roots(roots, pairs)
