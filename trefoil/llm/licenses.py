@@ -111,8 +111,9 @@ def _probe_table(spark: SparkSession, templates: Sequence[Template], rarest_firs
         if not wording:
             raise ValueError(f"a template of {template.label} has no words")
         records.append((number, template.label, 1 << (len(wording) - 1).bit_length(), wording, needs, unless))
-    schema = "probe int, label string, stride int, wording array<int>, needs array<int>, unless array<int>"
-    return materialize(spark.createDataFrame(records, schema).coalesce(1))
+    fields = {"probe": pa.int32(), "label": pa.string(), "stride": pa.int32()}
+    fields |= dict.fromkeys(("wording", "needs", "unless"), pa.list_(pa.int32()))
+    return spark.createDataFrame(pa.Table.from_struct_array(pa.array(records, pa.struct(fields))))
 
 
 def _blocks(texts: DataFrame, rarest_first: Sequence[str], wanted: dict[int, list[int]]) -> DataFrame:
