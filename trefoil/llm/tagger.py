@@ -47,11 +47,9 @@ class Tokens(Words):
         super().__init__(folded, ALPHANUMERIC)
         self.first = np.diff(self.owners, prepend=-1) > 0
 
-    def features(self) -> tuple[np.ndarray, np.ndarray]:
-        """Every hashed feature of every word, and the number of that word."""
-        kinds = np.stack(list(self._kinds())).view(np.int64)
-        kind, word = np.nonzero(kinds)
-        return kinds[kind, word], word
+    def features(self, chosen: np.ndarray) -> Iterator[np.ndarray]:
+        """The hashed features of the `chosen` words, kind by kind."""
+        return (kind[chosen & (kind != 0)].view(np.int64) for kind in self._kinds())
 
     def numbered(self, known: pd.Index) -> np.ndarray:
         """The features as places among the `known` ones, or `ABSENT`, with a row per kind and a column per word."""
@@ -128,18 +126,24 @@ def train_tagger(examples: DataFrame, max_features: int = MAX_FEATURES, max_piec
     return Tagger(features, fit_chain(table[1:], place == 0, tags, counts[piece], len(features), PENALTY))
 
 
-def _telling_features(examples: DataFrame, max_features: int) -> pd.Index:
-    """Those of the commonest features of marked words that are not nearly always unmarked."""
+def commonest_features(examples: DataFrame, limit: int) -> tuple[pd.Index, np.ndarray]:
+    """Up to `limit` features that the most marked words have, at least two, and how many those are."""
 
-    def of_marked_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             tokens = Tokens(block["text"])
-            features, words = tokens.features()
-            yield pa.record_batch({"feature": features[tokens.within(block["spans"])[words]]})
+            for features in tokens.features(tokens.within(block["spans"])):
+                yield pa.record_batch(list(np.unique_counts(features)), ["feature", "n"])
+
+    counts = examples.where("size(spans) > 0").mapInArrow(count, "feature long, n long")
+    counts = counts.groupBy("feature").agg(F.sum("n").alias("n")).where("n > 1")
+    commonest = counts.orderBy(F.desc("n"), "feature").limit(limit).toArrow()
+    return pd.Index(commonest["feature"].to_numpy()), commonest["n"].to_numpy()
 
-    counts = examples.where("size(spans) > 0").mapInArrow(of_marked_words, "feature long").groupBy("feature").count()
-    commonest = counts.where("count > 1").orderBy(F.desc("count"), "feature").limit(max_features).toArrow()
-    candidates, marked = pd.Index(commonest["feature"].to_numpy()), commonest["count"].to_numpy()
+
+def _telling_features(examples: DataFrame, max_features: int) -> pd.Index:
+    """Those of the commonest features of marked words that are not nearly always unmarked."""
+    candidates, marked = commonest_features(examples, max_features)
 
     def of_all_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trefoil.llm.crf import ABSENT
-from trefoil.llm.tagger import MAX_FEATURES, SPANS, Tokens
+from trefoil.llm.tagger import MAX_FEATURES, SPANS, Tokens, commonest_features
 from trefoil.llm.words import ALPHANUMERIC, Words, scramble, shingle_hashes, text_blocks
-from trefoil.operators.relational import top_rows, union_all
+from trefoil.operators.relational import attach, top_rows, union_all
 from trefoil.sources.scratch import materialize
 from trefoil.sources.tables import spread
 
@@ -45,7 +44,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_documents: int)
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     texts = top_rows(texts, ["doc_id"], [F.xxhash64("text")], 1)
     sample = spread(materialize(texts.selectExpr("xxhash64(doc_id) AS lot", "text", "share = 1 AS toxic")))
-    return spread(materialize(sample.join(F.broadcast(_thinned(sample)), "lot", "semi").drop("lot")))
+    return spread(materialize(sample.join(F.broadcast(_surplus_copies(sample)), "lot", "anti").drop("lot")))
 
 
 def mark_cues(labelled: DataFrame) -> DataFrame:
@@ -65,8 +64,8 @@ def mark_cues(labelled: DataFrame) -> DataFrame:
     return marked.unionByName(labelled.where("NOT toxic").select("text"), allowMissingColumns=True)
 
 
-def _thinned(sample: DataFrame) -> DataFrame:
-    """The `lot` of each document to learn from. Among near copies, the toxic outnumber the clean by one at most.
+def _surplus_copies(sample: DataFrame) -> DataFrame:
+    """The `lot` of the toxic near copies beyond one and about as many as there are clean ones.
 
     Otherwise all the rare words of a much-copied toxic text would pass for cues.
     """
@@ -79,52 +78,54 @@ def _thinned(sample: DataFrame) -> DataFrame:
                 # Starting from a hash of their own keeps texts without a shingle apart.
                 least = scramble(block["lot"].to_numpy().view(np.uint64) + np.uint64(salt))
                 np.minimum.at(least, words.owners[whole], shingle_hashes(hashes, SHINGLE_WORDS, salt)[whole])
-                block = block.append_column(f"least_{salt}", pa.array(least.view(np.int64)))
-            yield block.drop_columns("text")
+                yield block.drop_columns("text").append_column("least", pa.array(least.view(np.int64)))
 
-    kept = sample.mapInArrow(least_hashes, "lot long, toxic boolean" + "".join(f", least_{n} long" for n in SALTS))
-    for salt in SALTS:
-        copies = Window.partitionBy(f"least_{salt}")
-        surplus = F.count_if("toxic").over(copies.orderBy("lot")) - F.count_if(~F.col("toxic")).over(copies)
-        kept = kept.withColumn("surplus", surplus).where("NOT toxic OR surplus <= 1")
-    return kept.select("lot")
+    hashed = materialize(sample.mapInArrow(least_hashes, "lot long, toxic boolean, least long"))
+    groups = hashed.groupBy("least").agg(
+        F.min(F.when(F.col("toxic"), F.col("lot"))).alias("first"),
+        F.count_if("toxic").alias("n_toxic"),
+        F.count_if(~F.col("toxic")).alias("n_clean"),
+    )
+    copies = attach(hashed.where("toxic"), groups.where("n_toxic > 1"), ["least"], "inner")
+    return copies.where("lot != first AND pmod(lot, n_toxic) >= n_clean").select("lot")
 
 
 def _cues(labelled: DataFrame) -> pd.Index:
     """The features that are far commoner in toxic documents, by more than chance allows among so many features."""
-    votes = materialize(_votes(labelled))
-    tested = F.col("toxic_texts") >= MIN_CUE_DOCUMENTS
-    toxic_total, total, tests = votes.agg(F.sum("toxic"), F.sum("all"), F.count_if(tested)).first()
-    if not tests or toxic_total == total:
-        return pd.Index([], np.int64)
-
-    # The evidence is the log-likelihood ratio against a feature that falls on toxic text as all features do.
-    share, toxic, clean = toxic_total / total, F.col("toxic"), F.col("all") - F.col("toxic")
-    evidence = toxic * F.log(toxic / F.col("all") / share)
-    evidence += clean * F.coalesce(F.log(clean / F.col("all") / (1 - share)), F.lit(0))
-    attested = votes.where(tested & (toxic / F.col("all") > share) & (evidence >= math.log(tests)))
-    attested = attested.orderBy(evidence.desc(), "feature").limit(MAX_FEATURES)
-
-    rates = attested.select("feature", toxic / share, clean / (1 - share)).toArrow()
-    features, in_toxic, in_clean = (column.to_numpy() for column in rates.columns)
-    near_the_best = 2 * in_toxic * in_clean[:BEST_ATTESTED].sum() >= in_toxic[:BEST_ATTESTED].sum() * in_clean
-    return pd.Index(features[(in_toxic >= CUE_LIFT * in_clean) | near_the_best])
-
-
-def _votes(labelled: DataFrame) -> DataFrame:
-    """Per `feature`: the `toxic_texts` that have it, and its occurrences in `toxic` texts and in `all`."""
-    tallies = ["toxic_texts", "toxic", "all"]
+    whole_text = F.array(F.struct(F.lit(0).alias("start"), F.length("text").alias("end")))
+    candidates, _ = commonest_features(labelled.where("toxic").withColumn("spans", whole_text), MAX_FEATURES)
+    votes = _votes(labelled, candidates).toArrow().sort_by("number")
+    toxic_texts, toxic, clean = (column.to_numpy() for column in votes.columns[1:])
+    tested = toxic_texts >= MIN_CUE_DOCUMENTS
+    # By chance, a rare feature falls on toxic text by its share of the length, and a common one by that of the texts.
+    is_toxic, length = F.col("toxic").cast("int"), F.length("text")
+    share = labelled.agg(F.greatest(F.try_divide(F.sum(length * is_toxic), F.sum(length)), F.avg(is_toxic))).first()[0]
+    if not tested.any() or share == 1:
+        return candidates[:0]
+
+    # The evidence is the log-likelihood ratio against chance.
+    in_toxic, in_clean = toxic / share, clean / (1 - share)
+    evidence = toxic * np.log(in_toxic / (toxic + clean)) + clean * np.log(in_clean.clip(1) / (toxic + clean))
+    attested = tested & (in_toxic > in_clean) & (evidence >= np.log(tested.sum()))
+    best = np.flatnonzero(attested)[np.argsort(-evidence[attested], kind="stable")[:BEST_ATTESTED]]
+    near_the_best = 2 * in_toxic * in_clean[best].sum() >= in_toxic[best].sum() * in_clean
+    return candidates[attested & ((in_toxic >= CUE_LIFT * in_clean) | near_the_best)]
+
+
+def _votes(labelled: DataFrame, candidates: pd.Index) -> DataFrame:
+    """By the `number` of each candidate: the toxic texts that have it, and its occurrences in toxic and clean ones."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((3, len(candidates)))
         for block in text_blocks(batches):
             tokens = Tokens(block["text"])
-            features, words = tokens.features()
-            found = pa.table({"feature": features, "text": tokens.owners[words]})
-            found = found.group_by(["feature", "text"], use_threads=False).aggregate([([], "count_all")])
-            toxic, votes = np.array(block["toxic"], np.int64)[found["text"]], np.minimum(found["count_all"], MAX_VOTES)
-            found = pa.table([found["feature"], toxic, toxic * votes, votes], ["feature", *tallies])
-            summed = found.group_by("feature", use_threads=False).aggregate([(name, "sum") for name in tallies])
-            yield from summed.rename_columns(found.column_names).to_batches()
-
-    partial = labelled.mapInArrow(tally, ", ".join(f"{name} long" for name in ["feature", *tallies]))
-    return partial.groupBy("feature").agg(*(F.sum(name).alias(name) for name in tallies))
+            for numbers in tokens.numbered(candidates):
+                pairs, counts = np.unique_counts((tokens.owners * len(candidates) + numbers)[numbers != ABSENT])
+                text, number = np.divmod(pairs, len(candidates))
+                toxic, votes = np.array(block["toxic"])[text], np.minimum(counts, MAX_VOTES)
+                totals += [np.bincount(number, n, len(candidates)) for n in (toxic, votes * toxic, votes * ~toxic)]
+        seen = np.flatnonzero(totals.any(axis=0))
+        yield pa.record_batch([seen, *totals[:, seen]], ["number", "texts", "toxic", "clean"])
+
+    partial = labelled.mapInArrow(tally, "number long, texts double, toxic double, clean double")
+    return partial.groupBy("number").sum("texts", "toxic", "clean")
