@@ -13,8 +13,8 @@ from tokenizers import Tokenizer
 
 from trefoil.llm.words import SPACE, flat_bytes, from_flat_bytes, offsets_of, plain_strings
 
-# A worker remembers the ids of this much text in distinct pieces, which is about a million words.
-REMEMBERED_BYTES = 10 << 20
+# A worker remembers the ids of this much text in distinct pieces, which is about 300,000 words.
+REMEMBERED_BYTES = 3 << 20
 
 # The first UTF-8 bytes of all characters that a pattern may take for white space.
 _WHITE_SPACE_LEADS = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
