@@ -25,7 +25,7 @@ from trefoil.sources.scratch import materialize
 from trefoil.sources.splits import SPLIT_COLUMNS, Split, cut_strings, split_lines, split_texts
 
 # An object of more bytes than this is taken for a bracket that never closes, and rejects its file.
-MAX_OBJECT_BYTES = 32 * 1024**2
+MAX_OBJECT_BYTES = 64 * 1024**2
 
 # The kinds of text that a split gives, in file order: the end of an object begun earlier, whole objects, the
 # beginning of an unfinished one, and the skeleton.
