@@ -46,7 +46,7 @@ LAYOUTS = {
     + STORY.removeprefix("<h1>Flood</h1>").replace(
         "<h2>", f'<div class="ad-slot">{REMARK}</div><form><p>Sign up</p></form><p hidden>{REMARK}</p><h2>'
     )
-    + "<button>Share</button></article>",
+    + "<div>Advertisement</div><button>Share</button></article>",
 }
 
 

@@ -38,11 +38,12 @@ STOP_WORDS = frozenset(
 # The labels of blocks. An inset is furniture within the article, which its neighbours look past.
 GOOD, BAD, LIKELY, SHORT, INSET = "good", "bad", "likely", "short", "inset"
 
-# Headings that open the readers' part of a page, and wording of legal notices, in the same four languages.
+# Headings that open the readers' part of a page, labels of adverts and wording of notices, in the same languages.
 _COMMENTS_HEADING = re.compile(
     r"(\d{1,9} |reader )?(comments?|leave a (reply|comment)|kommentare|commentaires|comentarios)( \(\d{1,9}\))?:?",
     re.IGNORECASE,
 )
+_ADVERT_LABEL = re.compile("advertisement|sponsored|anzeige|publicité|publicidad", re.IGNORECASE)
 _NOTICE = re.compile(r"©|all rights reserved|(uses?|verwendet|utilise des|utiliza) cookies", re.IGNORECASE)
 
 
@@ -154,13 +155,14 @@ def _strays(blocks: Sequence[Block], labels: Sequence[str]) -> list[int]:
     for number, block in enumerate(blocks):
         if block.element.tag == "h1":
             after_headline = True
-        elif labels[number] in (GOOD, LIKELY):
+            continue
+        if labels[number] in (GOOD, LIKELY):
             container = block.element.parent or block.element
             containers[id(container)] = container
             groups.setdefault(id(container), []).append(number)
             if after_headline:
                 headed.add(id(container))
-            after_headline = False
+        after_headline &= labels[number] == SHORT
 
     def build(container: Element) -> tuple[str, str, int]:
         return container.tag, container.attributes, id(container.parent)
@@ -189,6 +191,8 @@ def _regions(page: Page) -> tuple[list[bool], list[bool]]:
     for number, block in enumerate(blocks):
         if block.element.tag in HEADINGS and block.element.tag != "h1" and _COMMENTS_HEADING.fullmatch(block.text):
             marked.append(range(number, block.element.parent.end))
+        elif block.element.tag == "div" and _ADVERT_LABEL.fullmatch(block.text):
+            marked.append(range(number, number + 1))
     furniture = _covered(marked, len(blocks))
     header = _covered((element.blocks for element in page.elements if element.role == HEADER), len(blocks))
 
