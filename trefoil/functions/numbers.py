@@ -63,11 +63,6 @@ def rounded_mean_from_sum(total: ColumnOrName, count: ColumnOrName) -> Column:
     return F.round(F.try_divide(total, count)) / 100
 
 
-def mean_score(score: ColumnOrName) -> Column:
-    """Aggregate: the unrounded mean of the non-null scores."""
-    return mean_from_sum(sum_hundredths(score), F.count(score))
-
-
 def rounded_mean_score(score: ColumnOrName) -> Column:
     """Aggregate: the mean of the non-null scores, to two decimals with halves away from zero."""
     return rounded_mean_from_sum(sum_hundredths(score), F.count(score))
