@@ -33,6 +33,9 @@ LAYOUTS = {
     + "</div>",
     "story in parts": f"<div><div><h1>Flood</h1></div><div class=part><p>{FIRST}<p>Short one.</div>"
     f"<div class=part><h2>Later</h2><p>{SECOND}<p>The end.</div></div>",
+    "names on title and paragraphs": f"{LINKS}<div>"
+    + STORY.replace("<h1>", "<h1 class=entry-title>").replace("<p>", "<p class=story-text>")
+    + "</div>",
     "flat": f"{LINKS}{STORY}{LINKS}<div>Imprint</div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>Advert</table>",
     "comments in the article": f"<article>{STORY}<section><h3>2 Comments</h3><p>{REMARK}</p></section></article>",

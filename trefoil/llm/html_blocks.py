@@ -55,7 +55,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]++|[A-Z]++")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,}+;?")
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Element:
     """An element, which holds the blocks from `first` up to `end`."""
 

@@ -15,6 +15,7 @@ import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -84,14 +85,16 @@ def page_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """`main_text` of one page."""
     page = Page(html)
     furniture, article = _regions(page)
-    inside = any(article)
-    labels = [
-        BAD if inside and not within else (INSET if within else BAD) if marked else classify(block, within, rules)
-        for block, marked, within in zip(page.blocks, furniture, article)
-    ]
-    if not inside:
-        for number in _strays(page.blocks, labels):
-            labels[number] = BAD
+    has_article = any(article)
+
+    def first_label(block: Block, is_furniture: bool, in_article: bool) -> str:
+        if in_article:
+            return INSET if is_furniture else classify(block, True, rules)
+        return BAD if is_furniture or has_article else classify(block, False, rules)
+
+    labels = list(map(first_label, page.blocks, furniture, article))
+    if not has_article:
+        labels = _settle_by_container(page.blocks, labels)
     return " ".join(block.text for block, kept in zip(page.blocks, inherit(page.blocks, labels, article)) if kept)
 
 
@@ -109,10 +112,10 @@ def classify(block: Block, in_article: bool, rules: BlockRules = BlockRules()) -
     density = sum(map(rules.stop_words.__contains__, words)) / len(words)
     if density >= rules.high_stop_density:
         return GOOD if length >= rules.long_length else LIKELY
-    if density >= rules.low_stop_density:
-        return LIKELY
     # Tables, code and other languages have none of these words, and yet belong to the text around them.
-    return BAD if length >= rules.long_length and not in_article and block.element.tag != "p" else SHORT
+    if density >= rules.low_stop_density or in_article or block.element.tag == "p":
+        return LIKELY
+    return BAD if length >= rules.long_length else SHORT
 
 
 def inherit(blocks: Sequence[Block], labels: Sequence[str], article: Sequence[bool]) -> list[bool]:
@@ -146,33 +149,32 @@ def inherit(blocks: Sequence[Block], labels: Sequence[str], article: Sequence[bo
     return [follows_good(n) if label in (SHORT, LIKELY) else label == GOOD for n, label in enumerate(labels)]
 
 
-def _strays(blocks: Sequence[Block], labels: Sequence[str]) -> list[int]:
-    """Prose that is alone in its container, as notices and comments are, on a page whose story has its own.
+def _settle_by_container(blocks: Sequence[Block], labels: Sequence[str]) -> list[str]:
+    """Where a story stands out, make its prose good, and bad what is alone elsewhere, as notices and comments are.
 
-    The story's containers have several blocks of prose or the first after a headline, or are built like those.
+    The story's containers have several blocks of prose or the first after a headline. Siblings that are built
+    like one of those and hold nothing bad are further parts of it.
     """
-    containers, groups, headed, after_headline = {}, {}, set(), False
-    for number, block in enumerate(blocks):
-        if block.element.tag == "h1":
-            after_headline = True
-            continue
-        if labels[number] in (GOOD, LIKELY):
+    prose: dict[Element, list[int]] = {}
+    headed, after_headline = set(), False
+    for number, (block, label) in enumerate(zip(blocks, labels)):
+        if label in (GOOD, LIKELY) and block.element.tag != "h1":
             container = block.element.parent or block.element
-            containers[id(container)] = container
-            groups.setdefault(id(container), []).append(number)
+            prose.setdefault(container, []).append(number)
             if after_headline:
-                headed.add(id(container))
-        after_headline &= labels[number] == SHORT
+                headed.add(container)
+        after_headline = block.element.tag == "h1" or (after_headline and label == SHORT)
 
-    def build(container: Element) -> tuple[str, str, int]:
-        return container.tag, container.attributes, id(container.parent)
+    build, bad = attrgetter("tag", "attributes", "parent"), _totals(label == BAD for label in labels)
+    cores = {container for container, numbers in prose.items() if len(numbers) > 1} | headed
+    builds = set(map(build, cores))
+    parts = {container for container in prose if build(container) in builds and not _within(bad, container)}
+    story = _covered((container.blocks for container in cores | parts), len(blocks))
 
-    builds = {build(containers[key]) for key, numbers in groups.items() if len(numbers) > 1 or key in headed}
-    story = _covered((element.blocks for element in containers.values() if build(element) in builds), len(blocks))
-    prose = [number for numbers in groups.values() for number in numbers]
-    strays = [number for number in prose if not story[number]]
-    outweighs = 2 * sum(len(blocks[n].text) for n in strays) < sum(len(blocks[n].text) for n in prose)
-    return strays if outweighs or any(len(groups[key]) > 1 for key in headed) else []
+    lead = sum(len(blocks[n].text) * (1 if story[n] else -1) for numbers in prose.values() for n in numbers)
+    if lead > 0 or any(len(prose[container]) > 1 for container in headed):
+        return [(GOOD if inside else BAD) if label in (GOOD, LIKELY) else label for label, inside in zip(labels, story)]
+    return [GOOD if label == LIKELY and inside else label for label, inside in zip(labels, story)]
 
 
 def _regions(page: Page) -> tuple[list[bool], list[bool]]:
@@ -205,13 +207,18 @@ def _regions(page: Page) -> tuple[list[bool], list[bool]]:
 
 
 def _articles(page: Page, prose: Sequence[int], headlines: Sequence[int]) -> list[Element]:
-    """The elements of the most telling role that have the headline or a fair share of the prose, unlike teasers."""
-    for role in (ARTICLE, MAIN, CONTENT):
-        sized = [(_within(prose, element), element) for element in page.elements if element.role == role]
+    """The elements of the most telling role that have a fair share of the prose, unlike teasers.
+
+    A tag is also believed if it holds the headline. A mere class name, which titles and single paragraphs have
+    too, is believed only of several blocks that make up half of the prose.
+    """
+    for role, least_blocks, least_share in ((ARTICLE, 1, 0.25), (MAIN, 1, 0.25), (CONTENT, 2, 0.5)):
+        alike = [element for element in page.elements if element.role == role and len(element.blocks) >= least_blocks]
+        sized = [(size, element) for element in alike if (size := _within(prose, element))]
         largest = max((size for size, _ in sized), default=0)
-        chosen = [element for size, element in sized if size and (5 * size >= largest or _within(headlines, element))]
-        held = sum(_within(prose, element) for element in chosen)
-        if chosen and (4 * held >= prose[-1] or any(_within(headlines, element) for element in chosen)):
+        chosen = [element for size, element in sized if 5 * size >= largest or _within(headlines, element)]
+        headed = role != CONTENT and any(_within(headlines, element) for element in chosen)
+        if chosen and (headed or sum(_within(prose, element) for element in chosen) >= least_share * prose[-1]):
             return chosen
     return []
 
