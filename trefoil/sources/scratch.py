@@ -78,6 +78,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner takes a join side to be within `spark.sql.autoBroadcastJoinThreshold`."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def measured(rows: DataFrame) -> DataFrame:
     """Give the planner the true size of a join side that is derived from a large table.
 
@@ -86,5 +91,4 @@ def measured(rows: DataFrame) -> DataFrame:
     within `spark.sql.autoBroadcastJoinThreshold`, and otherwise plans a plain shuffle join, whose hot
     keys adaptive execution splits. A side that is already estimated within the threshold stays lazy.
     """
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows if estimated_bytes(rows) <= threshold else materialize(rows)
+    return rows if fits_broadcast(rows) else materialize(rows)
