@@ -4,7 +4,7 @@ import pytest
 
 from tests.helpers import tuples
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, with_clashing_columns, words_of
-from trefoil.llm import decontamination
+from trefoil.llm import bloom
 from trefoil.llm.decontamination import Matching, contamination, drop_contaminated
 from trefoil.llm.set_join import candidate_pairs, prefix_postings
 
@@ -33,7 +33,7 @@ def brute_force(text, items, matching):
     [(Matching(), 1 << 21), (Matching(), 2), (Matching(None, 0.6, 3), 1 << 21), (Matching(8, 0.75, 1), 1 << 21)],
 )
 def test_every_occurrence_is_found_and_no_other(spark, monkeypatch, matching, filter_slots):
-    monkeypatch.setattr(decontamination, "MAX_FILTER_SLOTS", filter_slots)
+    monkeypatch.setattr(bloom, "MAX_SLOTS", filter_slots)
     draw = random.Random(0)
     texts = [prose(n, length, 40) for n, length in enumerate([2, 3, 5, 9, 10, 11, 17, 33])]
     texts += ["one", "same " * 12, "école STRAßE", None, "?!", texts[-1], "a b c d a b c d a b"]

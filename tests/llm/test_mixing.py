@@ -68,7 +68,9 @@ def test_the_query_counts_words_and_meets_each_target(spark, data_dir):
     assert all(row["taken"] <= 3 * row["size"] for row in mix.values())
 
 
-def test_odd_and_repeated_rows_are_taken_as_planned_with_all_their_columns(spark):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_odd_and_repeated_rows_are_taken_as_planned_with_all_their_columns(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     texts = [*ODD_TEXTS, "twice here", "twice here", "no id", "no id either", None]
     ids = [*range(len(ODD_TEXTS)), 50, 50, None, None, 60]
     corpus = with_clashing_columns(documents(spark, texts, ids, ["a"] * len(ODD_TEXTS) + [None] * 4 + ["blank"]))

@@ -24,16 +24,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trefoil.llm import rows
+from trefoil.llm.bloom import bloom_filter, may_hold
 from trefoil.llm.set_join import candidate_pairs, needed_overlap, prefix_postings
 from trefoil.llm.words import ALPHANUMERIC, Words, offsets_of, shingle_hashes, slices, text_blocks
 from trefoil.operators.relational import attach
 from trefoil.sources.scratch import materialize
 
-# The Bloom filter has at most this many 64-bit slots (16 MB). A fuller one passes more tiles, and loses none.
-MAX_FILTER_SLOTS = 1 << 21
-# Each of these six-bit fields of a shingle's hash sets one bit of its slot.
-_FILTER_FIELDS = (34, 40, 46, 52)
-
 _PROBES = "item_id string, phrase string, shingles array<long>, length int, width int, stride int"
 _SCANNED = (
     "key struct<doc_id: long, digest: long>, n_words long, "
@@ -150,7 +146,7 @@ def _scan(documents: DataFrame, probes: DataFrame, matching: Matching) -> DataFr
     """Each document's `key` and `n_words`, and its `tiles` that have enough shingles of the benchmark."""
     least = F.min(needed_overlap(F.size("tokens"), matching.containment))
     shapes = [tuple(shape) for shape in probes.groupBy("width", "stride").agg(F.max("length"), least).collect()]
-    bloom = documents.sparkSession.sparkContext.broadcast(_bloom_filter(probes))
+    bloom = bloom_filter(probes, F.explode("tokens"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -159,7 +155,7 @@ def _scan(documents: DataFrame, probes: DataFrame, matching: Matching) -> DataFr
             owners, tiles = [], []
             for width, stride, longest, needed in shapes or [(1, 1, 1, 1)]:
                 shingles = _shingles(hashes, width, stride)
-                known = offsets_of(_may_hold(bloom.value, shingles))
+                known = offsets_of(may_hold(bloom.value, shingles))
                 first, end = words.tiles(stride, stride + longest - 1)
                 hopeful = known[np.maximum(end - width + 1, first)] - known[first] >= needed
                 first, end = first[hopeful], end[hopeful]
@@ -182,24 +178,6 @@ def _scan(documents: DataFrame, probes: DataFrame, matching: Matching) -> DataFr
     return documents.select(rows.row_key("text"), "text").mapInArrow(scan, _SCANNED)
 
 
-def _bloom_filter(probes: DataFrame) -> np.ndarray:
-    """A blocked Bloom filter of all the probes' shingles."""
-    tokens = probes.select(F.explode("tokens").alias("token"))
-    slots = np.zeros(min(1 << tokens.count().bit_length(), MAX_FILTER_SLOTS), np.int64)
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(token, {field}) & 63))" for field in _FILTER_FIELDS)
-    filled = tokens.groupBy(F.pmod("token", F.lit(len(slots)))).agg(F.bit_or(F.expr(bits))).toArrow()
-    slots[filled[0].to_numpy()] = filled[1].to_numpy()
-    return slots
-
-
-def _may_hold(slots: np.ndarray, shingles: np.ndarray) -> np.ndarray:
-    """1 for the shingles that the filter may hold, and 0 for those that it surely does not."""
-    slot, found = slots[shingles & (len(slots) - 1)], 1
-    for field in _FILTER_FIELDS:
-        found = found & (slot >> ((shingles >> field) & 63))
-    return found
-
-
 def _by_rarity(sets: DataFrame, name: str, frequencies: DataFrame) -> DataFrame:
     """The postings of sets of `tokens`, rarest first. A token that no tile has is the rarest of all."""
     postings = sets.select(name, F.size("tokens").alias("size"), F.explode("tokens").alias("token"))

@@ -83,10 +83,18 @@ def plan_mix(
 def mix_sources(
     documents: DataFrame, weights: Weights, share: float = 1.0, max_repeats: int = MAX_REPEATS, seed: int = 0
 ) -> DataFrame:
-    """The rows of `documents`, with all their columns, each as often as `plan_mix` takes it."""
+    """The rows of `documents`, with all their columns, each as often as `plan_mix` takes it.
+
+    Most documents are taken as often as their source's rate rounds to, so only the others are looked up.
+    """
     plan = _plan(documents, weights, share, max_repeats, seed, DOCUMENTS_PER_BLOCK)
+    planned = plan.groupBy("key", "usual").agg(F.sum("copies").alias("copies"))
     distinct = rows.once_each(documents, *_CONTENT) if rows.has_repeats(plan) else documents
-    return rows.repeated(distinct, plan.groupBy("key").agg(F.sum("copies").alias("copies")), *_CONTENT)
+    by_source = rows.keyed(distinct, *_CONTENT).withColumn("source", F.col("row.source"))
+    by_source = attach(by_source, plan.select("source", "usual").distinct(), ["source"], match_nulls=True)
+    counted = rows.with_decisions(by_source, planned.where("copies != usual").drop("usual"))
+    copies = F.coalesce("copies", "usual").cast("int")
+    return counted.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
 
 
 def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -133,7 +141,7 @@ def _plan(
     sources = _with_targets(materialize(totals.withColumn("weight", _weight(weights))), share, max_repeats)
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     units = attach(units, sources.drop("weight"), ["source"], match_nulls=True)
-    units = units.withColumns({"whole": F.floor(rate), "chance": rate - F.floor(rate)})
+    units = units.withColumns({"whole": F.floor(rate), "chance": rate - F.floor(rate), "usual": F.floor(rate + 0.5)})
 
     def balance(block: pa.Table) -> pa.Table:
         block = block.sort_by([("lot", "ascending"), ("chance", "ascending")])

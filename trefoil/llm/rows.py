@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
-from trefoil.operators.relational import attach, top_rows
+from trefoil.llm.bloom import bloom_filter, may_hold
+from trefoil.operators.relational import top_rows
+from trefoil.sources.scratch import fits_broadcast, materialize
 
 
 def row_key(*content: str) -> Column:
@@ -14,29 +18,43 @@ def row_key(*content: str) -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), digest.alias("digest")).alias("key")
 
 
+def keyed(documents: DataFrame, *content: str) -> DataFrame:
+    """The `key` beside the whole `row` as a struct, inside which no column name can clash with ours."""
+    return documents.select(row_key(*content), F.struct("*").alias("row"))
+
+
+def with_decisions(rows: DataFrame, decisions: DataFrame) -> DataFrame:
+    """A left join of `keyed` rows with decisions for some of them, one per `key`, that leaves the others unshuffled.
+
+    Where the decisions are too many to broadcast, a Bloom filter of their keys picks the rows that go to the join.
+    """
+    decisions = materialize(decisions)
+    if fits_broadcast(decisions):
+        return rows.join(decisions, "key", "left")
+    slots = bloom_filter(decisions, F.xxhash64("key"))
+
+    @F.arrow_udf(BooleanType())
+    def may_be_decided(hashes: pa.Array) -> pa.Array:
+        return pa.array(may_hold(slots.value, hashes.to_numpy()))
+
+    concerned = may_be_decided(F.xxhash64("key"))
+    joined = rows.where(concerned).join(decisions, "key", "left")
+    return joined.unionByName(rows.where(~concerned), allowMissingColumns=True)
+
+
 def without(documents: DataFrame, keys: DataFrame) -> DataFrame:
-    """The documents whose `row_key("text")` is not among `keys`. Few keys leave the texts unshuffled."""
-    return attach(_keyed(documents, "text"), keys.select("key").distinct(), ["key"], "anti").select("row.*")
+    """The documents whose `row_key("text")` is not among `keys`."""
+    dropped = keys.select("key", F.lit(True).alias("dropped")).distinct()
+    return with_decisions(keyed(documents, "text"), dropped).where("dropped IS NULL").select("row.*")
 
 
 def once_each(documents: DataFrame, *content: str) -> DataFrame:
     """One of each set of rows that agree in `doc_id` and the `content` columns, always the same one."""
     others = [name for name in documents.columns if name not in content]
     rest = F.to_json(F.struct(*(F.col("row")[name] for name in others)))
-    return top_rows(_keyed(documents, *content), ["key"], [rest], 1).select("row.*")
-
-
-def repeated(documents: DataFrame, copies: DataFrame, *content: str) -> DataFrame:
-    """Each document as often as the one row of `copies` (`key`, `copies`) with its `row_key(*content)` says."""
-    counted = attach(_keyed(documents, *content), copies.where("copies > 0"), ["key"], "inner")
-    return counted.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    return top_rows(keyed(documents, *content), ["key"], [rest], 1).select("row.*")
 
 
 def has_repeats(keys: DataFrame) -> bool:
     """Whether any `key` occurs twice."""
     return not keys.groupBy("key").count().where("count > 1").isEmpty()
-
-
-def _keyed(documents: DataFrame, *content: str) -> DataFrame:
-    """The key beside the whole row as a struct, inside which no column name can clash with ours."""
-    return documents.select(row_key(*content), F.struct("*").alias("row"))
