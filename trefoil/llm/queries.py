@@ -25,10 +25,17 @@ from trefoil.sources.tables import spread
 SOURCE_WEIGHTS = mixing.cyclic_weights((5, 2, 1))
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of `documents`, `labels`, `benchmark`, `pages`, `embeddings` and `conversations`, with all its columns."""
+    """One of `documents`, `labels`, `benchmark`, `pages`, `embeddings` and `conversations`, with all its columns.
+
+    Spark's default batch of 10,000 rows is tens of megabytes of such texts, held by both the JVM and Python. So
+    unless the session has its own limit on the bytes of a batch, it gets one here.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
