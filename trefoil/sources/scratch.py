@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trefoil.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -73,6 +74,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a query's shuffle files when it ends and not at some later garbage collection.
+
+    Steps that each `materialize` their result then need the disk of the largest one, and not of all together.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's idea of a DataFrame's size, which for a scan is the size of its files."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
