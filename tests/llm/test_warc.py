@@ -2,6 +2,7 @@
 
 import gzip
 import random
+from collections import Counter
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -113,3 +114,20 @@ def test_gaps_are_logged_and_a_revisit_of_a_lost_response_stays_unresolved(spark
 def test_no_pages_give_no_records(spark, tmp_path):
     assert write_warc(spark.createDataFrame([], PAGES), str(tmp_path)) == 0
     assert resolve_revisits(read_warc(spark, str(tmp_path))).collect() == []
+
+
+def test_large_archives_are_shared_among_tasks_with_the_same_records_and_gaps(spark, tmp_path):
+    draw = random.Random(0)
+    nested = b"".join(resource(number, draw.choice([None, 6])) for number in range(100, 120))
+    for name, level in (("plain.warc", None), ("stored.warc.gz", 0), ("packed.warc.gz", 6)):
+        parts = [resource(number, level) for number in range(12)]
+        parts += [resource(12, level, nested), resource(13, level)[:-30], draw.randbytes(7000)]
+        draw.shuffle(parts)
+        (tmp_path / name).write_bytes(b"".join(parts) + b"cut off")
+    (tmp_path / "small.warc").write_bytes(resource(0, None))
+
+    whole = read_warc(spark, str(tmp_path))
+    shared = read_warc(spark, str(tmp_path), split_bytes=3000).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert Counter(row[:-1] for row in shared) == tuples(whole)
+    assert sum(row["problem"] is None for row in shared) == 3 * 13 + 1
+    assert len({row["task"] for row in shared if row["file"].endswith("plain.warc")}) > 1

@@ -12,7 +12,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -23,6 +23,8 @@ from trefoil.sources import files
 from trefoil.sources.scratch import materialize
 
 MAX_RECORD_BYTES = 1 << 29
+# Above the customary gigabyte of a crawler's archive, since a file that is split is read twice.
+SPLIT_BYTES = 1 << 31
 BYTES_PER_BATCH = 1 << 22
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -101,7 +103,11 @@ def write_warc(
 
 
 def read_warc(
-    spark: SparkSession, location: str, payloads: bool = True, max_record_bytes: int = MAX_RECORD_BYTES
+    spark: SparkSession,
+    location: str,
+    payloads: bool = True,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+    split_bytes: int = SPLIT_BYTES,
 ) -> DataFrame:
     """Everything in the `.warc` and `.warc.gz` files at or under a location: a row per sound record and per gap.
 
@@ -110,25 +116,26 @@ def read_warc(
     record has `record_type`, `record_id`, `refers_to`, `url`, `date`, `page_id`, and the `payload` as stored with
     its `payload_bytes` and `payload_digest` (SHA-1 in base 32). Without `payloads`, that column stays null.
 
-    A task streams through each of its files and holds one record at a time. A record or gzip member of more than
-    `max_record_bytes` is a gap. An empty file or folder gives no rows.
+    A task streams through its files and holds one record at a time, and several tasks share a file of more than
+    `split_bytes`. A record or gzip member of more than `max_record_bytes` is a gap. An empty file or folder gives
+    no rows.
     """
     listing = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    archives = listing.load(files.literal_path(location)).select("path")
+    pieces = _pieces(listing.load(files.literal_path(location)), split_bytes, max_record_bytes)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for uri in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-            with store.reading(uri) as file:
-                for found in salvage(FileBytes(file), max_record_bytes):
-                    held.append(_entry(uri, found, payloads))
+        for piece in chain.from_iterable(batch.to_pylist() for batch in batches):
+            with store.reading(piece["path"]) as file:
+                for found in salvage(FileBytes(file), max_record_bytes, piece["start"], piece["end"]):
+                    held.append(_entry(piece["path"], found, payloads))
                     size += 1024 + held[-1].get("payload_bytes", 0)
                     if size >= BYTES_PER_BATCH:
                         yield pa.RecordBatch.from_pylist(held, _ENTRIES)
                         held, size = [], 0
         yield pa.RecordBatch.from_pylist(held, _ENTRIES)
 
-    entries = archives.mapInArrow(read, from_arrow_schema(_ENTRIES))
+    entries = pieces.mapInArrow(read, from_arrow_schema(_ENTRIES))
     return entries.withColumn("page_id", F.col("page_id").try_cast("long"))
 
 
@@ -151,6 +158,38 @@ def resolve_revisits(entries: DataFrame) -> DataFrame:
     return records.where("record_type != 'revisit'").unionByName(resolved, allowMissingColumns=True)
 
 
+def _pieces(archives: DataFrame, split_bytes: int, max_record_bytes: int) -> DataFrame:
+    """The byte ranges (`path`, `start`, `end`) to read: small files whole, and large ones cut after sound records.
+
+    A split may open inside a payload that holds records of its own. But the record around them began in an earlier
+    split and reaches further, so each cut is made at the farthest end that any split up to there has seen.
+    """
+
+    def reach(split: dict[str, Any]) -> int:
+        start, end = split["start"], split["start"] + split_bytes
+        if end >= split["length"]:
+            return split["length"]
+        with store.reading(split["path"]) as file:
+            entries = salvage(FileBytes(file), max_record_bytes, start, end)
+            return max((found.offset + found.length for found in entries if isinstance(found, Record)), default=0)
+
+    def scout(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("reach", pa.array(map(reach, batch.to_pylist()), pa.int64()))
+
+    large = F.col("length") > split_bytes
+    whole = archives.where(~large).selectExpr("path", "0L AS start", "length AS end")
+    starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
+    splits = archives.where(large).select("path", "length", F.explode(starts).alias("start"))
+    if not (tasks := splits.count()):
+        return whole
+    scouted = materialize(splits.repartition(tasks).mapInArrow(scout, f"{splits.schema.toDDL()}, reach long"))
+    in_order = Window.partitionBy("path").orderBy("start")
+    cuts = scouted.withColumn("end", F.max("reach").over(in_order))
+    cut = cuts.select("path", F.lag("end", 1, 0).over(in_order).alias("start"), "end").where("start < end")
+    return whole.unionByName(cut.repartition(tasks))
+
+
 def _page_record(row: dict[str, Any], date: str, gzip_level: int | None) -> bytes:
     page, original, payload = row["page"], row["original"], row["payload"]
     headers = {

@@ -79,20 +79,24 @@ def encode_record(headers: Mapping[str, object], block: bytes, gzip_level: int |
     return record if gzip_level is None else zlib.compress(record, gzip_level, _GZIP_WINDOW)
 
 
-def salvage(source: bytes | FileBytes, max_bytes: int, members: bool = True) -> Iterator[Record | Gap]:
+def salvage(
+    source: bytes | FileBytes, max_bytes: int, start: int = 0, end: int | None = None, members: bool = True
+) -> Iterator[Record | Gap]:
     """The sound records of a file and the gaps between them, which together cover every byte.
 
     After a failed check, the search goes on from the next byte that looks like a gzip member or a version line,
     and trusts no length that the damaged record gave. `max_bytes` bounds a record, and an inflated member.
+    Given `start` and `end`, only the records that begin in that range are read, the last one to its own end.
     """
-    at, gap = 0, None
-    while at < len(source):
+    at, gap = start, None
+    end = len(source) if end is None else end
+    while at < end:
         try:
             is_member = members and source[at : at + len(_GZIP_MAGIC)] == _GZIP_MAGIC
             found = _member(source, at, max_bytes) if is_member else [_record(source, at, max_bytes)]
         except Damage as damage:
             gap = gap or Gap(at, 0, str(damage))
-            at = _next_start(source, at + 1)
+            at = _next_start(source, at + 1, end)
             continue
         if gap:
             yield gap._replace(length=at - gap.offset)
@@ -102,12 +106,12 @@ def salvage(source: bytes | FileBytes, max_bytes: int, members: bool = True) ->
         yield gap._replace(length=at - gap.offset)
 
 
-def _next_start(source: bytes | FileBytes, at: int) -> int:
+def _next_start(source: bytes | FileBytes, at: int, end: int) -> int:
     overlap = len(b"WARC/1.1\r\n")
-    for start in range(at, len(source), _CHUNK_BYTES):
+    for start in range(at, end, _CHUNK_BYTES):
         if match := _ANY_START.search(source[start : start + _CHUNK_BYTES + overlap]):
-            return start + match.start()
-    return len(source)
+            return min(start + match.start(), end)
+    return end
 
 
 def _member(source: bytes | FileBytes, at: int, max_bytes: int) -> list[Record | Gap]:
@@ -125,7 +129,8 @@ def _member(source: bytes | FileBytes, at: int, max_bytes: int) -> list[Record |
             raise Damage("gzip member is too large")
     if not size:
         raise Damage("gzip member is empty")
-    return [found._replace(offset=at, length=end - at) for found in salvage(b"".join(parts), max_bytes, False)]
+    held = salvage(b"".join(parts), max_bytes, members=False)
+    return [found._replace(offset=at, length=end - at) for found in held]
 
 
 def _record(source: bytes | FileBytes, at: int, max_bytes: int) -> Record:
