@@ -73,3 +73,9 @@ def test_another_template_and_no_rows(spark):
     turns = spark.createDataFrame(logged(1, "ab"), TURNS)
     assert format_conversations(turns, ChatTemplate("### ", "")).first()["text"] == "### user\na\n### assistant\nb\n"
     assert format_conversations(turns.limit(0)).count() == 0
+
+
+def test_a_row_that_is_logged_endlessly_counts_once_and_still_equals_its_short_copy(spark):
+    rows = [*logged(1, "ab"), *logged(1, "a") * 3000, *logged(2, "ab"), *logged(3, "a")]
+    (row,) = records(format_conversations(spark.createDataFrame(rows, TURNS)))
+    assert (row["conv_id"], row["part"], row["n_turns"], row["n_copies"]) == (1, 0, 2, 2)

@@ -3,7 +3,8 @@
 A log that stores the whole history with every request holds each conversation once per reply, and would teach
 its first turns many times over. A rolling hash gives every prefix of every conversation a name, and an
 anti-join drops the conversations whose own name is that of another's prefix. All of it is built-in functions,
-and the texts are shuffled once, for rendering.
+and the texts are shuffled once, for rendering. Only conversations too long for one task take further shuffles,
+which cut them into slices and give the same hashes.
 """
 
 from __future__ import annotations
@@ -55,28 +56,56 @@ def format_conversations(
         F.coalesce("role", F.lit(template.missing_role)).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    order = F.struct(
-        F.isnull("turn").alias("unnumbered"),
-        "turn",
-        (F.col("role") != template.system_role).alias("not_system"),
-        (F.col("role") == template.reply_role).alias("reply"),
-        F.unhex(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256)).alias("digest"),
+    long_ids = materialize(turns.groupBy("conv_id").count().where(F.col("count") > turns_per_part))
+    turns = turns.withColumn("order", _order(F.struct("turn", "role", "text"), template))
+    part = F.expr(f"(position - 1) div {turns_per_part:d}")
+
+    short = turns.join(long_ids, "conv_id", "anti")
+    prefixes, placed = _prefix_hashes(short), short.withColumn("part", F.lit(0).cast("long"))
+    if not long_ids.isEmpty():
+        long = turns.join(long_ids, "conv_id", "semi").dropDuplicates(["conv_id", "order"])
+        sliced = materialize(_sliced_prefix_hashes(long.select("conv_id", "order")))
+        parts = sliced.select("conv_id", "order", part.alias("part"))
+        prefixes = prefixes.unionByName(sliced.select(prefixes.columns))
+        placed = placed.unionByName(long.join(parts, ["conv_id", "order"]))
+
+    kept = _maximal(materialize(prefixes))
+    wanted = kept.select("conv_id", F.explode(F.sequence(F.lit(0), part)).alias("part"), "n_copies")
+    return _render(_gather(placed, wanted, template), template)
+
+
+def _order(turn: Column, template: ChatTemplate) -> Column:
+    """What a struct of `turn`, `role` and `text` sorts by. It ends in a `digest` of 128 bits of role and text."""
+    content = F.concat_ws(":", F.length(turn["role"]), turn["role"], turn["text"])
+    return F.struct(
+        F.isnull(turn["turn"]).alias("unnumbered"),
+        turn["turn"].alias("turn"),
+        (turn["role"] != template.system_role).alias("not_system"),
+        (turn["role"] == template.reply_role).alias("reply"),
+        F.unhex(F.substring(F.sha2(content, 256), 1, 32)).alias("digest"),
     )
-    turns = turns.withColumn("order", order)
-    prefixes = materialize(_prefix_hashes(turns.select("conv_id", "order").distinct()))
-    return _render(_parts(turns, prefixes, _maximal(prefixes), turns_per_part), template)
+
+
+def _turn_hashes() -> dict[str, Column]:
+    """Two halves of 128 bits that depend on a turn's content and position. Their exclusive or names a prefix."""
+    return {half: F.xxhash64(F.lit(half), "position", "order.digest") for half in ("high", "low")}
 
 
 def _prefix_hashes(turns: DataFrame) -> DataFrame:
-    """Each turn's `position` from 1, and a rolling hash (`high`, `low`) of its conversation up to there.
+    """Each distinct turn's `position` from 1, and a rolling hash (`high`, `low`) of its conversation up to there."""
+    gathered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_set("order")).alias("orders"))
+    placed = gathered.select("conv_id", F.posexplode("orders").alias("position", "order"))
+    placed = placed.withColumn("position", F.col("position").cast("long") + 1)
+    so_far = Window.partitionBy("conv_id").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    halves = (F.bit_xor(value).over(so_far).alias(half) for half, value in _turn_hashes().items())
+    return placed.select("conv_id", "position", *halves)
 
-    The hash is the exclusive or of 128 bits per turn that depend on its content and position. The turns are
-    dealt into slices of equal size, so that no task holds all of an endless conversation.
-    """
+
+def _sliced_prefix_hashes(turns: DataFrame) -> DataFrame:
+    """`_prefix_hashes` of distinct turns, dealt into equal slices so that no task holds an endless conversation."""
     sliced = materialize(turns.repartitionByRange("conv_id", "order").withColumn("slice", F.spark_partition_id()))
     placed = _rolling(sliced, F.sum, lambda left, right: left + right, position=F.lit(1))
-    halves = {half: F.xxhash64(F.lit(half), "position", "order.digest") for half in ("high", "low")}
-    return _rolling(placed, F.bit_xor, lambda left, right: left.bitwiseXOR(right), **halves)
+    return _rolling(placed, F.bit_xor, lambda left, right: left.bitwiseXOR(right), **_turn_hashes())
 
 
 def _rolling(
@@ -111,14 +140,15 @@ def _maximal(prefixes: DataFrame) -> DataFrame:
     return distinct.join(shared, [*same_prefix, F.col("passing") > F.col("n_copies")], "anti")
 
 
-def _parts(turns: DataFrame, prefixes: DataFrame, kept: DataFrame, turns_per_part: int) -> DataFrame:
-    """The ordered `turns` of each `part` of the kept conversations."""
-    part = F.expr(f"(position - 1) div {turns_per_part:d}")
-    later = prefixes.select("conv_id", "order", part.alias("part")).where("part > 0")
-    placed = attach(turns, later, ["conv_id", "order"]).fillna({"part": 0})
-    wanted = kept.select("conv_id", F.explode(F.sequence(F.lit(0), part)).alias("part"), "n_copies")
-    gathered = F.sort_array(F.collect_set(F.struct("order", "role", "text")))
-    return placed.join(wanted, ["conv_id", "part"]).groupBy("conv_id", "part", "n_copies").agg(gathered.alias("turns"))
+def _gather(turns: DataFrame, wanted: DataFrame, template: ChatTemplate) -> DataFrame:
+    """The ordered `turns` of each wanted `part`. Their order is worked out again, which is cheaper than shipping it."""
+    parts = turns.join(wanted, ["conv_id", "part"]).groupBy("conv_id", "part", "n_copies")
+    gathered = parts.agg(F.collect_set(F.struct("turn", "role", "text")).alias("turns"))
+
+    def sortable(turn: Column) -> Column:
+        return F.struct(_order(turn, template).alias("order"), turn["role"].alias("role"), turn["text"].alias("text"))
+
+    return gathered.withColumn("turns", F.sort_array(F.transform("turns", sortable)))
 
 
 def _render(parts: DataFrame, template: ChatTemplate) -> DataFrame:
