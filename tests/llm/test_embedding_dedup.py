@@ -55,7 +55,7 @@ def test_links_and_components_match_brute_force_with_crowds_cut_into_tiles(spark
         n: {"vec_id": n, "n_links": linked[n].sum(), "component_id": root, "kept": n == root}
         for n, root in components(range(len(matrix)), np.argwhere(linked).tolist()).items()
     }
-    assert by_id(near_duplicate_vectors(rows, within="label", tile_size=25), "vec_id") == expected
+    assert by_id(near_duplicate_vectors(rows, within="label", tile_size=25, tables_per_pass=99), "vec_id") == expected
     assert by_id(queries.embedding_duplicates(spark, str(tmp_path)), "vec_id") == expected
 
 
@@ -73,7 +73,8 @@ def test_a_crowd_of_near_copies_is_counted_without_being_compared(spark, monkeyp
     monkeypatch.setattr(embedding_dedup, "_compare", count_and_compare)
     found = near_duplicate_vectors(vectors, tile_size=100).where("n_links > 0")
     assert tuples(found, "n_links", "component_id") == {(5000, 0): 5001}
-    assert sent[0] < 1.5 * len(matrix)
+    assert sum(sent) < 1.5 * len(matrix)
+    assert max(sent) < sum(sent) / 3
 
 
 def test_unusable_vectors_null_labels_and_repeated_rows(spark):

@@ -7,12 +7,16 @@ spanning forest, and no list of pairs is ever shuffled. Crowds cost about as muc
 - The vectors within half the threshold's angle of a crowded bucket's centre form a *clique*. By the triangle
   inequality they all link with each other, so they are counted and not compared.
 - A crowded bucket is cut into tiles, whose pairs go to different tasks.
+
+Each table needs its own copy of the vectors, and more vectors need more tables. So the tables are searched a few
+at a time. Each pass stores what it found and frees its shuffle, which keeps the disk in proportion to the input.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +25,14 @@ from pyspark.sql import functions as F
 
 from trefoil.llm.stable_hashing import StableHashing
 from trefoil.operators.components import connect, merge_roots
-from trefoil.operators.relational import attach
-from trefoil.sources.scratch import materialize
+from trefoil.operators.relational import attach, union_all
+from trefoil.sources.scratch import materialize, releasing_shuffles
 from trefoil.vectors import rows_by_value, to_lists, to_matrix, value_codes
 
 THRESHOLD = 0.93
 RECALL = 0.999
 TILE_SIZE = 1024
+TABLES_PER_PASS = 3
 # So many of the most crowded buckets get a clique. Any others are compared tile by tile, with the same result.
 MAX_CLIQUES = 256
 SAMPLES_PER_CROWD = 512
@@ -44,36 +49,36 @@ def near_duplicate_vectors(
     recall: float = RECALL,
     seed: int = 0,
     tile_size: int = TILE_SIZE,
+    tables_per_pass: int = TABLES_PER_PASS,
 ) -> DataFrame:
     """For each row of `vectors` (`vec_id`, `embedding`): `vec_id`, `n_links`, `component_id` and `kept`.
 
     Two rows link only if their cosine, in double precision, is at least `threshold`. A pair at the threshold is
     found with probability `recall` at any table size, a nearer one more surely, and equal vectors always. With
     `within`, rows must agree in that column and not be null there. `component_id` is the smallest id reachable
-    by links, and that row is `kept`.
+    by links, and that row is `kept`. `tile_size` and `tables_per_pass` bound memory and disk, and change no result.
 
     A vector that is null, empty or zero, or holds a null or non-finite value, links with nothing, nor do vectors
     of different lengths link. Repeated rows link with each other. A null id never names a component, and is kept
     only in one without any id. Other columns are ignored, and no rows give no rows.
     """
-    if not (0 < threshold <= 1 and 0 < recall < 1):
-        raise ValueError("expected 0 < threshold <= 1 and 0 < recall < 1")
+    if not (0 < threshold <= 1 and 0 < recall < 1 and tables_per_pass > 0):
+        raise ValueError("expected 0 < threshold <= 1, 0 < recall < 1 and tables_per_pass > 0")
     rows = vectors.select("vec_id", "embedding", (F.col(within) if within else F.lit(0)).alias("scope"))
     usable = F.expr(
         "scope IS NOT NULL AND exists(embedding, x -> x != 0) AND forall(embedding, x -> abs(x) < double('inf'))"
     )
     halves = (F.lpad(F.hex(F.xxhash64(F.lit(half), "scope", "embedding")), 16, "0") for half in ("high", "low"))
     rows = rows.withColumn("node", F.when(usable, F.unhex(F.concat(*halves))))
-    members = materialize(rows.select("vec_id", "node"))
-    equal_rows = rows.where("node IS NOT NULL").groupBy("node")
-    firsts = (F.first(name).alias(name) for name in ("scope", "embedding"))
-    nodes = materialize(equal_rows.agg(*firsts, F.count("*").alias("copies"), F.min("vec_id").alias("first_id")))
+    with releasing_shuffles(vectors.sparkSession):
+        members = materialize(rows.select("vec_id", "node", "scope"))
+        scopes = members.groupBy("scope").agg(F.count_distinct("node").alias("nodes"))
+        hashing = StableHashing.tuned(threshold, recall, scopes.agg(F.max("nodes")).first()[0] or 0, seed)
+        nodes = _with_cliques(materialize(_hashed(_distinct_nodes(rows), hashing)), threshold, tile_size)
 
-    largest_scope = nodes.groupBy("scope").count().agg(F.max("count")).first()[0]
-    hashing = StableHashing.tuned(threshold, recall, largest_scope or 0, seed)
-    nodes = materialize(_hashed(nodes.withColumn("dimension", F.size("embedding")), hashing))
-    nodes = _with_cliques(nodes, threshold, tile_size)
-    found = materialize(_compare(_tiles(nodes, hashing.tables, tile_size), hashing, threshold))
+        entries = _tiles(nodes, min(hashing.tables, tables_per_pass), tile_size)
+        passes = (entries.where(F.col("table").isin(*few)) for few in batched(range(hashing.tables), tables_per_pass))
+        found = union_all(*(materialize(_compare(own, hashing, threshold)) for own in passes))
 
     # Unusable vectors have no node, and would all meet in one task of the join.
     named = attach(members.where("node IS NOT NULL"), _linked_nodes(nodes, found), ["node"])
@@ -82,6 +87,14 @@ def near_duplicate_vectors(
     return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
+def _distinct_nodes(rows: DataFrame) -> DataFrame:
+    """Each usable vector of a scope once, with its `dimension`, its number of `copies` and their `first_id`."""
+    equal_rows = rows.where("node IS NOT NULL").groupBy("node")
+    firsts = (F.first(name).alias(name) for name in ("scope", "embedding"))
+    nodes = equal_rows.agg(*firsts, F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
+    return nodes.withColumn("dimension", F.size("embedding"))
+
+
 def _linked_nodes(nodes: DataFrame, found: DataFrame) -> DataFrame:
     """Each `node` whose rows have links, with their `n_links` and the `first_id` of their component."""
     in_cliques = nodes.where(F.col("clique") != _NO_CLIQUE).groupBy("scope", "clique")
@@ -160,7 +173,7 @@ def _crowd_centres(nodes: DataFrame, tile_size: int) -> list[np.ndarray]:
     return [np.array(row["centre"]) for row in sorted(found.collect(), reverse=True)]
 
 
-def _tiles(nodes: DataFrame, tables: int, tile_size: int) -> DataFrame:
+def _tiles(nodes: DataFrame, tables_per_pass: int, tile_size: int) -> DataFrame:
     """Each node once per table, and in a crowded bucket once per `other` tile that its own `tile` must meet.
 
     A crowded bucket's largest clique is its core. The core's tiles come last, and do not meet each other.
@@ -182,7 +195,7 @@ def _tiles(nodes: DataFrame, tables: int, tile_size: int) -> DataFrame:
     )
     entries = entries.where("others > 0").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("others") - 1)))
     cell = F.xxhash64("bucket", F.least("tile", "other"), F.greatest("tile", "other"))
-    groups = nodes.count() * tables // VECTORS_PER_GROUP + 1
+    groups = nodes.count() * tables_per_pass // VECTORS_PER_GROUP + 1
     group = F.when(F.expr("tile = 0 AND other = 0"), F.pmod(cell, F.lit(groups))).otherwise(cell)
     return entries.withColumns({"cell": cell, "group": group}).drop("bucket", "others")
 
