@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import tracemalloc
 from collections import Counter
 from datetime import datetime, timezone
 from pathlib import Path
@@ -96,3 +97,12 @@ def _frozen(value):
     if isinstance(value, datetime) and value.tzinfo is None:
         return value.replace(tzinfo=timezone.utc)
     return value
+
+
+def with_peak_mb(work):
+    """What `work` returns, and the most memory that Python and NumPy held for it."""
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, with_peak_mb
 from trefoil import vectors
 from trefoil.retrieval import cell_index
 from trefoil.retrieval.blocks import BlockSizes
@@ -58,3 +58,11 @@ def test_screening_in_single_precision_loses_no_hit(scale, offset):
     distances = np.square(queries[:, None].astype(float) - points).sum(axis=2)
     found = vectors.nearest_pairs(queries, points, 3, scopes, within=np.sort(distances)[:, 2])
     assert np.array_equal(found.point, np.argsort(distances, kind="stable")[:, :3].ravel())
+
+
+def test_millions_of_ties_are_never_held_together():
+    queries, points = np.zeros((1500, 16), np.float32), np.sign(random_vectors(2000, 16))
+    scopes = [(np.arange(1500), members) for members in np.split(np.arange(2000), 10)[::-1]]
+    found, peak = with_peak_mb(lambda: vectors.nearest_pairs(queries, points, 5, scopes))
+    assert found.point.tolist() == [0, 1, 2, 3, 4] * 1500
+    assert peak < 60
