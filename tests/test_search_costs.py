@@ -6,6 +6,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, with_peak_mb
 from trefoil import vectors
+from trefoil.operators.kmeans import fit_summary
 from trefoil.retrieval import cell_index
 from trefoil.retrieval.blocks import BlockSizes
 from trefoil.retrieval.cell_index import CellIndex
@@ -66,3 +67,11 @@ def test_millions_of_ties_are_never_held_together():
     found, peak = with_peak_mb(lambda: vectors.nearest_pairs(queries, points, 5, scopes))
     assert found.point.tolist() == [0, 1, 2, 3, 4] * 1500
     assert peak < 60
+
+
+def test_fitting_the_cells_of_a_full_zone_makes_no_copy_of_its_vectors():
+    themes = np.arange(20_000) % 4
+    points = random_vectors(20_000, 384) + 10 * random_vectors(4, 384, seed=1)[themes]
+    centres, peak = with_peak_mb(lambda: fit_summary(points, np.ones(len(points)), [points[:4]], steps=4))
+    assert np.allclose(centres, [points[themes == theme].mean(axis=0, dtype=float) for theme in range(4)])
+    assert peak < points.nbytes / 2e6
