@@ -13,7 +13,7 @@ from trefoil.plans import retrieval
 from trefoil.plans.history_sql import MERGED_RATINGS_SQL
 from trefoil.plans.inputs import RUN
 from trefoil.retrieval.chunking import split_text
-from trefoil.retrieval.encoders import HashingEncoder
+from trefoil.retrieval.encoders import HashingEncoder, embed_text
 from trefoil.retrieval.index import EncoderMismatch, SearchIndex
 from trefoil.retrieval.profiles import render_profiles
 from trefoil.sources.scratch import materialize
@@ -72,6 +72,19 @@ def test_questions_are_embedded_whole(spark, any_dir):
     assert tuples(retrieval.embed_questions(spark, any_dir)) == Counter(expected)
 
 
+def test_an_encoder_gets_few_texts_at_a_time_and_every_row_its_own_vector(spark):
+    class Counting(HashingEncoder):
+        def load(self):
+            return lambda texts: [[int(text), len(texts)] for text in texts]
+
+    texts = spark.range(0, 5000, numPartitions=1).selectExpr("id", "string(nullif(id % 3000, 7)) AS text")
+    rows = records(embed_text(texts, "text", Counting(2)))
+    assert [row["embedding"] and row["embedding"][0] for row in rows] == [
+        None if number % 3000 == 7 else number % 3000 for number in range(5000)
+    ]
+    assert max(row["embedding"][1] for row in rows if row["text"]) <= 512
+
+
 def test_profiles(spark, any_dir):
     assert tuples(retrieval.render_profiles(spark, any_dir)) == Counter(brute_force.profiles(any_dir))
 

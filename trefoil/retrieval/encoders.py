@@ -22,6 +22,8 @@ logger = logging.getLogger(__name__)
 
 DIMENSIONS = 384
 ENCODER_SETTING = "spark.trefoil.encoder.folder"
+# An encoder needs many times the room of its texts, so it gets no more than this many at once.
+TEXTS_PER_STEP = 512
 
 Encode = Callable[[list[str]], np.ndarray]
 
@@ -153,17 +155,26 @@ def embed_text(rows: DataFrame, column: str, encoder: Encoder = DEFAULT_ENCODER)
         encode = encoder.load()
         for batch in batches:
             texts = batch.dictionary_encode()
-            distinct = texts.dictionary.to_pylist()
-            shape = (len(distinct), encoder.dimensions)
-            vectors = np.asarray(encode(distinct), np.float32) if distinct else np.empty(shape, np.float32)
-            if vectors.shape != shape:
-                raise ValueError(f"encoder {encoder.name} returned shape {vectors.shape} instead of {shape}")
-            yield to_lists(vectors).take(texts.indices)
+            vectors = to_lists(_encode_in_steps(texts.dictionary, encode, encoder))
+            for start in range(0, len(texts), TEXTS_PER_STEP):
+                yield vectors.take(texts.indices.slice(start, TEXTS_PER_STEP))
+            del vectors
 
     # Marked so that the optimizer never copies the call into a filter and embeds twice.
     return rows.withColumn("embedding", embed.asNondeterministic()(column))
 
 
+def _encode_in_steps(texts: pa.Array, encode: Encode, encoder: Encoder) -> np.ndarray:
+    vectors = np.empty((len(texts), encoder.dimensions), np.float32)
+    for start in range(0, len(texts), TEXTS_PER_STEP):
+        some = texts.slice(start, TEXTS_PER_STEP).to_pylist()
+        encoded, shape = np.asarray(encode(some), np.float32), (len(some), encoder.dimensions)
+        if encoded.shape != shape:
+            raise ValueError(f"encoder {encoder.name} returned shape {encoded.shape} instead of {shape}")
+        vectors[start : start + len(some)] = encoded
+    return vectors
+
+
 def unit_length(vectors: np.ndarray) -> np.ndarray:
     """Scale each row to length 1, in place. A row of zeros stays."""
     lengths = np.sqrt(squared_norms(vectors))
