@@ -8,7 +8,7 @@ from tests.helpers import assert_same_rows, with_peak_mb
 from trefoil import vectors
 from trefoil.operators.kmeans import fit_summary
 from trefoil.retrieval import cell_index
-from trefoil.retrieval.blocks import BlockSizes
+from trefoil.retrieval.blocks import BlockSizes, compare_blocks
 from trefoil.retrieval.cell_index import CellIndex
 from trefoil.sources.scratch import materialize
 
@@ -75,3 +75,12 @@ def test_fitting_the_cells_of_a_full_zone_makes_no_copy_of_its_vectors():
     centres, peak = with_peak_mb(lambda: fit_summary(points, np.ones(len(points)), [points[:4]], steps=4))
     assert np.allclose(centres, [points[themes == theme].mean(axis=0, dtype=float) for theme in range(4)])
     assert peak < points.nbytes / 2e6
+
+
+def test_few_questions_meet_every_chunk_in_small_blocks(spark):
+    def block_length(questions, chunks):
+        return pa.table({"length": [len(chunks)]})
+
+    questions, chunks = (spark.range(0, rows, numPartitions=1).selectExpr("id", "0 AS zone") for rows in (60, 25_000))
+    lengths = [length for (length,) in compare_blocks(questions, chunks, block_length, "length long").collect()]
+    assert sum(lengths) == 25_000 and max(lengths) <= vectors.TILE_POINTS

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trefoil.sources.scratch import materialize
-from trefoil.vectors import rebatch
+from trefoil.vectors import TILE_POINTS, rebatch
 
 MAX_TASKS = 100_000
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -55,9 +55,11 @@ def compare_blocks(
 
     block = questions.toArrow().combine_chunks()
     shared = questions.sparkSession.sparkContext.broadcast(block)
+    # Each comparison returns some rows per question, so only many questions are worth a large block of chunks.
+    step = min(max(len(block), TILE_POINTS), sizes.chunks)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk_block in rebatch(batches, sizes.chunks):
+        for chunk_block in _blocks_of(batches, step):
             yield from compare(shared.value, chunk_block).to_batches()
 
     return chunks.where(F.col("zone").isin(block["zone"].unique().to_pylist())).mapInArrow(scan, schema)
@@ -94,6 +96,12 @@ def cross_blocks(
             settings.set(BATCH_BYTES_SETTING, before)
 
 
+def _blocks_of(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Tables of at most `rows` rows, whether the batches are smaller or larger."""
+    for gathered in rebatch(batches, rows):
+        yield from (gathered.slice(start, rows) for start in range(0, len(gathered), rows))
+
+
 def _compare_on_grid(
     questions: DataFrame, chunks: DataFrame, compare: Compare, schema: StructType | str, sizes: BlockSizes
 ) -> DataFrame:
