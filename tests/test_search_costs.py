@@ -4,10 +4,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.helpers import assert_same_rows, with_peak_mb
+from tests.helpers import assert_same_rows, records, with_peak_mb
 from trefoil import vectors
 from trefoil.operators.kmeans import fit_summary
-from trefoil.retrieval import cell_index
+from trefoil.retrieval import cell_index, search
 from trefoil.retrieval.blocks import BlockSizes, compare_blocks
 from trefoil.retrieval.cell_index import CellIndex
 from trefoil.sources.scratch import materialize
@@ -84,3 +84,20 @@ def test_few_questions_meet_every_chunk_in_small_blocks(spark):
     questions, chunks = (spark.range(0, rows, numPartitions=1).selectExpr("id", "0 AS zone") for rows in (60, 25_000))
     lengths = [length for (length,) in compare_blocks(questions, chunks, block_length, "length long").collect()]
     assert sum(lengths) == 25_000 and max(lengths) <= vectors.TILE_POINTS
+
+
+def test_exact_search_of_a_large_partition_works_on_few_vectors_and_no_texts(spark, monkeypatch):
+    search_block = search._search_block
+
+    def small_only(questions, chunks, *settings):
+        if len(chunks) > 2048 or "text" in chunks.column_names:
+            raise MemoryError("the block is too large")
+        return search_block(questions, chunks, *settings)
+
+    monkeypatch.setattr(search, "_search_block", small_only)
+    points, query = random_vectors(12_000, 4), random_vectors(1, 4, seed=1)
+    chunks = embedded(spark, "chunk_id", points).selectExpr("*", "string(chunk_id) AS text")
+    unordered = chunks.coalesce(1).sortWithinPartitions("text")
+    hits = search.nearest_chunks(embedded(spark, "question_id", query), unordered, details=["text"], dimensions=4)
+    expected = np.argsort(np.square(points.astype(float) - query).sum(axis=1))[:5]
+    assert [row["text"] for row in records(hits.orderBy("rank"))] == list(map(str, expected))
