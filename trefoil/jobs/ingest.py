@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from trefoil.operators import dashboard
 from trefoil.operators.enrich import Run, enrich_ratings, normalize_headers, score_ratings
 from trefoil.rules import DEFAULT_RULES, ScoringRules
 from trefoil.sources import files
+from trefoil.sources.deliveries import Landing
 from trefoil.sources.extracts import write_snapshot
 from trefoil.sources.ratings_csv import read_ratings_csv
 from trefoil.sources.scratch import scratch_scope
@@ -30,19 +34,26 @@ def report_path(target: str, run: Run, name: str) -> str:
 
 @scratch_scope()
 def ingest(
-    spark: SparkSession, source: str | DataFrame, target: str, run: Run, rules: ScoringRules = DEFAULT_RULES
+    spark: SparkSession,
+    source: str | DataFrame,
+    target: str,
+    run: Run,
+    rules: ScoringRules = DEFAULT_RULES,
+    source_identity: str | None = None,
 ) -> dict[str, Any]:
     """Enrich a folder of CSV files, or a DataFrame of raw ratings, and replace the run date's snapshot.
 
     The parsed records, rejected ones set aside, stay under `landing/`. Returns the run's summary,
-    which is also logged and stored under `reports/`.
+    which is also logged and stored under `reports/`. After an attempt that landed the records but wrote no
+    snapshot, another with the same `source_identity` goes on from those records.
     """
     if isinstance(source, DataFrame):
         raw, rejected_count = normalize_headers(source), 0
+        write_snapshot(enrich_ratings(raw, run, rules), snapshot_root(target), run.as_of_date)
     else:
-        landing = read_ratings_csv(spark, source, f"{target}/landing/{run.as_of_date}")
-        raw, rejected_count = landing.accepted, landing.rejected.count()
-    write_snapshot(enrich_ratings(raw, run, rules), snapshot_root(target), run.as_of_date)
+        with _landed(spark, source, f"{target}/landing/{run.as_of_date}", source_identity) as landing:
+            raw, rejected_count = landing.accepted, landing.rejected.count()
+            write_snapshot(enrich_ratings(raw, run, rules), snapshot_root(target), run.as_of_date)
 
     summary = {"rejected_count": rejected_count, **summarize(score_ratings(raw, rules))}
     files.write_note(spark, report_path(target, run, "ingest"), summary)
@@ -50,6 +61,20 @@ def ingest(
     return summary
 
 
+@contextmanager
+def _landed(spark: SparkSession, source: str, folder: str, identity: str | None) -> Iterator[Landing]:
+    """The parsed delivery. Until the block ends well, a note beside its files says what they were parsed from."""
+    path = f"{folder}/_pending.json"
+    note = files.read_note(spark, path)
+    if identity and note and note["source"] == identity and files.is_complete(spark, folder):
+        landing = Landing(spark.read.schema(StructType.fromJson(note["schema"])).parquet(folder))
+    else:
+        landing = read_ratings_csv(spark, source, folder)
+        files.write_note(spark, path, {"source": identity, "schema": landing.records.schema.jsonValue()})
+    yield landing
+    files.write_note(spark, path, {})
+
+
 def summarize(ratings: DataFrame) -> dict[str, Any]:
     """The numbers of rows and industries, the rows in each of the five risk bands, and the top ten."""
     overview = dashboard.overview(ratings).first().asDict()

@@ -95,7 +95,7 @@ class Refresh:
 
     def ingest(self) -> None:
         """Write the run date's snapshot."""
-        ingest(self.spark, self.source, self.warehouse.root, self.run, self.rules)
+        ingest(self.spark, self.source, self.warehouse.root, self.run, self.rules, self._source_identity())
 
     def publish(self) -> None:
         """Make that snapshot the current extract."""
