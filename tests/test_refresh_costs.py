@@ -1,14 +1,17 @@
 """What a refresh reads and writes. The deliveries here are made up for the tests."""
 
+import gzip
+import json
 from datetime import datetime
 from unittest import mock
 
 import pytest
 
-from tests.helpers import tuples
+from tests.helpers import assert_same_rows, ratings, tuples
 from trefoil.jobs import ingest
 from trefoil.jobs.refresh import Refresh
-from trefoil.operators.enrich import Run
+from trefoil.operators.enrich import Run, enrich_ratings
+from trefoil.schemas import ENRICHED_RATINGS
 from trefoil.sources import extracts
 from trefoil.sources.warehouse import Warehouse
 
@@ -30,3 +33,16 @@ def test_a_delivery_is_parsed_again_only_if_it_has_changed_since_the_failed_atte
         refresh.execute(until="ingest")
         assert parse.call_count == 2
     assert tuples(extracts.read_snapshots(spark, refresh.snapshots), "ticker") == {("NEWER",): 1}
+
+
+def test_a_snapshot_and_its_extract_are_strict_json_in_a_fraction_of_the_room(spark, tmp_path):
+    raw = ratings(spark, *({"ticker": f"é{number}", "total_score": 600.0 + number} for number in range(500)))
+    enriched, day = enrich_ratings(raw, MONDAY), MONDAY.as_of_date
+    extracts.write_snapshot(enriched, f"{tmp_path}/snapshots", day)
+    extracts.publish_snapshot(spark, f"{tmp_path}/snapshots", day, f"{tmp_path}/extract")
+    for folder in (f"snapshots/as_of_date={day}", "extract"):
+        stored = b"".join(file.read_bytes() for file in tmp_path.glob(f"{folder}/part-*"))
+        text = gzip.decompress(stored)
+        assert [list(json.loads(line)) for line in text.splitlines()] == [ENRICHED_RATINGS.names] * 500
+        assert len(stored) < len(text) / 5
+    assert_same_rows(extracts.read_ratings_json(spark, f"{tmp_path}/extract"), enriched)

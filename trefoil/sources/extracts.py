@@ -3,6 +3,8 @@
 Both are newline-delimited UTF-8 JSON. Every line has all keys, a missing value is null, and dates
 and times are ISO text in UTC. A folder counts only once its success marker is there, and a write that
 fails leaves the earlier data whole.
+
+The keys make up most of each line, so a day's snapshot and the extract made from it are stored as gzip files.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ _WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 _READ_OPTIONS = {"mode": "FAILFAST", "timeZone": "UTC", "allowNonNumericNumbers": "false"}
+# One task reads a whole gzip file, so the files are kept to about 100 MB of text.
+_COMPRESSED = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "100000"}
 
 
 def publish_extract(enriched: DataFrame, folder: str) -> None:
@@ -39,12 +43,13 @@ def read_ratings_json(spark: SparkSession, folder: str, schema: StructType = ENR
 
 def write_snapshot(rows: DataFrame, root: str, day: date) -> None:
     """Replace the snapshot of one date with the rows of that `as_of_date`. Other dates are untouched."""
-    publish_extract(rows.where(F.col("as_of_date") == day), _snapshot_folder(root, day))
+    of_day = rows.where(F.col("as_of_date") == day)
+    files.replace(of_day, _snapshot_folder(root, day), format="json", **_WRITE_OPTIONS, **_COMPRESSED)
 
 
 def publish_snapshot(spark: SparkSession, root: str, day: date, folder: str) -> None:
     """Replace the extract with a snapshot of `write_snapshot`. Its lines are copied without being parsed."""
-    files.replace(spark.read.text(_finished_snapshot(spark, root, day)), folder, format="text")
+    files.replace(spark.read.text(_finished_snapshot(spark, root, day)), folder, format="text", **_COMPRESSED)
 
 
 def write_snapshots(rows: DataFrame, root: str, days: Sequence[date]) -> None:
